@@ -35,5 +35,5 @@ def evaluate_once(rows: DataFrame, **columns: Column) -> DataFrame:
     Catalyst pushes a filter below a projection by copying the projected expression into every use,
     which would parse a document once per field. It does not push filters into a generator.
     """
-    packed = F.struct(*(column.alias(name) for name, column in columns.items()))
-    return rows.select("*", F.inline(F.array(packed)))
+    kept = [name for name in rows.columns if name not in columns]
+    return rows.withColumns(columns).select(*kept, F.inline(F.array(F.struct(*columns))))

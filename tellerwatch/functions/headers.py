@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tellerwatch.functions.text import parse_digits, utf8_text
+from tellerwatch.functions.text import utf8_text
 
 _ORIGIN_PARTITION = "origin.partition"
 _ORIGIN_OFFSET = "origin.offset"
@@ -40,7 +40,4 @@ def origin_headers() -> Column:
 
 def origin_position() -> tuple[Column, Column]:
     """The partition and offset that `origin_headers` wrote."""
-    return (
-        parse_digits(header_text(_ORIGIN_PARTITION), "int"),
-        parse_digits(header_text(_ORIGIN_OFFSET), "long"),
-    )
+    return header_text(_ORIGIN_PARTITION).try_cast("int"), header_text(_ORIGIN_OFFSET).try_cast("long")

@@ -5,26 +5,28 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_UUID = r"\A[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}\z"
+from tellerwatch.functions.text import full_match
+
+UUID_PATTERN = "[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}"
 
 
 def is_uuid(text: Column) -> Column:
     """Whether `text` is 8-4-4-4-12 lower-case hex digits."""
-    return text.rlike(_UUID)
+    return full_match(text, UUID_PATTERN)
 
 
 def name_uuid(*parts: Column) -> Column:
-    """The version-3 UUID, without a namespace, of the concatenated `parts`.
+    """The version-3 UUID, without a namespace, of the concatenated `parts`, none of them null.
 
     Derived ids are what makes reruns and task retries harmless: the same input gets the same id.
     """
     digest = F.md5(F.concat(*(part.cast("string") for part in parts)))
     variant = F.translate(digest.substr(17, 1), "0123456789abcdef", "89ab89ab89ab89ab")
-    return F.concat_ws(
-        "-",
+    groups = [
         digest.substr(1, 8),
         digest.substr(9, 4),
         F.concat(F.lit("3"), digest.substr(14, 3)),
         F.concat(variant, digest.substr(18, 3)),
         digest.substr(21, 12),
-    )
+    ]
+    return F.concat_ws("-", *groups)

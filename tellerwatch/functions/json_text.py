@@ -1,37 +1,47 @@
-"""Strict JSON reading and canonical JSON writing."""
+"""Strict JSON reading and canonical JSON writing.
+
+Spark's parsers stop after the first value and ignore what follows it. A text is therefore parsed as the
+first element of an array whose second element is a *seal* with an unguessable name: only a text that is
+exactly one value lets the parser arrive at it.
+"""
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tellerwatch.functions.text import full_match
+
+_SEAL = secrets.token_hex(8)
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# How `from_json` prints a value that is not a string when it is asked for a string.
+_PRINTED_VALUE = r'[-+.0-9eE]+|true|false|"-?Infinity"|\{.*\}|\[.*\]'
+
+
+def json_variants(text: Column, names: Sequence[str]) -> Column:
+    """The top-level members `names` as a struct of variants, which keep each value's JSON type.
+
+    It is null unless `text` is one whole JSON object in which no object has a name twice.
+    """
+    return _unsealed(F.try_parse_json(_sealed(text)).try_cast(_layout(names, "variant")))
 
-def json_members(text: Column, names: Sequence[str], *, unique_names: bool) -> Column:
-    """The top-level members `names` as a struct of variants; null unless `text` is one whole JSON object.
 
-    Variants keep each value's JSON type, so that nothing is converted silently. With `unique_names`,
-    a document that has a name twice in one object is refused too.
+def json_texts(text: Column, names: Sequence[str]) -> Column:
+    """The top-level members `names` as a struct of texts; null unless `text` is one whole JSON object.
 
-    Spark's parsers stop after the first value and ignore what follows it. The text is therefore parsed
-    as the first element of an array whose second element holds the text's hash: only a text that is
-    exactly one value lets the parser arrive at that seal.
+    This is several times faster than `json_variants`, but prints other types as text; see `if_json_string`.
     """
-    seal = F.xxhash64(text).cast("string")
-    sealed = F.when(text.rlike(r"\A\s*\{"), F.concat(F.lit("["), text, F.lit(',{"_seal":'), seal, F.lit("}]")))
-    layout = "array<struct<" + ", ".join(f"`{name}`: variant" for name in (*names, "_seal")) + ">>"
-    if unique_names:
-        parsed = F.try_parse_json(sealed).try_cast(layout)
-    else:
-        parsed = F.from_json(sealed, layout, _STANDARD_JSON)
+    return _unsealed(F.from_json(_sealed(text), _layout(names, "string"), _STANDARD_JSON))
 
-    def unsealed(elements: Column) -> Column:
-        return F.when(F.get(elements, 1)["_seal"].try_cast("string") == seal, F.get(elements, 0))
 
-    return F.transform(F.array(parsed), unsealed)[0]
+def if_json_string(member: Column, text: Column, name: str) -> Column:
+    """A `member` of `json_texts` if it is a string in `text`. Only one that looks otherwise is parsed again."""
+    typed = F.from_json(text, f"`{name}` variant")[name]
+    return F.when(full_match(member, _PRINTED_VALUE), F.when(is_string(typed), member)).otherwise(member)
 
 
 def is_absent(value: Column) -> Column:
@@ -39,11 +49,25 @@ def is_absent(value: Column) -> Column:
     return value.isNull() | F.is_variant_null(value)
 
 
-def json_string(value: Column) -> Column:
-    """A variant's text if it is a JSON string, else null."""
-    return F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))
+def is_string(value: Column) -> Column:
+    """Whether a variant is a JSON string."""
+    return F.schema_of_variant(value) == "STRING"
 
 
 def sorted_json(mapping: Column) -> Column:
     """A map as compact JSON with its keys in code point order; null stays null."""
     return F.to_json(F.map_from_entries(F.sort_array(F.map_entries(mapping))))
+
+
+def _sealed(text: Column) -> Column:
+    is_object = F.ltrim(text, F.lit(" \t\r\n")).startswith("{")
+    return F.when(is_object, F.concat(F.lit("["), text, F.lit(f',{{"{_SEAL}":"end"}}]')))
+
+
+def _layout(names: Sequence[str], member_type: str) -> str:
+    return "array<struct<" + ", ".join(f"`{name}`: {member_type}" for name in (*names, _SEAL)) + ">>"
+
+
+def _unsealed(parsed: Column) -> Column:
+    """The first element if the seal follows it. Mapping over a one-element array evaluates `parsed` only once."""
+    return F.transform(F.array(parsed), lambda pair: F.when(F.get(pair, 1)[_SEAL].isNotNull(), F.get(pair, 0)))[0]

@@ -11,6 +11,11 @@ def utf8_text(data: Column) -> Column:
     return F.try_validate_utf8(data.cast("string"))
 
 
+def full_match(text: Column, pattern: str) -> Column:
+    """Whether all of `text` matches a regular expression."""
+    return text.rlike(rf"\A(?s:{pattern})\z")
+
+
 def byte_length(data: Column) -> Column:
     """The size of bytes or of UTF-8 text, null counting as 0."""
     return F.coalesce(F.octet_length(data), F.lit(0)).cast("long")
@@ -18,7 +23,7 @@ def byte_length(data: Column) -> Column:
 
 def parse_digits(text: Column, integer_type: str) -> Column:
     """`text` as a number; null unless it is only ASCII digits and fits `integer_type`."""
-    return F.when(text.rlike(r"\A[0-9]+\z"), text.try_cast(integer_type))
+    return F.when(full_match(text, "[0-9]+"), text.try_cast(integer_type))
 
 
 def big_endian_int(data: Column) -> Column:

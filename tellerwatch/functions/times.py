@@ -10,6 +10,8 @@ from datetime import datetime, timezone
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tellerwatch.functions.text import full_match
+
 MICROS_PER_SECOND = 1_000_000
 SECONDS_PER_HOUR = 3_600
 SECONDS_PER_DAY = 86_400
@@ -68,7 +70,7 @@ def iso_seconds(ts: Column) -> Column:
 
 def parse_iso_seconds(text: Column) -> Column:
     """The inverse of `iso_seconds`; null for any other shape and for impossible times."""
-    return F.when(text.rlike(rf"\A{_DATE_TIME}Z\z"), text.try_cast("timestamp"))
+    return F.when(full_match(text, f"{_DATE_TIME}Z"), text.try_cast("timestamp"))
 
 
 def parse_rfc3339(text: Column) -> Column:

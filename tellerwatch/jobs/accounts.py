@@ -53,6 +53,7 @@ def capture_changes(
 
     settled = materialize(change_feed.settle_extract(extract))
     conflicting = extract.join(settled.where(~F.col("is_usable")), "account_id", "left_semi")
-    quarantine = save_snapshot(conflicting.unionByName(extract.where(F.col("account_id").isNull())), f"{path}/quarantine")
+    unidentified = extract.where(F.col("account_id").isNull())
+    quarantine = save_snapshot(conflicting.unionByName(unidentified), f"{path}/quarantine")
     append(change_feed.diff_snapshots(accounts, settled))
     return feed.read(), quarantine

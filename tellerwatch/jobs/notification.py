@@ -9,7 +9,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tellerwatch.jobs.transactions import decode_once, divert_malformed
+from tellerwatch.jobs.transactions import divert_malformed
 from tellerwatch.names import ALERT_TOPIC, DEAD_LETTER_SUFFIX, NOTIFICATION_TOPIC, NOTIFIER, POSITION
 from tellerwatch.operators import dead_letters, ingestion
 from tellerwatch.operators.picks import first_per_key
@@ -65,7 +65,9 @@ class AlertStore:
 
     def notifications(self) -> DataFrame:
         """The notification table."""
-        return self.ingested.read().select("notification_id", "alert_id", "customer_id", "channel", "status", "created_at")
+        return self.ingested.read().select(
+            "notification_id", "alert_id", "customer_id", "channel", "status", "created_at"
+        )
 
     def waiting(self) -> DataFrame:
         """The parked deliveries whose alert has still not been ingested."""
@@ -138,7 +140,8 @@ def reingest_dead_letters(
     Payloads that are STILL_BROKEN are dead-lettered again in `topics`.
     """
     source = ALERT_TOPIC + DEAD_LETTER_SUFFIX
-    decoded = decode_once(records.where(F.col("topic") == source), payloads.ALERT)
+    letters = records.where(F.col("topic") == source)
+    decoded = materialize(payloads.without_spare_bytes(payloads.decode(letters, payloads.ALERT)))
     deliveries = divert_malformed(decoded, topics, ALERT_TOPIC, store.group, now=now)
     broken = payloads.malformed(decoded).select(*POSITION, F.lit("STILL_BROKEN").alias("outcome"))
     return broken.unionByName(ingest_backlog(deliveries, accounts, store, now, source), allowMissingColumns=True)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -31,40 +30,33 @@ class SendReport:
     unsent: DataFrame
 
 
-def publish_transactions(
-    transactions: DataFrame, topics: TopicStore, label: str | None = None, now: datetime | None = None
-) -> SendReport:
+def publish_transactions(transactions: DataFrame, topics: TopicStore, label: str | None = None) -> SendReport:
     """Append transaction records to the transaction topic, keyed by account and in the order of their positions.
 
-    Each record's headers name the position it came from. Publishing under a used `label` sends nothing.
+    Each record keeps its time, and its headers name the position it came from. Publishing under a `label`
+    that was used before sends nothing.
     """
     fields = payloads.TRANSACTION if "geo_region" in transactions.columns else payloads.TRANSACTION_V1
     is_complete = all_of(F.col(field.column).isNotNull() for field in fields if field.required)
     messages = transactions.where(is_complete).select(
         *POSITION,
+        "record_ts",
         F.col("account_id").alias("record_key"),
         payloads.encode(fields).alias("payload"),
         origin_headers().alias("headers"),
     )
     unsent = transactions.where(~is_complete)
-    report = SendReport(topics.append(TRANSACTION_TOPIC, messages, POSITION, label, now), unsent.count(), unsent)
+    report = SendReport(topics.append(TRANSACTION_TOPIC, messages, POSITION, label), unsent.count(), unsent)
     log.info("published transactions: %d sent, %d failed", report.sent, report.failed)
     return report
 
 
-def decode_once(records: DataFrame, fields: Sequence[payloads.Field], keep: Sequence[str] | None = None) -> DataFrame:
-    """Decode and materialize `records`, with bytes only for the malformed ones and fields only from `keep`."""
-    decoded = payloads.decode(records, fields).withColumn("payload", F.when(~payloads.is_well_formed(), F.col("payload")))
-    unused = [] if keep is None else [field.column for field in fields if field.column not in keep]
-    return materialize(decoded.drop(*unused))
-
-
 def decode_transactions(records: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
     """Store raw records of any schema version as a typed table under the newest, and quarantine the rest.
 
     Returns the two tables, `path`/transactions and `path`/quarantine, which together hold every record.
     """
-    decoded = decode_once(records, payloads.TRANSACTION)
+    decoded = materialize(payloads.without_spare_bytes(payloads.decode(records, payloads.TRANSACTION)))
     rejects = save_snapshot(payloads.malformed(decoded), f"{path}/quarantine")
     accepted = decoded.where(payloads.is_well_formed()).drop("payload", "headers", "bad_field")
     return save_snapshot(accepted, f"{path}/transactions"), rejects
@@ -88,7 +80,9 @@ def divert_malformed(
     return payloads.well_formed(decoded)
 
 
-def build_load_table(accounts: DataFrame, count: int, path: str, seed: int = 0, now: datetime | None = None) -> DataFrame:
+def build_load_table(
+    accounts: DataFrame, count: int, path: str, seed: int = 0, now: datetime | None = None
+) -> DataFrame:
     """Write `count` test transactions over `accounts` as the table at `path`, and return it."""
     table = Table(accounts.sparkSession, path, schemas.TRANSACTION)
     table.replace(traffic.generate_transactions(accounts, count, seed, now))

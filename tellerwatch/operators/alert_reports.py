@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tellerwatch.functions.times import micros_between, utc_day
-from tellerwatch.names import NOTIFICATION_CHANNELS, NOTIFIER
+from tellerwatch.names import NOTIFICATION_CHANNELS, NOTIFIER, POSITION
 from tellerwatch.operators.ingestion import first_deliveries, markers_of, without_account
 from tellerwatch.operators.ordered import ordered_groups
 from tellerwatch.operators.percentiles import exact_percentiles
@@ -31,9 +31,8 @@ def unprocessed_by_group(deliveries: DataFrame, ledger: DataFrame) -> DataFrame:
 def missing_accounts(deliveries: DataFrame, accounts: DataFrame) -> DataFrame:
     """The unknown accounts that alerts name, with how much waits on each."""
     per_alert = (
-        deliveries.select("account_id", "alert_id", "partition_no", "offset_no", "severity", "detected_at")
-        .transform(without_account, accounts)
-        .distinct()
+        without_account(deliveries, accounts)
+        .dropDuplicates(list(POSITION))
         .groupBy("account_id", "alert_id")
         .agg(
             F.count("*").alias("deliveries"),

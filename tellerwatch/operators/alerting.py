@@ -18,7 +18,7 @@ from tellerwatch.functions.expressions import first_match
 from tellerwatch.functions.times import plus_seconds
 from tellerwatch.names import NOTIFIER
 from tellerwatch.operators import metrics
-from tellerwatch.operators.series import Selector, label, readings, select_samples, step_start
+from tellerwatch.operators.series import STEP_SECONDS, Selector, label, readings, select_samples, step_start
 
 ALERT = ["site", "alert_name", "series"]
 
@@ -155,6 +155,17 @@ def describe(episodes: DataFrame, rules: Sequence[AlertRule]) -> DataFrame:
     )
 
 
+def summarize(episodes: DataFrame) -> DataFrame:
+    """Per site and rule: how often it fired, how often its hold absorbed a blip, and how long recovery took."""
+    firing = F.unix_seconds("ended_at") + STEP_SECONDS - F.unix_seconds("fired_at")
+    return episodes.groupBy("site", "alert_name", "severity").agg(
+        F.count("fired_at").alias("fired"),
+        F.count_if(F.col("fired_at").isNull()).alias("only_pending"),
+        F.zeroifnull(F.sum(firing)).alias("firing_seconds"),
+        F.max(firing).alias("longest_firing_seconds"),
+    )
+
+
 def _gauge_breaches(samples: DataFrame, rules: Sequence[AlertRule]) -> DataFrame:
     def use(rule: AlertRule) -> Column:
         gauge = rule.signal
@@ -167,9 +178,9 @@ def _gauge_breaches(samples: DataFrame, rules: Sequence[AlertRule]) -> DataFrame
         return F.col("alert_name") == rule.name, rule.compare(value, rule.threshold)
 
     selectors = [rule.signal.selector for rule in rules]
-    used = select_samples(samples, selectors).select("*", F.inline(F.array(*map(use, rules)))).dropna(subset="alert_name")
+    used = select_samples(samples, selectors).select("*", F.inline(F.array(*map(use, rules))))
     return (
-        readings(used, selectors, alert_name=F.col("alert_name"), group=F.col("group"))
+        readings(used.dropna(subset="alert_name"), selectors, alert_name=F.col("alert_name"), group=F.col("group"))
         .groupBy("site", "alert_name", F.coalesce("group", "series").alias("series"), "step")
         .agg(first_match(map(is_breached, rules)).alias("is_breached"))
         .where("is_breached")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tellerwatch.operators.ordered import ordered_groups
 from tellerwatch.operators.picks import last_per_key
+from tellerwatch.sources.scratch import materialize
 
 ACCOUNT_VALUES = ("customer_id", "balance", "status", "updated_at")
 
@@ -83,7 +84,7 @@ def apply_changes(accounts: DataFrame, changes: DataFrame) -> DataFrame:
 def versions(changes: DataFrame) -> DataFrame:
     """Every version of every account, valid from its change until the account's next change."""
     once_each = changes.select("account_id", "seq", "changed_at", state_after().alias("state")).distinct()
-    linked = ordered_groups(once_each, ["account_id"], ["seq"]).following("next", "changed_at")
+    linked = ordered_groups(materialize(once_each), ["account_id"], ["seq"]).following("next", "changed_at")
     return linked.where(F.col("state").isNotNull()).select(
         "account_id",
         "seq",
@@ -100,7 +101,7 @@ def audit(changes: DataFrame, accounts: DataFrame) -> DataFrame:
     """The changes that do not fit the state before them, which shows that the feed lost something."""
     once_each = changes.select("account_id", "seq", "op", "before_row", state_after().alias("state")).distinct()
     steps = once_each.unionByName(initial_states(accounts), allowMissingColumns=True)
-    linked = ordered_groups(steps, ["account_id"], ["seq"]).previous("prior", "seq", "state")
+    linked = ordered_groups(materialize(steps), ["account_id"], ["seq"]).previous("prior", "seq", "state")
     prior, needs_prior = F.col("prior.state"), F.col("op").isin("u", "d")
     finding = (
         F.when((F.col("op") == "c") & prior.isNotNull(), "CREATE_OF_EXISTING")
@@ -118,8 +119,7 @@ def holders_as_of(alerts: DataFrame, changes: DataFrame, accounts: DataFrame) ->
     Alerts and changes are merged into one timeline per account, along which the change with the greatest
     `seq` so far is carried. No alert is ever paired with all of its account's changes.
     """
-    state = F.col("state")
-    version = F.struct("seq", state.isNotNull().alias("existed"), state["customer_id"].alias("customer"), "state.status")
+    version = F.struct("seq", F.col("state").isNotNull().alias("existed"), "state.customer_id", "state.status")
     history = (
         changes.select("account_id", "seq", state_after().alias("state"), F.col("changed_at").alias("at"))
         .unionByName(initial_states(accounts), allowMissingColumns=True)
@@ -133,17 +133,17 @@ def holders_as_of(alerts: DataFrame, changes: DataFrame, accounts: DataFrame) ->
         .unionByName(final, allowMissingColumns=True)
     )
     # Nulls sort first: rows without a time open the timeline, and at equal times changes precede alerts.
-    groups = ordered_groups(timeline, ["account_id"], ["at", "alert_id"])
+    groups = ordered_groups(materialize(timeline), ["account_id"], ["at", "alert_id"])
     carried = groups.running_max(then=F.col("then"), now=F.col("now"))
     return carried.where(F.col("alert_id").isNotNull()).select(
         "alert_id",
         "account_id",
         F.col("at").alias("detected_at"),
         F.coalesce("then.existed", F.lit(False)).alias("existed"),
-        F.col("then.customer").alias("customer_then"),
+        F.col("then.customer_id").alias("customer_then"),
         F.col("then.status").alias("status_then"),
-        F.col("now.customer").alias("customer_now"),
-        F.coalesce(F.col("then.customer") != F.col("now.customer"), F.lit(False)).alias("holder_changed"),
+        F.col("now.customer_id").alias("customer_now"),
+        F.coalesce(F.col("then.customer_id") != F.col("now.customer_id"), F.lit(False)).alias("holder_changed"),
     )
 
 

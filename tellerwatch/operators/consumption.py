@@ -8,8 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tellerwatch.functions.times import instant
+from tellerwatch.operators.ordered import ordered_groups
 from tellerwatch.operators.picks import last_per_key
-from tellerwatch.sources.scratch import lookup_side
+from tellerwatch.sources.scratch import broadcast_if_small, materialize
 
 GROUP_PARTITION = ["consumer_group", "topic", "partition_no"]
 
@@ -26,13 +27,13 @@ def subscriptions(commits: DataFrame) -> DataFrame:
 
 def for_subscribers(records: DataFrame, commits: DataFrame) -> DataFrame:
     """Each record once per subscribed group, with that group's position in the record's partition."""
-    current = lookup_side(positions(commits))
-    return records.join(lookup_side(subscriptions(current)), "topic").join(current, GROUP_PARTITION, "left")
+    subscribed = records.join(broadcast_if_small(subscriptions(commits)), "topic")
+    return subscribed.join(broadcast_if_small(positions(commits)), GROUP_PARTITION, "left")
 
 
 def for_group(records: DataFrame, commits: DataFrame, group: str) -> DataFrame:
     """Each record with one group's position in its partition, subscribed or not."""
-    current = lookup_side(positions(commits.where(F.col("consumer_group") == group)))
+    current = broadcast_if_small(positions(commits.where(F.col("consumer_group") == group)))
     return records.withColumn("consumer_group", F.lit(group)).join(current, GROUP_PARTITION, "left")
 
 
@@ -64,3 +65,17 @@ def lag(records: DataFrame, commits: DataFrame) -> DataFrame:
             F.count_if(is_unread()).alias("unread_records"),
         )
     )
+
+
+def rewinds(commits: DataFrame) -> DataFrame:
+    """The commits that moved a group back, so that it reads records again. Of simultaneous ones the highest counts."""
+    timeline = commits.groupBy(*GROUP_PARTITION, "committed_at").agg(F.max("next_offset").alias("to_offset"))
+    linked = ordered_groups(materialize(timeline), GROUP_PARTITION, ["committed_at"]).previous("before", "to_offset")
+    distance = F.col("before.to_offset") - F.col("to_offset")
+    return linked.where(distance > 0).select(
+        *GROUP_PARTITION,
+        "committed_at",
+        F.col("before.to_offset").alias("from_offset"),
+        "to_offset",
+        distance.alias("offsets_rewound"),
+    )

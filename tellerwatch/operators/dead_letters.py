@@ -61,12 +61,14 @@ def wrap(failures: DataFrame, group: str) -> DataFrame:
 def from_malformed(rejects: DataFrame, group: str, now: datetime | None = None) -> DataFrame:
     """Dead letters for the records that decoding refused.
 
-    A null payload decodes to nothing and would break the rules, so it counts as a PROCESSING failure.
+    A null payload decodes to nothing and would break the rules, so like a record that a guard
+    refused it counts as a PROCESSING failure.
     """
     is_null = F.col("payload").isNull()
+    was_decoded = is_null | (F.col("status") == payloads.REFUSED)
     reason = F.when(is_null, "the record has no payload").otherwise(F.concat_ws(": ", "status", "bad_field"))
     failure = {
-        "error_class": F.when(is_null, "PROCESSING").otherwise("DESERIALIZATION"),
+        "error_class": F.when(was_decoded, "PROCESSING").otherwise("DESERIALIZATION"),
         "error_message": reason,
         "failed_at": instant(now),
         "attempts": F.lit(1),

@@ -17,6 +17,7 @@ from tellerwatch.functions.json_text import sorted_json
 from tellerwatch.functions.times import instant
 from tellerwatch.names import NOTIFIER, POSITION
 from tellerwatch.operators.picks import first_per_key
+from tellerwatch.sources.scratch import lookup_side
 
 INGESTED = "INGESTED"
 DUPLICATE = "DUPLICATE"
@@ -44,8 +45,9 @@ def with_customer(alerts: DataFrame, accounts: DataFrame) -> DataFrame:
 
 
 def without_account(alerts: DataFrame, accounts: DataFrame) -> DataFrame:
-    """The alerts whose account is unknown."""
-    return alerts.join(accounts.select("account_id"), "account_id", "left_anti")
+    """The alerts whose account is unknown. Such accounts are rare, so they are found from distinct ids alone."""
+    unknown = alerts.select("account_id").distinct().join(accounts, "account_id", "left_anti")
+    return alerts.join(lookup_side(unknown), "account_id", "left_semi")
 
 
 def new_alerts(

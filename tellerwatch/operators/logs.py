@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tellerwatch.functions.expressions import any_of, evaluate_once
-from tellerwatch.functions.json_text import json_members, json_string
+from tellerwatch.functions.json_text import if_json_string, json_texts
 from tellerwatch.functions.text import byte_length
 from tellerwatch.functions.times import instant, parse_rfc3339, utc_day
 from tellerwatch.names import SERVICES
@@ -17,6 +17,8 @@ from tellerwatch.operators.picks import top_per_key
 
 RETENTION = timedelta(hours=168)
 
+_MEMBERS = {"level": "level", "logger": "logger_name", "message": "message"}
+
 
 def container_name() -> Column:
     """The container's name without the slash that the runtime puts before it."""
@@ -33,15 +35,12 @@ def structure(lines: DataFrame) -> DataFrame:
 
     No line is dropped. One that is not a JSON object, or whose time is invalid, keeps the time it was collected.
     """
-    members = json_members(F.col("log_line"), ["timestamp", "level", "logger_name", "message"], unique_names=False)
-    parsed = evaluate_once(lines.withColumn("container", container_name()), _members=members)
-    return evaluate_once(parsed, _time=F.col("_members.timestamp").try_cast("string")).select(
-        *lines.columns,
-        F.coalesce(parse_rfc3339(F.col("_time")), "ts").alias("log_ts"),
-        json_string(F.col("_members.level")).alias("level"),
-        json_string(F.col("_members.logger_name")).alias("logger"),
-        json_string(F.col("_members.message")).alias("message"),
-    )
+    line, members = F.col("log_line"), F.col("_members")
+    named = lines.withColumn("container", container_name())
+    parsed = named.withColumn("_members", json_texts(line, ["timestamp", *_MEMBERS.values()]))
+    timed = evaluate_once(parsed, _members=members, log_ts=F.coalesce(parse_rfc3339(members["timestamp"]), "ts"))
+    texts = [if_json_string(members[name], line, name).alias(column) for column, name in _MEMBERS.items()]
+    return timed.select(*lines.columns, "log_ts", *texts)
 
 
 def service_errors(

@@ -41,7 +41,8 @@ def ordered_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     """Group `rows` by `keys` in ascending `order`, which must tell a group's rows apart.
 
     This runs one narrow job at once. It counts rows per hash bucket rather than per key, so its
-    shuffle and its result stay small however many keys there are.
+    shuffle and its result stay small however many keys there are. `rows` is evaluated
+    more than once, so materialize it first if it comes from a shuffle.
     """
     bucket = F.pmod(F.xxhash64(F.lit(0), *keys), F.lit(_BUCKETS))
     return slice_buckets(rows, keys, order, bucket, bucket_sizes(rows, bucket))

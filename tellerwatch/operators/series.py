@@ -15,12 +15,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tellerwatch.functions.expressions import all_of, any_of
+from tellerwatch.functions.text import full_match
 from tellerwatch.functions.times import MICROS_PER_SECOND, micros_between, slot_of, slot_start
 
 STEP_SECONDS = 15
 SERIES = ["series", "metric", "site"]
 
-_NUMBER = r"\A[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+_NUMBER = r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
 _RANK_TOLERANCE = 1e-9
 
 
@@ -31,9 +32,11 @@ def label(name: str) -> Column:
 
 def series_text() -> Column:
     """A sample's labels as name=value, sorted by name and joined by commas."""
-    entries = F.sort_array(F.map_entries("labels"))
-    pairs = F.transform(entries, lambda entry: F.concat(entry["key"], F.lit("="), F.coalesce(entry["value"], F.lit(""))))
-    return F.array_join(pairs, ",")
+
+    def pair(entry: Column) -> Column:
+        return F.concat(entry["key"], F.lit("="), F.coalesce(entry["value"], F.lit("")))
+
+    return F.array_join(F.transform(F.sort_array(F.map_entries("labels")), pair), ",")
 
 
 def is_finite() -> Column:
@@ -79,7 +82,7 @@ class Selector:
                 self.has_metric(),
                 *(label(name).isin(*values) for name, values in self.allowed),
                 *(~label(name).isin(*values) for name, values in self.refused),
-                *(label(name).rlike(rf"(?s)\A(?:{pattern})\z") for name, pattern in self.patterns),
+                *(full_match(label(name), pattern) for name, pattern in self.patterns),
             ]
         )
 
@@ -135,7 +138,7 @@ def counter_rates(counters: DataFrame, range_seconds: int) -> DataFrame:
 
 def bucket_bound(text: Column) -> Column:
     """A histogram bucket's `le` label as a number, infinity for +Inf, and null for anything else."""
-    return F.when(text == "+Inf", float("inf")).when(text.rlike(_NUMBER), text.try_cast("double"))
+    return F.when(text == "+Inf", float("inf")).when(full_match(text, _NUMBER), text.try_cast("double"))
 
 
 def histogram_quantile(buckets: DataFrame, keys: Sequence[str], quantile: float, name: str) -> DataFrame:

@@ -45,3 +45,21 @@ def key_skew(records: DataFrame) -> DataFrame:
         "top_key",
         "top_key_records",
     )
+
+
+def split_keys(records: DataFrame) -> DataFrame:
+    """The keys of one topic that lie in several partitions, where nothing keeps their records in order.
+
+    A key's `home_partition` is the one with most of its records; the others hold its `stray_records`.
+    """
+    placed = records.where(F.col("record_key").isNotNull()).groupBy("record_key", "partition_no").count()
+    return (
+        placed.groupBy("record_key")
+        .agg(
+            F.count("*").alias("partition_count"),
+            F.min_by("partition_no", F.struct(-F.col("count"), "partition_no")).alias("home_partition"),
+            F.sum("count").alias("records"),
+            (F.sum("count") - F.max("count")).alias("stray_records"),
+        )
+        .where(F.col("partition_count") > 1)
+    )

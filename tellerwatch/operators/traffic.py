@@ -23,17 +23,17 @@ CURRENCY = "USD"
 SOURCE = "synthetic"
 
 
-def pool_account_id(index: Column, size: int) -> Column:
+def pool_account_id(index: Column, size: int, prefix: str = "") -> Column:
     """The id of a pool's account; an index outside the pool wraps around."""
-    return name_uuid(F.lit("account-"), F.pmod(index, F.lit(size)))
+    return name_uuid(F.lit(f"{prefix}account-"), F.pmod(index, F.lit(size)))
 
 
-def account_pool(spark: SparkSession, size: int, now: datetime | None = None) -> DataFrame:
-    """The fixed pool of `size` active accounts, the same wherever it is built."""
+def account_pool(spark: SparkSession, size: int, now: datetime | None = None, prefix: str = "") -> DataFrame:
+    """The fixed pool of `size` active accounts, the same wherever it is built. A `prefix` gives other ids."""
     index = F.col("id")
     return spark.range(size).select(
-        pool_account_id(index, size).alias("account_id"),
-        name_uuid(F.lit("customer-"), index).alias("customer_id"),
+        pool_account_id(index, size, prefix).alias("account_id"),
+        name_uuid(F.lit(f"{prefix}customer-"), index).alias("customer_id"),
         _money(1000 + 137 * index).alias("balance"),
         F.lit("ACTIVE").alias("status"),
         instant(now).alias("updated_at"),
@@ -61,7 +61,7 @@ def generate_transactions(accounts: DataFrame, count: int, seed: int = 0, now: d
         return low + draw("amount", high - low + 1)
 
     amount = F.when(draw("band", 100) < LARGE_PERCENT, cents(*LARGE_CENTS)).otherwise(cents(*ORDINARY_CENTS))
-    merchant = F.when(draw("has merchant", 100) < MERCHANT_PERCENT, F.concat(F.lit("MERCH-"), draw("merchant", MERCHANTS)))
+    merchant = F.concat(F.lit("MERCH-"), draw("merchant", MERCHANTS))
     weighted_types = [kind for kind, percent in TYPE_PERCENTS.items() for _ in range(percent)]
     numbered = ordered_groups(accounts.select("account_id"), [], ["account_id"]).numbered("account_no")
     rows = accounts.sparkSession.range(1, count + 1).withColumn("account_no", draw("account", account_count))
@@ -72,7 +72,7 @@ def generate_transactions(accounts: DataFrame, count: int, seed: int = 0, now: d
         F.lit(CURRENCY).alias("currency"),
         pick("type", weighted_types).alias("txn_type"),
         pick("channel", list(PAYMENT_CHANNELS)).alias("channel"),
-        merchant.alias("merchant_id"),
+        F.when(draw("has merchant", 100) < MERCHANT_PERCENT, merchant).alias("merchant_id"),
         F.timestamp_millis(F.unix_millis(instant(now))).alias("event_time"),
         F.create_map(F.lit("source"), F.lit(SOURCE), F.lit("sequence"), sequence.cast("string")).alias("metadata"),
     )

@@ -66,4 +66,5 @@ def account_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def account_feed_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The changes that do not fit the state before them, which reveal lost changes."""
-    return change_feed.audit(read_table(spark, data_dir, "account_changes"), read_table(spark, data_dir, "bank_accounts"))
+    changes, accounts = read_table(spark, data_dir, "account_changes"), read_table(spark, data_dir, "bank_accounts")
+    return change_feed.audit(changes, accounts)

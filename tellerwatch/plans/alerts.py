@@ -150,7 +150,8 @@ def _ledger(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _published(spark: SparkSession, data_dir: str) -> DataFrame:
-    return payloads.well_formed(payloads.decode(read_topics(spark, data_dir, NOTIFICATION_TOPIC), payloads.NOTIFICATION))
+    records = read_topics(spark, data_dir, NOTIFICATION_TOPIC)
+    return payloads.well_formed(payloads.decode(records, payloads.NOTIFICATION))
 
 
 def _store(spark: SparkSession, data_dir: str, folder: str) -> AlertStore:

@@ -96,6 +96,11 @@ def monitoring_rules_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitor.read().where(F.col("fired_at").isNotNull())
 
 
+def alert_rule_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often and how long each of the twelve rules fired per site, to judge recovery and tune holds."""
+    return alerting.summarize(alerting.evaluate(_samples(spark, data_dir), alerting.STANDARD_RULES))
+
+
 def firing_alert_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The firing series per alert name at every step, for the alert panel."""
     return incidents.firing_counts(_samples(spark, data_dir))

@@ -24,7 +24,7 @@ _TRANSACTION_FIELDS = ("amount", "currency", "txn_type", "channel", "merchant_id
 def transaction_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish all transactions to a new topic keyed by account, and read them back from their payloads."""
     topics = TopicStore(spark, f"{work_folder(spark)}/topics")
-    transactions.publish_transactions(read_table(spark, data_dir, "bank_txns"), topics, now=AS_OF)
+    transactions.publish_transactions(read_table(spark, data_dir, "bank_txns"), topics)
     source_partition, source_offset = origin_position()
     return payloads.decode_trusted(topics.read(TRANSACTION_TOPIC), payloads.TRANSACTION).select(
         source_partition.alias("source_partition"),
@@ -73,6 +73,16 @@ def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     return consumption.lag(_records(spark, data_dir), _commits(spark, data_dir))
 
 
+def consumer_rewinds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When and how far consumer groups were moved back, which explains bursts of redeliveries."""
+    return consumption.rewinds(_commits(spark, data_dir))
+
+
+def split_record_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transaction keys found in several partitions, for which the velocity rule's order is not guaranteed."""
+    return topic_reports.split_keys(read_table(spark, data_dir, "bank_txns"))
+
+
 def topic_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages ever written to each topic, beside the records still held."""
     return topic_reports.totals(_records(spark, data_dir))

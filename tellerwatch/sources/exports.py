@@ -41,12 +41,18 @@ def write_text(rows: DataFrame, path: str, line: str, folders: Sequence[str], or
     Folder names are URL-encoded, so that they are plain ASCII on every file system.
     """
     named = rows.withColumns({name: F.url_encode(name) for name in folders})
-    in_order = named.repartition(*folders).sortWithinPartitions(*folders, *order)
+    # The cost lies in the number of files, so the tasks must not be merged just because they hold few bytes.
+    tasks = rows.sparkSession.sparkContext.defaultParallelism
+    in_order = named.repartition(tasks, *folders).sortWithinPartitions(*folders, *order)
     in_order.select(*folders, line).write.partitionBy(*folders).text(path)
 
 
-def append_to_database(rows: DataFrame, url: str, table: str, options: Mapping[str, str] | None = None) -> None:
-    """Append `rows` to a table over JDBC, with maps as JSON text."""
+def database_rows(rows: DataFrame) -> DataFrame:
+    """`rows` with their maps as JSON text, which is how a relational table holds them."""
     maps = [field.name for field in rows.schema if isinstance(field.dataType, MapType)]
-    flat = rows.withColumns({name: sorted_json(F.col(name)) for name in maps})
-    flat.write.format("jdbc").options(url=url, dbtable=table, **(options or {})).mode("append").save()
+    return rows.withColumns({name: sorted_json(F.col(name)) for name in maps})
+
+
+def append_to_database(rows: DataFrame, url: str, table: str, options: Mapping[str, str] | None = None) -> None:
+    """Append `rows` to a table over JDBC. Check them with `operators.constraints` first."""
+    database_rows(rows).write.format("jdbc").options(url=url, dbtable=table, **(options or {})).mode("append").save()

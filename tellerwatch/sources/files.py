@@ -13,7 +13,7 @@ class Location:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = path
         self._spark = spark
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def child(self, name: str) -> Location:
@@ -34,10 +34,6 @@ class Location:
         """The bytes in all files below this folder."""
         return self._fs.getContentSummary(self._path).getLength()
 
-    def make_folder(self) -> None:
-        """Create this folder and its parents."""
-        self._fs.mkdirs(self._path)
-
     def move_to(self, target: Location) -> None:
         """Rename to `target`, which must not exist."""
         if target.exists() or not self._fs.rename(self._path, target._path):
@@ -65,7 +61,7 @@ class TemporaryFolder(Location):
 
     def __init__(self, spark: SparkSession, parent: str, purpose: str) -> None:
         super().__init__(spark, f"{parent.rstrip('/')}/{purpose}-{uuid.uuid4().hex}")
-        self.make_folder()
+        self._fs.mkdirs(self._path)
 
     def remove(self) -> None:
         """Remove the folder now."""

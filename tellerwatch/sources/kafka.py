@@ -1,14 +1,22 @@
 """Adapters between Spark's Kafka connector and the record layout that all jobs use.
 
-The connector (`spark-sql-kafka-0-10`) is not part of PySpark and must be added to the session.
+The connector (`spark-sql-kafka-0-10`) and the Avro functions (`spark-avro`) are not part of PySpark, and
+must be added to the session.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.avro.functions import from_avro
+
+from tellerwatch.functions.expressions import any_of
+from tellerwatch.sources import payloads
+
+# A schema registry's serializer puts a magic byte and a four-byte schema id before each Avro value.
+_REGISTRY_PREFIX_BYTES = 5
 
 
 def read_kafka(
@@ -40,6 +48,25 @@ def from_kafka(rows: DataFrame) -> DataFrame:
     )
 
 
+def avro_payload(writer_schema: str) -> Column:
+    """A registry-framed Avro `payload` as a struct, all null where it cannot be read."""
+    value = F.substr("payload", F.lit(_REGISTRY_PREFIX_BYTES + 1))
+    return from_avro(value, writer_schema, {"mode": "PERMISSIVE"})
+
+
+def transcode(records: DataFrame, fields: Sequence[payloads.Field], parsed: Column) -> DataFrame:
+    """Replace payloads of another format, `parsed` into a struct, by the JSON that the jobs read.
+
+    A payload that did not parse keeps its bytes, and so reaches the dead-letter topic unchanged.
+    """
+    is_readable = any_of(F.col(field.column).isNotNull() for field in fields)
+    return (
+        records.withColumns({field.column: parsed[field.name] for field in fields})
+        .withColumn("payload", F.when(is_readable, payloads.encode(fields)).otherwise(F.col("payload")))
+        .select(*records.columns)
+    )
+
+
 def to_kafka(records: DataFrame) -> DataFrame:
     """Records as rows for the Kafka sink.
 

@@ -1,30 +1,37 @@
 """The JSON payloads of the three event types: their declared fields, encoding and validation.
 
 One failing expression would fail a whole task, so every fault is a column value rather than an error.
+
+Most payloads are *plain*: compact, with the declared fields in their declared order, as `encode` writes
+them. One regular expression proves those valid. Only the others are examined member by member, which
+costs several times as much.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tellerwatch import names
-from tellerwatch.functions.expressions import any_of, evaluate_once, first_match
-from tellerwatch.functions.ids import is_uuid
-from tellerwatch.functions.json_text import is_absent, json_members, json_string
-from tellerwatch.functions.text import utf8_text
+from tellerwatch.functions.expressions import all_of, evaluate_once, first_match
+from tellerwatch.functions.ids import UUID_PATTERN
+from tellerwatch.functions.json_text import is_absent, is_string, json_variants
+from tellerwatch.functions.text import full_match, utf8_text
 
-# What `decode` can find, from worst to best.
+# What `decode` and `refuse` can find, from worst to best.
 UNREADABLE = "UNREADABLE"
 MISSING_FIELD = "MISSING_FIELD"
 WRONG_TYPE = "WRONG_TYPE"
+REFUSED = "REFUSED"
 DEFAULTED = "DEFAULTED"
 CURRENT = "CURRENT"
 
 _END_OF_9999_MILLIS = 253_402_300_799_999
+_STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+"'
+_ENTRY = f"{_STRING}:{_STRING}"
 
 
 def _unchanged(value: Column) -> Column:
@@ -33,10 +40,15 @@ def _unchanged(value: Column) -> Column:
 
 @dataclass(frozen=True)
 class FieldType:
-    """How a value travels. `check` turns a variant into `wire_type`, or into null if it does not qualify."""
+    """How a value travels.
+
+    `check` turns a variant into `wire_type`, or into null if it does not qualify. `plain` is a regular
+    expression for the usual ways to write a value that does.
+    """
 
     wire_type: str
     check: Callable[[Column], Column]
+    plain: str
     from_wire: Callable[[Column], Column] = _unchanged
     to_wire: Callable[[Column], Column] = _unchanged
 
@@ -57,14 +69,8 @@ class Field:
         return self.stored_as or self.name
 
 
-def _text_where(accepts: Callable[[Column], Column]) -> FieldType:
-    """Text of a form that no other JSON type prints as, which spares looking up the type."""
-    return FieldType("string", lambda value: F.when(accepts(value.try_cast("string")), value.try_cast("string")))
-
-
-def one_of(allowed: Sequence[str]) -> FieldType:
-    """An enumeration of upper-case words."""
-    return _text_where(lambda text: text.isin(*allowed))
+def _text(value: Column) -> Column:
+    return F.when(is_string(value), value.try_cast("string"))
 
 
 def _exact_money(value: Column) -> Column:
@@ -81,15 +87,30 @@ def _epoch_millis(value: Column) -> Column:
 
 def _text_map(value: Column) -> Column:
     entries = F.map_values(value.try_cast("map<string,variant>"))
-    all_text = F.forall(entries, lambda entry: is_absent(entry) | (F.schema_of_variant(entry) == "STRING"))
+    all_text = F.forall(entries, lambda entry: is_absent(entry) | is_string(entry))
     return F.when(all_text, value.try_cast("map<string,string>"))
 
 
-TEXT = FieldType("string", json_string)
-UUID = _text_where(is_uuid)
-MONEY = FieldType("decimal(14,2)", _exact_money)
-MILLIS = FieldType("bigint", _epoch_millis, from_wire=F.timestamp_millis, to_wire=F.unix_millis)
-TEXT_MAP = FieldType("map<string,string>", _text_map)
+def text_like(pattern: str) -> FieldType:
+    """Text that matches a regular expression which admits no character that JSON escapes."""
+
+    def check(value: Column) -> Column:
+        text = _text(value)
+        return F.when(full_match(text, pattern), text)
+
+    return FieldType("string", check, f'"(?:{pattern})"')
+
+
+def one_of(words: Sequence[str]) -> FieldType:
+    """An enumeration."""
+    return text_like("|".join(words))
+
+
+TEXT = FieldType("string", _text, _STRING)
+UUID = text_like(UUID_PATTERN)
+MONEY = FieldType("decimal(14,2)", _exact_money, r"-?(?:0|[1-9][0-9]{0,11})(?:\.[0-9]{1,2})?")
+MILLIS = FieldType("bigint", _epoch_millis, "[1-9][0-9]{0,13}", from_wire=F.timestamp_millis, to_wire=F.unix_millis)
+TEXT_MAP = FieldType("map<string,string>", _text_map, rf"\{{(?:{_ENTRY}(?:,{_ENTRY})*+)?\}}")
 
 TRANSACTION_V1 = (
     Field("txn_id", UUID),
@@ -131,40 +152,30 @@ def decode(records: DataFrame, fields: Sequence[Field]) -> DataFrame:
     """Validate each `payload`, adding a column per field, a `status` and the `bad_field` behind it.
 
     Nothing is converted: a quoted number is no number. Unlisted members are ignored, and an absent field
-    with a default takes it. Of several faulty fields the alphabetically first is named.
+    with a default takes it. Of several faulty fields the alphabetically first is named. Works on batches
+    and on streams.
     """
-    members = json_members(utf8_text(F.col("payload")), [field.name for field in fields], unique_names=True)
-    member = {field.name: F.col("_members")[field.name] for field in fields}
-    checked = F.struct(*(field.type.check(member[field.name]).alias(field.name) for field in fields))
-    rows = evaluate_once(evaluate_once(records, _members=members), _values=checked)
-
-    absent = {name: is_absent(member[name]) for name in sorted(member)}
-    value = {name: F.col("_values")[name] for name in member}
-    required = {field.name for field in fields if field.required}
-    missing = first_match((absent[name], name) for name in absent if name in required)
-    mistyped = first_match((value[name].isNull() & ~absent[name], name) for name in absent)
-    status = first_match(
-        [
-            (F.col("_members").isNull(), UNREADABLE),
-            (missing.isNotNull(), MISSING_FIELD),
-            (mistyped.isNotNull(), WRONG_TYPE),
-            (any_of(absent[field.name] for field in fields if field.default is not None), DEFAULTED),
-        ],
-        otherwise=CURRENT,
-    )
-    return rows.select(
-        *records.columns,
-        *(_stored_value(field, value[field.name]) for field in fields),
-        status.alias("status"),
-        F.when(F.col("_members").isNotNull(), F.coalesce(missing, mistyped)).cast("string").alias("bad_field"),
-    )
+    values = F.col("_values")
+    judged = evaluate_once(_with_values(records, fields), _values=values, _verdict=_verdict(fields))
+    return judged.select(*records.columns, *_stored_values(fields, values), "_verdict.*")
+
+
+def refuse(decoded: DataFrame, guards: Mapping[str, Column]) -> DataFrame:
+    """Mark as REFUSED the well-formed rows for which a named condition is false, the first name as `bad_field`."""
+    failed = first_match((is_well_formed() & ~holds, name) for name, holds in guards.items())
+    status = F.when(failed.isNotNull(), REFUSED).otherwise(F.col("status"))
+    return decoded.withColumns({"status": status, "bad_field": F.coalesce(failed, "bad_field")})
 
 
 def decode_trusted(records: DataFrame, fields: Sequence[Field]) -> DataFrame:
     """Add a column per field without validating, for payloads that `encode` wrote."""
-    layout = ", ".join(f"`{field.name}` {field.type.wire_type}" for field in fields)
-    rows = records.withColumn("_values", F.from_json(F.col("payload").cast("string"), layout))
-    return rows.select(*records.columns, *(_stored_value(field, F.col("_values")[field.name]) for field in fields))
+    rows = evaluate_once(records, _values=F.from_json(F.col("payload").cast("string"), _layout(fields)))
+    return rows.select(*records.columns, *_stored_values(fields, F.col("_values")))
+
+
+def without_spare_bytes(decoded: DataFrame) -> DataFrame:
+    """Drop the bytes of the accepted rows, which are no longer needed, before a `decode` result is stored."""
+    return decoded.withColumn("payload", F.when(~is_well_formed(), F.col("payload")))
 
 
 def is_well_formed() -> Column:
@@ -184,7 +195,58 @@ def malformed(decoded: DataFrame) -> DataFrame:
     )
 
 
-def _stored_value(field: Field, wire_value: Column) -> Column:
-    if field.default is not None:
-        wire_value = F.coalesce(wire_value, F.lit(field.default).cast(field.type.wire_type))
-    return field.type.from_wire(wire_value).alias(field.column)
+def _with_values(records: DataFrame, fields: Sequence[Field]) -> DataFrame:
+    """Add `_values`, with null for each faulty field, and for payloads that are not plain their `_members`."""
+    text, plain, members = F.col("_text"), F.col("_plain"), F.col("_members")
+    map_keys = [F.map_keys(plain[field.name]) for field in fields if field.type is TEXT_MAP]
+    is_plain = plain.isNotNull() & all_of(F.array_distinct(keys).eqNullSafe(keys) for keys in map_keys)
+    checked = F.struct(*(field.type.check(members[field.name]).alias(field.name) for field in fields))
+    return (
+        records.withColumn("_text", utf8_text(F.col("payload")))
+        .withColumn("_plain", F.from_json(F.when(full_match(text, _plain_pattern(fields)), text), _layout(fields)))
+        .withColumn("_members", F.when(~is_plain, json_variants(text, [field.name for field in fields])))
+        .withColumn("_values", F.when(is_plain, plain).when(members.isNotNull(), checked))
+    )
+
+
+def _verdict(fields: Sequence[Field]) -> Column:
+    """The first status that applies to a row of `_with_values`, with the field that causes it."""
+
+    def case(condition: str, status: str, bad_field: str = "") -> str:
+        return f"WHEN {condition} THEN struct('{status}' AS status, nullif('{bad_field}', '') AS bad_field)"
+
+    present = "(_members.`{0}` IS NOT NULL AND NOT is_variant_null(_members.`{0}`))".format
+    unset = "_values.`{0}` IS NULL".format
+    by_name = sorted(fields, key=lambda field: field.name)
+    cases = [
+        case("_values IS NULL", UNREADABLE),
+        *(case(f"{unset(f.name)} AND NOT {present(f.name)}", MISSING_FIELD, f.name) for f in by_name if f.required),
+        *(case(f"{unset(f.name)} AND {present(f.name)}", WRONG_TYPE, f.name) for f in by_name),
+        *(case(unset(f.name), DEFAULTED) for f in by_name if f.default is not None),
+        case("true", CURRENT),
+    ]
+    return F.expr(f"CASE {' '.join(cases)} END")
+
+
+def _plain_pattern(fields: Sequence[Field]) -> str:
+    """Each member is followed by a comma, unless it is the last; an optional one may be null or left out."""
+    end = r"(?:,(?!\})|(?=\}))"
+    members = [
+        f'"{field.name}":(?:{field.type.plain}){end}'
+        if field.required
+        else f'(?:"{field.name}":(?:{field.type.plain}|null){end})?'
+        for field in fields
+    ]
+    return r"\{" + "".join(members) + r"\}"
+
+
+def _layout(fields: Sequence[Field]) -> str:
+    return ", ".join(f"`{field.name}` {field.type.wire_type}" for field in fields)
+
+
+def _stored_values(fields: Sequence[Field], values: Column) -> list[Column]:
+    def defaulted(field: Field) -> Column:
+        value = values[field.name]
+        return value if field.default is None else F.coalesce(value, F.lit(field.default).cast(field.type.wire_type))
+
+    return [field.type.from_wire(defaulted(field)).alias(field.column) for field in fields]

@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 
 from tellerwatch.sources.files import TemporaryFolder
 
-MAX_BROADCAST_BYTES = 8 * 1024 * 1024
-MAX_BROADCAST_ROWS = 200_000
+BROADCAST_LIMIT_SETTING = "spark.tellerwatch.maxBroadcastRows"
+
+_DEFAULT_BROADCAST_ROWS = 200_000
+_MAX_BROADCAST_BYTES = 8 * 1024 * 1024
 
 _scoped_folders: ContextVar[list[TemporaryFolder] | None] = ContextVar("scoped_folders", default=None)
 
@@ -68,9 +70,13 @@ def lookup_side(rows: DataFrame) -> DataFrame:
     """
     folder = scratch_folder(rows.sparkSession, "lookup")
     stored = _write_and_read(rows, folder)
-    if folder.size() <= MAX_BROADCAST_BYTES and stored.count() <= MAX_BROADCAST_ROWS:
-        return F.broadcast(stored)
-    return stored
+    return broadcast_if_small(stored) if folder.size() <= _MAX_BROADCAST_BYTES else stored
+
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Count narrow `rows` that are cheap to compute twice, and mark them for broadcast if they are few."""
+    limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_ROWS)))
+    return F.broadcast(rows) if rows.count() <= limit else rows
 
 
 def _write_and_read(rows: DataFrame, folder: TemporaryFolder) -> DataFrame:

@@ -28,7 +28,7 @@ _NOTES = "_notes.json"
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """A frame that the optimizer knows to be empty, so that joins and unions with it cost nothing."""
-    return spark.range(1).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema)).limit(0)
+    return spark.read.schema(schema).parquet().limit(0)
 
 
 @dataclass(frozen=True)
@@ -89,7 +89,6 @@ class Table:
 
     def read_stream(self) -> DataFrame:
         """Appended rows as a stream. A micro-batch holds whole commits, in order."""
-        self._folder.make_folder()
         return self.spark.readStream.schema(self.schema).parquet(f"{self._folder.path}/??????????-append-*")
 
     def notes(self) -> dict[str, Any]:
@@ -121,7 +120,8 @@ class Table:
             return done
         version = self.version()
         attempt = self._folder.child(f"{_STAGING}/{uuid.uuid4().hex}")
-        rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema)).write.parquet(attempt.path)
+        conformed = (f"CAST(`{field.name}` AS {field.dataType.simpleString()})" for field in self.schema)
+        rows.selectExpr(*conformed).write.parquet(attempt.path)
         if notes := notes or self.notes():
             attempt.child(_NOTES).write_text(json.dumps(notes))
         if self.version() != version:

@@ -10,18 +10,22 @@ from tellerwatch.sources import schemas
 from tellerwatch.sources.tables import KeyedTable
 from tellerwatch.streaming.runner import start_batches
 
+_STATE = f"account_id string, seq bigint, state {schemas.ACCOUNT_ROW}"
+
 
 class AccountReplica:
     """A stored copy of the account table. The change with the greatest `seq` decides, whenever it arrives."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._states = KeyedTable(spark, path, f"account_id string, seq bigint, state {schemas.ACCOUNT_ROW}", ["account_id"])
+        self._states = KeyedTable(spark, path, _STATE, ["account_id"])
 
     def read(self) -> DataFrame:
         """The accounts as of the last whole micro-batch."""
         return change_feed.live_accounts(self._states.read())
 
-    def start(self, accounts: DataFrame, changes: DataFrame, checkpoint: str, every: str | None = None) -> StreamingQuery:
+    def start(
+        self, accounts: DataFrame, changes: DataFrame, checkpoint: str, every: str | None = None
+    ) -> StreamingQuery:
         """Merge a stream of `changes` into the copy, which begins as `accounts` if it is new."""
         if not self._states.versions.version():
             self._states.replace(change_feed.initial_states(accounts))

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tellerwatch.functions.headers import origin_position
 from tellerwatch.jobs.notification import AlertStore
-from tellerwatch.jobs.transactions import decode_once, divert_malformed
+from tellerwatch.jobs.transactions import divert_malformed
 from tellerwatch.names import ALERT_TOPIC, POSITION
 from tellerwatch.operators.picks import first_per_key
 from tellerwatch.sources import payloads
@@ -49,7 +49,7 @@ def start_notifier(
     origin = dict(zip(("origin_partition", "origin_offset"), origin_position(), strict=True)) if by_origin else {}
 
     def handle(batch: DataFrame, label: str) -> None:
-        decoded = decode_once(batch, payloads.ALERT)
+        decoded = materialize(batch)
 
         def write() -> None:
             deliveries = divert_malformed(decoded, topics, ALERT_TOPIC, store.group, label, now).withColumns(origin)
@@ -58,7 +58,8 @@ def start_notifier(
 
         with_retries(write, WRITE_RETRIES, RETRY_PAUSE_SECONDS)
 
-    return start_batches(records.where(F.col("topic") == ALERT_TOPIC), handle, checkpoint, every)
+    alerts = payloads.decode(records.where(F.col("topic") == ALERT_TOPIC), payloads.ALERT)
+    return start_batches(payloads.without_spare_bytes(alerts), handle, checkpoint, every)
 
 
 class FirstDeliveries:

@@ -31,7 +31,8 @@ class LogCollector:
 
     def start(self, lines: DataFrame, checkpoint: str, every: str | None = None) -> StreamingQuery:
         """Store a stream of raw lines. Spark's file sink adds each exactly once."""
-        return checkpointed(logs.structure(lines).drop("message"), checkpoint, every).format("parquet").start(self._path)
+        structured = logs.structure(lines).drop("message")
+        return checkpointed(structured, checkpoint, every).format("parquet").start(self._path)
 
 
 class DeadLetterTriage:
