@@ -36,6 +36,11 @@ def micros_between(start: Column, end: Column) -> Column:
     return F.unix_micros(end) - F.unix_micros(start)
 
 
+def seconds_between(start: Column, end: Column) -> Column:
+    """`end` minus `start` in seconds, with their fraction."""
+    return micros_between(start, end) / MICROS_PER_SECOND
+
+
 def floor_div(number: Column, divisor: int) -> Column:
     """Exact integer division that goes down, also below zero."""
     return F.call_function("div", number - F.pmod(number, F.lit(divisor)), F.lit(divisor))

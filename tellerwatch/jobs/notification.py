@@ -112,7 +112,7 @@ class AlertStore:
         done = {commit.label for commit in topics.table(NOTIFICATION_TOPIC).commits()}
         published = 0
         for commit in self.ingested.commits():
-            if commit.label not in done:
+            if not commit.is_snapshot and commit.label not in done:
                 events = self.ingested.read_commits(commit).select(
                     *POSITION,
                     "alert_id",

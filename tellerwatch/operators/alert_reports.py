@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tellerwatch.functions.times import micros_between, utc_day
 from tellerwatch.names import NOTIFICATION_CHANNELS, NOTIFIER, POSITION
 from tellerwatch.operators.ingestion import first_deliveries, markers_of, without_account
-from tellerwatch.operators.ordered import ordered_groups
+from tellerwatch.operators.numbering import number_rows
 from tellerwatch.operators.percentiles import exact_percentiles
 from tellerwatch.operators.picks import top_per_key
 from tellerwatch.sources.scratch import lookup_side, materialize
@@ -18,7 +18,7 @@ def unprocessed_by_group(deliveries: DataFrame, ledger: DataFrame) -> DataFrame:
     """For the notifier and every other group in the ledger, the alerts that it has no marker for."""
     notifier = ledger.sparkSession.range(1, numPartitions=1).select(F.lit(NOTIFIER).alias("consumer_group"))
     names = ledger.select("consumer_group").unionByName(notifier).distinct()
-    groups = lookup_side(ordered_groups(names, [], ["consumer_group"]).numbered("_group"))
+    groups = lookup_side(number_rows(names, ["consumer_group"], "_group"))
     owed = (
         first_deliveries(deliveries, "severity", "detected_at")
         .withColumn("_group", F.explode(F.sequence(F.lit(0), F.lit(groups.count() - 1))))

@@ -11,13 +11,14 @@ from dataclasses import dataclass
 from functools import reduce
 from operator import eq, gt, lt, ne
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tellerwatch.functions.expressions import first_match
 from tellerwatch.functions.times import plus_seconds
 from tellerwatch.names import NOTIFIER
 from tellerwatch.operators import metrics
+from tellerwatch.operators.runs import longest_runs
 from tellerwatch.operators.series import STEP_SECONDS, Selector, label, readings, select_samples, step_start
 
 ALERT = ["site", "alert_name", "series"]
@@ -102,7 +103,7 @@ def distinct_rules(rules: Sequence[AlertRule]) -> list[AlertRule]:
 
 def evaluate(samples: DataFrame, rules: Sequence[AlertRule]) -> DataFrame:
     """Every episode of `rules`, pending or fired."""
-    return describe(merge_runs(single_steps(breaches(samples, rules)), ALERT), rules)
+    return describe(longest_runs(breaches(samples, rules), ALERT), rules)
 
 
 def breaches(samples: DataFrame, rules: Sequence[AlertRule]) -> DataFrame:
@@ -120,28 +121,8 @@ def breaches(samples: DataFrame, rules: Sequence[AlertRule]) -> DataFrame:
     return reduce(DataFrame.unionByName, (rows.select(*ALERT, "step") for rows in found))
 
 
-def single_steps(rows: DataFrame) -> DataFrame:
-    """Rows with a `step` as runs of length one."""
-    return rows.withColumns({"first_step": F.col("step"), "last_step": F.col("step")})
-
-
-def merge_runs(runs: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Join each key's disjoint runs (first_step, last_step) wherever one begins right after another.
-
-    A run's start minus the steps covered before it is the number of steps skipped so far, which is
-    equal exactly for runs with no gap between them.
-    """
-    covered = F.sum(F.col("last_step") - F.col("first_step") + 1).over(Window.partitionBy(*keys).orderBy("first_step"))
-    return (
-        runs.withColumn("_skipped", F.col("last_step") - covered)
-        .groupBy(*keys, "_skipped")
-        .agg(F.min("first_step").alias("first_step"), F.max("last_step").alias("last_step"))
-        .drop("_skipped")
-    )
-
-
 def describe(episodes: DataFrame, rules: Sequence[AlertRule]) -> DataFrame:
-    """Give merged runs their severity and times. `fired_at` is null while an episode is only pending."""
+    """Give runs of breaches their severity and times. `fired_at` is null while an episode is only pending."""
     severity = first_match((F.col("alert_name") == rule.name, rule.severity) for rule in rules)
     hold = first_match((F.col("alert_name") == rule.name, rule.hold_seconds) for rule in rules)
     started, ended = step_start("first_step"), step_start("last_step")

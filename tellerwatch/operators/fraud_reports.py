@@ -26,7 +26,7 @@ def late_record_impact(records: DataFrame, settings: DetectorSettings = DEFAULT_
     """The records on which the live velocity rule and a time-ordered backfill disagree."""
     narrow = records.select(*POSITION, "record_key", "record_ts", "txn_id")
     live = counts_by_arrival(narrow, settings.window_seconds).withColumnRenamed("window_count", "arrival_count")
-    both = counts_by_time(materialize(live), settings.window_seconds, "time_count")
+    both = counts_by_time(materialize(live), settings.window_seconds).withColumnRenamed("window_count", "time_count")
     fires_live = settings.velocity_fires("arrival_count")
     return (
         both.where(fires_live != settings.velocity_fires("time_count"))

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tellerwatch.functions.times import MICROS_PER_SECOND, micros_between, slot_of, slot_start
+from tellerwatch.functions.times import micros_between, seconds_between, slot_of, slot_start
+from tellerwatch.operators.ordered import ordered_groups
 from tellerwatch.operators.percentiles import approximate_quantiles, exact_percentiles
 from tellerwatch.sources.scratch import materialize
 
@@ -51,7 +52,7 @@ def stage_report(probes: DataFrame, target_us: int = LATENCY_TARGET_US) -> DataF
         .groupBy(*STAGE, latency())
         .agg(F.count("*").alias("messages"), F.min("sent_at").alias("first"), F.max("last_sent_at").alias("last"))
     )
-    seconds = micros_between(F.min("first"), F.max("last")) / MICROS_PER_SECOND
+    seconds = seconds_between(F.min("first"), F.max("last"))
     totals = histogram.groupBy(*STAGE).agg(
         F.sum("messages").alias("sent"),
         F.sum(F.when(F.col("latency_us").isNotNull(), F.col("messages")).otherwise(0)).alias("measured"),
@@ -91,13 +92,10 @@ def reconcile_deliveries(probes: DataFrame) -> DataFrame:
 
 
 def send_totals(probes: DataFrame) -> DataFrame:
-    """Successful and failed send attempts per run and second, with running totals.
-
-    The window sees one row per second of a run, however many messages that second had.
-    """
+    """Successful and failed send attempts per run and second, with running totals."""
     attempts = probes.where(F.col("outcome").isin("SENT", "FAILED")).distinct()
     seconds = attempts.groupBy("run_id", slot_start(slot_of(F.col("ts"), 1), 1).alias("second_ts")).agg(
         F.count_if(F.col("outcome") == "SENT").alias("sent"), F.count_if(F.col("outcome") == "FAILED").alias("failed")
     )
-    so_far = Window.partitionBy("run_id").orderBy("second_ts")
-    return seconds.withColumns({"sent_total": F.sum("sent").over(so_far), "failed_total": F.sum("failed").over(so_far)})
+    runs = ordered_groups(materialize(seconds), ["run_id"], ["second_ts"])
+    return runs.running_sum(sent_total=F.col("sent"), failed_total=F.col("failed"))

@@ -1,4 +1,4 @@
-"""Row numbers, running totals and neighbours within groups of any size.
+"""Running totals and neighbours within groups of any size.
 
 A window function sends a whole group to one task. Here the groups are measured first, and those too
 large for one task are cut into consecutive *slices*. Windows run per slice, and one summary row per
@@ -37,6 +37,11 @@ def group_limit(spark: SparkSession, total_rows: int = 0) -> int:
     return min(max(half_share, _LEAST_GROUP_LIMIT), _GREATEST_GROUP_LIMIT)
 
 
+def bucket_sizes(rows: DataFrame, bucket: Column) -> dict[int, int]:
+    """The number of rows per value of `bucket`, an expression with a small fixed range."""
+    return dict(rows.groupBy(bucket.alias("bucket")).count().collect())
+
+
 def ordered_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> OrderedGroups:
     """Group `rows` by `keys` in ascending `order`, which must tell a group's rows apart.
 
@@ -45,18 +50,7 @@ def ordered_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     more than once, so materialize it first if it comes from a shuffle.
     """
     bucket = F.pmod(F.xxhash64(F.lit(0), *keys), F.lit(_BUCKETS))
-    return slice_buckets(rows, keys, order, bucket, bucket_sizes(rows, bucket))
-
-
-def bucket_sizes(rows: DataFrame, bucket: Column) -> dict[int, int]:
-    """The number of rows per value of `bucket`, an expression with a small fixed range."""
-    return dict(rows.groupBy(bucket.alias("bucket")).count().collect())
-
-
-def slice_buckets(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], bucket: Column, sizes: Mapping[int, int]
-) -> OrderedGroups:
-    """Like `ordered_groups`, for a caller that has counted rows per `bucket`, a function of the keys."""
+    sizes = bucket_sizes(rows, bucket)
     limit = group_limit(rows.sparkSession, sum(sizes.values()))
     typical = statistics.median([*sizes.values(), *[0] * (_BUCKETS - len(sizes))])
     heavy = {number: size for number, size in sizes.items() if size - typical > limit}
@@ -85,16 +79,13 @@ class OrderedGroups:
     split: DataFrame | None = None
     slice_count: int = 0
 
-    def numbered(self, name: str) -> DataFrame:
-        """Add each row's place in its group, from 0."""
-        rows = self._with_carry({name: F.count("*")}, lambda size: F.sum(size).over(self._earlier_slices))
-        place = F.row_number().over(self._within_slice) - 1 + F.coalesce(_carried(name), F.lit(0))
-        return self._finish(rows, {name: place.cast("long")})
-
-    def running_sum(self, name: str, value: Column) -> DataFrame:
-        """Add the sum of the non-null `value` over the group's rows up to and including each row."""
-        rows = self._with_carry({name: F.sum(value)}, lambda total: F.sum(total).over(self._earlier_slices))
-        return self._finish(rows, {name: F.sum(value).over(self._so_far) + F.coalesce(_carried(name), F.lit(0))})
+    def running_sum(self, **values: Column) -> DataFrame:
+        """Add the sum of each non-null value over the group's rows up to and including each row."""
+        totals = {name: F.sum(value) for name, value in values.items()}
+        rows = self._with_carry(totals, lambda total: F.sum(total).over(self._earlier_slices))
+        return self._finish(
+            rows, {name: total.over(self._so_far) + F.zeroifnull(_carried(name)) for name, total in totals.items()}
+        )
 
     def running_max(self, **values: Column) -> DataFrame:
         """Add the greatest of each value over the group's rows up to and including each row."""

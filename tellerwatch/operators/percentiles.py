@@ -24,7 +24,7 @@ def exact_percentiles(
     """
     counts = histogram.where(F.col(value).isNotNull()).select(*keys, value, weight)
     sizes = lookup_side(counts.groupBy(*keys).agg(F.sum(weight).alias("_size")))
-    ranked = ordered_groups(counts, keys, [value]).running_sum("_rank", F.col(weight))
+    ranked = ordered_groups(counts, keys, [value]).running_sum(_rank=F.col(weight))
     wanted = [
         F.min(F.when(F.col("_rank") * 100 >= F.col("_size") * percent, F.col(value))).alias(name)
         for name, percent in percents.items()

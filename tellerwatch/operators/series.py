@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tellerwatch.functions.expressions import all_of, any_of
 from tellerwatch.functions.text import full_match
-from tellerwatch.functions.times import MICROS_PER_SECOND, micros_between, slot_of, slot_start
+from tellerwatch.functions.times import SECONDS_PER_DAY, floor_div, seconds_between, slot_of, slot_start
 
 STEP_SECONDS = 15
 SERIES = ["series", "metric", "site"]
@@ -54,6 +54,11 @@ def step_start(step: str | Column = "step") -> Column:
     return slot_start(F.col(step) if isinstance(step, str) else step, STEP_SECONDS).alias("step_ts")
 
 
+def day_of(step: Column) -> Column:
+    """The number of the UTC day that holds a step."""
+    return floor_div(step, SECONDS_PER_DAY // STEP_SECONDS)
+
+
 @dataclass(frozen=True)
 class Selector:
     """The series of one metric whose labels meet some conditions."""
@@ -112,12 +117,15 @@ def counter_rates(counters: DataFrame, range_seconds: int) -> DataFrame:
     """The growth `per_second` of counter readings over the trailing range, and the `resets` within it.
 
     A drop is a restart from zero. The growth is divided by the time actually observed, so a rate needs two
-    readings and nothing is extrapolated.
+    readings and nothing is extrapolated. Each day of a series is computed alone, with a copy of the
+    readings just before it.
     """
-    in_order = Window.partitionBy(*SERIES).orderBy("step")
-    trailing = in_order.rangeBetween(1 - range_seconds // STEP_SECONDS, 0)
+    step, look_back = F.col("step"), range_seconds // STEP_SECONDS - 1
+    in_order = Window.partitionBy(*SERIES, "_day").orderBy(step)
+    trailing = in_order.rangeBetween(-look_back, 0)
     previous = F.lag("value").over(in_order)
-    marked = counters.withColumn("_lost", F.when(F.col("value") < previous, previous))
+    by_day = counters.withColumn("_day", F.explode(F.sequence(day_of(step), day_of(step + look_back))))
+    marked = by_day.withColumn("_lost", F.when(F.col("value") < previous, previous))
     ranged = marked.withColumns(
         {
             "_first": F.first(F.struct("ts", "value", "_lost")).over(trailing),
@@ -128,10 +136,10 @@ def counter_rates(counters: DataFrame, range_seconds: int) -> DataFrame:
     # A reset at the range's first reading happened before the range.
     lost = F.zeroifnull("_all_lost") - F.zeroifnull("_first._lost")
     resets = F.col("_all_resets") - F.col("_first._lost").isNotNull().cast("int")
-    seconds = micros_between(F.col("_first.ts"), F.col("ts")) / MICROS_PER_SECOND
-    return ranged.where(seconds > 0).select(
+    seconds = seconds_between(F.col("_first.ts"), F.col("ts"))
+    return ranged.where((seconds > 0) & (F.col("_day") == day_of(step))).select(
         *counters.drop("ts", "value").columns,
-        ((F.col("value") - F.col("_first.value") + lost) / seconds).alias("per_second"),
+        ((lost - F.col("_first.value") + F.col("value")) / seconds).alias("per_second"),
         resets.cast("int").alias("resets"),
     )
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tellerwatch.functions.ids import name_uuid
 from tellerwatch.functions.times import instant
 from tellerwatch.names import PAYMENT_CHANNELS
-from tellerwatch.operators.ordered import ordered_groups
+from tellerwatch.operators.numbering import number_rows
 
 # The standard traffic mix: shares in percent and amount ranges in cents, both ends included.
 LARGE_PERCENT = 10
@@ -63,7 +63,7 @@ def generate_transactions(accounts: DataFrame, count: int, seed: int = 0, now: d
     amount = F.when(draw("band", 100) < LARGE_PERCENT, cents(*LARGE_CENTS)).otherwise(cents(*ORDINARY_CENTS))
     merchant = F.concat(F.lit("MERCH-"), draw("merchant", MERCHANTS))
     weighted_types = [kind for kind, percent in TYPE_PERCENTS.items() for _ in range(percent)]
-    numbered = ordered_groups(accounts.select("account_id"), [], ["account_id"]).numbered("account_no")
+    numbered = number_rows(accounts.select("account_id"), ["account_id"], "account_no")
     rows = accounts.sparkSession.range(1, count + 1).withColumn("account_no", draw("account", account_count))
     return rows.join(numbered, "account_no").select(
         name_uuid(F.lit(f"transaction-{seed}-"), sequence).alias("txn_id"),

@@ -33,8 +33,8 @@ cloudpickle.register_pickle_by_value(velocity_kernel)
 _AFTER_LAST_SLICE = 2**31 - 1
 
 
-def counts_by_time(records: DataFrame, window_seconds: int, name: str = "window_count") -> DataFrame:
-    """Give each keyed record the count it would have had if records arrived in time order.
+def counts_by_time(records: DataFrame, window_seconds: int) -> DataFrame:
+    """Give each keyed record the `window_count` it would have had if records arrived in time order.
 
     A record exactly one window old still counts, and tied times count one at a time, by position. Each
     record enters the count at its time and leaves it just after the window: one running sum.
@@ -45,7 +45,7 @@ def counts_by_time(records: DataFrame, window_seconds: int, name: str = "window_
     leaves = F.struct((at + window_seconds * 1_000_000 + 1).alias("_at"), F.lit(-1).alias("_change"))
     events = keyed.select("*", F.inline(F.array(enters, leaves)))
     groups = ordered_groups(events, ["record_key"], ["_at", "_change", *POSITION])
-    return groups.running_sum(name, F.col("_change")).where(F.col("_change") > 0).drop("_at", "_change")
+    return groups.running_sum(window_count=F.col("_change")).where(F.col("_change") > 0).drop("_at", "_change")
 
 
 def counts_by_arrival(

@@ -30,19 +30,6 @@ def _firings(records: str) -> str:
     )"""
 
 
-def notification_totals(decoded: str) -> str:
-    """The notifications that the transactions of the common table expression `decoded` lead to."""
-    return f"""
-    WITH {decoded}, {_firings("decoded")}, notified AS (
-        SELECT rule_name, severity, customer_id FROM firings JOIN bank_accounts USING (account_id)
-        QUALIFY row_number() OVER (PARTITION BY rule_name, txn_id ORDER BY partition_no, offset_no) = 1
-    )
-    SELECT rule_name, severity, {CHANNEL} AS channel, count(*) AS notifications,
-        count(DISTINCT customer_id) AS customers
-    FROM notified GROUP BY ALL
-    """
-
-
 AMOUNT_ALERTS = """
 SELECT partition_no, offset_no, record_key, txn_id, account_id, 'AMOUNT_THRESHOLD' AS rule_name,
     if(amount > 20000, 'HIGH', 'MEDIUM') AS severity,
@@ -91,7 +78,14 @@ SELECT rule_name, txn_id, {_ALERT_ID} AS alert_id, account_id, severity, amount,
 FROM firings QUALIFY row_number() OVER (PARTITION BY rule_name, txn_id ORDER BY partition_no, offset_no) = 1
 """
 
-TRANSACTIONS_TO_NOTIFICATIONS = notification_totals(_DECODED)
+TRANSACTIONS_TO_NOTIFICATIONS = f"""
+WITH {_DECODED}, {_firings("decoded")}, notified AS (
+    SELECT rule_name, severity, customer_id FROM firings JOIN bank_accounts USING (account_id)
+    QUALIFY row_number() OVER (PARTITION BY rule_name, txn_id ORDER BY partition_no, offset_no) = 1
+)
+SELECT rule_name, severity, {CHANNEL} AS channel, count(*) AS notifications, count(DISTINCT customer_id) AS customers
+FROM notified GROUP BY ALL
+"""
 
 _COUNTS_PER_WINDOW = " UNION ALL ".join(
     f"SELECT {seconds} AS seconds, window_count, account_id FROM {arrival_counts('bank_txns', seconds)}"

@@ -1,8 +1,5 @@
 """The results of the load-test queries, stated in DuckDB SQL."""
 
-from tellerwatch.plans.fraud_sql import notification_totals
-from tellerwatch.plans.shared_sql import UUID
-
 MESSAGE_LATENCIES = """
 SELECT run_id, target_rate, message_id, min(ts) FILTER (outcome = 'SENT') AS sent_at,
     max(ts) FILTER (outcome = 'SENT') AS last_sent_at,
@@ -10,12 +7,6 @@ SELECT run_id, target_rate, message_id, min(ts) FILTER (outcome = 'SENT') AS sen
 FROM load_probes GROUP BY run_id, target_rate, message_id
 """
 
-# This holds while the copies of a transaction name one account; otherwise the new partitions decide their order.
-PUBLISH_TO_NOTIFICATIONS = notification_totals(f"""decoded AS (
-    SELECT * REPLACE (account_id AS record_key) FROM bank_txns
-    WHERE regexp_full_match(txn_id, '{UUID}') AND regexp_full_match(account_id, '{UUID}') AND epoch_ms(event_time) >= 0
-)""")
-
 STAGED_LOAD_REPORT = f"""
 SELECT run_id, target_rate, count(*) AS sent, count(latency_us) AS measured,
     sent / nullif((epoch_us(max(last_sent_at)) - epoch_us(min(sent_at))) / 1e6, 0) AS throughput,

@@ -105,6 +105,10 @@ class Table:
         """Make `rows` the table's whole content."""
         return self._commit("snapshot", rows, label, None)
 
+    def compact(self) -> Commit:
+        """Fold all commits into one, which keeps reads fast after many small appends."""
+        return self.replace(self.read())
+
     def obsolete_folders(self) -> list[str]:
         """Superseded commits and abandoned attempts, for housekeeping while no job uses the table."""
         live = self.live_commits()

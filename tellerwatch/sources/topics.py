@@ -14,7 +14,8 @@ from pyspark.sql.types import StructType
 
 from tellerwatch.functions.times import instant
 from tellerwatch.names import TOPIC_PARTITIONS
-from tellerwatch.operators.ordered import bucket_sizes, slice_buckets
+from tellerwatch.operators.numbering import number_in_buckets
+from tellerwatch.operators.ordered import bucket_sizes
 from tellerwatch.sources import schemas
 from tellerwatch.sources.files import Location
 from tellerwatch.sources.tables import Table, no_rows
@@ -92,7 +93,7 @@ class TopicStore:
         partition = F.col("partition_no")
         sizes = bucket_sizes(placed, partition)
         starts = self._end_offsets(table, partition_count)
-        numbered = slice_buckets(placed, ["partition_no"], list(sort_columns), partition, sizes).numbered("_place")
+        numbered = number_in_buckets(placed, "partition_no", sizes, list(sort_columns), "_place")
 
         defaults = {"record_ts": F.timestamp_millis(F.unix_millis(instant(now))), "headers": F.lit(None)}
         records = numbered.withColumns(

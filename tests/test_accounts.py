@@ -39,10 +39,11 @@ def test_the_captured_feed_leads_to_each_extract_and_a_rerun_adds_nothing(accoun
     old = accounts(account(1), account(2), account(3), account(4))
     usable = [account(1), account(2, status=None), account(5)]
     unusable = [account(4, status="FROZEN"), account(4, status="CLOSED"), account(6, account_id=None)]
+    reads = [(0, "r", uid(n)) for n in (1, 2, 3, 4)]
+    changes = [(1, "c", uid(5)), (1, "d", uid(3)), (1, "u", uid(2))]
     for _ in range(2):
         feed, quarantine = capture_changes(old, accounts(*usable, *usable, *unusable), str(tmp_path))
-        changes = rows_of(feed, "seq", "op", "account_id")
-        assert changes == [*((0, "r", uid(n)) for n in (1, 2, 3, 4)), (1, "c", uid(5)), (1, "d", uid(3)), (1, "u", uid(2))]
+        assert rows_of(feed, "seq", "op", "account_id") == reads + changes
         assert_same_rows(quarantine, accounts(*unusable))
     latest = accounts(account(3), account(4, status="CLOSED"))
     feed, _ = capture_changes(old, latest, str(tmp_path))

@@ -27,7 +27,8 @@ def test_a_query_can_be_written_out(spark, data_root, tmp_path):
 
 def test_published_and_replayed_transactions_both_reach_the_customer(spark, tmp_path, run):
     def letter(row, source):
-        return {**row, "topic": TRANSACTION_TOPIC + DEAD_LETTER_SUFFIX, "headers": headers([("dlq.original.topic", source)])}
+        origin = headers([("dlq.original.topic", source)])
+        return {**row, "topic": TRANSACTION_TOPIC + DEAD_LETTER_SUFFIX, "headers": origin}
 
     letters = [letter(transaction_record(7, amount=900), TRANSACTION_TOPIC.encode()), letter(record(8, b""), b"gone")]
     add_file(tmp_path, "topic_records", letters)

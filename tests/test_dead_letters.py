@@ -18,12 +18,13 @@ RETRY = TRANSACTION_TOPIC + RETRY_SUFFIX
 
 def failure(offset, causes, payload=b"bytes", attempts=()):
     chain = [{"error_class": name, "message": message, "payload": held} for name, message, held in causes]
-    attempt_headers = headers((dead_letters.DELIVERY_ATTEMPT_HEADER, value) for value in attempts)
-    return record(offset, payload, ALERT_TOPIC, partition_no=2, headers=attempt_headers, causes=chain, failed_at=at(1.9))
+    counts = headers((dead_letters.DELIVERY_ATTEMPT_HEADER, value) for value in attempts)
+    return record(offset, payload, ALERT_TOPIC, partition_no=2, headers=counts, causes=chain, failed_at=at(1.9))
 
 
 def letter(offset, source=TRANSACTION_TOPIC):
-    return record(offset, b"\xff%d" % offset, DLQ, headers=source and headers([("dlq.original.topic", source.encode())]))
+    origin = headers([("dlq.original.topic", source.encode())]) if source else None
+    return record(offset, b"\xff%d" % offset, DLQ, headers=origin)
 
 
 @pytest.fixture

@@ -8,6 +8,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tellerwatch.operators.components import connected_components
+from tellerwatch.operators.numbering import number_rows
 from tellerwatch.operators.ordered import GROUP_LIMIT_SETTING, SLICE, ordered_groups
 from tellerwatch.operators.percentiles import exact_percentiles
 from tests.support import assert_same_rows, frame, rows_of, session_settings
@@ -34,13 +35,17 @@ def test_ordered_groups_agree_with_plain_windows(rows, any_group_limit):
     def as_text(result):
         return result.withColumn("out", F.to_json("out"))
 
-    check(groups.numbered("out"), F.count("*").over(in_order) - 1)
-    check(groups.running_sum("out", F.col("value")), F.sum("value").over(in_order))
+    check(groups.running_sum(out=F.col("value")), F.sum("value").over(in_order))
     check(groups.running_max(out=F.col("value")), F.max("value").over(in_order))
     check(as_text(groups.previous("out", "seq", "note")), F.to_json(F.lag(F.struct("seq", "note")).over(in_order)))
     check(as_text(groups.following("out", "seq", "note")), F.to_json(F.lead(F.struct("seq", "note")).over(in_order)))
 
 
+def test_rows_are_numbered_in_order_without_gaps(rows, any_group_limit):
+    places = [row[-1] for row in rows_of(number_rows(rows, ["key", "seq"], "place"))]
+    assert places == list(range(rows.count()))
+
+
 def test_only_the_hot_key_is_sliced_and_no_slice_exceeds_the_limit(spark):
     rows = spark.range(30_000).withColumn("key", F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id") % 2000))
     with session_settings(spark, {GROUP_LIMIT_SETTING: 1000}):

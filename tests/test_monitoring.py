@@ -6,6 +6,7 @@ import pytest
 
 from tellerwatch.jobs.reports import export_soak_samples
 from tellerwatch.operators import alerting, dashboards, incidents, series, trends
+from tellerwatch.operators.metrics import SERVICE_REQUEST_BUCKETS
 from tellerwatch.operators.series import Selector
 from tellerwatch.sources import schemas
 from tellerwatch.sources.inputs import stream_table
@@ -14,6 +15,7 @@ from tests.builders import at, samples
 from tests.support import add_file, frame, rows_of, values_of
 
 BROKER_RULE = alerting.CLUSTER_RULES[1]
+MIDNIGHT_STEP = 22 * 240
 
 
 @pytest.fixture
@@ -30,7 +32,8 @@ def test_a_reading_is_the_latest_finite_sample_whatever_the_label_order(scraped)
 
 
 def test_labels_match_whole_and_absent_ones_are_empty(scraped):
-    rows = scraped(*(samples("m", [n], job=job) for n, job in enumerate(["api", "api-canary", "API"])), samples("m", [3]))
+    labelled = [samples("m", [n], job=job) for n, job in enumerate(["api", "api-canary", "API"])]
+    rows = scraped(*labelled, samples("m", [3]))
     selected = {
         Selector("m").having("job", "api", ""): [0, 3],
         Selector("m").excluding("job", "api"): [1, 2, 3],
@@ -40,8 +43,9 @@ def test_labels_match_whole_and_absent_ones_are_empty(scraped):
         assert values_of(series.select_samples(rows, [selector]), "sample_value") == values
 
 
-def test_rates_bridge_resets_and_short_gaps(scraped):
-    counter = samples("m", [100, 130, 15, 45, None, 105, 135, None, None, None, 900])
+@pytest.mark.parametrize("first_step", [0, MIDNIGHT_STEP - 3])
+def test_rates_bridge_resets_short_gaps_and_midnight(scraped, first_step):
+    counter = samples("m", [100, 130, 15, 45, None, 105, 135, None, None, None, 900], first_step)
     rates = series.counter_rates(series.readings(scraped(counter), [Selector("m")]), 60)
     observed = [row[1:] for row in rows_of(rates, "step", "per_second", "resets")]
     assert observed == [(2.0, 0), (1.5, 1), (75 / 45, 1), (2.0, 0), (2.0, 0)]
@@ -61,7 +65,7 @@ def test_rates_bridge_resets_and_short_gaps(scraped):
     ],
 )
 def test_histogram_quantile(scraped, counts, p99):
-    buckets = [samples("http_server_requests_seconds_bucket", [0, n], job="notifier", le=le) for le, n in counts.items()]
+    buckets = [samples(SERVICE_REQUEST_BUCKETS.metric, [0, n], job="notifier", le=le) for le, n in counts.items()]
     assert values_of(dashboards.request_latency(scraped(*buckets), 0.99, "p99"), "p99") == [pytest.approx(p99)]
 
 
@@ -75,6 +79,13 @@ def test_an_alert_fires_after_its_hold_and_a_false_or_missing_step_resets_it(scr
     ]
 
 
+def test_an_episode_can_last_for_days(scraped):
+    steps = 2 * 24 * 240
+    episodes = alerting.evaluate(scraped(samples("kafka_brokers", [2, 3, *[2] * steps, 3, 2])), [BROKER_RULE])
+    spans = [(0, 0), (2, steps + 1), (steps + 3, steps + 3)]
+    assert rows_of(episodes, "started_at", "ended_at") == [(at(15 * first), at(15 * last)) for first, last in spans]
+
+
 def test_two_different_rules_cannot_share_a_name():
     with pytest.raises(ValueError, match="one definition per name"):
         alerting.distinct_rules([BROKER_RULE, replace(BROKER_RULE, threshold=2)])
@@ -87,7 +98,8 @@ def test_late_samples_join_and_split_stored_episodes(spark, tmp_path):
         monitor.start(stream_table(spark, str(tmp_path), "metric_samples"), f"{tmp_path}/checkpoint").awaitTermination()
         return rows_of(monitor.read(), "started_at", "fired_at", "ended_at")
 
-    assert feed(samples("kafka_brokers", [2, 2, 2, None, 2], 38)) == [(at(570), None, at(600)), (at(630), None, at(630))]
+    across_two_blocks = samples("kafka_brokers", [2, 2, 2, None, 2], 38)
+    assert feed(across_two_blocks) == [(at(570), None, at(600)), (at(630), None, at(630))]
     assert feed(samples("kafka_brokers", [2], 41)) == [(at(570), at(630), at(630))]
     assert feed(samples("kafka_brokers", [3, 3], 38)) == [(at(600), None, at(630))]
 

@@ -121,6 +121,7 @@ def test_a_second_reingest_adds_no_notification(spark, accounts, store, topics):
     runs = [values_of(notification.reingest_dead_letters(records, accounts, store, topics), "outcome") for _ in "12"]
     assert runs == [["INGESTED", "STILL_BROKEN"], ["DUPLICATE", "STILL_BROKEN"]]
     assert set(values_of(topics.read(DEAD_LETTERS), "payload")) == {b"\xff"}
+    store.ingested.compact()
     assert [store.publish(topics), store.publish(topics)] == [1, 0]
 
 

@@ -1,41 +1,63 @@
-"""Every query whose result SQL can state, against that SQL."""
-
-import importlib
+"""Every query whose result SQL can state, against that SQL, on tables with odd rows mixed in."""
 
 import pytest
 
+from tellerwatch.jobs.transactions import publish_transactions
 from tellerwatch.operators.ordered import GROUP_LIMIT_SETTING
-from tellerwatch.plans import catalog
+from tellerwatch.plans import catalog, result_sql
+from tellerwatch.sources.inputs import read_table
 from tellerwatch.sources.scratch import BROADCAST_LIMIT_SETTING
+from tellerwatch.sources.topics import TopicStore
 from tests.odd_tables import write_odd_tables
-from tests.support import assert_same_rows, run_sql, session_settings
-
-STATED = [
-    pytest.param(query, sql, id=name)
-    for name, query in catalog().items()
-    if (sql := getattr(importlib.import_module(f"{query.__module__}_sql"), name.upper(), None))
-]
+from tests.support import add_file, assert_same_rows, run_sql, session_settings
 
 # As on a large cluster, nothing is small enough to broadcast and the larger groups are cut into slices.
-AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": -1, BROADCAST_LIMIT_SETTING: 0, GROUP_LIMIT_SETTING: 40}
+AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": -1, BROADCAST_LIMIT_SETTING: 0, GROUP_LIMIT_SETTING: 80}
+SIZE_SENSITIVE = [
+    "account_feed_audit",
+    "account_history",
+    "alert_account_as_of",
+    "consumer_lag",
+    "dlq_source_audit",
+    "linked_account_groups",
+    "staged_load_report",
+    "velocity_state_rebuild",
+]
 
 
 @pytest.fixture(scope="module")
-def odd_data(data_root, tmp_path_factory):
+def data(data_root, tmp_path_factory):
     folder = tmp_path_factory.mktemp("odd")
-    write_odd_tables(data_root / "sf0.001", folder)
+    write_odd_tables(data_root / "sf0.01", folder)
     return folder
 
 
-@pytest.mark.parametrize(("query", "sql"), STATED)
-def test_result(spark, data_root, query, sql):
-    data = data_root / "sf0.01"
-    expected = run_sql(sql, data)
-    assert expected.num_rows > 0
-    assert_same_rows(query(spark, str(data)), expected)
+@pytest.fixture
+def check(spark, data):
+    def compare(name):
+        expected = run_sql(result_sql(name), data)
+        assert expected.num_rows > 0
+        assert_same_rows(catalog()[name](spark, str(data)), expected)
+
+    return compare
 
 
-@pytest.mark.parametrize(("query", "sql"), STATED)
-def test_result_on_odd_rows_without_broadcasts(spark, odd_data, query, sql):
+@pytest.mark.parametrize("name", list(filter(result_sql, catalog())))
+def test_result(check, name):
+    check(name)
+
+
+@pytest.mark.parametrize("name", SIZE_SENSITIVE)
+def test_result_with_slices_and_without_broadcasts(spark, check, name):
     with session_settings(spark, AS_IF_LARGE):
-        assert_same_rows(query(spark, str(odd_data)), run_sql(sql, odd_data))
+        check(name)
+
+
+def test_the_smoke_test_notifies_what_the_published_records_call_for(spark, data, tmp_path):
+    """SQL cannot say which partition a key goes to, so it starts from the topic as published."""
+    topics = TopicStore(spark, f"{tmp_path}/topics")
+    publish_transactions(read_table(spark, str(data), "bank_txns"), topics)
+    add_file(tmp_path, "topic_records", topics.read_all().toArrow())
+    add_file(tmp_path, "bank_accounts", read_table(spark, str(data), "bank_accounts").toArrow())
+    expected = run_sql(result_sql("transactions_to_notifications"), tmp_path)
+    assert_same_rows(catalog()["publish_to_notifications"](spark, str(data)), expected)

@@ -18,7 +18,7 @@ from tellerwatch.sources import exports, schemas, scratch
 from tellerwatch.sources.tables import KeyedTable, Table
 from tellerwatch.sources.topics import TopicStore
 from tests.builders import START, at, record, transaction
-from tests.support import assert_same_rows, failing_writes, frame, rows_of, run_sql, session_settings, values_of
+from tests.support import assert_same_rows, failing_writes, frame, rows_of, run_sql, values_of
 
 
 def messages(spark, first, count, key):
