@@ -7,7 +7,7 @@ import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timedelta, timezone
-from decimal import Decimal
+from decimal import Decimal, InvalidOperation
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -153,7 +153,7 @@ def build_parser() -> argparse.ArgumentParser:
     inputs.add_argument("--data", required=True, help="folder of the input tables")
     job.add_argument("--store", required=True, help="folder for tables, topics and checkpoints")
     job.add_argument("--now", type=datetime.fromisoformat, help="time to use instead of the wall clock; UTC by default")
-    rules.add_argument("--threshold", type=Decimal, default=DEFAULT_SETTINGS.threshold, help="amount to alert above")
+    rules.add_argument("--threshold", type=_amount, default=DEFAULT_SETTINGS.threshold, help="amount to alert above")
     rules.add_argument("--limit", type=int, default=DEFAULT_SETTINGS.limit, help="count within the window to alert at")
     rules.add_argument("--window-seconds", type=int, default=DEFAULT_SETTINGS.window_seconds)
     stream.add_argument("--every", help='keep running at this interval, such as "1 minute"; else stop when caught up')
@@ -203,5 +203,12 @@ def main(argv: Sequence[str] | None = None) -> int:
     return args.run(Workspace(spark, args.data, args.store), args) or 0
 
 
+def _amount(text: str) -> Decimal:
+    try:
+        return Decimal(text)
+    except InvalidOperation:
+        raise argparse.ArgumentTypeError(f"not an amount: {text!r}") from None
+
+
 def _settings(args: argparse.Namespace) -> DetectorSettings:
     return DetectorSettings(args.threshold, args.limit, args.window_seconds)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tellerwatch.functions.times import instant
 from tellerwatch.operators import change_feed, constraints, traffic
 from tellerwatch.sources import schemas
-from tellerwatch.sources.scratch import materialize
+from tellerwatch.sources.scratch import materialize, scratch_scope
 from tellerwatch.sources.tables import Table, save_snapshot
 
 
@@ -20,6 +20,7 @@ def seed_accounts(accounts: Table, pool_size: int, now: datetime | None = None)
     return accounts.read_commits(accounts.append(pool.join(accounts.read(), "account_id", "left_anti")))
 
 
+@scratch_scope()
 def load_checked_accounts(extract: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
     """Split an export by the account table's constraints into `path`/accounts and `path`/quarantine.
 
@@ -31,6 +32,7 @@ def load_checked_accounts(extract: DataFrame, path: str) -> tuple[DataFrame, Dat
     return save_snapshot(checked.where(is_sound).drop("violations"), f"{path}/accounts"), quarantine
 
 
+@scratch_scope()
 def capture_changes(
     accounts: DataFrame, extract: DataFrame, path: str, now: datetime | None = None
 ) -> tuple[DataFrame, DataFrame]:

@@ -14,7 +14,7 @@ from tellerwatch.names import POSITION
 from tellerwatch.operators import fraud_score
 from tellerwatch.operators.fraud_rules import DEFAULT_SETTINGS, DetectorSettings, Rule, detect
 from tellerwatch.operators.picks import first_per_key
-from tellerwatch.sources.scratch import materialize
+from tellerwatch.sources.scratch import materialize, scratch_scope
 from tellerwatch.sources.tables import Table
 
 BACKFILLED_ALERT = """
@@ -24,6 +24,7 @@ BACKFILLED_ALERT = """
 """
 
 
+@scratch_scope()
 def backfill_alerts(
     transactions: DataFrame,
     path: str,

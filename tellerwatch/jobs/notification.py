@@ -14,7 +14,7 @@ from tellerwatch.names import ALERT_TOPIC, DEAD_LETTER_SUFFIX, NOTIFICATION_TOPI
 from tellerwatch.operators import dead_letters, ingestion
 from tellerwatch.operators.picks import first_per_key
 from tellerwatch.sources import payloads, schemas
-from tellerwatch.sources.scratch import materialize
+from tellerwatch.sources.scratch import materialize, scratch_scope
 from tellerwatch.sources.tables import Table
 from tellerwatch.sources.topics import TopicStore
 
@@ -73,6 +73,7 @@ class AlertStore:
         """The parked deliveries whose alert has still not been ingested."""
         return ingestion.unprocessed(self.parked.read(), self.ledger(), self.group)
 
+    @scratch_scope()
     def ingest(
         self,
         deliveries: DataFrame,

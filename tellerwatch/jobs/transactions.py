@@ -14,7 +14,7 @@ from tellerwatch.functions.headers import origin_headers
 from tellerwatch.names import DEAD_LETTER_SUFFIX, POSITION, TRANSACTION_TOPIC
 from tellerwatch.operators import dead_letters, traffic
 from tellerwatch.sources import payloads, schemas
-from tellerwatch.sources.scratch import materialize
+from tellerwatch.sources.scratch import materialize, scratch_scope
 from tellerwatch.sources.tables import Table, save_snapshot
 from tellerwatch.sources.topics import TopicStore
 
@@ -51,6 +51,7 @@ def publish_transactions(transactions: DataFrame, topics: TopicStore, label: str
     return report
 
 
+@scratch_scope()
 def decode_transactions(records: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
     """Store raw records of any schema version as a typed table under the newest, and quarantine the rest.
 
@@ -62,6 +63,7 @@ def decode_transactions(records: DataFrame, path: str) -> tuple[DataFrame, DataF
     return save_snapshot(accepted, f"{path}/transactions"), rejects
 
 
+@scratch_scope()
 def divert_malformed(
     decoded: DataFrame,
     topics: TopicStore,
@@ -80,6 +82,7 @@ def divert_malformed(
     return payloads.well_formed(decoded)
 
 
+@scratch_scope()
 def build_load_table(
     accounts: DataFrame, count: int, path: str, seed: int = 0, now: datetime | None = None
 ) -> DataFrame:

@@ -22,6 +22,7 @@ _AMOUNT_STEPS = (100, 2_000, 10_000, 20_000)
 _VELOCITY_STEPS = (1, 2, 3, 4, 7)
 _HOUR_STEPS = (2, 4, 5, 11, 17, 21)
 _REGULARIZATION = 0.002
+_TOLERANCE = 1e-3
 
 
 def with_features(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -49,7 +50,7 @@ def train(examples: DataFrame, label: str = "confirmed_fraud") -> PipelineModel:
         *(F.lit(False).alias(flag) for flag in flags), F.col("id").alias("label"), F.lit(0.5).alias("count")
     )
     cells = counts.unionByName(prior).repartition(1).sortWithinPartitions(*flags, "label", "count")
-    regression = LogisticRegression(weightCol="count", regParam=_REGULARIZATION, family="binomial")
+    regression = LogisticRegression(weightCol="count", regParam=_REGULARIZATION, tol=_TOLERANCE, family="binomial")
     return Pipeline(stages=[VectorAssembler(inputCols=flags, outputCol="features"), regression]).fit(cells)
 
 

@@ -11,12 +11,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tellerwatch.functions.expressions import evaluate_once
-from tellerwatch.operators.logs import mentions_error, structure
+from tellerwatch.operators.logs import structure
 from tellerwatch.sources.scratch import lookup_side, materialize
 
 WILDCARD = "<*>"
+NO_MESSAGE = "<JSON without a readable message>"
 
-_LEADING_TIME = r"\A\[?\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d\S*\s*"
+_PLAIN_PREFIX = r"\A(?:\[?\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d\S*\s*)?(?:(TRACE|DEBUG|INFO|WARN|ERROR|FATAL)\s)?"
 _VARIABLE = "|".join(
     [
         r"\b\p{XDigit}{8}(?:-\p{XDigit}{4}){3}-\p{XDigit}{12}\b",
@@ -29,27 +30,26 @@ _VARIABLE = "|".join(
 
 
 def message_shape(message: Column) -> Column:
-    """A whole message without its leading time, with ids, times and numbers masked and spacing made even."""
-    masked = F.regexp_replace(F.regexp_replace(message, _LEADING_TIME, ""), _VARIABLE, WILDCARD)
+    """A whole message with ids, times and numbers masked, and its spacing made even."""
+    masked = F.regexp_replace(message, _VARIABLE, WILDCARD)
     return F.trim(F.regexp_replace(masked, r"\s+", " "))
 
 
 def mine_templates(lines: DataFrame, min_variants: int = 4) -> DataFrame:
-    """Count lines per service and template, with the time span and one example of each.
+    """Count lines, and those at error level, per service and template, with their time span and one example.
 
     Every line belongs to exactly one template. Shapes are merged only where at least `min_variants`
     of them differ in the same few words.
     """
-    message = F.coalesce("message", "log_line")
     shapes = materialize(
-        structure(lines)
-        .groupBy(message_shape(message).alias("shape"), "service")
+        _messages(lines)
+        .groupBy(message_shape(F.col("message")).alias("shape"), "service")
         .agg(
             F.count("*").alias("lines"),
-            F.count_if(mentions_error()).alias("error_lines"),
+            F.count_if(F.upper("level").isin("ERROR", "FATAL")).alias("error_lines"),
             F.min("log_ts").alias("first_ts"),
             F.max("log_ts").alias("last_ts"),
-            F.min(message).alias("example"),
+            F.min("log_line").alias("example"),
         )
     )
     learned = _learn(shapes.select("shape").distinct(), min_variants)
@@ -67,6 +67,14 @@ def mine_templates(lines: DataFrame, min_variants: int = 4) -> DataFrame:
     )
 
 
+def _messages(lines: DataFrame) -> DataFrame:
+    """Give plain-text lines a level and a message too, so that one cause has one template in either format."""
+    line = F.col("log_line")
+    unstructured = F.when(line.startswith('{"'), NO_MESSAGE).otherwise(F.regexp_replace(line, _PLAIN_PREFIX, ""))
+    level = F.coalesce("level", F.regexp_extract(line, _PLAIN_PREFIX, 1))
+    return structure(lines).withColumns({"message": F.coalesce("message", unstructured), "level": level})
+
+
 def _learn(shapes: DataFrame, min_variants: int) -> DataFrame:
     """Map shapes to templates in which their rare words are masked too; shapes that stay get no row.
 

@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tellerwatch.functions.times import MICROS_PER_SECOND
 from tellerwatch.names import POSITION
 from tellerwatch.operators import velocity_kernel
 from tellerwatch.operators.ordered import SLICE, UNSPLIT, OrderedGroups, ordered_groups
@@ -42,7 +43,7 @@ def counts_by_time(records: DataFrame, window_seconds: int) -> DataFrame:
     keyed = records.where(F.col("record_key").isNotNull())
     at = F.unix_micros("record_ts")
     enters = F.struct(at.alias("_at"), F.lit(1).alias("_change"))
-    leaves = F.struct((at + window_seconds * 1_000_000 + 1).alias("_at"), F.lit(-1).alias("_change"))
+    leaves = F.struct((at + window_seconds * MICROS_PER_SECOND + 1).alias("_at"), F.lit(-1).alias("_change"))
     events = keyed.select("*", F.inline(F.array(enters, leaves)))
     groups = ordered_groups(events, ["record_key"], ["_at", "_change", *POSITION])
     return groups.running_sum(window_count=F.col("_change")).where(F.col("_change") > 0).drop("_at", "_change")
@@ -52,7 +53,7 @@ def counts_by_arrival(
     records: DataFrame, window_seconds: int | Column, keys: Sequence[str] = ("record_key",)
 ) -> DataFrame:
     """Give each keyed record the `window_count` that the live rule saw."""
-    return counted_records(replay(records, window_seconds, keys))
+    return replay(records, window_seconds, keys).where(F.col("window_count").isNotNull()).drop("remembered")
 
 
 def with_arrival_counts(records: DataFrame, window_seconds: int) -> DataFrame:
@@ -79,11 +80,6 @@ def replay(records: DataFrame, window_seconds: int | Column, keys: Sequence[str]
     return replayed.select(*records.columns, "window_count", "remembered")
 
 
-def counted_records(replayed: DataFrame) -> DataFrame:
-    """The records of a `replay`, with their counts."""
-    return replayed.where(F.col("window_count").isNotNull()).drop("remembered")
-
-
 def final_state(records: DataFrame, window_seconds: int) -> DataFrame:
     """Each key's history after its last record, in the order added, with its peak size and record count.
 

@@ -45,7 +45,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> TemporaryFolder:
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
-    """Remove the scratch folders made inside the block, so that a long-running stream leaves none."""
+    """Remove the scratch folders made inside a block, or inside a job that it decorates, when that ends."""
     folders: list[TemporaryFolder] = []
     token = _scoped_folders.set(folders)
     try:

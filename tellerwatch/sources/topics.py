@@ -18,6 +18,7 @@ from tellerwatch.operators.numbering import number_in_buckets
 from tellerwatch.operators.ordered import bucket_sizes
 from tellerwatch.sources import schemas
 from tellerwatch.sources.files import Location
+from tellerwatch.sources.scratch import scratch_scope
 from tellerwatch.sources.tables import Table, no_rows
 
 DEFAULT_PARTITIONS = 3
@@ -64,6 +65,7 @@ class TopicStore:
         """The records appended to one topic, as a stream that keeps each partition's order across batches."""
         return self.table(topic).read_stream()
 
+    @scratch_scope()
     def append(
         self,
         topic: str,

@@ -17,13 +17,13 @@ from tests.support import session_settings
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
-    """A session in a zone far from UTC and with daylight saving, on which no result may depend."""
+    """A session that retries a failed task once, in a zone with daylight saving on which no result may depend."""
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/Los_Angeles",
         "spark.driver.memory": "4g",
     }
-    session = build_session("local[*]", settings)
+    session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 

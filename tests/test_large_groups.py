@@ -4,6 +4,7 @@ import math
 import random
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -46,6 +47,18 @@ def test_rows_are_numbered_in_order_without_gaps(rows, any_group_limit):
     assert places == list(range(rows.count()))
 
 
+def test_tasks_that_fail_and_then_return_rows_in_another_order_change_nothing(spark, any_group_limit):
+    def unreliable(batches):
+        yield from (batch.sample(frac=1) for batch in batches)
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("the executor was lost")
+
+    rows = spark.range(50, numPartitions=2).mapInPandas(unreliable, "id bigint")
+    assert rows_of(number_rows(rows, ["id"], "place")) == [(n, n) for n in range(50)]
+    totals = ordered_groups(rows, [], ["id"]).running_sum(total=F.col("id"))
+    assert rows_of(totals) == [(n, n * (n + 1) // 2) for n in range(50)]
+
+
 def test_only_the_hot_key_is_sliced_and_no_slice_exceeds_the_limit(spark):
     rows = spark.range(30_000).withColumn("key", F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id") % 2000))
     with session_settings(spark, {GROUP_LIMIT_SETTING: 1000}):

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tellerwatch.jobs.housekeeping import expire_logs
 from tellerwatch.jobs.reports import export_error_tail
 from tellerwatch.operators import logs
-from tellerwatch.operators.log_templates import mine_templates
+from tellerwatch.operators.log_templates import NO_MESSAGE, mine_templates
 from tellerwatch.plans.logs import log_template_mining
 from tellerwatch.sources import schemas
 from tellerwatch.sources.inputs import read_table
@@ -79,16 +79,20 @@ def test_templates_mask_numbers_learn_names_and_keep_different_messages_apart(sp
         *(f"user {name} signed in from {town}" for name, town in product(names, towns)),
         *({"level": "ERROR", "message": f"lane {n} stalled for {n}.5 ms at 10.0.0.{n}:9092"} for n in range(7)),
         *(f"[2025-03-01 12:00:0{n}.000] cache {verb}" for n, verb in enumerate(["opened", "opened", "closed"])),
+        "[2025-03-01 12:00:00.000] ERROR lane 9 stalled for 2 ms at 10.1.1.1:9092",
+        '{"level":"INFO","mess',
+        '{"level":"WA',
         f"{trace} one",
         f"{trace} two",
     ]
     shape = " ".join(trace.split())
     assert rows_of(mine_templates(lines_of(spark, lines)), "template", "lines", "error_lines") == [
+        (NO_MESSAGE, 2, 0),
         (f"{shape} one", 1, 0),
         (f"{shape} two", 1, 0),
         ("cache closed", 1, 0),
         ("cache opened", 2, 0),
-        ("lane <*> stalled for <*> ms at <*>", 7, 7),
+        ("lane <*> stalled for <*> ms at <*>", 8, 8),
         ("user <*> signed in from <*>", 30, 0),
     ]
 
@@ -97,4 +101,4 @@ def test_templates_cover_every_line_and_collapse_them(spark, data_root):
     data = str(data_root / "sf0.1")
     templates, lines = log_template_mining(spark, data), read_table(spark, data, "container_logs")
     assert_same_rows(templates.groupBy("service").agg(F.sum("lines").alias("count")), lines.groupBy("service").count())
-    assert len(set(values_of(templates, "template"))) < lines.count() / 100
+    assert len(set(values_of(templates, "template"))) < lines.count() / 400
