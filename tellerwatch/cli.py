@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tellerwatch.jobs.accounts import seed_accounts
 from tellerwatch.jobs.detection import backfill_alerts
-from tellerwatch.jobs.housekeeping import expire_records
+from tellerwatch.jobs.housekeeping import expire_logs, expire_records
 from tellerwatch.jobs.notification import AlertStore
 from tellerwatch.jobs.replay import DeadLetterReplay
 from tellerwatch.jobs.transactions import publish_transactions
@@ -56,6 +56,10 @@ class Workspace:
         """The store's topics, which continue the archived ones."""
         return TopicStore(self.spark, f"{self.store}/topics", archive=self.table_if_present("topic_records"))
 
+    def logs(self) -> LogCollector:
+        """The store's structured logs."""
+        return LogCollector(self.spark, f"{self.store}/logs")
+
     def records(self, topic: str, source: str) -> DataFrame:
         """A stream of raw records, from the archive or from what jobs have published."""
         if source == "archive":
@@ -125,10 +129,15 @@ def replay(workspace: Workspace, args: argparse.Namespace) -> int:
 
 
 def expire(workspace: Workspace, args: argparse.Namespace) -> None:
-    """Apply retention to one topic, and list the folders that are no longer needed."""
-    records = workspace.topics().table(args.topic)
-    expire_records(records, STANDARD_POLICY, args.now or datetime.now(timezone.utc)).show(truncate=False)
-    for folder in records.obsolete_folders():
+    """Apply retention to one topic or to the log table, and list the folders that are no longer needed."""
+    now = args.now or datetime.now(timezone.utc)
+    if args.logs:
+        table = workspace.logs().table
+        expire_logs(table, now).show(truncate=False)
+    else:
+        table = workspace.topics().table(args.topic)
+        expire_records(table, STANDARD_POLICY, now).show(truncate=False)
+    for folder in table.obsolete_folders():
         print(f"obsolete: {folder}")
 
 
@@ -142,9 +151,8 @@ def monitor(workspace: Workspace, args: argparse.Namespace) -> None:
 
 def collect_logs(workspace: Workspace, args: argparse.Namespace) -> None:
     """Store container output as a structured log table."""
-    collector = LogCollector(workspace.spark, f"{workspace.store}/logs")
     lines = stream_table(workspace.spark, workspace.data, "container_logs", args.max_files)
-    collector.start(lines, workspace.checkpoint("collect-logs"), args.every).awaitTermination()
+    workspace.logs().start(lines, workspace.checkpoint("collect-logs"), args.every).awaitTermination()
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -184,7 +192,9 @@ def build_parser() -> argparse.ArgumentParser:
     replaying.add_argument("--target", help="topic to send to instead of each record's source")
     replaying.add_argument("--limit", type=int, help="most records to take")
     replaying.add_argument("--dry-run", action="store_true", help="only count")
-    command(expire, job).add_argument("--topic", required=True)
+    expiring = command(expire, job).add_mutually_exclusive_group(required=True)
+    expiring.add_argument("--topic")
+    expiring.add_argument("--logs", action="store_true")
     command(monitor, job, stream, unordered)
     command(collect_logs, job, stream, unordered)
     return parser

@@ -1 +1,5 @@
-"""Batch entry points that write tables and topics. Running one again, also after a crash, does no harm."""
+"""Batch entry points that write tables, topics and files.
+
+A job that keeps a table can be run again, also after a crash. One that appends given rows to a topic takes a
+`label`, which it writes only once. One that exports files needs a new folder.
+"""

@@ -14,7 +14,7 @@ from tellerwatch.names import ALERT_TOPIC, DEAD_LETTER_SUFFIX, NOTIFICATION_TOPI
 from tellerwatch.operators import dead_letters, ingestion
 from tellerwatch.operators.picks import first_per_key
 from tellerwatch.sources import payloads, schemas
-from tellerwatch.sources.scratch import materialize, scratch_scope
+from tellerwatch.sources.scratch import materialize, relevant_to, scratch_scope
 from tellerwatch.sources.tables import Table
 from tellerwatch.sources.topics import TopicStore
 
@@ -82,11 +82,16 @@ class AlertStore:
         now: datetime | None = None,
         order: Sequence[str] = POSITION,
     ) -> DataFrame:
-        """Store the new alerts among `deliveries`, which name their `topic`, and return the rows stored.
+        """Store the new alerts among `deliveries`, and return the rows stored.
 
-        Of an alert's deliveries the first in `order` with a known account counts.
+        Of an alert's deliveries the first in `order` with a known account counts. Deliveries are from the
+        alert topic unless they name another `topic`.
         """
-        new = ingestion.new_alerts(deliveries, accounts, self.ledger(), self.group, order)
+        if "topic" not in deliveries.columns:
+            deliveries = deliveries.withColumn("topic", F.lit(ALERT_TOPIC))
+        accounts = relevant_to(deliveries.select("account_id"), accounts)
+        ledger = relevant_to(deliveries.select(F.col("alert_id").alias("event_id")), self.ledger())
+        new = ingestion.new_alerts(deliveries, accounts, ledger, self.group, order)
         rows = ingestion.with_notification(ingestion.alert_rows(new, now))
         commit = self.ingested.append(rows.withColumn("consumer_group", F.lit(self.group)), label)
 
@@ -125,11 +130,11 @@ class AlertStore:
 
 
 def ingest_backlog(
-    deliveries: DataFrame, accounts: DataFrame, store: AlertStore, now: datetime | None = None, topic: str = ALERT_TOPIC
+    deliveries: DataFrame, accounts: DataFrame, store: AlertStore, now: datetime | None = None
 ) -> DataFrame:
-    """Ingest decoded deliveries of `topic`, and return what became of each."""
+    """Ingest decoded deliveries, and return what became of each."""
     earlier_ledger = store.ledger()
-    ingested = store.ingest(deliveries.withColumn("topic", F.lit(topic)), accounts, now=now)
+    ingested = store.ingest(deliveries, accounts, now=now)
     return ingestion.delivery_outcomes(deliveries, earlier_ledger, ingested, store.group)
 
 
@@ -140,27 +145,28 @@ def reingest_dead_letters(
 
     Payloads that are STILL_BROKEN are dead-lettered again in `topics`.
     """
-    source = ALERT_TOPIC + DEAD_LETTER_SUFFIX
-    letters = records.where(F.col("topic") == source)
+    letters = records.where(F.col("topic") == ALERT_TOPIC + DEAD_LETTER_SUFFIX)
     decoded = materialize(payloads.without_spare_bytes(payloads.decode(letters, payloads.ALERT)))
     deliveries = divert_malformed(decoded, topics, ALERT_TOPIC, store.group, now=now)
     broken = payloads.malformed(decoded).select(*POSITION, F.lit("STILL_BROKEN").alias("outcome"))
-    return broken.unionByName(ingest_backlog(deliveries, accounts, store, now, source), allowMissingColumns=True)
+    return broken.unionByName(ingest_backlog(deliveries, accounts, store, now), allowMissingColumns=True)
 
 
 def load_alert_table(deliveries: DataFrame, accounts: DataFrame, path: str, now: datetime | None = None) -> DataFrame:
     """Add to the alert table at `path` each alert it lacks whose account exists, and return the table."""
     table = Table(deliveries.sparkSession, path, ALERT_ROW)
-    alerts = first_per_key(deliveries.join(accounts, "account_id", "left_semi"), ["alert_id"], POSITION)
+    alerts = first_per_key(ingestion.with_customer(deliveries, accounts), ["alert_id"], POSITION)
     table.append(ingestion.alert_rows(alerts.join(table.read(), "alert_id", "left_anti"), now))
     return table.read()
 
 
-def dead_letter_failures(failures: DataFrame, topics: TopicStore, now: datetime | None = None) -> DataFrame:
+def dead_letter_failures(
+    failures: DataFrame, topics: TopicStore, label: str | None = None, now: datetime | None = None
+) -> DataFrame:
     """Write the notifier's failures to the alert dead-letter topic. Returns those that have no bytes to write."""
     diagnosed = materialize(dead_letters.diagnose(failures).drop("causes", "headers"))
     letters = dead_letters.wrap(diagnosed.where(F.col("payload").isNotNull()), NOTIFIER)
-    topics.append(ALERT_TOPIC + DEAD_LETTER_SUFFIX, letters, ["failed_at", "topic", *POSITION], now=now)
+    topics.append(ALERT_TOPIC + DEAD_LETTER_SUFFIX, letters, ["failed_at", "topic", *POSITION], label, now)
     without_bytes = diagnosed.where(F.col("payload").isNull())
     if lost := without_bytes.count():
         log.error("%d failed records have no bytes left and could not be dead-lettered", lost)

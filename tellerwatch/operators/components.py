@@ -13,7 +13,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tellerwatch.operators.ordered import group_limit
+from tellerwatch.operators.skew import group_limit
 from tellerwatch.sources.scratch import materialize
 
 

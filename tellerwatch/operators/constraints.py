@@ -57,8 +57,8 @@ class ForeignKey:
 
     def mark(self, rows: DataFrame, flag: str) -> DataFrame:
         """Add the column `flag`, true for the rows that break the constraint."""
-        joined = rows.join(self.parent.select(self.column, F.lit(True).alias(flag)), self.column, "left")
-        return joined.withColumn(flag, F.col(flag).isNull() & F.col(self.column).isNotNull())
+        orphans = rows.select(self.column).distinct().join(self.parent, self.column, "left_anti")
+        return rows.join(lookup_side(orphans.withColumn(flag, F.lit(True))), self.column, "left")
 
 
 Constraint = Check | Unique | ForeignKey

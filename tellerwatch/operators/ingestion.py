@@ -17,7 +17,8 @@ from tellerwatch.functions.json_text import sorted_json
 from tellerwatch.functions.times import instant
 from tellerwatch.names import NOTIFIER, POSITION
 from tellerwatch.operators.picks import first_per_key
-from tellerwatch.sources.scratch import lookup_side
+from tellerwatch.operators.skew import salted_join
+from tellerwatch.sources.scratch import lookup_side, materialize
 
 INGESTED = "INGESTED"
 DUPLICATE = "DUPLICATE"
@@ -41,7 +42,7 @@ def unprocessed(alerts: DataFrame, ledger: DataFrame, group: str = NOTIFIER) ->
 
 def with_customer(alerts: DataFrame, accounts: DataFrame) -> DataFrame:
     """The alerts of known accounts, frozen and closed ones too, with the holder's `customer_id`."""
-    return alerts.join(accounts.select("account_id", "customer_id"), "account_id")
+    return salted_join(alerts, accounts.select("account_id", "customer_id"), ["account_id"], POSITION)
 
 
 def without_account(alerts: DataFrame, accounts: DataFrame) -> DataFrame:
@@ -90,11 +91,8 @@ def delivery_outcomes(
     """
     stored = ingested.select("alert_id", F.struct(*POSITION).alias("_ingested_at"), "customer_id", "channel")
     marked = stored.unionByName(markers_of(earlier_ledger, group).select("alert_id"), allowMissingColumns=True)
-    joined = (
-        deliveries.select(*POSITION, "alert_id")
-        .distinct()
-        .join(marked.withColumn("_marked", F.lit(True)), "alert_id", "left")
-    )
+    once_each = materialize(deliveries.select(*POSITION, "alert_id").distinct())
+    joined = salted_join(once_each, marked.withColumn("_marked", F.lit(True)), ["alert_id"], POSITION, "left")
     is_ingested = F.struct(*POSITION) == F.col("_ingested_at")
     is_unknown = F.col("_marked").isNull() | (F.struct(*POSITION) < F.col("_ingested_at"))
     return joined.select(

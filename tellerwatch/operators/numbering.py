@@ -8,7 +8,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tellerwatch.operators.ordered import SLICE, group_limit
+from tellerwatch.operators.ordered import SLICE
+from tellerwatch.operators.skew import group_limit
 from tellerwatch.sources.scratch import materialize
 
 

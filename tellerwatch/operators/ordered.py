@@ -8,61 +8,35 @@ measurement only.
 
 from __future__ import annotations
 
-import math
-import statistics
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tellerwatch.functions.expressions import all_of
+from tellerwatch.operators.skew import find_hot_rows
 from tellerwatch.sources.scratch import materialize
 
 SLICE = "_slice"
 UNSPLIT = -1
-GROUP_LIMIT_SETTING = "spark.tellerwatch.maxGroupRows"
 
-_BUCKETS = 4096
-_LEAST_GROUP_LIMIT = 50_000
-_GREATEST_GROUP_LIMIT = 4_000_000
 _WHOLE_FRAME = (Window.unboundedPreceding, Window.unboundedFollowing)
 
 
-def group_limit(spark: SparkSession, total_rows: int = 0) -> int:
-    """The most rows of one group that a task should take: half an even share, within fixed bounds."""
-    if configured := spark.conf.get(GROUP_LIMIT_SETTING, None):
-        return int(configured)
-    half_share = total_rows // (2 * int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return min(max(half_share, _LEAST_GROUP_LIMIT), _GREATEST_GROUP_LIMIT)
-
-
-def bucket_sizes(rows: DataFrame, bucket: Column) -> dict[int, int]:
-    """The number of rows per value of `bucket`, an expression with a small fixed range."""
-    return dict(rows.groupBy(bucket.alias("bucket")).count().collect())
-
-
 def ordered_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> OrderedGroups:
     """Group `rows` by `keys` in ascending `order`, which must tell a group's rows apart.
 
-    This runs one narrow job at once. It counts rows per hash bucket rather than per key, so its
-    shuffle and its result stay small however many keys there are. `rows` is evaluated
-    more than once, so materialize it first if it comes from a shuffle.
+    `rows` is evaluated more than once, so materialize it first if it comes from a shuffle.
     """
-    bucket = F.pmod(F.xxhash64(F.lit(0), *keys), F.lit(_BUCKETS))
-    sizes = bucket_sizes(rows, bucket)
-    limit = group_limit(rows.sparkSession, sum(sizes.values()))
-    typical = statistics.median([*sizes.values(), *[0] * (_BUCKETS - len(sizes))])
-    heavy = {number: size for number, size in sizes.items() if size - typical > limit}
     whole = rows.withColumn(SLICE, F.lit(UNSPLIT))
-    if not heavy:
+    hot = find_hot_rows(rows, keys)
+    if hot is None:
         return OrderedGroups(whole, tuple(keys), tuple(order))
-    is_heavy = bucket.isin(*heavy)
-    slice_count = math.ceil(2 * sum(heavy.values()) / limit)
     # Range bounds come from a sample. Writing the slices fixes them for every later reader.
-    ranges = rows.where(is_heavy).repartitionByRange(slice_count, *keys, *order)
+    ranges = rows.where(hot.condition).repartitionByRange(hot.parts, *keys, *order)
     split = materialize(ranges.withColumn(SLICE, F.spark_partition_id()))
-    return OrderedGroups(whole.where(~is_heavy).unionByName(split), tuple(keys), tuple(order), split, slice_count)
+    return OrderedGroups(whole.where(~hot.condition).unionByName(split), tuple(keys), tuple(order), split, hot.parts)
 
 
 @dataclass(frozen=True)

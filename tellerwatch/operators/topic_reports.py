@@ -47,19 +47,19 @@ def key_skew(records: DataFrame) -> DataFrame:
     )
 
 
-def split_keys(records: DataFrame) -> DataFrame:
-    """The keys of one topic that lie in several partitions, where nothing keeps their records in order.
+def split_keys(transactions: DataFrame) -> DataFrame:
+    """The accounts whose records do not all carry the account as their key and lie in one partition.
 
-    A key's `home_partition` is the one with most of its records; the others hold its `stray_records`.
+    The velocity rule counts per key and relies on partition order, so it can miss these accounts' bursts.
     """
-    placed = records.where(F.col("record_key").isNotNull()).groupBy("record_key", "partition_no").count()
+    key = F.col("record_key")
     return (
-        placed.groupBy("record_key")
+        transactions.groupBy("account_id")
         .agg(
-            F.count("*").alias("partition_count"),
-            F.min_by("partition_no", F.struct(-F.col("count"), "partition_no")).alias("home_partition"),
-            F.sum("count").alias("records"),
-            (F.sum("count") - F.max("count")).alias("stray_records"),
+            F.count("*").alias("records"),
+            F.count_if(key.isNull()).alias("keyless_records"),
+            F.count_if(key != F.col("account_id")).alias("miskeyed_records"),
+            F.count_distinct("partition_no").alias("partition_count"),
         )
-        .where(F.col("partition_count") > 1)
+        .where((F.col("keyless_records") + F.col("miskeyed_records") > 0) | (F.col("partition_count") > 1))
     )

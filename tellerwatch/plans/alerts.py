@@ -50,7 +50,7 @@ def notification_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest new alerts, publish one event per notification, and read those events back."""
     folder = work_folder(spark)
     store, topics = _store(spark, data_dir, folder), TopicStore(spark, f"{folder}/topics")
-    notification.ingest_backlog(_deliveries(spark, data_dir), _accounts(spark, data_dir), store, AS_OF)
+    store.ingest(_deliveries(spark, data_dir), _accounts(spark, data_dir), now=AS_OF)
     store.publish(topics, AS_OF)
     return payloads.decode_trusted(topics.read(NOTIFICATION_TOPIC), payloads.NOTIFICATION).select(
         "alert_id", "notification_id", "record_key", "partition_no", "customer_id", "channel", "created_at"
@@ -60,7 +60,7 @@ def notification_publish(spark: SparkSession, data_dir: str) -> DataFrame:
 def unknown_account_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Park the alerts of unknown accounts, apply the change feed, and notify those that now resolve."""
     store, accounts = _store(spark, data_dir, work_folder(spark)), _accounts(spark, data_dir)
-    notification.ingest_backlog(_deliveries(spark, data_dir), accounts, store, AS_OF)
+    store.ingest(_deliveries(spark, data_dir), accounts, now=AS_OF)
     return store.recover(change_feed.apply_changes(accounts, read_table(spark, data_dir, "account_changes")), AS_OF)
 
 

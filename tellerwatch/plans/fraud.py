@@ -12,6 +12,7 @@ from tellerwatch.jobs import detection
 from tellerwatch.names import POSITION
 from tellerwatch.operators import fraud_reports, fraud_rules, velocity
 from tellerwatch.operators.fraud_rules import DEFAULT_SETTINGS
+from tellerwatch.operators.skew import salted_join
 from tellerwatch.plans.context import AS_OF, work_folder
 from tellerwatch.sources.inputs import read_table, stream_table
 from tellerwatch.sources.tables import save_snapshot
@@ -69,7 +70,8 @@ def velocity_idle_expiry_stream(spark: SparkSession, data_dir: str) -> DataFrame
     """
     alerts, history = _run_velocity_stream(spark, data_dir, IDLE_KEY_EXPIRY)
     kept = history.table.read().select("record_key", F.lit(True).alias("in_history"))
-    return alerts.join(kept, "record_key", "left").fillna({"in_history": False}).select(*alerts.columns, "in_history")
+    marked = salted_join(alerts, kept, ["record_key"], POSITION, "left")
+    return marked.fillna({"in_history": False}).select(*alerts.columns, "in_history")
 
 
 def fraud_detector_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -79,7 +79,7 @@ def consumer_rewinds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def split_record_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Transaction keys found in several partitions, for which the velocity rule's order is not guaranteed."""
+    """Accounts whose transactions are split over keys or partitions, so that the velocity rule can miss a burst."""
     return topic_reports.split_keys(read_table(spark, data_dir, "bank_txns"))
 
 

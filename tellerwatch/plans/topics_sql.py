@@ -69,13 +69,9 @@ FROM offset_commits GROUP BY consumer_group, topic, partition_no, committed_at Q
 """
 
 SPLIT_RECORD_KEYS = """
-WITH homes AS (
-    SELECT record_key, partition_no AS home_partition FROM bank_txns GROUP BY record_key, partition_no
-    QUALIFY row_number() OVER (PARTITION BY record_key ORDER BY count(*) DESC, partition_no) = 1
-)
-SELECT record_key, count(DISTINCT partition_no) AS partition_count, home_partition, count(*) AS records,
-    count(*) FILTER (partition_no <> home_partition) AS stray_records
-FROM bank_txns JOIN homes USING (record_key) GROUP BY record_key, home_partition HAVING stray_records > 0
+SELECT account_id, count(*) AS records, count(*) - count(record_key) AS keyless_records,
+    count(nullif(record_key, account_id)) AS miskeyed_records, count(DISTINCT partition_no) AS partition_count
+FROM bank_txns GROUP BY account_id HAVING bool_or(record_key IS DISTINCT FROM account_id) OR partition_count > 1
 """
 
 TOPIC_TOTALS = """

@@ -75,8 +75,19 @@ def lookup_side(rows: DataFrame) -> DataFrame:
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Count narrow `rows` that are cheap to compute twice, and mark them for broadcast if they are few."""
-    limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_ROWS)))
-    return F.broadcast(rows) if rows.count() <= limit else rows
+    return F.broadcast(rows) if _are_few(rows) else rows
+
+
+def relevant_to(batch: DataFrame, stored: DataFrame) -> DataFrame:
+    """Before a join with a large table, drop the `stored` rows that match no row of `batch` on its columns.
+
+    A small batch then costs a scan of the table instead of a shuffle of it. For a large one nothing is dropped.
+    """
+    return stored.join(F.broadcast(batch), batch.columns, "left_semi") if _are_few(batch) else stored
+
+
+def _are_few(rows: DataFrame) -> bool:
+    return rows.count() <= int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_ROWS)))
 
 
 def _write_and_read(rows: DataFrame, folder: TemporaryFolder) -> DataFrame:

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tellerwatch.sources.files import Location
+from tellerwatch.sources.scratch import broadcast_if_small
 
 _LABEL = re.compile(r"[\w.-]+")
 _COMMIT_FOLDER = re.compile(rf"(\d{{10}})-(append|snapshot)-({_LABEL.pattern})")
@@ -157,8 +158,8 @@ class KeyedTable:
         """The current rows, or just those that match a row of `only`, whose columns are some of the keys."""
         live = self.versions.live_commits()
         rows = self.versions.read_commits(*live)
-        if only is not None:
-            rows = rows.join(only.distinct(), only.columns, "left_semi")
+        if live and only is not None:
+            rows = rows.join(broadcast_if_small(only.distinct()), only.columns, "left_semi")
         if len(live) > 1:
             values = F.struct(*rows.drop(*self.keys).columns)
             newest = F.max_by(values, F.struct("_version", "_present")).alias("_newest")

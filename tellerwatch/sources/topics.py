@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 from tellerwatch.functions.times import instant
 from tellerwatch.names import TOPIC_PARTITIONS
 from tellerwatch.operators.numbering import number_in_buckets
-from tellerwatch.operators.ordered import bucket_sizes
+from tellerwatch.operators.skew import bucket_sizes
 from tellerwatch.sources import schemas
 from tellerwatch.sources.files import Location
 from tellerwatch.sources.scratch import scratch_scope

@@ -15,7 +15,7 @@ from tellerwatch.jobs.transactions import divert_malformed
 from tellerwatch.names import ALERT_TOPIC, POSITION
 from tellerwatch.operators.picks import first_per_key
 from tellerwatch.sources import payloads
-from tellerwatch.sources.scratch import materialize
+from tellerwatch.sources.scratch import materialize, relevant_to
 from tellerwatch.sources.tables import KeyedTable, Table
 from tellerwatch.sources.topics import TopicStore
 from tellerwatch.streaming.runner import start_batches, with_retries
@@ -78,10 +78,11 @@ class FirstDeliveries:
         return start_batches(deliveries.drop("details"), self._add, checkpoint, every)
 
     def _add(self, batch: DataFrame, label: str) -> None:
+        seen = relevant_to(batch.select(*POSITION), self._seen.read())
         per_position = materialize(
             batch.groupBy(*batch.columns)
             .agg(F.count("*").alias("deliveries"))
-            .join(self._seen.read().withColumn("positions", F.lit(0)), list(POSITION), "left")
+            .join(seen.withColumn("positions", F.lit(0)), list(POSITION), "left")
             .fillna({"positions": 1})
         )
         known = self.table.read(only=per_position.select("alert_id"))

@@ -9,7 +9,7 @@ from tellerwatch.operators import dead_letters, load_reports, logs
 from tellerwatch.sources import schemas
 from tellerwatch.sources.scratch import materialize
 from tellerwatch.sources.tables import KeyedTable, Table
-from tellerwatch.streaming.runner import checkpointed, start_batches
+from tellerwatch.streaming.runner import start_batches
 
 _TRIAGE = """
     topic string, original_topic string, error_class string, dead_letters bigint, payload_bytes bigint,
@@ -19,20 +19,18 @@ _FINDING = "run_id bigint, target_rate int, message_id bigint, finding string, s
 
 
 class LogCollector:
-    """Container output as a Parquet table with each line's level, logger and own time."""
+    """Container output as a `table` with each line's level, logger and own time."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._spark = spark
-        self._path = path
+        self.table = Table(spark, path, schemas.STRUCTURED_LOG)
 
     def read(self) -> DataFrame:
         """The lines stored so far."""
-        return self._spark.read.schema(schemas.STRUCTURED_LOG).parquet(self._path)
+        return self.table.read()
 
     def start(self, lines: DataFrame, checkpoint: str, every: str | None = None) -> StreamingQuery:
-        """Store a stream of raw lines. Spark's file sink adds each exactly once."""
-        structured = logs.structure(lines).drop("message")
-        return checkpointed(structured, checkpoint, every).format("parquet").start(self._path)
+        """Store each line of a stream exactly once."""
+        return start_batches(logs.structure(lines).drop("message"), self.table.append, checkpoint, every)
 
 
 class DeadLetterTriage:

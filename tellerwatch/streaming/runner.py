@@ -9,7 +9,7 @@ from collections.abc import Callable
 from typing import TypeVar
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from tellerwatch.sources.files import Location
 from tellerwatch.sources.scratch import scratch_scope
@@ -19,12 +19,6 @@ log = logging.getLogger(__name__)
 Result = TypeVar("Result")
 
 
-def checkpointed(stream: DataFrame, checkpoint: str, every: str | None) -> DataStreamWriter:
-    """A writer that runs a micro-batch at the interval `every`, or else drains the backlog and stops."""
-    writer = stream.writeStream.option("checkpointLocation", checkpoint)
-    return writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-
-
 def start_batches(
     stream: DataFrame,
     handle: Callable[[DataFrame, str], object],
@@ -43,7 +37,8 @@ def start_batches(
         with scratch_scope():
             handle(batch, f"{query_id}-{batch_id}")
 
-    return checkpointed(stream, checkpoint, every).outputMode(output_mode).foreachBatch(run).start()
+    writer = stream.writeStream.option("checkpointLocation", checkpoint).outputMode(output_mode).foreachBatch(run)
+    return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
 
 
 def with_retries(action: Callable[[], Result], retries: int, pause_seconds: float) -> Result:

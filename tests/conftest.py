@@ -9,7 +9,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from tellerwatch.operators.ordered import GROUP_LIMIT_SETTING
+from tellerwatch.operators.skew import GROUP_LIMIT_SETTING
 from tellerwatch.session import build_session
 from tellerwatch.sources.scratch import scratch_scope
 from tests.support import session_settings

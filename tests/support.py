@@ -32,11 +32,12 @@ def frame(spark: SparkSession, schema: str, rows: Iterable[Mapping[str, Any]]) -
 
 
 def add_file(data_dir: Path, table: str, rows: Iterable[Mapping[str, Any]] | pa.Table) -> None:
-    """Add one more file to an input table."""
+    """Add one more file to an input table, in a way that a running stream never sees half of it."""
     folder = data_dir / f"{table}.parquet"
     folder.mkdir(parents=True, exist_ok=True)
     content = rows if isinstance(rows, pa.Table) else arrow_table(INPUT_TABLES[table], rows)
-    pq.write_table(content, folder / f"part-{len(list(folder.iterdir()))}.parquet")
+    pq.write_table(content, folder / "_unfinished")
+    (folder / "_unfinished").rename(folder / f"part-{len(list(folder.iterdir()))}.parquet")
 
 
 def run_sql(sql: str, data_dir: Path) -> pa.Table:

@@ -6,6 +6,7 @@ from tellerwatch.cli import main
 from tellerwatch.jobs.notification import AlertStore
 from tellerwatch.names import DEAD_LETTER_SUFFIX, TRANSACTION_TOPIC
 from tellerwatch.plans import catalog
+from tellerwatch.streaming.operations import LogCollector
 from tests.builders import account, headers, log_line, record, samples, transaction, transaction_record
 from tests.support import add_file, values_of
 
@@ -55,5 +56,6 @@ def test_the_other_jobs_report_what_they_did(spark, tmp_path, run, capsys):
     for expected, words in commands.items():
         assert run(*words) == 0
         assert expected in capsys.readouterr().out
-    assert run("collect-logs") == 0
-    assert values_of(spark.read.parquet(f"{tmp_path}/store/logs"), "level") == ["WARN"]
+    logs = LogCollector(spark, f"{tmp_path}/store/logs")
+    assert (run("collect-logs"), values_of(logs.read(), "level")) == (0, ["WARN"])
+    assert (run("expire", "--logs", "--now", "2025-04-01"), logs.read().count()) == (0, 0)

@@ -3,7 +3,7 @@
 import pytest
 
 from tellerwatch.plans import alerts, fraud, logs, monitoring, topics
-from tellerwatch.sources.scratch import BROADCAST_LIMIT_SETTING, lookup_side
+from tellerwatch.sources.scratch import BROADCAST_LIMIT_SETTING, lookup_side, relevant_to
 from tests.support import session_settings
 
 NO_AUTOMATIC_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": -1}
@@ -55,6 +55,12 @@ def test_lag_neither_shuffles_records_nor_reads_payloads(spark, plan_of):
     assert "payload" not in plan
 
 
+@pytest.mark.parametrize(("limit", "rows_left"), [(10, 10), (9, 1000)])
+def test_only_a_batch_that_is_small_enough_to_broadcast_narrows_a_table(spark, limit, rows_left):
+    with session_settings(spark, {BROADCAST_LIMIT_SETTING: limit}):
+        assert relevant_to(spark.range(10), spark.range(1000)).count() == rows_left
+
+
 def test_a_lookup_too_large_to_broadcast_lets_a_hot_key_be_split(spark, capsys):
     settings = {
         **NO_AUTOMATIC_BROADCAST,

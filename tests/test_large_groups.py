@@ -1,4 +1,4 @@
-"""Ordered groups, percentiles and connected components give the same results whole and in slices."""
+"""Ordered groups, joins, percentiles and connected components give the same results whole and in slices."""
 
 import math
 import random
@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from tellerwatch.operators.components import connected_components
 from tellerwatch.operators.numbering import number_rows
-from tellerwatch.operators.ordered import GROUP_LIMIT_SETTING, SLICE, ordered_groups
+from tellerwatch.operators.ordered import SLICE, ordered_groups
 from tellerwatch.operators.percentiles import exact_percentiles
+from tellerwatch.operators.skew import GROUP_LIMIT_SETTING, salted_join
 from tests.support import assert_same_rows, frame, rows_of, session_settings
 
 
@@ -68,6 +69,12 @@ def test_only_the_hot_key_is_sliced_and_no_slice_exceeds_the_limit(spark):
     assert groups.rows.groupBy("key", SLICE).count().agg(F.max("count")).first()[0] <= 1000
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_salted_join_is_the_plain_join(spark, rows, any_group_limit, how):
+    lookup = frame(spark, "key string, owner string", [{"key": key, "owner": key * 2} for key in ("hot", "cold", "x")])
+    assert_same_rows(salted_join(rows, lookup, ["key"], ["seq"], how), rows.join(lookup, "key", how))
+
+
 def test_exact_percentiles_take_the_nearest_rank(rows, any_group_limit):
     keyed = rows.dropna(subset="key")
     percents = {"p1": 1, "p50": 50, "p99": 99, "p100": 100}

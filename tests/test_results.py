@@ -3,7 +3,7 @@
 import pytest
 
 from tellerwatch.jobs.transactions import publish_transactions
-from tellerwatch.operators.ordered import GROUP_LIMIT_SETTING
+from tellerwatch.operators.skew import GROUP_LIMIT_SETTING
 from tellerwatch.plans import catalog, result_sql
 from tellerwatch.sources.inputs import read_table
 from tellerwatch.sources.scratch import BROADCAST_LIMIT_SETTING

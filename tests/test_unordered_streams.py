@@ -10,6 +10,7 @@ from tellerwatch.sources.inputs import read_table, stream_table
 from tellerwatch.streaming.accounts import AccountReplica
 from tellerwatch.streaming.monitoring import AlertMonitor, TopicRates
 from tellerwatch.streaming.operations import DeadLetterTriage, LatencyWatch, LogCollector
+from tests.builders import log_line
 from tests.support import add_file, assert_same_rows, run_sql, shuffled_parts
 
 
@@ -58,3 +59,18 @@ def test_account_replica(spark, data, tmp_path, feed_shuffled):
     replica = AccountReplica(spark, f"{tmp_path}/output")
     feed_shuffled("account_changes", partial(replica.start, read_table(spark, str(data), "bank_accounts")))
     assert_same_rows(replica.read(), run_sql(accounts_sql.ACCOUNT_MERGE_STREAM, data))
+
+
+def test_a_stream_with_an_interval_keeps_picking_up_new_files(spark, tmp_path):
+    collector = LogCollector(spark, f"{tmp_path}/output")
+    lines = stream_table(spark, str(tmp_path), "container_logs")
+    running = collector.start(lines, f"{tmp_path}/checkpoint", every="100 milliseconds")
+    try:
+        for count in (1, 2):
+            add_file(tmp_path, "container_logs", [log_line("up")])
+            # The first wait can end with a trigger that began before the file appeared.
+            running.processAllAvailable()
+            running.processAllAvailable()
+            assert collector.read().count() == count
+    finally:
+        running.stop()
