@@ -57,13 +57,14 @@ def salted_join(
 ) -> DataFrame:
     """An inner or left join with a `lookup` of any size that has one row per key.
 
-    The rows of hot keys are spread by the columns `spread_by`, and only their lookup rows are copied to each
-    part. Adaptive execution goes by compressed bytes, and can overlook a hot key whose rows look alike.
+    The rows of hot keys are spread by the columns `spread_by` and, since they may be exact copies, by the task
+    that reads them. Only their lookup rows are copied to each part. Adaptive execution alone goes by compressed
+    bytes, and can overlook a hot key whose rows look alike.
     """
     hot = find_hot_rows(rows, keys)
     if hot is None:
         return rows.join(lookup, list(keys), how)
     parts = F.when(hot.condition, min(hot.parts, _BUCKETS)).otherwise(1)
-    spread = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), parts))
+    spread = rows.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *spread_by), parts))
     copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), parts - 1)))
     return spread.join(copied, [*keys, "_salt"], how).drop("_salt")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tellerwatch.operators import dead_letters, load_reports, logs
+from tellerwatch.session import session_settings
 from tellerwatch.sources import schemas
 from tellerwatch.sources.scratch import materialize
 from tellerwatch.sources.tables import KeyedTable, Table
@@ -17,6 +18,15 @@ _TRIAGE = """
 """
 _FINDING = "run_id bigint, target_rate int, message_id bigint, finding string, sent_at timestamp, latency_us bigint"
 
+# Spark commits one state store per shuffle partition in every micro-batch, and keeps them on the heap by default.
+_SMALL_STATE = {"spark.sql.shuffle.partitions": 4}
+_LARGE_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 class LogCollector:
     """Container output as a `table` with each line's level, logger and own time."""
@@ -45,7 +55,8 @@ class DeadLetterTriage:
 
     def start(self, records: DataFrame, checkpoint: str, every: str | None = None) -> StreamingQuery:
         """Count the dead letters in a stream of raw records. There is no watermark, so none is too late."""
-        return start_batches(dead_letters.triage(records), self._summary.replace, checkpoint, every, "complete")
+        with session_settings(records.sparkSession, _SMALL_STATE):
+            return start_batches(dead_letters.triage(records), self._summary.replace, checkpoint, every, "complete")
 
 
 class LatencyWatch:
@@ -62,11 +73,12 @@ class LatencyWatch:
     def start(self, probes: DataFrame, checkpoint: str, every: str | None = None) -> StreamingQuery:
         """Match sends with reads in a stream of probes.
 
-        A streaming aggregation keeps two times per message. Unlike a stream-stream join it needs no
+        A streaming aggregation keeps two times per message, on disk. Unlike a stream-stream join it needs no
         watermark to report unmatched sends, and repeated probes do not multiply.
         """
         messages = load_reports.earliest_sightings(load_reports.sightings(probes))
-        return start_batches(messages, self._update, checkpoint, every, "update")
+        with session_settings(probes.sparkSession, _LARGE_STATE):
+            return start_batches(messages, self._update, checkpoint, every, "update")
 
     def _update(self, messages: DataFrame, label: str) -> None:
         changed = materialize(messages)

@@ -10,9 +10,8 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tellerwatch.operators.skew import GROUP_LIMIT_SETTING
-from tellerwatch.session import build_session
+from tellerwatch.session import build_session, session_settings
 from tellerwatch.sources.scratch import scratch_scope
-from tests.support import session_settings
 
 
 @pytest.fixture(scope="session")

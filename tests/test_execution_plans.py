@@ -3,8 +3,8 @@
 import pytest
 
 from tellerwatch.plans import alerts, fraud, logs, monitoring, topics
+from tellerwatch.session import session_settings
 from tellerwatch.sources.scratch import BROADCAST_LIMIT_SETTING, lookup_side, relevant_to
-from tests.support import session_settings
 
 NO_AUTOMATIC_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": -1}
 

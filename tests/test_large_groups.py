@@ -13,7 +13,8 @@ from tellerwatch.operators.numbering import number_rows
 from tellerwatch.operators.ordered import SLICE, ordered_groups
 from tellerwatch.operators.percentiles import exact_percentiles
 from tellerwatch.operators.skew import GROUP_LIMIT_SETTING, salted_join
-from tests.support import assert_same_rows, frame, rows_of, session_settings
+from tellerwatch.session import session_settings
+from tests.support import assert_same_rows, frame, rows_of
 
 
 @pytest.fixture
