@@ -15,7 +15,7 @@ from tellerwatch.operators import dead_letters, ingestion
 from tellerwatch.operators.picks import first_per_key
 from tellerwatch.sources import payloads, schemas
 from tellerwatch.sources.scratch import materialize, relevant_to, scratch_scope
-from tellerwatch.sources.tables import Table
+from tellerwatch.sources.tables import Outbox, Table
 from tellerwatch.sources.topics import TopicStore
 
 log = logging.getLogger(__name__)
@@ -42,7 +42,7 @@ class AlertStore:
         self, spark: SparkSession, path: str, earlier_markers: DataFrame | None = None, group: str = NOTIFIER
     ) -> None:
         self.group = group
-        self.ingested = Table(spark, f"{path}/ingested", _INGESTED_ALERT)
+        self.ingested = Outbox(spark, f"{path}/ingested", _INGESTED_ALERT)
         self.parked = Table(spark, f"{path}/parked", f"{schemas.ALERT_DELIVERY}, topic string")
         self._earlier_markers = earlier_markers
 
@@ -111,21 +111,17 @@ class AlertStore:
         )
 
     def publish(self, topics: TopicStore, now: datetime | None = None) -> int:
-        """Publish one event, keyed by customer, for each stored notification that has none yet.
-
-        Each commit of the store is published under its own label, so this can be repeated at any time.
-        """
-        done = {commit.label for commit in topics.table(NOTIFICATION_TOPIC).commits()}
+        """Publish one event, keyed by customer, for each stored notification that has none yet."""
         published = 0
-        for commit in self.ingested.commits():
-            if not commit.is_snapshot and commit.label not in done:
-                events = self.ingested.read_commits(commit).select(
-                    *POSITION,
-                    "alert_id",
-                    F.col("customer_id").alias("record_key"),
-                    payloads.encode(payloads.NOTIFICATION).alias("payload"),
-                )
-                published += topics.append(NOTIFICATION_TOPIC, events, [*POSITION, "alert_id"], commit.label, now)
+        for commit in self.ingested.pending():
+            events = self.ingested.read_commits(commit).select(
+                *POSITION,
+                "alert_id",
+                F.col("customer_id").alias("record_key"),
+                payloads.encode(payloads.NOTIFICATION).alias("payload"),
+            )
+            published += topics.append(NOTIFICATION_TOPIC, events, [*POSITION, "alert_id"], commit.label, now)
+            self.ingested.mark_forwarded(commit)
         return published
 
 

@@ -65,9 +65,7 @@ CLUSTER_RULES = (
     AlertRule("KafkaPartitionIsrBelowMinIsr", Gauge(metrics.IN_SYNC_REPLICAS), lt, 2, 120, "warning"),
     AlertRule("KafkaOfflinePartitions", Gauge(metrics.OFFLINE_PARTITIONS, F.sum), gt, 0, 60, "critical"),
     AlertRule("NoActiveController", Gauge(metrics.ACTIVE_CONTROLLERS, F.max), ne, 1, 60, "critical"),
-    AlertRule(
-        "KafkaClusterUnderReplicatedPartitions", Gauge(metrics.UNDER_REPLICATED, F.sum), gt, 0, 120, "warning"
-    ),
+    AlertRule("KafkaClusterUnderReplicatedPartitions", Gauge(metrics.UNDER_REPLICATED, F.sum), gt, 0, 120, "warning"),
 )
 LAG_RULES = (
     AlertRule("ConsumerLagHigh", Gauge(metrics.GROUP_LAG, F.sum, ("consumergroup",)), gt, 1000, 300, "warning"),
@@ -148,6 +146,8 @@ def summarize(episodes: DataFrame) -> DataFrame:
 
 
 def _gauge_breaches(samples: DataFrame, rules: Sequence[AlertRule]) -> DataFrame:
+    """Each sample is tagged with every rule that reads it, and with the `group` it is combined in, if any."""
+
     def use(rule: AlertRule) -> Column:
         gauge = rule.signal
         pairs = [F.concat(F.lit(f"{name}="), label(name)) for name in sorted(gauge.by)]

@@ -12,6 +12,7 @@ import re
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import takewhile
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,6 +26,7 @@ _LABEL = re.compile(r"[\w.-]+")
 _COMMIT_FOLDER = re.compile(rf"(\d{{10}})-(append|snapshot)-({_LABEL.pattern})")
 _STAGING = "_staging"
 _NOTES = "_notes.json"
+_FORWARDED = "_forwarded"
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -111,7 +113,7 @@ class Table:
         return self.replace(self.read())
 
     def obsolete_folders(self) -> list[str]:
-        """Superseded commits and abandoned attempts, for housekeeping while no job uses the table."""
+        """Superseded commits and abandoned attempts. They can go while no job runs and no stream is behind."""
         live = self.live_commits()
         staging = self._folder.child(_STAGING)
         superseded = [commit.path for commit in self.commits() if commit not in live]
@@ -136,6 +138,26 @@ class Table:
         return Commit(version + 1, kind == "snapshot", label, published.path)
 
 
+class Outbox(Table):
+    """A table whose appended commits must each be acted on once, such as by publishing them.
+
+    The action should write under the commit's label, so that a crash before `mark_forwarded` is harmless. The
+    mark stays here because the target's own record of that label goes when its old folders are removed.
+    """
+
+    def pending(self) -> list[Commit]:
+        """The appended commits after the last one that was forwarded, oldest first."""
+        newest_first = (commit for commit in reversed(self.commits()) if not commit.is_snapshot)
+        return list(takewhile(lambda commit: not self._mark(commit).exists(), newest_first))[::-1]
+
+    def mark_forwarded(self, commit: Commit) -> None:
+        """Note that the oldest `pending` commit has been acted on."""
+        self._mark(commit).write_text("")
+
+    def _mark(self, commit: Commit) -> Location:
+        return Location(self.spark, commit.path).child(_FORWARDED)
+
+
 class KeyedTable:
     """A table with one row per key, changed by upserts and deletes.
 
@@ -150,10 +172,6 @@ class KeyedTable:
         self.versions = Table(spark, path, f"{schema}, _version bigint, _present boolean")
         self._compact_after = compact_after
 
-    def has(self, label: str) -> bool:
-        """Whether the change with this label has been applied."""
-        return self.versions.find(label) is not None
-
     def read(self, only: DataFrame | None = None) -> DataFrame:
         """The current rows, or just those that match a row of `only`, whose columns are some of the keys."""
         live = self.versions.live_commits()

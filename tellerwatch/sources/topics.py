@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Mapping, Sequence
 from datetime import datetime
 from functools import reduce
@@ -94,7 +93,7 @@ class TopicStore:
         )
         partition = F.col("partition_no")
         sizes = bucket_sizes(placed, partition)
-        starts = self._end_offsets(table, partition_count)
+        starts = self._end_offsets(topic, partition_count)
         numbered = number_in_buckets(placed, "partition_no", sizes, list(sort_columns), "_place")
 
         defaults = {"record_ts": F.timestamp_millis(F.unix_millis(instant(now))), "headers": F.lit(None)}
@@ -109,12 +108,12 @@ class TopicStore:
         table.append(records, label, notes={"end_offsets": ends})
         return sum(sizes.values())
 
-    def _end_offsets(self, table: Table, partition_count: int) -> list[int]:
+    def _end_offsets(self, topic: str, partition_count: int) -> list[int]:
         """Each partition's next offset. Commits note them, so they outlast retention and need no scan."""
-        ends = Counter(dict(enumerate(table.notes().get("end_offsets", []))))
+        ends = dict(enumerate(self.table(topic).notes().get("end_offsets", [])))
         if len(ends) > partition_count:
-            raise ValueError(f"the topic has {len(ends)} partitions and cannot shrink to {partition_count}")
+            raise ValueError(f"{topic} has {len(ends)} partitions and cannot shrink to {partition_count}")
         if not ends and self._archive is not None:
-            in_use = table.read().where(F.col("partition_no").between(0, partition_count - 1))
-            ends.update(dict(in_use.groupBy("partition_no").agg(F.max("offset_no") + 1).collect()))
-        return [ends[number] for number in range(partition_count)]
+            in_use = (F.col("topic") == topic) & F.col("partition_no").between(0, partition_count - 1)
+            ends = dict(self._archive.where(in_use).groupBy("partition_no").agg(F.max("offset_no") + 1).collect())
+        return [ends.get(number, 0) for number in range(partition_count)]

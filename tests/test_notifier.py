@@ -1,13 +1,18 @@
 """Each alert gives exactly one notification, however it is delivered."""
 
+import shutil
+from datetime import timedelta
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tellerwatch.jobs import notification
+from tellerwatch.jobs.housekeeping import expire_records
 from tellerwatch.jobs.notification import AlertStore
 from tellerwatch.names import ALERT_TOPIC, DEAD_LETTER_SUFFIX, NOTIFICATION_TOPIC
 from tellerwatch.operators import constraints
+from tellerwatch.operators.retention import STANDARD_POLICY
 from tellerwatch.plans import alerts, alerts_sql
 from tellerwatch.sources import payloads, schemas
 from tellerwatch.sources.inputs import stream_table
@@ -125,6 +130,16 @@ def test_a_second_reingest_adds_no_notification(spark, accounts, store, topics):
     assert [store.publish(topics), store.publish(topics)] == [1, 0]
 
 
+def test_notifications_that_expired_from_their_topic_are_not_published_again(spark, accounts, store, topics):
+    store.ingest(frame(spark, schemas.ALERT_DELIVERY, [delivery(0, 10)]), accounts)
+    assert store.publish(topics, START) == 1
+    outbound = topics.table(NOTIFICATION_TOPIC)
+    expire_records(outbound, STANDARD_POLICY, START + timedelta(days=4))
+    for folder in outbound.obsolete_folders():
+        shutil.rmtree(folder)
+    assert store.publish(topics) == 0
+
+
 def test_loading_the_alert_table_again_leaves_it_unchanged(spark, accounts, tmp_path):
     deliveries = frame(spark, schemas.ALERT_DELIVERY, [delivery(0, 10), delivery(1, 11, holder=7)])
     first = notification.load_alert_table(deliveries, accounts, str(tmp_path), START)

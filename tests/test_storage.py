@@ -112,6 +112,14 @@ def test_retention_is_strict_repeatable_and_keeps_the_end_offsets(spark, tmp_pat
     assert rows_of(table.read(), "offset_no", "payload") == [(0, b"kept"), (2, b"x")]
 
 
+def test_offsets_continue_after_an_archive_that_has_expired_entirely(spark, tmp_path):
+    archive = frame(spark, schemas.RECORD, [record(41, b"old")])
+    topics = TopicStore(spark, str(tmp_path), archive, partitions={TRANSACTION_TOPIC: 1})
+    expire_records(topics.table(TRANSACTION_TOPIC), STANDARD_POLICY, START + timedelta(days=8))
+    topics.append(TRANSACTION_TOPIC, messages(spark, 0, 1, F.lit("key")), ["id"])
+    assert values_of(topics.read_all(), "offset_no") == [42]
+
+
 def test_a_second_read_yields_nothing_even_after_a_crash_or_a_commit_from_the_future(spark, tmp_path):
     records = frame(spark, schemas.RECORD, [record(4, b""), record(5, b""), record(1, b"", partition_no=1)])
     commit = {"consumer_group": "audit", "topic": TRANSACTION_TOPIC, "partition_no": 0, "next_offset": 5}
