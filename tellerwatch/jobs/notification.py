@@ -104,7 +104,8 @@ class AlertStore:
     def recover(self, accounts: DataFrame, now: datetime | None = None) -> DataFrame:
         """Retry each waiting alert's first delivery against `accounts`: RECOVERED or STILL_UNKNOWN."""
         retried = materialize(first_per_key(self.waiting(), ["alert_id"], [*POSITION, "topic"]))
-        stored = self.ingest(retried, accounts, now=now).select("alert_id", "customer_id", "channel")
+        holders = materialize(relevant_to(retried.select("account_id"), accounts))
+        stored = self.ingest(retried, holders, now=now).select("alert_id", "customer_id", "channel")
         outcome = F.when(F.col("channel").isNull(), "STILL_UNKNOWN").otherwise("RECOVERED")
         return retried.join(stored, "alert_id", "left").select(
             "alert_id", "account_id", outcome.alias("outcome"), "customer_id", "channel"

@@ -86,7 +86,7 @@ def divert_malformed(
 def build_load_table(
     accounts: DataFrame, count: int, path: str, seed: int = 0, now: datetime | None = None
 ) -> DataFrame:
-    """Write `count` test transactions over `accounts` as the table at `path`, and return it."""
-    table = Table(accounts.sparkSession, path, schemas.TRANSACTION)
+    """Write `count` test transactions, ready to publish or to run the rules on, to `path`, and return them."""
+    table = Table(accounts.sparkSession, path, schemas.TRANSACTION_RECORD)
     table.replace(traffic.generate_transactions(accounts, count, seed, now))
     return table.read()

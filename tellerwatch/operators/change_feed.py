@@ -126,7 +126,7 @@ def holders_as_of(alerts: DataFrame, changes: DataFrame, accounts: DataFrame) ->
         .select("account_id", "at", version.alias("version"))
     )
     changed = history.groupBy("account_id", "at").agg(F.max("version").alias("then"))
-    final = history.groupBy("account_id").agg(F.max("version").alias("now"))
+    final = changed.groupBy("account_id").agg(F.max("then").alias("now"))
     timeline = (
         alerts.select("account_id", F.col("detected_at").alias("at"), "alert_id")
         .unionByName(changed, allowMissingColumns=True)

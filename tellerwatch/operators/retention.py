@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tellerwatch import names
-from tellerwatch.functions.expressions import first_match
+from tellerwatch.functions.expressions import any_of, first_match
 from tellerwatch.functions.text import byte_length
 from tellerwatch.functions.times import SECONDS_PER_DAY, instant, plus_seconds, utc_day
 from tellerwatch.operators import consumption
@@ -25,14 +25,22 @@ class RetentionPolicy:
 
     def days(self) -> Column:
         """The retention of a row's `topic`; null for no limit."""
-        topic = F.col("topic")
-        named = [(topic == name, days) for name, days in self.by_name.items()]
-        return first_match(named + [(topic.endswith(suffix), days) for suffix, days in self.by_suffix.items()])
+        return first_match(self._cases())
 
     def has_expired(self, at: Column) -> Column:
-        """Whether a record is strictly older than its topic's retention at the given time."""
-        cutoff = plus_seconds(at, -self.days().cast("long") * SECONDS_PER_DAY)
-        return F.coalesce(F.col("record_ts") < cutoff, F.lit(False))
+        """Whether a record is strictly older than its topic's retention, in a form that reaches the scan."""
+        cutoffs = [(applies, plus_seconds(at, -days * SECONDS_PER_DAY)) for applies, days in self._cases()]
+        return any_of(applies & (F.col("record_ts") < cutoff) for applies, cutoff in cutoffs)
+
+    def _cases(self) -> list[tuple[Column, int]]:
+        """Conditions on `topic` that exclude each other, each with its days."""
+        topic = F.col("topic")
+        cases = [(topic == name, days) for name, days in self.by_name.items()]
+        is_settled = topic.isin(list(self.by_name))
+        for suffix, days in self.by_suffix.items():
+            cases.append((topic.endswith(suffix) & ~is_settled, days))
+            is_settled |= topic.endswith(suffix)
+        return cases
 
 
 # The platform's retention, in days.

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tellerwatch.functions.ids import name_uuid
-from tellerwatch.functions.times import instant
+from tellerwatch.functions.times import floor_div, instant
 from tellerwatch.names import PAYMENT_CHANNELS
 from tellerwatch.operators.numbering import number_rows
 
@@ -21,6 +21,7 @@ MERCHANT_PERCENT = 50
 MERCHANTS = 1_000
 CURRENCY = "USD"
 SOURCE = "synthetic"
+PER_SECOND = 100
 
 
 def pool_account_id(index: Column, size: int, prefix: str = "") -> Column:
@@ -40,8 +41,10 @@ def account_pool(spark: SparkSession, size: int, now: datetime | None = None, pr
     )
 
 
-def generate_transactions(accounts: DataFrame, count: int, seed: int = 0, now: datetime | None = None) -> DataFrame:
-    """`count` transactions of the standard mix, drawn evenly over `accounts`.
+def generate_transactions(
+    accounts: DataFrame, count: int, seed: int = 0, now: datetime | None = None, per_second: int = PER_SECOND
+) -> DataFrame:
+    """`count` transaction records of the standard mix, drawn evenly over `accounts` and timed from `now` on.
 
     Draws are hashes of the seed and the sequence number, so neither partitioning nor a retried task
     changes a row.
@@ -63,6 +66,7 @@ def generate_transactions(accounts: DataFrame, count: int, seed: int = 0, now: d
     amount = F.when(draw("band", 100) < LARGE_PERCENT, cents(*LARGE_CENTS)).otherwise(cents(*ORDINARY_CENTS))
     merchant = F.concat(F.lit("MERCH-"), draw("merchant", MERCHANTS))
     weighted_types = [kind for kind, percent in TYPE_PERCENTS.items() for _ in range(percent)]
+    sent_at = F.timestamp_millis(F.unix_millis(instant(now)) + floor_div((sequence - 1) * 1000, per_second))
     numbered = number_rows(accounts.select("account_id"), ["account_id"], "account_no")
     rows = accounts.sparkSession.range(1, count + 1).withColumn("account_no", draw("account", account_count))
     return rows.join(numbered, "account_no").select(
@@ -73,8 +77,12 @@ def generate_transactions(accounts: DataFrame, count: int, seed: int = 0, now: d
         pick("type", weighted_types).alias("txn_type"),
         pick("channel", list(PAYMENT_CHANNELS)).alias("channel"),
         F.when(draw("has merchant", 100) < MERCHANT_PERCENT, merchant).alias("merchant_id"),
-        F.timestamp_millis(F.unix_millis(instant(now))).alias("event_time"),
+        sent_at.alias("event_time"),
         F.create_map(F.lit("source"), F.lit(SOURCE), F.lit("sequence"), sequence.cast("string")).alias("metadata"),
+        F.col("account_id").alias("record_key"),
+        sent_at.alias("record_ts"),
+        F.lit(0).alias("partition_no"),
+        (sequence - 1).alias("offset_no"),
     )
 
 

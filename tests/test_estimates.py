@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tellerwatch.jobs import detection
 from tellerwatch.names import PAYMENT_CHANNELS, POSITION
 from tellerwatch.operators import traffic
+from tellerwatch.operators.fraud_rules import detect
 from tellerwatch.plans import fraud, load_tests
 from tellerwatch.plans.load_tests_sql import MESSAGE_LATENCIES
 from tellerwatch.plans.shared_sql import utc_day
@@ -119,3 +120,11 @@ def test_generated_rows_do_not_depend_on_how_accounts_are_laid_out(spark, data_r
     accounts = read_table(spark, str(data_root / "sf0.001"), "bank_accounts")
     generated = [traffic.generate_transactions(rows, 500, now=START) for rows in (accounts, accounts.repartition(7))]
     assert_same_rows(*generated)
+
+
+def test_generated_traffic_has_the_wanted_rate_and_feeds_the_rules(spark):
+    transactions = traffic.generate_transactions(traffic.account_pool(spark, 20), 2001, now=START, per_second=100)
+    assert rows_of(transactions.agg(F.min("record_ts"), F.max("record_ts"))) == [(START, START + timedelta(seconds=20))]
+    alerts = Counter(values_of(detect(transactions), "rule_name"))
+    assert alerts["VELOCITY_WINDOW"] == 20
+    assert 100 <= alerts["AMOUNT_THRESHOLD"] <= 400

@@ -2,8 +2,11 @@
 
 import pytest
 
+from tellerwatch.functions.times import instant
+from tellerwatch.operators.retention import STANDARD_POLICY
 from tellerwatch.plans import alerts, fraud, logs, monitoring, topics
 from tellerwatch.session import session_settings
+from tellerwatch.sources.inputs import read_table
 from tellerwatch.sources.scratch import BROADCAST_LIMIT_SETTING, lookup_side, relevant_to
 
 NO_AUTOMATIC_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": -1}
@@ -44,6 +47,13 @@ def test_a_filter_on_decoded_fields_does_not_repeat_the_parsing(plan_of):
     assert "Python" not in plan + plan_of(logs.service_errors)
 
 
+def test_retention_cutoffs_reach_the_scan(plan_of):
+    def kept(spark, data_dir):
+        return read_table(spark, data_dir, "topic_records").where(~STANDARD_POLICY.has_expired(instant()))
+
+    assert "GreaterThanOrEqual(record_ts," in plan_of(kept)
+
+
 def test_newest_alerts_are_narrowed_before_the_shuffle(plan_of):
     assert any("WindowGroupLimit" in line and "Partial" in line for line in plan_of(alerts.recent_alerts).splitlines())
 

@@ -108,6 +108,7 @@ def test_retention_is_strict_repeatable_and_keeps_the_end_offsets(spark, tmp_pat
     table, week_later = topics.table(TRANSACTION_TOPIC), START + timedelta(days=7)
     reports = [rows_of(expire_records(table, STANDARD_POLICY, week_later), "kept", "expired") for _ in range(2)]
     assert reports == [[(1, 1)], [(1, 0)]]
+    assert [commit.is_snapshot for commit in table.commits()] == [False, True]
     topics.append(TRANSACTION_TOPIC, messages(spark, 0, 1, F.lit("key")), ["id"])
     assert rows_of(table.read(), "offset_no", "payload") == [(0, b"kept"), (2, b"x")]
 
