@@ -110,7 +110,9 @@ def readings(samples: DataFrame, selectors: Sequence[Selector], *labels: str, **
     carried = {**{name: label(name) for name in labels}, **derived}
     described = select_samples(samples, selectors).withColumns({"series": series_text(), **carried})
     latest = F.max(F.struct("ts", F.col("sample_value").alias("value"))).alias("latest")
-    return described.groupBy(sample_step(), *SERIES, *carried).agg(latest).select("*", "latest.*").drop("latest")
+    # This aggregation sorts by its keys. A leading hash spares most comparisons of long, similar label texts.
+    grouped = described.groupBy(F.hash(*SERIES).alias("_hash"), sample_step(), *SERIES, *carried).agg(latest)
+    return grouped.select("step", *SERIES, *carried, "latest.*")
 
 
 def counter_rates(counters: DataFrame, range_seconds: int) -> DataFrame:
