@@ -65,6 +65,6 @@ def salted_join(
     if hot is None:
         return rows.join(lookup, list(keys), how)
     parts = F.when(hot.condition, min(hot.parts, _BUCKETS)).otherwise(1)
-    spread = rows.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *spread_by), parts))
+    spread = rows.withColumn("_salt", F.pmod(F.hash(*spread_by).cast("long") + F.spark_partition_id(), parts))
     copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), parts - 1)))
     return spread.join(copied, [*keys, "_salt"], how).drop("_salt")

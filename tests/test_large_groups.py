@@ -2,6 +2,7 @@
 
 import math
 import random
+from collections import Counter
 
 import pytest
 from pyspark import TaskContext
@@ -14,7 +15,7 @@ from tellerwatch.operators.ordered import SLICE, ordered_groups
 from tellerwatch.operators.percentiles import exact_percentiles
 from tellerwatch.operators.skew import GROUP_LIMIT_SETTING, salted_join
 from tellerwatch.session import session_settings
-from tests.support import assert_same_rows, frame, rows_of
+from tests.support import assert_same_rows, frame, rows_of, values_of
 
 
 @pytest.fixture
@@ -76,6 +77,21 @@ def test_a_salted_join_is_the_plain_join(spark, rows, any_group_limit, how):
     assert_same_rows(salted_join(rows, lookup, ["key"], ["seq"], how), rows.join(lookup, "key", how))
 
 
+def test_a_salted_join_spreads_even_exact_copies_over_tasks(spark):
+    rows = spark.range(30_000, numPartitions=16).selectExpr("if(id % 3 = 0, 0, id) AS id")
+    settings = {
+        GROUP_LIMIT_SETTING: 1000,
+        "spark.sql.adaptive.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": -1,
+        "spark.sql.shuffle.partitions": 64,
+    }
+    with session_settings(spark, settings):
+        joined = salted_join(rows, spark.range(30_000), ["id"], ["id"])
+        task_sizes = Counter(values_of(joined.withColumn("task", F.spark_partition_id()), "task"))
+    assert task_sizes.total() == 30_000
+    assert max(task_sizes.values()) < 10_000 / 3
+
+
 def test_exact_percentiles_take_the_nearest_rank(rows, any_group_limit):
     keyed = rows.dropna(subset="key")
     percents = {"p1": 1, "p50": 50, "p99": 99, "p100": 100}

@@ -15,6 +15,7 @@ from tellerwatch.operators.retention import STANDARD_POLICY
 from tellerwatch.plans import topics as topic_queries
 from tellerwatch.plans.topics_sql import PUBLISHED_TRANSACTION_CONTENT
 from tellerwatch.sources import exports, schemas, scratch
+from tellerwatch.sources.files import Location
 from tellerwatch.sources.tables import KeyedTable, Table
 from tellerwatch.sources.topics import TopicStore
 from tests.builders import START, at, record, transaction
@@ -45,6 +46,26 @@ def test_a_snapshot_supersedes_earlier_rows_but_deletes_no_file(spark, tmp_path)
     assert Path(superseded.path).is_dir()
 
 
+def test_a_writer_that_is_overtaken_publishes_nothing(spark, tmp_path, monkeypatch):
+    slow, fast = (Table(spark, str(tmp_path), "id bigint") for _ in range(2))
+    monkeypatch.setattr(Location, "write_text", lambda *_: fast.append(spark.range(1)))
+    with pytest.raises(RuntimeError, match="another job"):
+        slow.append(spark.range(5, 6), notes={"written": "just before the commit is published"})
+    assert values_of(slow.read(), "id") == [0]
+
+
+def test_a_topic_can_gain_partitions_but_not_lose_them(spark, tmp_path):
+    def append(partition_count):
+        topics = TopicStore(spark, str(tmp_path), partitions={"events": partition_count})
+        topics.append("events", messages(spark, 0, 30, F.col("id").cast("string")), ["id"])
+        return rows_of(topics.read("events"), "partition_no", "offset_no")
+
+    append(2)
+    assert len(set(append(4))) == 60
+    with pytest.raises(ValueError, match="cannot shrink"):
+        append(3)
+
+
 def test_labels_cannot_name_other_folders(spark, tmp_path):
     with pytest.raises(ValueError, match="label"):
         Table(spark, str(tmp_path), "id bigint").append(spark.range(1), "../elsewhere")
