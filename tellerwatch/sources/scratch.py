@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -10,12 +11,14 @@ from contextvars import ContextVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tellerwatch.functions.sizes import decoded_bytes
 from tellerwatch.sources.files import TemporaryFolder
 
 BROADCAST_LIMIT_SETTING = "spark.tellerwatch.maxBroadcastRows"
 
 _DEFAULT_BROADCAST_ROWS = 200_000
-_MAX_BROADCAST_BYTES = 8 * 1024 * 1024
+_MAX_BROADCAST_BYTES = 16 * 1024 * 1024
+_ONE_MACHINE = re.compile(r"local(\[.*\])?")
 
 _scoped_folders: ContextVar[list[TemporaryFolder] | None] = ContextVar("scoped_folders", default=None)
 
@@ -26,15 +29,14 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured
-    if not context.master.startswith("local"):
+    if not _ONE_MACHINE.fullmatch(context.master):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tellerwatch-"))
-    return context.getCheckpointDir()
+    return f"file:{tempfile.gettempdir()}"
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> TemporaryFolder:
     """A new shared folder, kept until the enclosing `scratch_scope` or else the application ends."""
-    folder = TemporaryFolder(spark, shared_folder(spark), purpose)
+    folder = TemporaryFolder(spark, shared_folder(spark), f"tellerwatch-{purpose}")
     scope = _scoped_folders.get()
     if scope is None:
         folder.remove_on_exit()
@@ -58,7 +60,9 @@ def scratch_scope() -> Iterator[None]:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once and cut their lineage by writing them to the shared folder."""
-    return _write_and_read(rows, scratch_folder(rows.sparkSession, "stage"))
+    folder = scratch_folder(rows.sparkSession, "stage")
+    rows.write.mode("append").parquet(folder.path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
 
 
 def lookup_side(rows: DataFrame) -> DataFrame:
@@ -68,14 +72,15 @@ def lookup_side(rows: DataFrame) -> DataFrame:
     it is. Others join as a plain scan, the form in which adaptive execution can split a skewed
     partition; it cannot when an aggregation feeds the join directly.
     """
-    folder = scratch_folder(rows.sparkSession, "lookup")
-    stored = _write_and_read(rows, folder)
-    return broadcast_if_small(stored) if folder.size() <= _MAX_BROADCAST_BYTES else stored
+    return broadcast_if_small(materialize(rows))
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Count narrow `rows` that are cheap to compute twice, and mark them for broadcast if they are few."""
-    return F.broadcast(rows) if _are_few(rows) else rows
+    """Measure `rows` that are cheap to compute twice, and mark them for broadcast or else for a shuffle.
+
+    The second mark matters too: Spark's own choice goes by file sizes, which say little about repetitive data.
+    """
+    return F.broadcast(rows) if is_small(rows) else rows.hint("merge")
 
 
 def relevant_to(batch: DataFrame, stored: DataFrame) -> DataFrame:
@@ -83,13 +88,23 @@ def relevant_to(batch: DataFrame, stored: DataFrame) -> DataFrame:
 
     A small batch then costs a scan of the table instead of a shuffle of it. For a large one nothing is dropped.
     """
-    return stored.join(F.broadcast(batch), batch.columns, "left_semi") if _are_few(batch) else stored
+    keys = batch.distinct()
+    return stored.join(F.broadcast(keys), batch.columns, "left_semi") if is_small(keys) else stored
 
 
-def _are_few(rows: DataFrame) -> bool:
-    return rows.count() <= int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_ROWS)))
+def is_small(rows: DataFrame) -> bool:
+    """Whether `rows` may be broadcast, by their number and their size in memory. This runs one job."""
+    return fits_broadcast(rows.sparkSession, *measure(rows))
 
 
-def _write_and_read(rows: DataFrame, folder: TemporaryFolder) -> DataFrame:
-    rows.write.mode("append").parquet(folder.path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
+def measure(rows: DataFrame) -> tuple[int, int]:
+    """The number of `rows` and the bytes that they take once decoded."""
+    row_bytes = sum((decoded_bytes(rows[place], field.dataType) for place, field in enumerate(rows.schema)), F.lit(0))
+    count, size = rows.agg(F.count("*"), F.sum(row_bytes)).first()
+    return count, size or 0
+
+
+def fits_broadcast(spark: SparkSession, count: int, size: int) -> bool:
+    """Whether `count` rows of `size` decoded bytes in all may be broadcast."""
+    most_rows = int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_ROWS)))
+    return count <= most_rows and size <= _MAX_BROADCAST_BYTES
