@@ -7,30 +7,32 @@ a constant share in expectation, so long chains and huge stars alike take logari
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Hashable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tellerwatch.operators.skew import group_limit
+from tellerwatch.operators.skew import group_limit, salted_join
 from tellerwatch.sources.scratch import materialize
 
+_MOST_REMAINING_EDGES = 50_000
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Label the nodes of undirected `edges` (left, right: text) with one node of their `component`.
+    """Label the nodes of undirected `edges` (left, right: text or integers) with one node of their `component`.
 
-    Nodes that are only linked to themselves get no row.
+    Nodes that are only linked to themselves get no row. Hubs and large components are salted in every join.
     """
     passes = []
     edges = _simplified(edges)
-    while edges.count() > group_limit(edges.sparkSession):
+    while edges.count() > min(group_limit(edges.sparkSession), _MOST_REMAINING_EDGES):
         leaders = materialize(_leaders(edges, seed=len(passes)))
         passes.append(leaders)
         edges = _simplified(_renamed(_renamed(edges, "left", leaders), "right", leaders))
     labels = _label_remainder(edges)
     for leaders in reversed(passes):
-        merged = leaders.join(labels.withColumnRenamed("node", "leader"), "leader", "left")
+        merged = salted_join(leaders, labels.withColumnRenamed("node", "leader"), ["leader"], ["node"], "left")
         labels = merged.select("node", F.coalesce("component", "leader").alias("component"))
     return labels
 
@@ -47,16 +49,17 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
 
 
 def _renamed(edges: DataFrame, end: str, leaders: DataFrame) -> DataFrame:
-    return edges.join(leaders.withColumnRenamed("node", end), end).drop(end).withColumnRenamed("leader", end)
+    led = salted_join(edges, leaders.withColumnRenamed("node", end), [end], edges.columns)
+    return led.drop(end).withColumnRenamed("leader", end)
 
 
 def _label_remainder(edges: DataFrame) -> DataFrame:
     """Finish by union-find once so few edges are left that further shuffles would be pure overhead."""
 
     def label(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        parent: dict[str, str] = {}
+        parent: dict[Hashable, Hashable] = {}
 
-        def root(node: str) -> str:
+        def root(node: Hashable) -> Hashable:
             while parent.setdefault(node, node) != node:
                 parent[node] = parent[parent[node]]
                 node = parent[node]
@@ -68,4 +71,5 @@ def _label_remainder(edges: DataFrame) -> DataFrame:
         nodes = list(parent)
         yield pd.DataFrame({"node": nodes, "component": [root(node) for node in nodes]}, dtype=object)
 
-    return edges.coalesce(1).mapInPandas(label, "node string, component string")
+    node_type = edges.schema["left"].dataType.simpleString()
+    return edges.coalesce(1).mapInPandas(label, f"node {node_type}, component {node_type}")
