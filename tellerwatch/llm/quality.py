@@ -1,6 +1,7 @@
 """Quality filtering: plain rules on length and repetition, then a perplexity band for each language.
 
-Too high a perplexity marks noise, markup or the wrong language; too low a one marks templates and lists.
+Too high a perplexity marks noise, markup or the wrong language; too low a one marks templates and lists. Perplexity
+is taken per word of letters or digits. Per byte, clutter that is common enough to be learned would pass as text.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words
 
 _SYMBOLS = b"#*$%&|<>"
 _SPACE_AND_CONTINUATION_BYTES = b" \t\n\v\f\r" + bytes(range(0x80, 0xC0))
+_WORD_OR_GAP = bytes(ord("w" if byte >= 0x80 or chr(byte).isalnum() else " ") for byte in range(256))
 _HISTOGRAM_DECIMALS = 3
 
 
@@ -29,9 +31,9 @@ _HISTOGRAM_DECIMALS = 3
 class QualitySettings:
     """A text needs `min_words` words, of which at most `max_repeat_percent` lie in repeated three-word windows.
 
-    The models predict a byte from the `order` - 1 before it, and tasks hold up to `resident_ngrams` in memory. On
-    the scale of log perplexity, a language's band reaches `fence` interquartile ranges beyond its quartiles. That
-    range counts as at least `least_spread`, so that few or very similar documents cannot close the band.
+    The models predict a byte from the `order` - 1 before it, and tasks hold up to `resident_ngrams` in memory. A
+    language's band reaches beyond the quartiles of its log perplexities by their ratio to the power `fence`. That
+    ratio counts as at least `least_ratio`, so that few or very similar documents cannot close the band.
     """
 
     min_words: int = 50
@@ -39,26 +41,19 @@ class QualitySettings:
     order: int = 5
     resident_ngrams: int = 2_000_000
     fence: float = 3.0
-    least_spread: float = 0.04
+    least_ratio: float = 1.08
 
 
 def judge_quality(docs: DataFrame, settings: QualitySettings = QualitySettings()) -> DataFrame:
     """Measure every document, and judge it against the others with its `lang`.
 
-    Returns per document `doc_id`, the `MEASURES`, `base_failed` (the plain rules), `kept`, its `perplexity` per
-    byte, and the band from `least_perplexity` to `most_perplexity`, edges included. A null or empty text fails the
-    plain rules. A null `lang` is a language of its own. A language in which every text fails them has no band.
-    Copies and repeated rows get the same verdict; they count in the model each time and in the band once.
+    Returns per document `doc_id`, the `MEASURES`, `base_failed` (the plain rules), `kept`, its `log_perplexity`,
+    and the band for that from `floor` to `ceiling`, edges included. A null or empty text fails the plain rules. A
+    null `lang` is a language of its own. A language in which every text fails the plain rules has no band. Copies
+    and repeated rows get the same verdict; they count in the model each time and in the band once.
     """
-    return _verdicts(docs, settings).select(
-        f"{KEY}.doc_id",
-        *MEASURES,
-        "base_failed",
-        "kept",
-        F.exp("entropy").alias("perplexity"),
-        F.exp("floor").alias("least_perplexity"),
-        F.exp("ceiling").alias("most_perplexity"),
-    )
+    verdicts = _verdicts(docs, settings)
+    return verdicts.select(f"{KEY}.doc_id", *MEASURES, "base_failed", "kept", "log_perplexity", "floor", "ceiling")
 
 
 def drop_low_quality(docs: DataFrame, settings: QualitySettings = QualitySettings()) -> DataFrame:
@@ -97,7 +92,8 @@ def _verdicts(docs: DataFrame, settings: QualitySettings) -> DataFrame:
     resident = models.resident
 
     def examine(key: dict, text: bytes, model: int) -> Iterator[tuple]:
-        yield key, model, len(text) + 1, *measure_text(text), *resident.value.score(model, text)
+        words_and_end = (text + b" ").translate(_WORD_OR_GAP).count(b"w ") + 1
+        yield key, model, words_and_end, *measure_text(text), *resident.value.score(model, text)
 
     counts = ", ".join(f"{name} long" for name in ("model", "predictions", *MEASURES))
     examined = stage(map_rows(texts, examine, f"{KEY_FIELD}, {counts}, {ngram_model.SCORE_FIELDS}"))
@@ -105,18 +101,19 @@ def _verdicts(docs: DataFrame, settings: QualitySettings) -> DataFrame:
     scores = models.complete(examined).withColumns(
         {
             "base_failed": (F.col("n_words") < settings.min_words) | is_repetitive,
-            "entropy": F.col("cost") / ngram_model.COST_UNITS / F.col("predictions"),
+            "log_perplexity": F.col("cost") / ngram_model.COST_UNITS / F.col("predictions"),
         }
     )
     banded = join_lookup(scores, _bands(scores, settings), ["model"], "left")
-    return banded.withColumn("kept", ~F.col("base_failed") & F.col("entropy").between(F.col("floor"), F.col("ceiling")))
+    is_usual = F.col("log_perplexity").between(F.col("floor"), F.col("ceiling"))
+    return banded.withColumn("kept", ~F.col("base_failed") & is_usual)
 
 
 def _bands(scores: DataFrame, settings: QualitySettings) -> DataFrame:
-    """The quartiles come from a histogram of all different texts, which has a few thousand bins at most."""
-    level = F.round("entropy", _HISTOGRAM_DECIMALS).alias("level")
+    """The quartiles come from a histogram of all different texts, whose bins are a thousandth apart."""
+    level = F.round(F.log(F.col("log_perplexity") + 1 / ngram_model.COST_UNITS), _HISTOGRAM_DECIMALS).alias("level")
     different = scores.where(~F.col("base_failed")).select("model", level, f"{KEY}.digest").distinct()
     quartiles = different.groupBy("model").agg(F.percentile("level", [0.25, 0.75]).alias("quartiles"))
     lower, upper = F.col("quartiles")[0], F.col("quartiles")[1]
-    margin = settings.fence * F.greatest(upper - lower, F.lit(settings.least_spread))
-    return quartiles.select("model", (lower - margin).alias("floor"), (upper + margin).alias("ceiling"))
+    margin = settings.fence * F.greatest(upper - lower, F.log(F.lit(settings.least_ratio)))
+    return quartiles.select("model", F.exp(lower - margin).alias("floor"), F.exp(upper + margin).alias("ceiling"))
