@@ -22,21 +22,23 @@ def stage(rows: DataFrame) -> DataFrame:
         return materialize(rows)
 
 
-def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """An inner or left join with a `lookup` of any size that has one row per key.
+def join_sparse(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """An inner or left join with `facts` that grow with the corpus, have one row per key, and match part of `rows`.
 
-    The lookup is staged and measured, and a small one is broadcast. With a large one, only the rows that
-    may have a match are shuffled, and their hot keys are salted. `rows` is scanned several times.
+    The facts are staged. Only the rows that may have a match are shuffled, and their hot keys are salted. `rows` is
+    scanned several times.
     """
+    stored = stage(facts)
+    return _join_candidates(rows, stored, stored.count(), keys, how)
+
+
+def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Like `join_sparse`, for a `lookup` that is often small: it is measured, and broadcast if it is."""
     stored = stage(lookup)
     count, size = measure(stored)
     if fits_broadcast(rows.sparkSession, count, size):
         return rows.join(F.broadcast(stored), list(keys), how)
-    marked = mark_candidates(rows, stored.select(*keys), count)
-    joined = salted_join(marked.where("candidate").drop("candidate"), stored.hint("merge"), keys, keys, how)
-    if how == "inner":
-        return joined
-    return joined.unionByName(marked.where(~F.col("candidate")).drop("candidate"), allowMissingColumns=True)
+    return _join_candidates(rows, stored, count, keys, how)
 
 
 def mark_candidates(rows: DataFrame, wanted: DataFrame, count: int) -> DataFrame:
@@ -55,3 +57,11 @@ def mark_candidates(rows: DataFrame, wanted: DataFrame, count: int) -> DataFrame
     words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
     tested = rows.withColumn("_word", word).join(F.broadcast(words), "_word", "left")
     return tested.select(*rows.columns, F.col("_bits").bitwiseAND(bits).eqNullSafe(bits).alias("candidate"))
+
+
+def _join_candidates(rows: DataFrame, stored: DataFrame, count: int, keys: Sequence[str], how: str) -> DataFrame:
+    marked = mark_candidates(rows, stored.select(*keys), count)
+    joined = salted_join(marked.where("candidate").drop("candidate"), stored.hint("merge"), keys, keys, how)
+    if how == "inner":
+        return joined
+    return joined.unionByName(marked.where(~F.col("candidate")).drop("candidate"), allowMissingColumns=True)

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tellerwatch.functions.expressions import evaluate_once, first_match
-from tellerwatch.llm.joins import join_lookup, stage
+from tellerwatch.llm.joins import join_sparse, stage
 from tellerwatch.operators.ordered import ordered_groups
 from tellerwatch.operators.skew import salted_join
 
@@ -107,7 +107,7 @@ def resolve_revisits(records: DataFrame, updatable: Sequence[str] = UPDATABLE_HE
     )
     resolved = judged.where(is_resolved)
     bodies = captures.where("is_full").select("capture", "payload")
-    needed = join_lookup(bodies, resolved.select("capture").distinct(), ["capture"]).dropDuplicates(["capture"])
+    needed = join_sparse(bodies, resolved.select("capture").distinct(), ["capture"]).dropDuplicates(["capture"])
     filled = salted_join(resolved, needed.hint("merge"), ["capture"], ["record_id"])
     everything = filled.unionByName(judged.where(~is_resolved), allowMissingColumns=True)
     return everything.select(*judged.drop("capture").columns, "payload")
