@@ -38,7 +38,7 @@ _OVER_HALF = 0.51
 class LanguageSettings:
     """The sample has at most `texts_per_language` different texts per language and `max_texts` in all.
 
-    Each gives `subwords_per_text` subwords, drawn from its whole length. Subwords are hashed to 2^`bucket_bits`
+    Each gives `subwords_per_text` subwords, of words from its whole length. These are hashed to 2^`bucket_bits`
     embeddings of `dimensions` numbers. Predictions are accepted from the confidence on at which a held-back fifth
     of the sample, cut to many lengths, reaches `target_precision`.
     """
@@ -134,13 +134,19 @@ def subwords(text: str, bucket_bits: int) -> Iterator[np.ndarray]:
 
 
 def _sample(docs: DataFrame, settings: LanguageSettings) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The sample's languages in ascending order, a row of drawn subwords for each text, and how many it has."""
+    """The sample's languages in ascending order, a row of subwords for each text, and how many of those it had.
+
+    A row runs word by word, so its beginning is like a real short text, whose subwords are far from independent.
+    """
 
     def draw_subwords(lang: str, draw: int, text: str) -> Iterator[tuple]:
-        buckets = np.concatenate([block.astype(np.int32) for block in subwords(text, settings.bucket_bits)])
-        random = np.random.default_rng(draw % (1 << 64))
-        drawn = random.choice(buckets, min(len(buckets), settings.subwords_per_text), replace=False)
-        yield lang, draw, len(buckets), np.resize(drawn, settings.subwords_per_text)
+        random, words, drawn = np.random.default_rng(draw % (1 << 64)), text.split(), []
+        for place in random.permutation(len(words)):
+            of_word = np.concatenate(list(subwords(words[place], settings.bucket_bits)))
+            drawn += random.permutation(of_word)[: settings.subwords_per_text - len(drawn)].tolist()
+            if len(drawn) == settings.subwords_per_text:
+                break
+        yield lang, draw, len(drawn), np.resize(np.int32(drawn), settings.subwords_per_text)
 
     labelled = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select(
         F.col("lang").cast("string"), F.xxhash64(F.lit(settings.seed), "text").alias("draw"), "text"
