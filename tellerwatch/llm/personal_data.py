@@ -73,7 +73,7 @@ class SanitiseSettings:
 
     protected: Sequence[Pattern] = PERSONAL_DATA
     max_disclosure: float = 0.9
-    least_texts: int = 3
+    least_texts: int = 2
     generalise: Callable[[Column], Column] = stem
 
 
