@@ -64,8 +64,15 @@ def remove_repeats(docs: DataFrame, settings: RepeatSettings = RepeatSettings())
     sites = _sites(texts, settings, lookahead=0)
     covers = _scan(sites, settings, _covers, "bucket long, site long, low int, high int")
     places = join_lookup(sites.select(KEY, *_SITE_ID, "offsets"), covers, _SITE_ID)
-    piece = F.array(F.col("offset") + F.col("low"), F.col("offset") + F.col("high"))
-    pieces = places.withColumn("offset", F.explode("offsets")).groupBy(KEY).agg(F.collect_set(piece).alias("pieces"))
+    start, end = F.col("offset") + F.col("low"), F.col("offset") + F.col("high")
+    # Covers that start within `min_length` bytes overlap. Merging those first keeps a periodic text's list short.
+    pieces = (
+        places.withColumn("offset", F.explode("offsets"))
+        .groupBy(KEY, F.floor(start / settings.min_length))
+        .agg(F.array(F.min(start), F.max(end)).alias("piece"))
+        .groupBy(KEY)
+        .agg(F.collect_list("piece").alias("pieces"))
+    )
     marked = join_lookup(texts, pieces, [KEY], "left").select(f"{KEY}.doc_id", "text", "pieces")
     schema = "doc_id long, n_bytes long, spans array<struct<start: int, end: int>>, remaining binary"
     return map_rows(marked, _without_pieces, schema)
@@ -98,7 +105,8 @@ def _sites(texts: DataFrame, settings: RepeatSettings, lookahead: int) -> DataFr
     """Each document's sites whose seed is not unique, and the `offsets` at which their contexts lie in it."""
 
     def list_seeds(key: dict, text: bytes) -> Iterator[tuple]:
-        yield key, _anchors(text, settings)[0]
+        seeds, counts = np.unique(_anchors(text, settings)[0], return_counts=True)
+        yield key, seeds.repeat(np.minimum(counts, 2))
 
     long_enough = texts.where(F.length("text") >= settings.min_length)
     listed = stage(map_rows(long_enough, list_seeds, f"{KEY_FIELD}, seeds array<long>"))

@@ -47,6 +47,7 @@ def test_the_report_equals_brute_force_on_edge_cases(spark, tmp_path, given_rows
         "z" * 400,
         "y" * 401,
         "é😀" * 20_000,
+        "x" * 300_000,
         f"{prose(4, 100)} 1 {prose(5, 14_000)} 2 {prose(4, 100)}",
         prose(5, 14_000)[64_500:66_000],
     ]
