@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from tellerwatch.llm.corpus import KEY, KEY_FIELD, keyed_bytes
-from tellerwatch.llm.joins import join_lookup, stage
-from tellerwatch.llm.tasks import map_rows, map_values
+from tellerwatch.llm.joins import join_sparse, stage
+from tellerwatch.llm.tasks import map_rows
 from tellerwatch.llm.vocabulary import Vocabulary
 from tellerwatch.llm.windows import blocks, rolling_hashes
 from tellerwatch.operators.picks import first_per_key
@@ -33,12 +33,15 @@ _ASCII_SPACE = b" \t\r\n"
 _LAST_CHARACTER = re.compile(rb"[^\x80-\xbf][\x80-\xbf]*\Z")
 
 
-def encode_documents(docs: DataFrame, vocabulary: Vocabulary, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
+def encode_documents(
+    docs: DataFrame, vocabulary: Vocabulary, chunk_bytes: int = CHUNK_BYTES, round_trip: bool = False
+) -> DataFrame:
     """The ids that encoding each whole text gives. The mean size of a chunk, `chunk_bytes`, affects only the speed.
 
     Returns per document `doc_id`, `n_tokens`, how many of them were `n_reused`, and the `token_ids` packed as
     little-endian unsigned 32-bit integers. A null or empty text has no tokens, and invalid UTF-8 counts as U+FFFD.
-    Repeated rows share their chunks like any other copies.
+    Repeated rows share their chunks like any other copies. `round_trip` adds the text that the ids are `decoded` to,
+    which in the same pass takes half the Python workers that a following `decode_documents` would.
     """
     shared_vocabulary = docs.sparkSession.sparkContext.broadcast(vocabulary)
     texts = keyed_bytes(docs.select("doc_id", F.make_valid_utf8("text").alias("text")))
@@ -47,21 +50,22 @@ def encode_documents(docs: DataFrame, vocabulary: Vocabulary, chunk_bytes: int =
         words = shared_vocabulary.value
         chunks = ((chunk["start"], np.frombuffer(chunk["ids"], words.id_type)) for chunk in known or ())
         ids, reused = join_chunks(words, text, chunks)
-        yield doc_id, len(ids), reused, ids.astype(_PACKED_ID).tobytes()
+        yield doc_id, len(ids), reused, ids.astype(_PACKED_ID).tobytes(), words.decode(ids) if round_trip else None
 
-    prepared = join_lookup(texts, _known_chunks(texts, shared_vocabulary, chunk_bytes), [KEY], "left")
-    schema = "doc_id long, n_tokens long, n_reused long, token_ids binary"
-    return map_rows(prepared.select(f"{KEY}.doc_id", "text", "known"), assemble, schema)
+    prepared = join_sparse(texts, _known_chunks(texts, shared_vocabulary, chunk_bytes), [KEY], "left")
+    schema = "doc_id long, n_tokens long, n_reused long, token_ids binary, decoded string"
+    encoded = map_rows(prepared.select(f"{KEY}.doc_id", "text", "known"), assemble, schema)
+    return encoded if round_trip else encoded.drop("decoded")
 
 
 def decode_documents(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Add, or replace, the column `text`: what the packed `token_ids` spell. Null ids give a null text."""
+    """Each row's `doc_id` and the `text` that its packed `token_ids` spell. Null ids give a null text."""
     shared_vocabulary = encoded.sparkSession.sparkContext.broadcast(vocabulary)
 
-    def decode(packed: bytes | None) -> str | None:
-        return None if packed is None else shared_vocabulary.value.decode(np.frombuffer(packed, _PACKED_ID))
+    def decode(doc_id: int | None, packed: bytes | None) -> Iterator[tuple]:
+        yield doc_id, None if packed is None else shared_vocabulary.value.decode(np.frombuffer(packed, _PACKED_ID))
 
-    return encoded.withColumn("text", map_values(F.col("token_ids"), decode, "string"))
+    return map_rows(encoded.select("doc_id", "token_ids"), decode, "doc_id long, text string")
 
 
 def cut_chunks(text: bytes, chunk_bytes: int) -> list[tuple[int, int]]:
@@ -117,11 +121,11 @@ def _known_chunks(texts: DataFrame, vocabulary: Broadcast[Vocabulary], chunk_byt
     schema = f"{KEY_FIELD}, chunks array<struct<chunk: binary, start: int, end: int>>"
     chunks = stage(map_rows(texts, list_chunks, schema)).select(KEY, F.inline("chunks"))
     repeated = chunks.groupBy("chunk").count().where(F.col("count") > 1).select("chunk")
-    shared = stage(join_lookup(chunks, repeated, ["chunk"]).distinct())
+    shared = stage(join_sparse(chunks, repeated, ["chunk"]).distinct())
 
     firsts = first_per_key(shared, ["chunk"], [KEY, "start"])
     wanted = firsts.groupBy(KEY).agg(F.collect_list(F.struct("chunk", "start", "end")).alias("wanted"))
-    donors = join_lookup(texts, wanted, [KEY]).dropDuplicates([KEY])
+    donors = join_sparse(texts, wanted, [KEY]).dropDuplicates([KEY])
     encodings = map_rows(donors.select("text", "wanted"), encode_chunks, "chunk binary, ids binary")
     known = F.sort_array(F.collect_list(F.struct("start", "ids"))).alias("known")
-    return join_lookup(shared, encodings, ["chunk"]).groupBy(KEY).agg(known)
+    return join_sparse(shared, encodings, ["chunk"]).groupBy(KEY).agg(known)

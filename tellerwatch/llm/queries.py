@@ -92,11 +92,11 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encode_and_decode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Each document's `token_ids`, with digests of them and of the text that they decode to."""
-    return bpe.decode_documents(bpe.encode_documents(docs, vocabulary), vocabulary).select(
+    return bpe.encode_documents(docs, vocabulary, round_trip=True).select(
         "doc_id",
         "n_tokens",
         F.sha2("token_ids", 256).alias("ids_sha256"),
-        F.sha2("text", 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
         "n_reused",
         "token_ids",
     )
