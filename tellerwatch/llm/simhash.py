@@ -20,7 +20,7 @@ from xxhash import xxh64_intdigest
 from tellerwatch.llm import golay
 from tellerwatch.llm.corpus import KEY, KEY_FIELD, keep_documents, keyed_bytes
 from tellerwatch.llm.joins import join_lookup, stage
-from tellerwatch.llm.tasks import map_rows
+from tellerwatch.llm.tasks import map_batches, map_rows
 from tellerwatch.llm.windows import BLOCK
 from tellerwatch.operators.components import connected_components
 
@@ -76,7 +76,7 @@ def fingerprint(text: bytes, shingle_words: int) -> int:
 
 def link_fingerprints(fingerprints: DataFrame, settings: SimHashSettings = SimHashSettings()) -> DataFrame:
     """Verified links (left, right) that connect all near values of the column `fingerprint`, which has no repeats."""
-    keys = stage(fingerprints.select("fingerprint").mapInArrow(_fuzzy_keys, "fingerprint long, buckets array<long>"))
+    keys = stage(map_batches(fingerprints.select("fingerprint"), _fuzzy_keys, "fingerprint long, buckets array<long>"))
     entries = keys.select("fingerprint", F.explode(F.array_distinct("buckets")).alias("bucket"))
     shared = entries.groupBy("bucket").count().where(F.col("count") > 1)
     candidates = stage(join_lookup(entries, shared, ["bucket"]))

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Callable, Iterable, Iterator
 from itertools import chain, starmap
 from operator import length_hint
+from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -13,6 +15,7 @@ from pyspark.sql.types import StructType
 
 _SLICE_BYTES = 1 << 20
 _ROW_BYTES = 256
+_IMPORT_ROOT = str(Path(__file__).absolute().parents[2])
 
 
 def map_rows(rows: DataFrame, function: Callable[..., Iterable[tuple]], schema: str) -> DataFrame:
@@ -31,7 +34,21 @@ def map_partitions(rows: DataFrame, function: Callable[[Iterator[tuple]], Iterab
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _packed(function(_unpacked(batches)), arrow_layout)
 
-    return rows.mapInArrow(run, layout)
+    return map_batches(rows, run, layout)
+
+
+def map_batches(
+    rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: StructType | str
+) -> DataFrame:
+    """`mapInArrow` for a function that needs this package.
+
+    On a cluster it is installed or sent with the job. Workers on this machine are told where it was imported from.
+    """
+    context = rows.sparkSession.sparkContext
+    folders = [folder for folder in context.environment.get("PYTHONPATH", "").split(os.pathsep) if folder]
+    if context.master.startswith("local") and _IMPORT_ROOT not in folders:
+        context.environment["PYTHONPATH"] = os.pathsep.join([*folders, _IMPORT_ROOT])
+    return rows.mapInArrow(function, schema)
 
 
 def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
