@@ -20,8 +20,11 @@ def first_match(cases: Iterable[tuple[Column, Any]], otherwise: Any = None) -> C
 
 
 def any_of(conditions: Iterable[Column]) -> Column:
-    """The disjunction of `conditions`; false if there are none."""
-    return reduce(operator.or_, conditions, F.lit(False))
+    """The disjunction of `conditions`, as a shallow tree however many there are; false if there are none."""
+    terms = list(conditions) or [F.lit(False)]
+    while len(terms) > 1:
+        terms = [reduce(operator.or_, terms[place : place + 2]) for place in range(0, len(terms), 2)]
+    return terms[0]
 
 
 def all_of(conditions: Iterable[Column]) -> Column:

@@ -15,43 +15,48 @@ from pyspark.sql import functions as F
 
 from tellerwatch.functions.text import full_match
 
+STRING_TAG, NUMBER_TAG = "s", "#"
+
 _SEAL = secrets.token_hex(8)
-_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STANDARD_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    **dict.fromkeys(("maxNestingDepth", "maxNumLen", "maxStringLen"), str(2**31 - 1)),
+}
+_STRING_REST = r'(?:[^"\\]++|\\.)*+"'
+_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][-+]?[0-9]++)?+"
 
 # How `from_json` prints a value that is not a string when it is asked for a string.
 _PRINTED_VALUE = r'[-+.0-9eE]+|true|false|"-?Infinity"|\{.*\}|\[.*\]'
 
 
-def json_variants(text: Column, names: Sequence[str]) -> Column:
-    """The top-level members `names` as a struct of variants, which keep each value's JSON type.
-
-    It is null unless `text` is one whole JSON object in which no object has a name twice.
-    """
-    return _unsealed(F.try_parse_json(_sealed(text)).try_cast(_layout(names, "variant")))
-
-
 def json_texts(text: Column, names: Sequence[str]) -> Column:
     """The top-level members `names` as a struct of texts; null unless `text` is one whole JSON object.
 
-    This is several times faster than `json_variants`, but prints other types as text; see `if_json_string`.
+    Other types than strings are printed as text; see `if_json_string` and `tagged`.
     """
-    return _unsealed(F.from_json(_sealed(text), _layout(names, "string"), _STANDARD_JSON))
+    return _unsealed(F.from_json(_sealed(text), _layout(names), _STANDARD_JSON))
 
 
-def if_json_string(member: Column, text: Column, name: str) -> Column:
-    """A `member` of `json_texts` if it is a string in `text`. Only one that looks otherwise is parsed again."""
-    typed = F.from_json(text, f"`{name}` variant")[name]
-    return F.when(full_match(member, _PRINTED_VALUE), F.when(is_string(typed), member)).otherwise(member)
+def tagged(text: Column) -> Column:
+    """JSON `text` with `STRING_TAG` before the content of every string and name, and each number quoted and tagged.
+
+    Read as plain texts, the values then keep their types, and numbers all their digits. Broken JSON stays broken.
+    """
+    with_strings = F.regexp_replace(text, rf'\G([^"]*+)"({_STRING_REST})', f'$1"{STRING_TAG}$2')
+    up_to_number = rf'\G((?:"{_STRING_REST}|[^"0-9-]++)*+)({_NUMBER})(?=\s*+[,\]}}])'
+    return F.regexp_replace(with_strings, up_to_number, f'$1"{NUMBER_TAG}$2"')
 
 
-def is_absent(value: Column) -> Column:
-    """Whether a variant member is missing or JSON null."""
-    return value.isNull() | F.is_variant_null(value)
+def untagged(value: Column, tag: str) -> Column:
+    """The text of a `tagged` value; null unless it has this tag."""
+    return F.when(value.startswith(tag), F.substr(value, F.lit(len(tag) + 1)))
 
 
-def is_string(value: Column) -> Column:
-    """Whether a variant is a JSON string."""
-    return F.schema_of_variant(value) == "STRING"
+def if_json_string(member: Column, text: Column, name: str) -> Column:
+    """A `member` of `json_texts` if it is a string in `text`. Only one that looks otherwise is parsed again."""
+    is_string = F.schema_of_variant(F.from_json(text, f"`{name}` variant")[name]) == "STRING"
+    return F.when(full_match(member, _PRINTED_VALUE), F.when(is_string, member)).otherwise(member)
 
 
 def sorted_json(mapping: Column) -> Column:
@@ -64,8 +69,8 @@ def _sealed(text: Column) -> Column:
     return F.when(is_object, F.concat(F.lit("["), text, F.lit(f',{{"{_SEAL}":"end"}}]')))
 
 
-def _layout(names: Sequence[str], member_type: str) -> str:
-    return "array<struct<" + ", ".join(f"`{name}`: {member_type}" for name in (*names, _SEAL)) + ">>"
+def _layout(names: Sequence[str]) -> str:
+    return "array<struct<" + ", ".join(f"`{name}`: string" for name in (*names, _SEAL)) + ">>"
 
 
 def _unsealed(parsed: Column) -> Column:

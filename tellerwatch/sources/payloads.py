@@ -16,9 +16,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tellerwatch import names
-from tellerwatch.functions.expressions import all_of, evaluate_once, first_match
+from tellerwatch.functions.expressions import any_of, evaluate_once, first_match
 from tellerwatch.functions.ids import UUID_PATTERN
-from tellerwatch.functions.json_text import is_absent, is_string, json_variants
+from tellerwatch.functions.json_text import NUMBER_TAG, STRING_TAG, json_texts, tagged, untagged
 from tellerwatch.functions.text import full_match, utf8_text
 
 # What `decode` and `refuse` can find, from worst to best.
@@ -32,6 +32,7 @@ CURRENT = "CURRENT"
 _END_OF_9999_MILLIS = 253_402_300_799_999
 _STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+"'
 _ENTRY = f"{_STRING}:{_STRING}"
+_NUMBER_PARTS = rf"^{NUMBER_TAG}(-?)([0-9]*+)\.?([0-9]*+)[eE]?(.*)"
 
 
 def _unchanged(value: Column) -> Column:
@@ -42,7 +43,7 @@ def _unchanged(value: Column) -> Column:
 class FieldType:
     """How a value travels.
 
-    `check` turns a variant into `wire_type`, or into null if it does not qualify. `plain` is a regular
+    `check` turns a tagged value into `wire_type`, or into null if it does not qualify. `plain` is a regular
     expression for the usual ways to write a value that does.
     """
 
@@ -70,25 +71,39 @@ class Field:
 
 
 def _text(value: Column) -> Column:
-    return F.when(is_string(value), value.try_cast("string"))
+    return untagged(value, STRING_TAG)
 
 
 def _exact_money(value: Column) -> Column:
-    cents = value.try_cast("decimal(14,2)")
-    is_number = ~F.schema_of_variant(value).isin("STRING", "BOOLEAN")
-    is_exact = (cents == value.try_cast("decimal(38,26)")) & (cents.cast("double") == value.try_cast("double"))
-    return F.when(is_number & is_exact, cents)
+    """Judged from the digits as written, since a double or a wide decimal would round some numbers into range."""
+    sign, whole, fraction, exponent = (F.regexp_extract(value, _NUMBER_PARTS, group) for group in range(1, 5))
+    digits = F.ltrim(F.concat(whole, fraction), F.lit("0"))
+    significant = F.rtrim(digits, F.lit("0"))
+    power = F.when(exponent == "", 0).otherwise(exponent.try_cast("int")).cast("long")
+    digits_of_cents = F.length(digits) - F.length(fraction) + power + 2
+    fits = digits_of_cents.between(F.length(significant), 14)
+    cents = F.when(digits == "", "0").when(fits, F.concat(sign, F.rpad(significant, digits_of_cents.cast("int"), "0")))
+    return F.when(value.startswith(NUMBER_TAG), (cents.cast("decimal(14,0)") / 100).cast("decimal(14,2)"))
 
 
 def _epoch_millis(value: Column) -> Column:
-    millis = value.try_cast("long")
-    return F.when((F.schema_of_variant(value) == "BIGINT") & millis.between(0, _END_OF_9999_MILLIS), millis)
+    millis = untagged(value, NUMBER_TAG).try_cast("long")
+    return F.when(millis.between(0, _END_OF_9999_MILLIS), millis)
+
+
+def _tagged_map(value: Column) -> Column:
+    return F.from_json(F.when(value.startswith("{"), value), "map<string,string>")
 
 
 def _text_map(value: Column) -> Column:
-    entries = F.map_values(value.try_cast("map<string,variant>"))
-    all_text = F.forall(entries, lambda entry: is_absent(entry) | is_string(entry))
-    return F.when(all_text, value.try_cast("map<string,string>"))
+    entries = _tagged_map(value)
+    all_text = F.forall(F.map_values(entries), lambda entry: entry.isNull() | entry.startswith(STRING_TAG))
+    texts = F.transform_values(entries, lambda _, entry: _text(entry))
+    return F.when(all_text & ~_has_repeats(F.map_keys(entries)), F.transform_keys(texts, lambda key, _: _text(key)))
+
+
+def _has_repeats(keys: Column) -> Column:
+    return ~F.array_distinct(keys).eqNullSafe(keys)
 
 
 def text_like(pattern: str) -> FieldType:
@@ -161,8 +176,8 @@ def decode(records: DataFrame, fields: Sequence[Field]) -> DataFrame:
 
 
 def refuse(decoded: DataFrame, guards: Mapping[str, Column]) -> DataFrame:
-    """Mark as REFUSED the well-formed rows for which a named condition is false, the first name as `bad_field`."""
-    failed = first_match((is_well_formed() & ~holds, name) for name, holds in guards.items())
+    """Mark as REFUSED the well-formed rows for which a named condition is not true, the first as `bad_field`."""
+    failed = first_match((is_well_formed() & ~holds.eqNullSafe(True), name) for name, holds in guards.items())
     status = F.when(failed.isNotNull(), REFUSED).otherwise(F.col("status"))
     return decoded.withColumns({"status": status, "bad_field": F.coalesce(failed, "bad_field")})
 
@@ -196,16 +211,21 @@ def malformed(decoded: DataFrame) -> DataFrame:
 
 
 def _with_values(records: DataFrame, fields: Sequence[Field]) -> DataFrame:
-    """Add `_values`, with null for each faulty field, and for payloads that are not plain their `_members`."""
+    """Add `_values`, with null for each faulty field, and for payloads that are not plain their tagged `_members`.
+
+    `_values` is null unless the payload is one object with no name twice, at its top level or in a listed map.
+    """
     text, plain, members = F.col("_text"), F.col("_plain"), F.col("_members")
-    map_keys = [F.map_keys(plain[field.name]) for field in fields if field.type is TEXT_MAP]
-    is_plain = plain.isNotNull() & all_of(F.array_distinct(keys).eqNullSafe(keys) for keys in map_keys)
-    checked = F.struct(*(field.type.check(members[field.name]).alias(field.name) for field in fields))
+    maps = [field.name for field in fields if field.type is TEXT_MAP]
+    is_plain = plain.isNotNull() & ~any_of(_has_repeats(F.map_keys(plain[name])) for name in maps)
+    member_names = [F.json_object_keys(tagged(text)), *(F.map_keys(_tagged_map(members[STRING_TAG + n])) for n in maps)]
+    is_readable = members.isNotNull() & ~any_of(map(_has_repeats, member_names))
+    checked = F.struct(*(field.type.check(members[STRING_TAG + field.name]).alias(field.name) for field in fields))
     return (
         records.withColumn("_text", utf8_text(F.col("payload")))
         .withColumn("_plain", F.from_json(F.when(full_match(text, _plain_pattern(fields)), text), _layout(fields)))
-        .withColumn("_members", F.when(~is_plain, json_variants(text, [field.name for field in fields])))
-        .withColumn("_values", F.when(is_plain, plain).when(members.isNotNull(), checked))
+        .withColumn("_members", F.when(~is_plain, json_texts(tagged(text), [STRING_TAG + f.name for f in fields])))
+        .withColumn("_values", F.when(is_plain, plain).when(is_readable, checked))
     )
 
 
@@ -215,7 +235,7 @@ def _verdict(fields: Sequence[Field]) -> Column:
     def case(condition: str, status: str, bad_field: str = "") -> str:
         return f"WHEN {condition} THEN struct('{status}' AS status, nullif('{bad_field}', '') AS bad_field)"
 
-    present = "(_members.`{0}` IS NOT NULL AND NOT is_variant_null(_members.`{0}`))".format
+    present = f"(_members.`{STRING_TAG}{{0}}` IS NOT NULL)".format
     unset = "_values.`{0}` IS NULL".format
     by_name = sorted(fields, key=lambda field: field.name)
     cases = [

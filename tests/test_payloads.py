@@ -37,6 +37,11 @@ CASES = [
     (changed(event_time=253_402_300_799_999), ACCEPTED),
     (b" \n" + GOOD.replace(b'"amount"', b'"\\u0061mount"'), ACCEPTED),
     *[(with_amount(text), ACCEPTED) for text in (b"-0", b"12.500", b"1.25e3", b"999999999999.99")],
+    *[(with_amount(text), ACCEPTED) for text in (b"0e99999999999", b"1." + b"0" * 1100, b"1" + b"0" * 400 + b"e-400")],
+    (with_member(b'"x":' + b"9" * 1100), ACCEPTED),
+    (with_member(b'"x":' + b"[" * 1100 + b"]" * 1100), ACCEPTED),
+    (with_member(b'"x":{"a":1,"a":2}'), ACCEPTED),
+    *[(with_member(text), UNREADABLE) for text in (b'"x":1,"x":1', b'"x":1,"\\u0078":2', b"1:2", b'"x":1.', b'"x":-')],
     *[(payload, UNREADABLE) for payload in (None, b"", b"null", b"not json", b"\xff" + GOOD, b"[" + GOOD + b"]")],
     *[(GOOD + tail, UNREADABLE) for tail in (b"x", b"]", GOOD, b"," + GOOD, b",{}]")],
     (GOOD[:-1], UNREADABLE),
@@ -55,6 +60,10 @@ CASES = [
         (with_amount(text), ("WRONG_TYPE", "amount"))
         for text in (b'"50.25"', b"true", b"[1]", b"1.005", b"1e12", b"1e-30", b"1e99999999", b"1.00000000000000000001")
     ],
+    *[
+        (with_amount(text), ("WRONG_TYPE", "amount"))
+        for text in (b"1e-400", b"1.0000000000000000001e2", b"1." + b"0" * 29 + b"1", b"1e99999999999", b'"#1"')
+    ],
     *[(changed(event_time=ms), ("WRONG_TYPE", "event_time")) for ms in (-1, 1.5, "1", 253_402_300_800_000, 10**30)],
     *[(changed(metadata=value), ("WRONG_TYPE", "metadata")) for value in ([], "x", {"a": 1}, {"a": {}})],
     (changed(txn_id=uid(10).upper()), ("WRONG_TYPE", "txn_id")),
@@ -82,6 +91,18 @@ def test_plain_payloads_decode_exactly_like_those_examined_member_by_member(spar
     assert_same_rows(decoded(b""), decoded(b" "))
 
 
+def test_amounts_keep_their_exact_value_however_they_are_written(spark):
+    texts = ["-0.05", "0.0500", "5E-2", "12e+2", "-99999999999999e-2", "0.000001e6", "-0.0"]
+    decoded = payloads.decode(records_of(spark, [with_amount(f"{t} ".encode()) for t in texts]), payloads.TRANSACTION)
+    assert rows_of(decoded, "offset_no", "amount") == list(enumerate(map(Decimal, texts)))
+
+
+def test_a_guard_that_cannot_be_evaluated_refuses_the_row(spark):
+    decoded = payloads.decode(records_of(spark, [GOOD, changed(merchant_id="M-1")]), payloads.TRANSACTION)
+    guarded = payloads.refuse(decoded, {"known merchant": F.col("merchant_id").startswith("M-")})
+    assert rows_of(guarded, "offset_no", "status", "bad_field") == [(0, "REFUSED", "known merchant"), (1, *ACCEPTED)]
+
+
 def test_every_field_survives_encoding(spark):
     rows = [
         transaction(0, 0.123, "12345.67", merchant_id="MERCH-42", metadata=[("source", "test")]),
