@@ -1,8 +1,9 @@
 """Learning message templates from logs, so that a flood of lines collapses to a few causes.
 
 Ids and numbers are masked first, which turns each message into a *shape*, and shapes are counted. What
-still varies, such as names, is learned from the distinct shapes alone, in the manner of frequent-word
-log clustering: a word is part of a template if many shapes of that length have it in that place.
+still varies, such as names, is learned from the distinct shapes alone: a word is a variable if many
+different words occur between the same neighbours. Messages that share only a beginning or an end
+have no such neighbours, and stay apart.
 """
 
 from __future__ import annotations
@@ -10,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tellerwatch.functions.expressions import evaluate_once
+from tellerwatch.functions.expressions import all_of, any_of
 from tellerwatch.operators.logs import structure
 from tellerwatch.sources.scratch import lookup_side, materialize
 
@@ -18,6 +19,11 @@ WILDCARD = "<*>"
 NO_MESSAGE = "<JSON without a readable message>"
 
 _PLAIN_PREFIX = r"\A(?:\[?\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d\S*\s*)?(?:(TRACE|DEBUG|INFO|WARN|ERROR|FATAL)\s)?"
+_JSON_LEVEL = r'"level"\s*:\s*"([A-Za-z]+)'
+_JSON_MESSAGE = r'"message"\s*:\s*"((?:[^"\\]++|\\.)*+)'
+_OTHER_JSON_VALUE = r'"(?<!"timestamp"|"level")\s*+:\s*+("(?:[^"\\]++|\\.)*+"|[-+.\w]++(?=\s*+[,}]))'
+_MOST_ADJACENT_VARIABLES = 2
+_PASSES = 2
 _VARIABLE = "|".join(
     [
         r"\b\p{XDigit}{8}(?:-\p{XDigit}{4}){3}-\p{XDigit}{12}\b",
@@ -38,8 +44,8 @@ def message_shape(message: Column) -> Column:
 def mine_templates(lines: DataFrame, min_variants: int = 4) -> DataFrame:
     """Count lines, and those at error level, per service and template, with their time span and one example.
 
-    Every line belongs to exactly one template. Shapes are merged only where at least `min_variants`
-    of them differ in the same few words.
+    Every line belongs to exactly one template. A word is masked only where at least `min_variants`
+    different ones stand between the same neighbours.
     """
     shapes = materialize(
         _messages(lines)
@@ -68,37 +74,75 @@ def mine_templates(lines: DataFrame, min_variants: int = 4) -> DataFrame:
 
 
 def _messages(lines: DataFrame) -> DataFrame:
-    """Give plain-text lines a level and a message too, so that one cause has one template in either format."""
+    """Give plain-text and broken JSON lines a level and a message too, so that one cause has one template."""
     line = F.col("log_line")
-    unstructured = F.when(line.startswith('{"'), NO_MESSAGE).otherwise(F.regexp_replace(line, _PLAIN_PREFIX, ""))
-    level = F.coalesce("level", F.regexp_extract(line, _PLAIN_PREFIX, 1))
-    return structure(lines).withColumns({"message": F.coalesce("message", unstructured), "level": level})
+    is_json = line.startswith('{"')
+    recovered = F.when(is_json, _remains_of(line)).otherwise(F.regexp_replace(line, _PLAIN_PREFIX, ""))
+    level = F.when(is_json, F.regexp_extract(line, _JSON_LEVEL, 1)).otherwise(F.regexp_extract(line, _PLAIN_PREFIX, 1))
+    filled = {"message": F.coalesce("message", recovered), "level": F.coalesce("level", level)}
+    return structure(lines).withColumns(filled)
+
+
+def _remains_of(json_line: Column) -> Column:
+    """As much of the message as there is, or else every whole value other than the time and the level."""
+    values = F.regexp_extract_all(json_line, F.lit(_OTHER_JSON_VALUE), 1)
+    without_message = F.concat_ws(" ", F.lit(NO_MESSAGE), values)
+    return F.coalesce(F.nullif(F.regexp_extract(json_line, _JSON_MESSAGE, 1), F.lit("")), without_message)
 
 
 def _learn(shapes: DataFrame, min_variants: int) -> DataFrame:
-    """Map shapes to templates in which their rare words are masked too; shapes that stay get no row.
+    """Map shapes to templates in which their variable words are masked too; shapes that stay get no row.
 
-    A word is rare if under half as many shapes share it as share the shape's median word. So at least
-    half of a shape's words always stay, and unrelated messages that have one word in common do not merge.
+    The second pass finds the variables that have another one among their neighbours. A shape stays as it is
+    if three or more adjacent words would be masked, since that is a different message rather than a value.
     """
-    slot = ["length", "place", "word"]
-    split = shapes.select(F.md5("shape").alias("shape_id"), F.split("shape", " ").alias("words"))
-    words = split.select("shape_id", F.size("words").alias("length"), F.posexplode("words").alias("place", "word"))
-    shared = words.groupBy(*slot).agg(F.count("*").alias("support")).where(F.col("support") > 1)
-    supported = (
-        words.join(lookup_side(shared), slot, "left")
-        .fillna({"support": 1})
-        .groupBy("shape_id")
-        .agg(F.sort_array(F.collect_list(F.struct("place", "word", "support"))).alias("words"))
-    )
-    median = F.sort_array("words.support")[F.shiftright(F.size("words") - 1, 1)]
-    masked = F.transform(
-        "words", lambda word: F.when(word["support"] * 2 < F.col("median"), WILDCARD).otherwise(word["word"])
+    words = F.split("shape", " ")
+    drafts = shapes.select(F.md5("shape").alias("shape_id"), "shape", words.alias("draft"))
+    for _ in range(_PASSES):
+        drafts = materialize(_mask_variables(drafts, min_variants))
+    merged = drafts.select("shape", F.md5(F.array_join("draft", " ")).alias("draft_id"))
+
+    # A word that is the same in all of a template's shapes was masked for another template's sake, and comes back.
+    agreed = F.when(F.min("word") == F.max("word"), F.min("word")).otherwise(WILDCARD).alias("word")
+    templates = (
+        merged.select("draft_id", F.posexplode(words).alias("place", "word"))
+        .groupBy("draft_id", "place")
+        .agg(agreed)
+        .groupBy("draft_id")
+        .agg(F.array_join(F.sort_array(F.collect_list(F.struct("place", "word")))["word"], " ").alias("template"))
     )
-    candidates = materialize(
-        evaluate_once(supported, median=median)
-        .select(F.array_join("words.word", " ").alias("shape"), F.array_join(masked, " ").alias("template"))
-        .where(F.col("shape") != F.col("template"))
+    return merged.join(lookup_side(templates), "draft_id").where(~_masks_a_run()).select("shape", "template")
+
+
+def _masks_a_run() -> Column:
+    def mark(word: Column, in_template: Column) -> Column:
+        return F.when(word.contains(WILDCARD), "").when(word == in_template, "-").otherwise("x")
+
+    marks = F.zip_with(F.split("shape", " "), F.split("template", " "), mark)
+    return F.array_join(marks, "").contains("x" * (_MOST_ADJACENT_VARIABLES + 1))
+
+
+def _mask_variables(drafts: DataFrame, min_variants: int) -> DataFrame:
+    """A *context* is two neighbours on one side and one on the other, at least one of them a fixed word."""
+    edge, beyond = F.lit(""), F.lit(None).cast("string")
+    padded = F.concat(F.array(beyond, edge), "draft", F.array(edge, beyond))
+    names = ["second_before", "before", "word", "after", "second_after"]
+    runs = F.arrays_zip(*(F.slice(padded, start, F.size("draft")).alias(name) for start, name in enumerate(names, 1)))
+
+    def context(*neighbours: str) -> Column:
+        is_whole = all_of(F.col(name).isNotNull() for name in neighbours)
+        has_fixed_word = any_of(~F.col(name).isin("", WILDCARD) for name in neighbours)
+        return F.when(is_whole & has_fixed_word, F.xxhash64(F.lit(neighbours[0]), F.concat_ws(" ", *neighbours)))
+
+    contexts = F.array(context("second_before", "before", "after"), context("before", "after", "second_after"))
+    slots = (
+        drafts.select("shape_id", F.posexplode(runs).alias("place", "run"))
+        .select("shape_id", "place", "run.*")
+        .select("shape_id", "place", "word", F.explode(contexts).alias("context"))
+        .dropna(subset="context")
     )
-    common = candidates.groupBy("template").count().where(F.col("count") >= min_variants)
-    return candidates.join(lookup_side(common), "template", "left_semi")
+    variety = slots.groupBy("context").agg(F.count_distinct("word").alias("variants"))
+    varied = slots.join(lookup_side(variety.where(F.col("variants") >= min_variants)), "context", "left_semi")
+    places = varied.groupBy("shape_id").agg(F.collect_set("place").alias("places"))
+    masked = F.transform("draft", lambda word, at: F.when(F.array_contains("places", at), WILDCARD).otherwise(word))
+    return drafts.join(places, "shape_id", "left").select("shape_id", "shape", masked.alias("draft"))

@@ -56,4 +56,5 @@ INPUT_TABLES = {
     "load_probes": LOAD_PROBE,
     "metric_samples": METRIC_SAMPLE,
     "container_logs": CONTAINER_LOG,
+    "worker_logs": CONTAINER_LOG,
 }
