@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 _SLOT_BYTES = 8
 
 
+def row_bytes(rows: DataFrame) -> Column:
+    """The `decoded_bytes` of a whole row."""
+    return sum((decoded_bytes(rows[place], field.dataType) for place, field in enumerate(rows.schema)), F.lit(0))
+
+
 def decoded_bytes(value: Column, kind: DataType) -> Column:
     """About the bytes that a `value` of this `kind` takes in a Spark row: a slot, and its content if that varies."""
     slot = F.lit(_SLOT_BYTES).cast("long")

@@ -1,6 +1,6 @@
 """Retention of stored topics and logs.
 
-Expiry publishes a snapshot without the old rows. The files that it supersedes are listed by
+Expiry retires whole days and rewrites only what stays of a day that it cuts. The retired folders are listed by
 `Table.obsolete_folders`; deleting them, once no reader needs them, is left to the operator.
 """
 
@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tellerwatch.functions.times import instant
@@ -20,19 +20,12 @@ from tellerwatch.sources.tables import Table
 def expire_records(records: Table, policy: RetentionPolicy, now: datetime) -> DataFrame:
     """Keep only the records within their topic's retention, unchanged, and report what went and what stays."""
     before = records.read()
-    _remove(records, policy.has_expired(instant(now)))
+    records.remove(policy.has_expired(instant(now)))
     return retention.expiry_report(before, policy, now)
 
 
 def expire_logs(lines: Table, now: datetime, keep: timedelta = logs.RETENTION) -> DataFrame:
     """Keep only the structured lines whose own time is within `keep`, and report the volumes."""
     before = lines.read()
-    _remove(lines, F.col("log_ts") < instant(now - keep))
+    lines.remove(F.col("log_ts") < instant(now - keep))
     return logs.expiry_report(before, now - keep)
-
-
-def _remove(table: Table, is_expired: Column) -> None:
-    """Store the rows that stay, unless the table has been written before and none would go."""
-    rows = table.read()
-    if not table.version() or not rows.where(is_expired).isEmpty():
-        table.replace(rows.where(~is_expired))

@@ -27,7 +27,8 @@ def log_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def log_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the lines of the last 168 hours by their own time, and report the volumes per service and day."""
     structured = logs.structure(_lines(spark, data_dir))
-    return expire_logs(Table(spark, f"{work_folder(spark)}/logs", schemas.STRUCTURED_LOG, base=structured), AS_OF)
+    stored = Table(spark, f"{work_folder(spark)}/logs", schemas.STRUCTURED_LOG, structured, day_of="log_ts")
+    return expire_logs(stored, AS_OF)
 
 
 def service_errors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,5 +48,10 @@ def log_template_mining(spark: SparkSession, data_dir: str) -> DataFrame:
     return log_templates.mine_templates(_lines(spark, data_dir))
 
 
+def worker_log_templates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn the templates of the workers' messages, which vary in names and places too, and count their lines."""
+    return log_templates.mine_templates(read_table(spark, data_dir, "worker_logs"))
+
+
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "container_logs")

@@ -105,7 +105,8 @@ def retention_loss_risk(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def topic_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the records that are within their topic's retention, and report what went and what stays."""
-    stored = Table(spark, f"{work_folder(spark)}/records", schemas.RECORD, base=_records(spark, data_dir))
+    archive = _records(spark, data_dir)
+    stored = Table(spark, f"{work_folder(spark)}/records", schemas.RECORD, archive, day_of="record_ts")
     return housekeeping.expire_records(stored, STANDARD_POLICY, AS_OF)
 
 

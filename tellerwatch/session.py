@@ -14,6 +14,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Lets a small batch's list of buckets skip Parquet pages.
+    "spark.sql.parquet.pushdown.inFilterThreshold": "256",
     # A micro-batch generates more classes than the default cache holds, and each stream has its own session.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",

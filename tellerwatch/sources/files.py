@@ -26,9 +26,13 @@ class Location:
 
     def names(self) -> list[str]:
         """The sorted names in this folder; none if it does not exist."""
-        if not self.exists():
+        statuses = self._fs.listStatus(self._path) if self.exists() else []
+        if not statuses:
             return []
-        return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path))
+        # Fetching the paths as one text saves several calls to the JVM for each of them.
+        paths = getattr(self._spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+        listed = getattr(self._spark._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+        return sorted(f",{listed[1:-1]}".split(f",{paths[0].getParent().toString().rstrip('/')}/")[1:])
 
     def size(self) -> int:
         """The bytes in all files below this folder."""
@@ -55,6 +59,12 @@ class Location:
         finally:
             stream.close()
 
+    def publish_text(self, text: str) -> None:
+        """Like `write_text`, but the file appears whole or not at all."""
+        draft = Location(self._spark, f"{self.path}.{uuid.uuid4().hex}.draft")
+        draft.write_text(text)
+        draft.move_to(self)
+
 
 class TemporaryFolder(Location):
     """A folder that this object creates under a new name, and therefore may remove."""

@@ -11,7 +11,7 @@ from contextvars import ContextVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tellerwatch.functions.sizes import decoded_bytes
+from tellerwatch.functions.sizes import row_bytes
 from tellerwatch.sources.files import TemporaryFolder
 
 BROADCAST_LIMIT_SETTING = "spark.tellerwatch.maxBroadcastRows"
@@ -99,8 +99,7 @@ def is_small(rows: DataFrame) -> bool:
 
 def measure(rows: DataFrame) -> tuple[int, int]:
     """The number of `rows` and the bytes that they take once decoded."""
-    row_bytes = sum((decoded_bytes(rows[place], field.dataType) for place, field in enumerate(rows.schema)), F.lit(0))
-    count, size = rows.agg(F.count("*"), F.sum(row_bytes)).first()
+    count, size = rows.agg(F.count("*"), F.sum(row_bytes(rows))).first()
     return count, size or 0
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from datetime import datetime
-from functools import reduce
+from functools import cached_property, reduce
 from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -47,7 +47,12 @@ class TopicStore:
     def table(self, topic: str) -> Table:
         """The table behind one topic."""
         base = None if self._archive is None else self._archive.where(F.col("topic") == topic)
-        return Table(self.spark, f"{self._path}/{_FOLDER_PREFIX}{quote(topic, safe='')}", schemas.RECORD, base)
+        path = f"{self._path}/{_FOLDER_PREFIX}{quote(topic, safe='')}"
+        return Table(self.spark, path, schemas.RECORD, base, day_of="record_ts")
+
+    def names(self) -> set[str]:
+        """The topics that have, or have had, records."""
+        return {*self._written_topics(), *(topic for topic, _ in self._archive_ends)}
 
     def read(self, topic: str) -> DataFrame:
         """All records of one topic."""
@@ -55,14 +60,13 @@ class TopicStore:
 
     def read_all(self) -> DataFrame:
         """All records of all topics."""
-        folders = Location(self.spark, self._path).names()
-        written = [unquote(name.removeprefix(_FOLDER_PREFIX)) for name in folders if name.startswith(_FOLDER_PREFIX)]
+        written = self._written_topics()
         archive = no_rows(self.spark, StructType.fromDDL(schemas.RECORD)) if self._archive is None else self._archive
         return reduce(DataFrame.unionByName, map(self.read, written), archive.where(~F.col("topic").isin(written)))
 
-    def read_stream(self, topic: str) -> DataFrame:
-        """The records appended to one topic, as a stream that keeps each partition's order across batches."""
-        return self.table(topic).read_stream()
+    def read_stream(self, topic: str, checkpoint: str) -> DataFrame:
+        """One topic's stored and future records, for the stream with this `checkpoint`, in each partition's order."""
+        return self.table(topic).read_stream(checkpoint)
 
     @scratch_scope()
     def append(
@@ -78,7 +82,8 @@ class TopicStore:
         Messages have a `record_key` and a `payload`, and may have `headers` and a `record_ts` (default
         `now`). The key alone decides the partition; keyless messages are spread. Within a partition,
         offsets continue without gaps in the ascending `order` of the given columns. A large partition is
-        numbered by many tasks. `messages` is evaluated more than once and must give the same rows.
+        numbered by many tasks. `messages` is evaluated more than once and must give the same rows. If there
+        are none, nothing is committed.
         """
         table = self.table(topic)
         if table.find(label):
@@ -92,7 +97,8 @@ class TopicStore:
             *(F.col(name).alias(alias) for alias, name in sort_columns.items()),
         )
         partition = F.col("partition_no")
-        sizes = bucket_sizes(placed, partition)
+        if not (sizes := bucket_sizes(placed, partition)):
+            return 0
         starts = self._end_offsets(topic, partition_count)
         numbered = number_in_buckets(placed, "partition_no", sizes, list(sort_columns), "_place")
 
@@ -113,7 +119,19 @@ class TopicStore:
         ends = dict(enumerate(self.table(topic).notes().get("end_offsets", [])))
         if len(ends) > partition_count:
             raise ValueError(f"{topic} has {len(ends)} partitions and cannot shrink to {partition_count}")
-        if not ends and self._archive is not None:
-            in_use = (F.col("topic") == topic) & F.col("partition_no").between(0, partition_count - 1)
-            ends = dict(self._archive.where(in_use).groupBy("partition_no").agg(F.max("offset_no") + 1).collect())
-        return [ends.get(number, 0) for number in range(partition_count)]
+        return [
+            ends[number] if number in ends else self._archive_ends.get((topic, number), 0)
+            for number in range(partition_count)
+        ]
+
+    @cached_property
+    def _archive_ends(self) -> dict[tuple[str, int], int]:
+        """The end of each archived topic partition. The archive is scanned for them once."""
+        if self._archive is None:
+            return {}
+        ends = self._archive.groupBy("topic", "partition_no").agg(F.max("offset_no") + 1)
+        return {(topic, number): end for topic, number, end in ends.collect()}
+
+    def _written_topics(self) -> list[str]:
+        folders = Location(self.spark, self._path).names()
+        return [unquote(name.removeprefix(_FOLDER_PREFIX)) for name in folders if name.startswith(_FOLDER_PREFIX)]

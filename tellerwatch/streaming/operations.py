@@ -18,8 +18,7 @@ _TRIAGE = """
 """
 _FINDING = "run_id bigint, target_rate int, message_id bigint, finding string, sent_at timestamp, latency_us bigint"
 
-# Spark commits one state store per shuffle partition in every micro-batch, and keeps them on the heap by default.
-_SMALL_STATE = {"spark.sql.shuffle.partitions": 4}
+# By default Spark keeps streaming state on the heap.
 _LARGE_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -32,7 +31,7 @@ class LogCollector:
     """Container output as a `table` with each line's level, logger and own time."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.table = Table(spark, path, schemas.STRUCTURED_LOG)
+        self.table = Table(spark, path, schemas.STRUCTURED_LOG, day_of="log_ts")
 
     def read(self) -> DataFrame:
         """The lines stored so far."""
@@ -47,16 +46,19 @@ class DeadLetterTriage:
     """Running counts of dead letters by source topic and error class."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._summary = Table(spark, path, _TRIAGE)
+        self._summary = KeyedTable(spark, path, _TRIAGE, ["topic", "original_topic", "error_class"])
 
     def read(self) -> DataFrame:
         """The counts as of the last micro-batch."""
         return self._summary.read()
 
     def start(self, records: DataFrame, checkpoint: str, every: str | None = None) -> StreamingQuery:
-        """Count the dead letters in a stream of raw records. There is no watermark, so none is too late."""
-        with session_settings(records.sparkSession, _SMALL_STATE):
-            return start_batches(dead_letters.triage(records), self._summary.replace, checkpoint, every, "complete")
+        """Count the dead letters in a stream of raw records. There is no watermark, so none is too late.
+
+        The groups come from free header text, so their state is kept on disk and only changed counts are written.
+        """
+        with session_settings(records.sparkSession, _LARGE_STATE):
+            return start_batches(dead_letters.triage(records), self._summary.upsert, checkpoint, every, "update")
 
 
 class LatencyWatch:

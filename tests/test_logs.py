@@ -9,7 +9,7 @@ from tellerwatch.jobs.housekeeping import expire_logs
 from tellerwatch.jobs.reports import export_error_tail
 from tellerwatch.operators import logs
 from tellerwatch.operators.log_templates import NO_MESSAGE, mine_templates
-from tellerwatch.plans.logs import log_template_mining
+from tellerwatch.plans.logs import log_template_mining, worker_log_templates
 from tellerwatch.sources import schemas
 from tellerwatch.sources.inputs import read_table
 from tellerwatch.sources.tables import Table
@@ -97,8 +97,33 @@ def test_templates_mask_numbers_learn_names_and_keep_different_messages_apart(sp
     ]
 
 
+def test_cut_lines_keep_their_level_and_text_and_causes_behind_one_prefix_stay_apart(spark):
+    causes = ["disk is full", "peer went away", "lease has expired", "queue was purged", "clock jumped back"]
+    lines = [
+        *(f"ERROR before logging was set up: {cause}" for cause in causes),
+        '{"timestamp":"2025-03-01T12:00:00Z","level":"ERROR","logger_name":"app.Relay","threa',
+        '{"level":"ERROR","message":"store refused write 7","stack":"at',
+        {"level": "WARN", "message": "store refused write 8"},
+        {"level": "error", "message": {"text": "nested"}},
+    ]
+    assert rows_of(mine_templates(lines_of(spark, lines)), "template", "lines", "error_lines") == [
+        (f'{NO_MESSAGE} "app.Relay"', 1, 1),
+        (f'{NO_MESSAGE} "nested"', 1, 1),
+        *((f"before logging was set up: {cause}", 1, 1) for cause in sorted(causes)),
+        ("store refused write <*>", 2, 1),
+    ]
+
+
 def test_templates_cover_every_line_and_collapse_them(spark, data_root):
     data = str(data_root / "sf0.1")
     templates, lines = log_template_mining(spark, data), read_table(spark, data, "container_logs")
     assert_same_rows(templates.groupBy("service").agg(F.sum("lines").alias("count")), lines.groupBy("service").count())
     assert len(set(values_of(templates, "template"))) < lines.count() / 400
+
+
+def test_messages_that_vary_in_words_collapse_to_their_statements(spark, data_root):
+    templates = worker_log_templates(spark, str(data_root / "sf0.01"))
+    sizes = rows_of(templates.groupBy("template").agg(F.sum("lines").alias("lines")), "lines", "template")[::-1]
+    assert sum(lines for lines, _ in sizes[:90]) >= 0.95 * sum(lines for lines, _ in sizes)
+    assert sizes[0][1] == "card check for <*> at terminal <*> failed because the disk filled"
+    assert not any("<*> <*> <*>" in template for _, template in sizes[:90])

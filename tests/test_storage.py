@@ -1,5 +1,6 @@
 """Tables, topics, retention and scratch folders."""
 
+import shutil
 from datetime import timedelta
 from pathlib import Path
 from types import SimpleNamespace
@@ -14,10 +15,12 @@ from tellerwatch.names import TRANSACTION_TOPIC
 from tellerwatch.operators.retention import STANDARD_POLICY
 from tellerwatch.plans import topics as topic_queries
 from tellerwatch.plans.topics_sql import PUBLISHED_TRANSACTION_CONTENT
+from tellerwatch.session import session_settings
 from tellerwatch.sources import exports, schemas, scratch
 from tellerwatch.sources.files import Location
-from tellerwatch.sources.tables import KeyedTable, Table
+from tellerwatch.sources.tables import KeyedTable, Outbox, Table
 from tellerwatch.sources.topics import TopicStore
+from tellerwatch.streaming.runner import start_batches
 from tests.builders import START, at, record, transaction
 from tests.support import assert_same_rows, failing_writes, frame, rows_of, run_sql, values_of
 
@@ -26,6 +29,19 @@ def messages(spark, first, count, key):
     return spark.range(first, first + count).select("id", key.alias("record_key"), F.lit(b"x").alias("payload"))
 
 
+def clean_up(table):
+    for folder in table.obsolete_folders():
+        shutil.rmtree(folder)
+
+
+def scanned_rows(rows):
+    """How many rows the Parquet scans of a query hand on."""
+    rows.collect()
+    leaves = rows._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = [leaves.apply(place) for place in range(leaves.size()) if "parquet" in leaves.apply(place).nodeName()]
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in scans)
+
+
 def test_a_label_is_written_once_and_a_crashed_write_not_at_all(spark, tmp_path):
     table = Table(spark, str(tmp_path), "id bigint", base=spark.range(1))
     with failing_writes(str(tmp_path)), pytest.raises(OSError, match="unavailable"):
@@ -48,9 +64,14 @@ def test_a_snapshot_supersedes_earlier_rows_but_deletes_no_file(spark, tmp_path)
 
 def test_a_writer_that_is_overtaken_publishes_nothing(spark, tmp_path, monkeypatch):
     slow, fast = (Table(spark, str(tmp_path), "id bigint") for _ in range(2))
-    monkeypatch.setattr(Location, "write_text", lambda *_: fast.append(spark.range(1)))
+
+    def overtake(*_):
+        monkeypatch.undo()
+        fast.append(spark.range(1))
+
+    monkeypatch.setattr(Location, "write_text", overtake)
     with pytest.raises(RuntimeError, match="another job"):
-        slow.append(spark.range(5, 6), notes={"written": "just before the commit is published"})
+        slow.append(spark.range(5, 6))
     assert values_of(slow.read(), "id") == [0]
 
 
@@ -86,6 +107,37 @@ def test_upserts_and_deletes_survive_compaction(spark, tmp_path):
     assert rows_of(table.read(only=spark.range(1, 3))) == [(2, "c")]
 
 
+def test_small_changes_are_folded_without_rewriting_or_reviving_the_bulk(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "id bigint", ["id"], compact_after=3)
+    bulk = table.replace(spark.range(100_000))
+    for number in range(8):
+        table.upsert(spark.range(-number - 1, -number), delete=spark.range(number, number + 1))
+        assert len(table.versions.live_commits()) <= 3
+    clean_up(table.versions)
+    assert table.versions.commits() == table.versions.live_commits()
+    assert table.versions.commits()[0] == bulk
+    assert values_of(table.read().where("id < 10"), "id") == [*range(-8, 0), 8, 9]
+
+
+def test_a_pending_commit_is_kept_even_after_it_has_been_folded(spark, tmp_path):
+    outbox = Outbox(spark, str(tmp_path), "id bigint", fold_after=1)
+    commits = [outbox.append(spark.range(number, number + 1)) for number in range(3)]
+    outbox.mark_forwarded(commits[0])
+    clean_up(outbox)
+    assert outbox.pending() == commits[1:]
+    assert (values_of(outbox.read_commits(*commits[1:]), "id"), outbox.read().count()) == ([1, 2], 3)
+
+
+def test_a_small_batch_reads_only_its_own_buckets(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "id string", ["id"])
+    table.replace(spark.range(500_000, numPartitions=2))
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        found = table.read(only=spark.range(0, 1_000_000, 25_000).selectExpr("string(id) AS id"))
+        assert found.count() == 20
+        # Each of the 40 keys costs about a page of 2,000 rows in each of the two files.
+        assert scanned_rows(found) <= 40 * 2 * 2_000
+
+
 def test_appends_continue_each_partition_without_gaps_and_in_order(spark, tmp_path, any_group_limit):
     topics = TopicStore(spark, str(tmp_path), archive=frame(spark, schemas.RECORD, [record(41, b"", "a/b")]))
     key = F.when(F.col("id") % 2 == 0, "hot").when(F.col("id") % 3 == 0, F.col("id").cast("string"))
@@ -134,6 +186,35 @@ def test_retention_is_strict_repeatable_and_keeps_the_end_offsets(spark, tmp_pat
     assert rows_of(table.read(), "offset_no", "payload") == [(0, b"kept"), (2, b"x")]
 
 
+def test_retention_rewrites_one_day_and_streams_get_each_retained_record_once(spark, tmp_path):
+    topics = TopicStore(spark, f"{tmp_path}/topics", partitions={TRANSACTION_TOPIC: 1})
+    table = topics.table(TRANSACTION_TOPIC)
+
+    def publish(first, count):
+        every_eight_hours = F.timestamp_seconds(F.col("id") * 8 * 3600 + int(START.timestamp()))
+        batch = messages(spark, first, count, F.lit("key")).withColumn("record_ts", every_eight_hours)
+        topics.append(TRANSACTION_TOPIC, batch, ["id"])
+
+    def consume(name):
+        offsets, checkpoint = [], f"{tmp_path}/{name}"
+        stream = topics.read_stream(TRANSACTION_TOPIC, checkpoint)
+        reading = start_batches(stream, lambda batch, _: offsets.extend(values_of(batch, "offset_no")), checkpoint)
+        reading.awaitTermination()
+        return offsets
+
+    publish(0, 10)
+    assert consume("running") == list(range(10))
+    expire_records(table, STANDARD_POLICY, START + timedelta(days=7, hours=32))
+    assert values_of(table.read_commits(table.commits()[-1]), "offset_no") == [4, 5]
+    assert [Path(folder).name for folder in table.obsolete_folders()] == ["day=2025-03-09", "day=2025-03-10"]
+    assert consume("new") == values_of(table.read(), "offset_no") == list(range(4, 10))
+    clean_up(table)
+    assert consume("after clean-up") == values_of(table.read(), "offset_no") == list(range(4, 10))
+    publish(10, 1)
+    table.compact()
+    assert consume("running") == consume("new") == [10]
+
+
 def test_offsets_continue_after_an_archive_that_has_expired_entirely(spark, tmp_path):
     archive = frame(spark, schemas.RECORD, [record(41, b"old")])
     topics = TopicStore(spark, str(tmp_path), archive, partitions={TRANSACTION_TOPIC: 1})
@@ -166,7 +247,13 @@ def test_scratch_folders_lie_in_the_shared_folder_and_go_with_their_scope(spark)
     assert not folder.exists()
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+def test_one_machine_needs_no_shared_folder_and_keeps_its_settings():
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None)
+    assert scratch.shared_folder(SimpleNamespace(sparkContext=context, conf={})).startswith("file:")
+
+
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_must_name_its_shared_folder(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=r"spark\.checkpoint\.dir"):
         scratch.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
