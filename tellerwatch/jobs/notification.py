@@ -9,7 +9,6 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tellerwatch.jobs.transactions import divert_malformed
 from tellerwatch.names import ALERT_TOPIC, DEAD_LETTER_SUFFIX, NOTIFICATION_TOPIC, NOTIFIER, POSITION
 from tellerwatch.operators import dead_letters, ingestion
 from tellerwatch.operators.picks import first_per_key
@@ -42,8 +41,8 @@ class AlertStore:
         self, spark: SparkSession, path: str, earlier_markers: DataFrame | None = None, group: str = NOTIFIER
     ) -> None:
         self.group = group
-        self.ingested = Outbox(spark, f"{path}/ingested", _INGESTED_ALERT)
-        self.parked = Table(spark, f"{path}/parked", f"{schemas.ALERT_DELIVERY}, topic string")
+        self.ingested = Outbox(spark, f"{path}/ingested", _INGESTED_ALERT, lookup_by=["alert_id"])
+        self.parked = Table(spark, f"{path}/parked", f"{schemas.ALERT_DELIVERY}, topic string", lookup_by=POSITION)
         self._earlier_markers = earlier_markers
 
     def ledger(self) -> DataFrame:
@@ -89,16 +88,16 @@ class AlertStore:
         """
         if "topic" not in deliveries.columns:
             deliveries = deliveries.withColumn("topic", F.lit(ALERT_TOPIC))
-        accounts = relevant_to(deliveries.select("account_id"), accounts)
-        ledger = relevant_to(deliveries.select(F.col("alert_id").alias("event_id")), self.ledger())
-        new = ingestion.new_alerts(deliveries, accounts, ledger, self.group, order)
+        matched = materialize(ingestion.with_holder(deliveries, accounts))
+        firsts = first_per_key(matched.where("is_known"), ["alert_id"], order)
+        new = firsts.join(self._marked_among(matched.select("alert_id")), "alert_id", "left_anti")
         rows = ingestion.with_notification(ingestion.alert_rows(new, now))
         commit = self.ingested.append(rows.withColumn("consumer_group", F.lit(self.group)), label)
 
-        place = ["topic", *POSITION]
-        unknown = ingestion.without_account(deliveries, accounts).select(*self.parked.schema.names)
-        newly_parked = unknown.dropDuplicates(place).join(self.parked.read(), place, "left_anti")
-        self.parked.append(newly_parked, label)
+        unknown, place = matched.where(~F.col("is_known")), ["topic", *POSITION]
+        if unknown.count():
+            already_parked = self.parked.read_matching(unknown.select(place))
+            self.parked.append(unknown.dropDuplicates(place).join(already_parked, place, "left_anti"), label)
         return self.ingested.read_commits(commit)
 
     def recover(self, accounts: DataFrame, now: datetime | None = None) -> DataFrame:
@@ -125,6 +124,13 @@ class AlertStore:
             self.ingested.mark_forwarded(commit)
         return published
 
+    def _marked_among(self, ids: DataFrame) -> DataFrame:
+        marked = self.ingested.read_matching(ids).where(F.col("consumer_group") == self.group).select("alert_id")
+        if self._earlier_markers is None:
+            return marked
+        earlier = ingestion.markers_of(self._earlier_markers, self.group).select("alert_id")
+        return marked.union(relevant_to(ids, earlier))
+
 
 def ingest_backlog(
     deliveries: DataFrame, accounts: DataFrame, store: AlertStore, now: datetime | None = None
@@ -140,11 +146,14 @@ def reingest_dead_letters(
 ) -> DataFrame:
     """Feed the dead-lettered alerts among `records` through ingestion, and return what became of each.
 
-    Payloads that are STILL_BROKEN are dead-lettered again in `topics`.
+    Payloads that are STILL_BROKEN are dead-lettered again in `topics`, each once however often this runs.
     """
-    letters = records.where(F.col("topic") == ALERT_TOPIC + DEAD_LETTER_SUFFIX)
+    topic = ALERT_TOPIC + DEAD_LETTER_SUFFIX
+    letters = records.where(F.col("topic") == topic)
     decoded = materialize(payloads.without_spare_bytes(payloads.decode(letters, payloads.ALERT)))
-    deliveries = divert_malformed(decoded, topics, ALERT_TOPIC, store.group, now=now)
+    again = dead_letters.rewrap(payloads.malformed(decoded), topics.read(topic), store.group, now)
+    topics.append(topic, again, POSITION, now=now)
+    deliveries = payloads.well_formed(decoded)
     broken = payloads.malformed(decoded).select(*POSITION, F.lit("STILL_BROKEN").alias("outcome"))
     return broken.unionByName(ingest_backlog(deliveries, accounts, store, now), allowMissingColumns=True)
 
@@ -152,7 +161,7 @@ def reingest_dead_letters(
 def load_alert_table(deliveries: DataFrame, accounts: DataFrame, path: str, now: datetime | None = None) -> DataFrame:
     """Add to the alert table at `path` each alert it lacks whose account exists, and return the table."""
     table = Table(deliveries.sparkSession, path, ALERT_ROW)
-    alerts = first_per_key(ingestion.with_customer(deliveries, accounts), ["alert_id"], POSITION)
+    alerts = first_per_key(ingestion.with_holder(deliveries, accounts).where("is_known"), ["alert_id"], POSITION)
     table.append(ingestion.alert_rows(alerts.join(table.read(), "alert_id", "left_anti"), now))
     return table.read()
 

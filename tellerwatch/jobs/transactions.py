@@ -63,7 +63,6 @@ def decode_transactions(records: DataFrame, path: str) -> tuple[DataFrame, DataF
     return save_snapshot(accepted, f"{path}/transactions"), rejects
 
 
-@scratch_scope()
 def divert_malformed(
     decoded: DataFrame,
     topics: TopicStore,
@@ -74,9 +73,10 @@ def divert_malformed(
 ) -> DataFrame:
     """Write the malformed records to the source's dead-letter topic, and then pass the good ones on.
 
-    A failed write raises, so that no consumer moves past a record that is stored nowhere.
+    A failed write raises, so that no consumer moves past a record that is stored nowhere. `decoded` is read
+    several times, so it should be materialized.
     """
-    letters = materialize(dead_letters.from_malformed(payloads.malformed(decoded), group, now))
+    letters = dead_letters.from_malformed(payloads.malformed(decoded), group, now)
     if count := topics.append(source_topic + DEAD_LETTER_SUFFIX, letters, POSITION, label, now):
         log.warning("%s moved %d records of %s to its dead-letter topic", group, count, source_topic)
     return payloads.well_formed(decoded)

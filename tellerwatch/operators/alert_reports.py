@@ -8,24 +8,23 @@ from pyspark.sql import functions as F
 from tellerwatch.functions.times import micros_between, utc_day
 from tellerwatch.names import NOTIFICATION_CHANNELS, NOTIFIER, POSITION
 from tellerwatch.operators.ingestion import first_deliveries, markers_of, without_account
-from tellerwatch.operators.numbering import number_rows
 from tellerwatch.operators.percentiles import exact_percentiles
 from tellerwatch.operators.picks import top_per_key
 from tellerwatch.sources.scratch import lookup_side, materialize
 
 
 def unprocessed_by_group(deliveries: DataFrame, ledger: DataFrame) -> DataFrame:
-    """For the notifier and every other group in the ledger, the alerts that it has no marker for."""
-    notifier = ledger.sparkSession.range(1, numPartitions=1).select(F.lit(NOTIFIER).alias("consumer_group"))
-    names = ledger.select("consumer_group").unionByName(notifier).distinct()
-    groups = lookup_side(number_rows(names, ["consumer_group"], "_group"))
-    owed = (
-        first_deliveries(deliveries, "severity", "detected_at")
-        .withColumn("_group", F.explode(F.sequence(F.lit(0), F.lit(groups.count() - 1))))
-        .join(groups, "_group")
-    )
-    handled = ledger.select("consumer_group", F.col("event_id").alias("alert_id"))
-    return owed.join(handled, ["consumer_group", "alert_id"], "left_anti").drop("_group")
+    """For the notifier and every other group in the ledger, the alerts that it has no marker for.
+
+    Each alert meets its markers in one join, and only the groups that are missing from those become rows.
+    """
+    groups = F.collect_set("consumer_group")
+    all_groups = ledger.agg(F.array_union(groups, F.array(F.lit(NOTIFIER)))).scalar()
+    handled = ledger.groupBy(F.col("event_id").alias("alert_id")).agg(groups.alias("handled_by"))
+    alerts = first_deliveries(deliveries, "severity", "detected_at")
+    owing = F.array_except(all_groups, F.coalesce("handled_by", F.array()))
+    owed = alerts.join(handled, "alert_id", "left").withColumn("owing", owing)
+    return owed.select(F.explode("owing").alias("consumer_group"), *alerts.columns)
 
 
 def missing_accounts(deliveries: DataFrame, accounts: DataFrame) -> DataFrame:

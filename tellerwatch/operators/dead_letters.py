@@ -7,6 +7,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tellerwatch.functions.expressions import all_of
 from tellerwatch.functions.headers import header_bytes, header_text, text_headers
 from tellerwatch.functions.text import big_endian_int, byte_length, parse_digits, single_line
 from tellerwatch.functions.times import instant, iso_seconds, parse_iso_seconds
@@ -27,6 +28,9 @@ HEADERS = {
 }
 MAX_MESSAGE_LENGTH = 512
 
+# On a letter that was written because an earlier one failed again: that one's partition and offset.
+REWRITE_HEADER = "dlq.rewrite.of"
+
 # How consumers report a record's delivery attempts and name a failure to decode it.
 DELIVERY_ATTEMPT_HEADER = "kafka_deliveryAttempt"
 DECODE_ERROR_ENDING = "DeserializationException"
@@ -42,8 +46,19 @@ def provenance(column: str) -> Column:
     return header_text(HEADERS[column]).alias(column)
 
 
-def wrap(failures: DataFrame, group: str) -> DataFrame:
-    """Dead letters for records that have an `error_class`, `error_message`, `failed_at` and `attempts`."""
+def source_position() -> tuple[Column, Column]:
+    """The partition and offset that a dead letter names; null unless they are numbers."""
+    return (
+        provenance("original_partition").try_cast("int").alias("partition_no"),
+        provenance("original_offset").try_cast("long").alias("offset_no"),
+    )
+
+
+def wrap(failures: DataFrame, group: str, **overrides: Column) -> DataFrame:
+    """Dead letters for records that have an `error_class`, `error_message`, `failed_at` and `attempts`.
+
+    `overrides` give some of the `HEADERS` other values.
+    """
     values = {
         "original_topic": F.col("topic"),
         "original_partition": F.col("partition_no"),
@@ -53,12 +68,13 @@ def wrap(failures: DataFrame, group: str) -> DataFrame:
         "failed_at": iso_seconds(F.col("failed_at")),
         "consumer_group": F.lit(group),
         "attempts": F.col("attempts"),
+        **overrides,
     }
     headers = text_headers({HEADERS[column]: value for column, value in values.items()})
     return failures.select("topic", *POSITION, "failed_at", "record_key", "payload", headers.alias("headers"))
 
 
-def from_malformed(rejects: DataFrame, group: str, now: datetime | None = None) -> DataFrame:
+def from_malformed(rejects: DataFrame, group: str, now: datetime | None = None, **overrides: Column) -> DataFrame:
     """Dead letters for the records that decoding refused.
 
     A null payload decodes to nothing and would break the rules, so like a record that a guard
@@ -73,7 +89,28 @@ def from_malformed(rejects: DataFrame, group: str, now: datetime | None = None)
         "failed_at": instant(now),
         "attempts": F.lit(1),
     }
-    return wrap(rejects.withColumns(failure), group)
+    return wrap(rejects.withColumns(failure), group, **overrides)
+
+
+def rewrap(rejects: DataFrame, stored: DataFrame, group: str, now: datetime | None = None) -> DataFrame:
+    """New dead letters for old ones that decoding refused again, with their first source and one more attempt.
+
+    A letter is left out if it is such a rewrite itself, or if the `stored` letters of its topic hold one of it.
+    """
+    place, rewrite_of = F.concat_ws(":", *POSITION), header_text(REWRITE_HEADER)
+    rewritten = stored.select(rewrite_of.alias("place")).dropna()
+    first_timers = rejects.where(rewrite_of.isNull()).withColumn("place", place).join(rewritten, "place", "left_anti")
+    own_source = F.left("topic", F.length("topic") - len(DEAD_LETTER_SUFFIX))
+    letters = from_malformed(
+        first_timers,
+        group,
+        now,
+        original_topic=F.coalesce(F.nullif(provenance("original_topic"), "topic"), own_source),
+        original_partition=provenance("original_partition"),
+        original_offset=provenance("original_offset"),
+        attempts=F.coalesce(parse_digits(provenance("attempts"), "int").cast("long"), F.lit(1)) + 1,
+    )
+    return letters.withColumn("headers", F.concat("headers", text_headers({REWRITE_HEADER: place})))
 
 
 def diagnose(failures: DataFrame) -> DataFrame:
@@ -94,6 +131,11 @@ def diagnose(failures: DataFrame) -> DataFrame:
     )
 
 
+def content_digest() -> Column:
+    """A short value that is equal for records with the same key and bytes."""
+    return F.struct(F.sha2("record_key", 256).alias("key"), F.sha2("payload", 256).alias("payload"))
+
+
 def unwrap(letters: DataFrame) -> DataFrame:
     """Add the eight headers as text columns."""
     return letters.select("*", *map(provenance, HEADERS))
@@ -135,9 +177,10 @@ def audit_sources(records: DataFrame) -> DataFrame:
     """Check that each dead letter names an existing record and holds that record's key and bytes.
 
     The named records are fetched first, once each. While dead letters are few, the archive is never shuffled.
+    Keys and bytes are compared by their digests, so no payload is shuffled or broadcast.
     """
     source = ["source_topic", "source_partition", "source_offset"]
-    content = F.struct("record_key", "payload")
+    content = content_digest()
     letters = records.where(is_dead_letter()).select(
         "topic",
         *POSITION,
@@ -146,9 +189,11 @@ def audit_sources(records: DataFrame) -> DataFrame:
         parse_digits(provenance("original_partition"), "long").alias("source_partition"),
         parse_digits(provenance("original_offset"), "long").alias("source_offset"),
     )
-    named = lookup_side(letters.dropna(subset=source).groupBy(*source).agg(F.count("*").alias("same_source")))
-    archive = records.select("topic", F.col("partition_no").cast("long"), "offset_no", content)
-    originals = archive.toDF(*source, "original").join(named, source, "left_semi")
+    names_source = all_of(F.col(name).isNotNull() for name in source)
+    named = lookup_side(letters.where(names_source).groupBy(*source).agg(F.count("*").alias("same_source")))
+    archive = records.select("topic", F.col("partition_no").cast("long"), "offset_no", "record_key", "payload")
+    fetched = archive.toDF(*source, "record_key", "payload").join(named, source, "left_semi")
+    originals = fetched.select(*source, content.alias("original"))
     verdict = (
         F.when(F.col("same_source").isNull(), "NO_PROVENANCE")
         .when(F.col("original").isNull(), "SOURCE_MISSING")
@@ -156,7 +201,9 @@ def audit_sources(records: DataFrame) -> DataFrame:
         .otherwise("INTACT")
     )
     return (
-        letters.join(named, source, "left")
+        letters.where(names_source)
+        .join(named, source)
         .join(lookup_side(originals), source, "left")
+        .unionByName(letters.where(~names_source), allowMissingColumns=True)
         .select("topic", *POSITION, verdict.alias("verdict"), "same_source")
     )

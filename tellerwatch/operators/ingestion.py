@@ -6,7 +6,6 @@ and never expires, because a dead letter can come back weeks later.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -18,7 +17,7 @@ from tellerwatch.functions.times import instant
 from tellerwatch.names import NOTIFIER, POSITION
 from tellerwatch.operators.picks import first_per_key
 from tellerwatch.operators.skew import salted_join
-from tellerwatch.sources.scratch import lookup_side, materialize
+from tellerwatch.sources.scratch import is_small, lookup_side, materialize
 
 INGESTED = "INGESTED"
 DUPLICATE = "DUPLICATE"
@@ -40,9 +39,18 @@ def unprocessed(alerts: DataFrame, ledger: DataFrame, group: str = NOTIFIER) ->
     return alerts.join(markers_of(ledger, group), "alert_id", "left_anti")
 
 
-def with_customer(alerts: DataFrame, accounts: DataFrame) -> DataFrame:
-    """The alerts of known accounts, frozen and closed ones too, with the holder's `customer_id`."""
-    return salted_join(alerts, accounts.select("account_id", "customer_id"), ["account_id"], POSITION)
+def with_holder(alerts: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Add whether each alert's account `is_known`, frozen and closed ones too, and its holder's `customer_id`.
+
+    Alerts that name few accounts cost one scan of the account table, and nothing is shuffled.
+    """
+    holders = accounts.select("account_id", "customer_id", F.lit(True).alias("is_known"))
+    named = alerts.select("account_id").distinct()
+    if is_small(named):
+        joined = alerts.join(F.broadcast(holders.join(F.broadcast(named), "account_id")), "account_id", "left")
+    else:
+        joined = salted_join(alerts, holders, ["account_id"], POSITION, "left")
+    return joined.fillna({"is_known": False})
 
 
 def without_account(alerts: DataFrame, accounts: DataFrame) -> DataFrame:
@@ -51,13 +59,6 @@ def without_account(alerts: DataFrame, accounts: DataFrame) -> DataFrame:
     return alerts.join(lookup_side(unknown), "account_id", "left_semi")
 
 
-def new_alerts(
-    deliveries: DataFrame, accounts: DataFrame, ledger: DataFrame, group: str, order: Sequence[str] = POSITION
-) -> DataFrame:
-    """For each alert without a marker, the first delivery in `order` whose account is known."""
-    return unprocessed(first_per_key(with_customer(deliveries, accounts), ["alert_id"], order), ledger, group)
-
-
 def alert_rows(alerts: DataFrame, now: datetime | None = None) -> DataFrame:
     """Alerts as the alert table stores them: details as JSON text, and the time of storing."""
     return alerts.withColumns({"details_json": sorted_json(F.col("details")), "created_at": instant(now)}).drop(

@@ -4,7 +4,7 @@ import pytest
 
 from tellerwatch.functions.times import instant
 from tellerwatch.operators.retention import STANDARD_POLICY
-from tellerwatch.plans import alerts, fraud, logs, monitoring, topics
+from tellerwatch.plans import alerts, dead_letters, fraud, logs, monitoring, topics
 from tellerwatch.session import session_settings
 from tellerwatch.sources.inputs import read_table
 from tellerwatch.sources.scratch import BROADCAST_LIMIT_SETTING, lookup_side, relevant_to
@@ -42,7 +42,7 @@ def test_six_alert_rules_share_one_scan_of_their_metrics(plan_of):
 
 def test_a_filter_on_decoded_fields_does_not_repeat_the_parsing(plan_of):
     plan = plan_of(alerts.notification_counts)
-    assert (plan.count("from_json("), plan.count("parseJson(")) == (1, 1)
+    assert (plan.count("from_json(StructField"), plan.count("from_json(ArrayType")) == (1, 1)
     assert "EqualTo(topic,bank.notifications.v1)" in plan
     assert "Python" not in plan + plan_of(logs.service_errors)
 
@@ -85,3 +85,15 @@ def test_a_lookup_too_large_to_broadcast_lets_a_hot_key_be_split(spark, capsys):
         assert joined.toArrow().num_rows == 90_000
         joined.explain()
     assert "SortMergeJoin(skew=true)" in capsys.readouterr().out
+
+
+def test_wide_rows_are_not_broadcast_however_well_they_compress(spark, capsys):
+    payloads = spark.range(1_000).selectExpr("id", "struct(array(repeat('x', 35000))) AS payload")
+    spark.range(10**7).join(lookup_side(payloads), "id", "left").explain()
+    assert "Broadcast" not in capsys.readouterr().out
+
+
+def test_the_source_audit_moves_no_payload(plan_of):
+    moved = [line for line in plan_of(dead_letters.dlq_source_audit).splitlines() if "tellerwatch-stage" in line]
+    assert moved
+    assert not any("binary" in line for line in moved)

@@ -10,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 from tellerwatch.jobs import notification
 from tellerwatch.jobs.housekeeping import expire_records
 from tellerwatch.jobs.notification import AlertStore
+from tellerwatch.jobs.store import Store
 from tellerwatch.names import ALERT_TOPIC, DEAD_LETTER_SUFFIX, NOTIFICATION_TOPIC
 from tellerwatch.operators import constraints
 from tellerwatch.operators.retention import STANDARD_POLICY
@@ -125,11 +126,21 @@ def test_a_second_reingest_adds_no_notification(spark, accounts, store, topics):
     records = frame(spark, schemas.RECORD, letters)
     runs = [values_of(notification.reingest_dead_letters(records, accounts, store, topics), "outcome") for _ in "12"]
     assert runs == [["INGESTED", "STILL_BROKEN"], ["DUPLICATE", "STILL_BROKEN"]]
-    assert set(values_of(topics.read(DEAD_LETTERS), "payload")) == {b"\xff"}
+    assert values_of(topics.read(DEAD_LETTERS), "payload") == [b"\xff"]
     store.ingested.compact()
     assert [store.publish(topics), store.publish(topics)] == [1, 0]
 
 
+def test_reingesting_a_store_again_adds_no_dead_letter_and_keeps_the_first_source(spark, tmp_path, feed, accounts):
+    feed([record(7, b"\xff", ALERT_TOPIC)])
+    whole = Store(spark, str(tmp_path))
+    for _ in range(3):
+        notification.reingest_dead_letters(whole.topics.read_all(), accounts, whole.alerts, whole.topics)
+        letters = rows_of(whole.dead_letters(), "original_topic", "original_offset", "attempts")
+        assert letters == [(ALERT_TOPIC, 7, 1), (ALERT_TOPIC, 7, 2)]
+    assert values_of(whole.replay().run(dry_run=True).outcomes, "target_topic") == [ALERT_TOPIC] * 2
+
+
 def test_notifications_that_expired_from_their_topic_are_not_published_again(spark, accounts, store, topics):
     store.ingest(frame(spark, schemas.ALERT_DELIVERY, [delivery(0, 10)]), accounts)
     assert store.publish(topics, START) == 1
