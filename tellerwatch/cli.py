@@ -14,10 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tellerwatch.jobs.accounts import seed_accounts
 from tellerwatch.jobs.detection import backfill_alerts
 from tellerwatch.jobs.housekeeping import expire_logs, expire_records
-from tellerwatch.jobs.notification import AlertStore
-from tellerwatch.jobs.replay import DeadLetterReplay
+from tellerwatch.jobs.store import Store
+from tellerwatch.jobs.store_reports import incident_report
 from tellerwatch.jobs.transactions import publish_transactions
-from tellerwatch.names import ALERT_TOPIC, TRANSACTION_TOPIC
 from tellerwatch.operators.fraud_rules import DEFAULT_SETTINGS, DetectorSettings
 from tellerwatch.operators.retention import STANDARD_POLICY
 from tellerwatch.plans import catalog
@@ -25,20 +24,22 @@ from tellerwatch.session import build_session
 from tellerwatch.sources import schemas
 from tellerwatch.sources.inputs import has_table, read_table, stream_table
 from tellerwatch.sources.tables import Table
-from tellerwatch.sources.topics import TopicStore
-from tellerwatch.streaming.detector import VelocityHistory, start_detector
+from tellerwatch.streaming.consumer import STEP_RECORDS
+from tellerwatch.streaming.flow import Services
 from tellerwatch.streaming.monitoring import AlertMonitor
-from tellerwatch.streaming.notifier import start_notifier
 from tellerwatch.streaming.operations import LogCollector
+from tellerwatch.streaming.runner import start_repeating
+
+_REPORTS = {"totals": Store.totals, "lag": Store.lag, "dead-letters": Store.dead_letters}
 
 
 @dataclass(frozen=True)
 class Workspace:
-    """The input tables in `data`, which are only read, and the folder `store`, which jobs write to."""
+    """The input tables in `data`, which are only read, and the store's `folder`, which jobs write to."""
 
     spark: SparkSession
-    data: str
-    store: str | None
+    data: str | None
+    folder: str | None
 
     def table(self, name: str) -> DataFrame:
         """An input table."""
@@ -46,38 +47,29 @@ class Workspace:
 
     def table_if_present(self, name: str) -> DataFrame | None:
         """An input table that a job can do without."""
-        return self.table(name) if has_table(self.spark, self.data, name) else None
+        return self.table(name) if self.data and has_table(self.spark, self.data, name) else None
 
     def accounts(self) -> Table:
         """The store's account table, which continues the given one."""
-        return Table(self.spark, f"{self.store}/accounts", schemas.ACCOUNT, self.table_if_present("bank_accounts"))
+        return Table(self.spark, f"{self.folder}/accounts", schemas.ACCOUNT, self.table_if_present("bank_accounts"))
 
-    def topics(self) -> TopicStore:
-        """The store's topics, which continue the archived ones."""
-        return TopicStore(self.spark, f"{self.store}/topics", archive=self.table_if_present("topic_records"))
+    def store(self) -> Store:
+        """The store's topics, positions and ledger, which continue the archived ones."""
+        archived = map(self.table_if_present, ("topic_records", "offset_commits", "processed_events"))
+        return Store(self.spark, self.folder, *archived)
 
     def logs(self) -> LogCollector:
         """The store's structured logs."""
-        return LogCollector(self.spark, f"{self.store}/logs")
-
-    def records(self, topic: str, source: str) -> DataFrame:
-        """A stream of raw records, from the archive or from what jobs have published."""
-        if source == "archive":
-            return stream_table(self.spark, self.data, "topic_records")
-        return self.topics().read_stream(topic)
+        return LogCollector(self.spark, f"{self.folder}/logs")
 
     def checkpoint(self, name: str) -> str:
         """Where a stream keeps its position."""
-        return f"{self.store}/checkpoints/{name}"
+        return f"{self.folder}/checkpoints/{name}"
 
 
 def query(workspace: Workspace, args: argparse.Namespace) -> None:
     """Run a ready-made query, and show its first rows or write all of them."""
-    result = catalog()[args.name](workspace.spark, workspace.data)
-    if args.out:
-        result.write.parquet(args.out)
-    else:
-        result.show(truncate=False)
+    _present(catalog()[args.name](workspace.spark, workspace.data), args)
 
 
 def seed(workspace: Workspace, args: argparse.Namespace) -> None:
@@ -87,43 +79,51 @@ def seed(workspace: Workspace, args: argparse.Namespace) -> None:
 
 def publish(workspace: Workspace, args: argparse.Namespace) -> int:
     """Publish the decoded transactions to the store's transaction topic."""
-    report = publish_transactions(workspace.table("bank_txns"), workspace.topics(), args.label)
+    report = publish_transactions(workspace.table("bank_txns"), workspace.store().topics, args.label)
     print(f"{report.sent} sent, {report.failed} failed")
     return int(report.failed > 0)
 
 
 def detect(workspace: Workspace, args: argparse.Namespace) -> None:
-    """Run the fraud detector over raw transactions."""
-    idle = None if args.idle_hours is None else timedelta(hours=args.idle_hours)
-    history = VelocityHistory(workspace.spark, f"{workspace.store}/velocity_history", _settings(args), idle)
-    records = workspace.records(TRANSACTION_TOPIC, args.source)
-    checkpoint = workspace.checkpoint(f"detect-{args.source}")
-    start_detector(records, workspace.topics(), history, checkpoint, now=args.now, every=args.every).awaitTermination()
+    """Run the fraud detector over the raw transactions from its committed positions on."""
+    _once_or_repeatedly(workspace, args, _services(workspace, args).detect)
 
 
 def notify(workspace: Workspace, args: argparse.Namespace) -> None:
-    """Run the notifier over raw alerts."""
-    store = AlertStore(workspace.spark, f"{workspace.store}/alerts", workspace.table_if_present("processed_events"))
-    records, checkpoint = workspace.records(ALERT_TOPIC, args.source), workspace.checkpoint(f"notify-{args.source}")
-    accounts, topics = workspace.accounts(), workspace.topics()
-    start_notifier(records, accounts.read, store, topics, checkpoint, now=args.now, every=args.every).awaitTermination()
-    store.notifications().groupBy("channel").count().orderBy("channel").show()
+    """Run the notifier over the raw alerts from its committed positions on."""
+    services = Services(workspace.store(), workspace.accounts().read, step_records=args.step_records, now=args.now)
+    _once_or_repeatedly(workspace, args, services.notify)
+    services.store.alerts.notifications().groupBy("channel").count().orderBy("channel").show()
+
+
+def catch_up(workspace: Workspace, args: argparse.Namespace) -> None:
+    """Run the detector and then the notifier until neither lags."""
+    _once_or_repeatedly(workspace, args, _services(workspace, args).catch_up)
+
+
+def recover(workspace: Workspace, args: argparse.Namespace) -> None:
+    """Catch up, replay the transaction dead letters that decode, discard the others, and reprocess."""
+    services = _services(workspace, args)
+    services.recover_from_poison()
+    incident_report(services.store).groupBy("origin", "outcome").count().orderBy("origin", "outcome").show()
+
+
+def inspect(workspace: Workspace, args: argparse.Namespace) -> None:
+    """Show a store's topic totals, consumer lag or dead letters, without changing it."""
+    _present(_REPORTS[args.report](workspace.store()), args)
 
 
 def backfill(workspace: Workspace, args: argparse.Namespace) -> None:
     """Run the fraud rules over the decoded transactions, and store the alerts that are new."""
-    path = f"{workspace.store}/backfilled_alerts"
+    path = f"{workspace.folder}/backfilled_alerts"
     alerts = backfill_alerts(workspace.table("bank_txns"), path, _settings(args), now=args.now)
     alerts.groupBy("rule_name", "severity").count().orderBy("rule_name", "severity").show()
 
 
 def replay(workspace: Workspace, args: argparse.Namespace) -> int:
     """Send dead letters back. The exit code is 1 if any failed."""
-    earlier = workspace.table_if_present("offset_commits")
-    commits = Table(workspace.spark, f"{workspace.store}/commits", schemas.OFFSET_COMMIT, earlier)
-    result = DeadLetterReplay(workspace.topics(), commits, f"{workspace.store}/replay").run(
-        args.topic, target=args.target, limit=args.limit, dry_run=args.dry_run, now=args.now
-    )
+    replayer = workspace.store().replay()
+    result = replayer.run(args.topic, target=args.target, limit=args.limit, dry_run=args.dry_run, now=args.now)
     result.summary().orderBy("topic").show(truncate=False)
     return int(result.has_failures)
 
@@ -135,7 +135,7 @@ def expire(workspace: Workspace, args: argparse.Namespace) -> None:
         table = workspace.logs().table
         expire_logs(table, now).show(truncate=False)
     else:
-        table = workspace.topics().table(args.topic)
+        table = workspace.store().topics.table(args.topic)
         expire_records(table, STANDARD_POLICY, now).show(truncate=False)
     for folder in table.obsolete_folders():
         print(f"obsolete: {folder}")
@@ -143,7 +143,7 @@ def expire(workspace: Workspace, args: argparse.Namespace) -> None:
 
 def monitor(workspace: Workspace, args: argparse.Namespace) -> None:
     """Evaluate the alert rules over the metric samples."""
-    alerts = AlertMonitor(workspace.spark, f"{workspace.store}/monitoring")
+    alerts = AlertMonitor(workspace.spark, f"{workspace.folder}/monitoring")
     samples = stream_table(workspace.spark, workspace.data, "metric_samples", args.max_files)
     alerts.start(samples, workspace.checkpoint("monitor"), args.every).awaitTermination()
     alerts.read().dropna(subset="fired_at").orderBy("fired_at", ascending=False).show(truncate=False)
@@ -157,15 +157,17 @@ def collect_logs(workspace: Workspace, args: argparse.Namespace) -> None:
 
 def build_parser() -> argparse.ArgumentParser:
     """The parser for all commands."""
-    inputs, job, rules, stream, raw, unordered = (argparse.ArgumentParser(add_help=False) for _ in range(6))
-    inputs.add_argument("--data", required=True, help="folder of the input tables")
+    shown, job, rules, idle, stream, ordered, unordered = (argparse.ArgumentParser(add_help=False) for _ in range(7))
+    shown.add_argument("--rows", type=int, default=50, help="most rows to show")
+    shown.add_argument("--out", help="new folder to write all rows to instead, as Parquet")
     job.add_argument("--store", required=True, help="folder for tables, topics and checkpoints")
     job.add_argument("--now", type=datetime.fromisoformat, help="time to use instead of the wall clock; UTC by default")
     rules.add_argument("--threshold", type=_amount, default=DEFAULT_SETTINGS.threshold, help="amount to alert above")
     rules.add_argument("--limit", type=int, default=DEFAULT_SETTINGS.limit, help="count within the window to alert at")
     rules.add_argument("--window-seconds", type=int, default=DEFAULT_SETTINGS.window_seconds)
     stream.add_argument("--every", help='keep running at this interval, such as "1 minute"; else stop when caught up')
-    raw.add_argument("--source", choices=["store", "archive"], default="store", help="where raw records come from")
+    idle.add_argument("--idle-hours", type=float, help="drop keys idle this long from the velocity history")
+    ordered.add_argument("--step-records", type=int, default=STEP_RECORDS, help="most records between two commits")
     unordered.add_argument("--max-files", type=int, help="most input files per micro-batch")
 
     parser = argparse.ArgumentParser(prog="tellerwatch", description=__doc__)
@@ -174,18 +176,21 @@ def build_parser() -> argparse.ArgumentParser:
 
     def command(run: Callable, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
         name = run.__name__.replace("_", "-")
-        added = commands.add_parser(name, parents=[inputs, *parents], help=run.__doc__, description=run.__doc__)
+        added = commands.add_parser(name, parents=parents, help=run.__doc__, description=run.__doc__)
+        added.add_argument("--data", required=run is not inspect, help="folder of the input tables")
         added.set_defaults(run=run)
         return added
 
-    querying = command(query)
+    querying = command(query, shown)
     querying.add_argument("name", choices=catalog(), metavar="NAME")
-    querying.add_argument("--out", help="new folder to write the result to, as Parquet")
     querying.set_defaults(store=None)
     command(seed, job).add_argument("--pool-size", type=int, default=200)
     command(publish, job).add_argument("--label", help="name of this load; publishing it again sends nothing")
-    command(detect, job, rules, stream, raw).add_argument("--idle-hours", type=float, help="drop keys idle this long")
-    command(notify, job, stream, raw)
+    command(detect, job, rules, idle, stream, ordered)
+    command(notify, job, stream, ordered)
+    command(catch_up, job, rules, idle, stream, ordered)
+    command(recover, job, rules, idle, ordered)
+    command(inspect, job, shown).add_argument("report", choices=_REPORTS)
     command(backfill, job, rules)
     replaying = command(replay, job)
     replaying.add_argument("--topic", help="dead-letter topic to drain; all of them by default")
@@ -222,3 +227,22 @@ def _amount(text: str) -> Decimal:
 
 def _settings(args: argparse.Namespace) -> DetectorSettings:
     return DetectorSettings(args.threshold, args.limit, args.window_seconds)
+
+
+def _services(workspace: Workspace, args: argparse.Namespace) -> Services:
+    idle = None if args.idle_hours is None else timedelta(hours=args.idle_hours)
+    return Services(workspace.store(), workspace.accounts().read, _settings(args), idle, args.step_records, args.now)
+
+
+def _once_or_repeatedly(workspace: Workspace, args: argparse.Namespace, drain: Callable[[], int]) -> None:
+    if args.every:
+        start_repeating(workspace.spark, drain, workspace.checkpoint(args.command), args.every).awaitTermination()
+    else:
+        print(f"caught up in {drain()} steps")
+
+
+def _present(result: DataFrame, args: argparse.Namespace) -> None:
+    if args.out:
+        result.write.parquet(args.out)
+    else:
+        result.show(args.rows, truncate=False)

@@ -8,7 +8,6 @@ Beside each module, one named `*_sql` states the same results in plain SQL for D
 
 from __future__ import annotations
 
-import importlib
 import inspect
 from collections.abc import Callable
 
@@ -27,8 +26,3 @@ def catalog() -> dict[str, Query]:
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__ and not name.startswith("_")
     }
-
-
-def result_sql(name: str) -> str | None:
-    """The DuckDB SQL that states a query's whole result, if there is any."""
-    return getattr(importlib.import_module(f"{catalog()[name].__module__}_sql"), name.upper(), None)

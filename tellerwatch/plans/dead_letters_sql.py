@@ -1,8 +1,12 @@
 """The results of the dead-letter queries, stated in DuckDB SQL."""
 
 from tellerwatch.plans.shared_sql import (
+    KNOWN_ACCOUNTS,
+    NOW,
     POSITIONS,
+    decoded_transactions,
     digits,
+    firings,
     header_bytes,
     header_text,
     judged_alerts,
@@ -128,3 +132,24 @@ SELECT topic, partition_no, next_offset AS old_position, new_position,
     count(*) FILTER (outcome IN ('SKIPPED', 'FAILED') AND offset_no < new_position) AS passed_over
 FROM moved GROUP BY topic, partition_no, next_offset, new_position
 """
+
+# Replays are put after all other records by giving them partition numbers beyond 32 bits.
+_SECOND_PASS = 2**40
+
+POISON_MESSAGE_RECOVERY = f"""
+WITH replays AS {decoded_transactions("'bank.transactions.v1.dlq'")}, both_passes AS (
+    SELECT * FROM {decoded_transactions()}
+    UNION ALL
+    SELECT * REPLACE (partition_no + {_SECOND_PASS} AS partition_no, {NOW} AS record_ts) FROM replays
+), {firings("both_passes")}
+SELECT 'OLD' AS origin, partition_no, offset_no, record_key, 'REPLAYED' AS outcome, txn_id,
+    (SELECT count(*) FROM firings f
+        WHERE f.partition_no = r.partition_no + {_SECOND_PASS} AND f.offset_no = r.offset_no) AS alerts,
+    (SELECT count(DISTINCT rule_name) FROM firings f WHERE f.txn_id = r.txn_id AND f.account_id IN {KNOWN_ACCOUNTS})
+        AS notifications
+FROM replays r
+UNION ALL
+SELECT if(topic = 'bank.transactions.v1', 'NEW', 'OLD'), partition_no, offset_no, record_key, 'DISCARDED',
+    NULL, NULL, NULL
+FROM {judged_transactions("'bank.transactions.v1', 'bank.transactions.v1.dlq'")} WHERE NOT well_formed
+"""

@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import datetime, timedelta, timezone
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tellerwatch.functions.json_text import sorted_json
 from tellerwatch.jobs import detection
-from tellerwatch.names import POSITION
-from tellerwatch.operators import fraud_reports, fraud_rules, velocity
+from tellerwatch.jobs.store import Store
+from tellerwatch.jobs.store_reports import backlog_report
+from tellerwatch.names import ALERT_TOPIC, DETECTOR, NOTIFIER, POSITION, TRANSACTION_TOPIC
+from tellerwatch.operators import consumption, fraud_reports, fraud_rules, velocity
 from tellerwatch.operators.fraud_rules import DEFAULT_SETTINGS
 from tellerwatch.operators.skew import salted_join
 from tellerwatch.plans.context import AS_OF, work_folder
@@ -18,7 +22,8 @@ from tellerwatch.sources.inputs import read_table, stream_table
 from tellerwatch.sources.tables import save_snapshot
 from tellerwatch.sources.topics import TopicStore
 from tellerwatch.streaming import detector
-from tellerwatch.streaming.flow import detect_and_notify
+from tellerwatch.streaming.consumer import STEP_RECORDS, Consumer
+from tellerwatch.streaming.flow import Services, detect_and_notify
 
 TRAINING_CUTOFF = datetime(2025, 2, 22, tzinfo=timezone.utc)
 IDLE_KEY_EXPIRY = timedelta(hours=48)
@@ -59,16 +64,26 @@ def velocity_state_growth(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def velocity_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream decoded transactions through the velocity rule, and read back the alerts it published."""
-    alerts, _ = _run_velocity_stream(spark, data_dir, idle=None)
-    return alerts
+    folder = work_folder(spark)
+    topics = TopicStore(spark, f"{folder}/topics")
+    history = detector.VelocityHistory(spark, f"{folder}/velocity_history", DEFAULT_SETTINGS)
+    transactions = stream_table(spark, data_dir, "bank_txns")
+    detector.start_velocity_alerts(transactions, topics, history, f"{folder}/checkpoint", now=AS_OF).awaitTermination()
+    return _with_details_json(detector.read_published_alerts(topics))
 
 
 def velocity_idle_expiry_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The velocity stream with bounded state: keys idle for 48 hours are dropped after each micro-batch.
+    """The velocity rule with bounded state, in several ordered steps: keys idle for 48 hours are dropped between them.
 
     Each alert says whether its key is still `in_history` when the stream has caught up.
     """
-    alerts, history = _run_velocity_stream(spark, data_dir, IDLE_KEY_EXPIRY)
+    store, transactions = Store(spark, work_folder(spark)), read_table(spark, data_dir, "bank_txns")
+    history = detector.VelocityHistory(spark, f"{store.path}/velocity_history", DEFAULT_SETTINGS, IDLE_KEY_EXPIRY)
+    consumer = Consumer(lambda: transactions, DETECTOR, TRANSACTION_TOPIC, store.commits, f"{store.path}/steps")
+    handle = partial(detector.detect_velocity_batch, topics=store.topics, history=history, now=AS_OF)
+    consumer.drain(handle, _step_size(transactions), now=AS_OF)
+
+    alerts = _with_details_json(detector.read_published_alerts(store.topics))
     kept = history.table.read().select("record_key", F.lit(True).alias("in_history"))
     marked = salted_join(alerts, kept, ["record_key"], POSITION, "left")
     return marked.fillna({"in_history": False}).select(*alerts.columns, "in_history")
@@ -108,6 +123,18 @@ def transactions_to_notifications(spark: SparkSession, data_dir: str) -> DataFra
     return detect_and_notify(records, accounts, work_folder(spark), now=AS_OF)
 
 
+def backlog_drain_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catch detector and notifier up from their committed positions in bounded steps, until their lag is zero."""
+    table = partial(read_table, spark, data_dir)
+    records, commits = table("topic_records"), table("offset_commits")
+    store = Store(spark, work_folder(spark), records, commits, table("processed_events"))
+    services = Services(store, partial(table, "bank_accounts"), now=AS_OF)
+    replace(services, step_records=_step_size(store.topics.read(TRANSACTION_TOPIC))).detect()
+    waiting = consumption.for_group(store.topics.read(ALERT_TOPIC), commits, NOTIFIER).where(consumption.is_unread())
+    replace(services, step_records=_step_size(waiting)).notify()
+    return backlog_report(store, records, commits)
+
+
 def rule_setting_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many alerts and alerted accounts other thresholds, limits and windows would give."""
     return fraud_reports.sweep_settings(
@@ -161,12 +188,6 @@ def _with_details_json(alerts: DataFrame) -> DataFrame:
     return alerts.select(*POSITION, "record_key", "txn_id", "account_id", "rule_name", "severity", details)
 
 
-def _run_velocity_stream(
-    spark: SparkSession, data_dir: str, idle: timedelta | None
-) -> tuple[DataFrame, detector.VelocityHistory]:
-    folder = work_folder(spark)
-    topics = TopicStore(spark, f"{folder}/topics")
-    history = detector.VelocityHistory(spark, f"{folder}/velocity_history", DEFAULT_SETTINGS, idle)
-    transactions = stream_table(spark, data_dir, "bank_txns")
-    detector.start_velocity_alerts(transactions, topics, history, f"{folder}/checkpoint", now=AS_OF).awaitTermination()
-    return _with_details_json(detector.read_published_alerts(topics)), history
+def _step_size(records: DataFrame) -> int:
+    """The usual size of a step, or less where that is needed to take `records` in several."""
+    return min(records.count() // 3 + 1, STEP_RECORDS)

@@ -1,13 +1,20 @@
 """The results of the transaction queries, stated in DuckDB SQL."""
 
-from tellerwatch.plans.shared_sql import CHANNEL, arrival_counts, judged_transactions, name_uuid, utc_day
+from tellerwatch.plans.shared_sql import (
+    CHANNEL,
+    KNOWN_ACCOUNTS,
+    NOTIFIER_MARKERS,
+    POSITIONS,
+    arrival_counts,
+    decoded_transactions,
+    firings,
+    judged_alerts,
+    judged_transactions,
+    name_uuid,
+    utc_day,
+)
 
-_DECODED = f"""decoded AS (
-    SELECT partition_no, offset_no, record_key, record_ts, doc ->> 'txn_id' AS txn_id,
-        doc ->> 'account_id' AS account_id, try_cast(doc ->> 'amount' AS DECIMAL(14, 2)) AS amount,
-        doc ->> 'channel' AS channel
-    FROM {judged_transactions()} WHERE well_formed
-)"""
+_DECODED = f"decoded AS {decoded_transactions()}"
 
 _TIME_COUNTS = """(
     SELECT a.partition_no, a.offset_no, a.record_key, a.record_ts, count(*) AS window_count
@@ -19,17 +26,6 @@ _TIME_COUNTS = """(
 
 _ALERT_ID = name_uuid("rule_name || ':' || txn_id")
 
-
-def _firings(records: str) -> str:
-    columns = "partition_no, offset_no, record_key, record_ts, txn_id, account_id, amount, channel"
-    return f"""firings AS (
-        SELECT {columns}, 'AMOUNT_THRESHOLD' AS rule_name, if(amount > 20000, 'HIGH', 'MEDIUM') AS severity
-        FROM {records} WHERE amount > 10000
-        UNION ALL
-        SELECT {columns}, 'VELOCITY_WINDOW', 'MEDIUM' FROM {arrival_counts(records)} WHERE window_count = 5
-    )"""
-
-
 AMOUNT_ALERTS = """
 SELECT partition_no, offset_no, record_key, txn_id, account_id, 'AMOUNT_THRESHOLD' AS rule_name,
     if(amount > 20000, 'HIGH', 'MEDIUM') AS severity,
@@ -65,21 +61,21 @@ FROM {arrival_counts("bank_txns")} WHERE window_count = 5
 """
 
 FRAUD_DETECTOR_STREAM = f"""
-WITH {_DECODED}, {_firings("decoded")}
+WITH {_DECODED}, {firings("decoded")}
 SELECT partition_no, offset_no, rule_name, {_ALERT_ID} AS alert_id, record_key, txn_id, account_id, severity,
     amount, channel
 FROM firings
 """
 
 FRAUD_DETECTOR_BACKFILL = f"""
-WITH {_firings("bank_txns")}
+WITH {firings("bank_txns")}
 SELECT rule_name, txn_id, {_ALERT_ID} AS alert_id, account_id, severity, amount, record_ts, partition_no, offset_no,
     count(*) OVER (PARTITION BY rule_name, txn_id) AS firings
 FROM firings QUALIFY row_number() OVER (PARTITION BY rule_name, txn_id ORDER BY partition_no, offset_no) = 1
 """
 
 TRANSACTIONS_TO_NOTIFICATIONS = f"""
-WITH {_DECODED}, {_firings("decoded")}, notified AS (
+WITH {_DECODED}, {firings("decoded")}, notified AS (
     SELECT rule_name, severity, customer_id FROM firings JOIN bank_accounts USING (account_id)
     QUALIFY row_number() OVER (PARTITION BY rule_name, txn_id ORDER BY partition_no, offset_no) = 1
 )
@@ -87,6 +83,30 @@ SELECT rule_name, severity, {CHANNEL} AS channel, count(*) AS notifications, cou
 FROM notified GROUP BY ALL
 """
 
+# All but the committed offsets, which depend on the partitions that the new alerts hash to.
+DRAINED_BACKLOG_COUNTS = f"""
+WITH {POSITIONS}, {_DECODED}, {firings("decoded")}, subscribed AS (
+    SELECT 'fraud-detector' AS consumer_group, topic, partition_no, offset_no, well_formed, doc
+    FROM {judged_transactions()}
+    UNION ALL
+    SELECT 'notifier', topic, partition_no, offset_no, well_formed, doc FROM {judged_alerts()}
+), records AS (
+    SELECT *, coalesce(offset_no >= next_offset, true) AS unread
+    FROM subscribed LEFT JOIN positions USING (consumer_group, topic, partition_no)
+), effects AS (
+    SELECT 'fraud-detector' AS consumer_group, partition_no, offset_no, count(*) AS emitted FROM firings GROUP BY ALL
+    UNION ALL
+    SELECT consumer_group, partition_no, offset_no, 1 FROM records
+    WHERE consumer_group = 'notifier' AND unread AND well_formed
+        AND (doc ->> 'alert_id') NOT IN {NOTIFIER_MARKERS} AND (doc ->> 'account_id') IN {KNOWN_ACCOUNTS}
+    QUALIFY row_number() OVER (PARTITION BY doc ->> 'alert_id' ORDER BY partition_no, offset_no) = 1
+)
+SELECT consumer_group, topic, partition_no, next_offset AS start_offset, count(*) FILTER (unread) AS backlog,
+    count(*) FILTER (unread AND NOT well_formed) AS dead_letters,
+    coalesce(sum(emitted) FILTER (unread), 0)::BIGINT AS emitted, 0::BIGINT AS offset_lag
+FROM records LEFT JOIN effects USING (consumer_group, partition_no, offset_no) GROUP BY ALL
+"""
+
 _COUNTS_PER_WINDOW = " UNION ALL ".join(
     f"SELECT {seconds} AS seconds, window_count, account_id FROM {arrival_counts('bank_txns', seconds)}"
     for seconds in (30, 60, 300)

@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tellerwatch.jobs.store import Store
 from tellerwatch.jobs.transactions import build_load_table, publish_transactions
-from tellerwatch.names import TRANSACTION_TOPIC
 from tellerwatch.operators import load_reports
 from tellerwatch.plans.context import AS_OF, work_folder
 from tellerwatch.sources.inputs import read_table, stream_table
 from tellerwatch.sources.tables import save_snapshot
-from tellerwatch.sources.topics import TopicStore
-from tellerwatch.streaming.flow import detect_and_notify
+from tellerwatch.streaming.flow import Services, notification_totals
 from tellerwatch.streaming.operations import LatencyWatch
 
 TRANSACTIONS_PER_ACCOUNT = 20
@@ -37,11 +38,12 @@ def load_table_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publish_to_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
     """The smoke test: publish all transactions, run detector and notifier on that topic, and count what went out."""
-    folder = work_folder(spark)
-    topics = TopicStore(spark, f"{folder}/topics")
-    publish_transactions(read_table(spark, data_dir, "bank_txns"), topics)
-    accounts = read_table(spark, data_dir, "bank_accounts")
-    return detect_and_notify(topics.read_stream(TRANSACTION_TOPIC), accounts, folder, now=AS_OF)
+    store = Store(spark, work_folder(spark))
+    publish_transactions(read_table(spark, data_dir, "bank_txns"), store.topics)
+    services = Services(store, partial(read_table, spark, data_dir, "bank_accounts"), now=AS_OF)
+    services.detect()
+    services.notify(by_origin=True)
+    return notification_totals(store)
 
 
 def staged_load_report(spark: SparkSession, data_dir: str) -> DataFrame:

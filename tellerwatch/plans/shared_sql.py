@@ -152,3 +152,24 @@ def judged_notifications() -> str:
         "created_at": _MILLIS,
     }
     return _judged("'bank.notifications.v1'", required, {})
+
+
+def decoded_transactions(topics: str = "'bank.transactions.v1'") -> str:
+    """A subquery: the well-formed transactions, with the fields that the fraud rules read."""
+    return f"""(
+        SELECT partition_no, offset_no, record_key, record_ts, doc ->> 'txn_id' AS txn_id,
+            doc ->> 'account_id' AS account_id, try_cast(doc ->> 'amount' AS DECIMAL(14, 2)) AS amount,
+            doc ->> 'channel' AS channel
+        FROM {judged_transactions(topics)} WHERE well_formed
+    )"""
+
+
+def firings(records: str) -> str:
+    """The table `firings`: each of the `records` once for every fraud rule that it fires."""
+    columns = "partition_no, offset_no, record_key, record_ts, txn_id, account_id, amount, channel"
+    return f"""firings AS (
+        SELECT {columns}, 'AMOUNT_THRESHOLD' AS rule_name, if(amount > 20000, 'HIGH', 'MEDIUM') AS severity
+        FROM {records} WHERE amount > 10000
+        UNION ALL
+        SELECT {columns}, 'VELOCITY_WINDOW', 'MEDIUM' FROM {arrival_counts(records)} WHERE window_count = 5
+    )"""

@@ -2,17 +2,72 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from collections.abc import Callable
+from dataclasses import dataclass
+from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tellerwatch.jobs.notification import AlertStore
-from tellerwatch.names import ALERT_TOPIC
+from tellerwatch.jobs.store import Store
+from tellerwatch.names import ALERT_TOPIC, DEAD_LETTER_SUFFIX, DETECTOR, NOTIFIER, TRANSACTION_TOPIC
 from tellerwatch.operators.fraud_rules import DEFAULT_SETTINGS, DetectorSettings
-from tellerwatch.sources.topics import TopicStore
-from tellerwatch.streaming.detector import VelocityHistory, start_detector
-from tellerwatch.streaming.notifier import start_notifier
+from tellerwatch.sources import payloads
+from tellerwatch.streaming.consumer import STEP_RECORDS, Consumer
+from tellerwatch.streaming.detector import VelocityHistory, detect_batch, start_detector
+from tellerwatch.streaming.notifier import notify_batch, start_notifier
+
+
+@dataclass(frozen=True)
+class Services:
+    """Detector and notifier as consumer groups on a `store`, taking at most `step_records` records at a time.
+
+    `accounts` is called for each step. Every method can be stopped anywhere and called again.
+    """
+
+    store: Store
+    accounts: Callable[[], DataFrame]
+    settings: DetectorSettings = DEFAULT_SETTINGS
+    idle: timedelta | None = None
+    step_records: int = STEP_RECORDS
+    now: datetime | None = None
+
+    def detect(self, max_steps: int | None = None) -> int:
+        """Drain the transaction topic, and return the steps taken.
+
+        A new velocity history is first fed the records before the committed positions, which raise nothing.
+        """
+        store, consumer = self.store, self._consumers()[DETECTOR]
+        history = VelocityHistory(store.spark, f"{store.path}/velocity_history", self.settings, self.idle)
+        handle = partial(detect_batch, topics=store.topics, history=history, now=self.now)
+        return consumer.drain(handle, self.step_records, max_steps=max_steps, from_start=history.is_new(), now=self.now)
+
+    def notify(self, max_steps: int | None = None, by_origin: bool = False) -> int:
+        """Drain the alert topic, and return the steps taken. For `by_origin` see `notify_batch`."""
+        targets = {"store": self.store.alerts, "topics": self.store.topics}
+        handle = partial(notify_batch, accounts=self.accounts, **targets, by_origin=by_origin, now=self.now)
+        return self._consumers()[NOTIFIER].drain(handle, self.step_records, max_steps=max_steps, now=self.now)
+
+    def catch_up(self) -> int:
+        """Drain both topics until neither group lags, and return the steps taken."""
+        return self.detect() + self.notify()
+
+    def recover_from_poison(self) -> None:
+        """Catch up, replay the transaction dead letters that decode and discard the others, and catch up again."""
+        self.catch_up()
+        letters = TRANSACTION_TOPIC + DEAD_LETTER_SUFFIX
+        self.store.replay().run(letters, target=TRANSACTION_TOPIC, must_decode_as=payloads.TRANSACTION, now=self.now)
+        self.catch_up()
+
+    def _consumers(self) -> dict[str, Consumer]:
+        """Both groups adopt their positions before either runs, since the detector writes to the notifier's topic."""
+        store, consumers = self.store, {}
+        for group, topic in ((DETECTOR, TRANSACTION_TOPIC), (NOTIFIER, ALERT_TOPIC)):
+            records = partial(store.topics.read, topic)
+            consumers[group] = Consumer(records, group, topic, store.commits, f"{store.path}/steps/{group}")
+            consumers[group].adopt_positions(self.now)
+        return consumers
 
 
 def detect_and_notify(
@@ -24,20 +79,25 @@ def detect_and_notify(
 ) -> DataFrame:
     """Work off a stream of raw transactions through to published notifications, keeping everything under `path`.
 
-    Returns all notifications stored so far, counted by rule, severity and channel. The two stages meet only
-    in the alert topic and each has its own checkpoint, so the flow can be stopped and rerun anywhere.
+    Returns the `notification_totals`. The two stages meet only in the alert topic and each has its own
+    checkpoint, so the flow can be stopped and rerun anywhere.
     """
-    spark = records.sparkSession
-    topics = TopicStore(spark, f"{path}/topics")
-    history = VelocityHistory(spark, f"{path}/velocity_history", settings)
-    start_detector(records, topics, history, f"{path}/checkpoints/detector", now=now).awaitTermination()
+    store = Store(records.sparkSession, path)
+    topics, options = store.topics, {"commits": store.commits, "now": now}
+    history = VelocityHistory(store.spark, f"{path}/velocity_history", settings)
+    start_detector(records, topics, history, f"{path}/checkpoints/detector", **options).awaitTermination()
+
+    checkpoint = f"{path}/checkpoints/notifier"
+    alerts = topics.read_stream(ALERT_TOPIC, checkpoint)
+    notifier = start_notifier(alerts, lambda: accounts, store.alerts, topics, checkpoint, by_origin=True, **options)
+    notifier.awaitTermination()
+    return notification_totals(store)
 
-    store = AlertStore(spark, f"{path}/alerts")
-    alerts, checkpoint = topics.read_stream(ALERT_TOPIC), f"{path}/checkpoints/notifier"
-    start_notifier(alerts, lambda: accounts, store, topics, checkpoint, by_origin=True, now=now).awaitTermination()
 
+def notification_totals(store: Store) -> DataFrame:
+    """All notifications stored so far, counted by rule, severity and channel."""
     return (
-        store.ingested.read()
+        store.alerts.ingested.read()
         .groupBy("rule_name", "severity", "channel")
         .agg(F.count("*").alias("notifications"), F.count_distinct("customer_id").alias("customers"))
     )

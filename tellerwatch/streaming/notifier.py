@@ -15,9 +15,10 @@ from tellerwatch.jobs.transactions import divert_malformed
 from tellerwatch.names import ALERT_TOPIC, POSITION
 from tellerwatch.operators.picks import first_per_key
 from tellerwatch.sources import payloads
-from tellerwatch.sources.scratch import materialize, relevant_to
+from tellerwatch.sources.scratch import materialize
 from tellerwatch.sources.tables import KeyedTable, Table
 from tellerwatch.sources.topics import TopicStore
+from tellerwatch.streaming.consumer import acknowledge
 from tellerwatch.streaming.runner import start_batches, with_retries
 
 WRITE_RETRIES = 2
@@ -29,37 +30,54 @@ _FIRST_DELIVERY = """
 """
 
 
-def start_notifier(
+def notify_batch(
     records: DataFrame,
+    label: str,
     accounts: Callable[[], DataFrame],
     store: AlertStore,
     topics: TopicStore,
-    checkpoint: str,
     *,
     by_origin: bool = False,
     now: datetime | None = None,
-    every: str | None = None,
-) -> StreamingQuery:
-    """Turn raw alert records into stored alerts and notifications, outbound events and dead letters.
+) -> DataFrame:
+    """Turn the next raw alert `records` into stored alerts and notifications, outbound events and dead letters.
 
-    `accounts` is called for each micro-batch, so a changing account table is followed. `by_origin` ranks
-    an alert's records by the transaction that raised each, which is the detector's own order even where
-    differing keys have spread them over partitions.
+    `accounts` is called for each batch, so a changing account table is followed. `by_origin` ranks an alert's
+    records by the transaction that raised each, which is the detector's own order even where differing keys
+    have spread them over partitions. Returns the records as decoded.
     """
     origin = dict(zip(("origin_partition", "origin_offset"), origin_position(), strict=True)) if by_origin else {}
+    decoded = materialize(payloads.without_spare_bytes(payloads.decode(records, payloads.ALERT)))
 
-    def handle(batch: DataFrame, label: str) -> None:
-        decoded = materialize(batch)
+    def write() -> None:
+        deliveries = divert_malformed(decoded, topics, ALERT_TOPIC, store.group, label, now).withColumns(origin)
+        store.ingest(deliveries.drop("record_key", "headers"), accounts(), label, now, order=[*origin, *POSITION])
+        store.publish(topics, now)
 
-        def write() -> None:
-            deliveries = divert_malformed(decoded, topics, ALERT_TOPIC, store.group, label, now).withColumns(origin)
-            store.ingest(deliveries.drop("record_key", "headers"), accounts(), label, now, order=[*origin, *POSITION])
-            store.publish(topics, now)
+    with_retries(write, WRITE_RETRIES, RETRY_PAUSE_SECONDS)
+    return decoded
 
-        with_retries(write, WRITE_RETRIES, RETRY_PAUSE_SECONDS)
 
-    alerts = payloads.decode(records.where(F.col("topic") == ALERT_TOPIC), payloads.ALERT)
-    return start_batches(payloads.without_spare_bytes(alerts), handle, checkpoint, every)
+def start_notifier(
+    records: DataFrame,
+    accounts: Callable[[], DataFrame],
+    store: AlertStore,
+    topics: TopicStore,
+    checkpoint: str,
+    *,
+    by_origin: bool = False,
+    commits: Table | None = None,
+    now: datetime | None = None,
+    every: str | None = None,
+) -> StreamingQuery:
+    """Run `notify_batch` over a stream of raw records. After each batch its positions go to `commits`, if given."""
+
+    def handle(batch: DataFrame, label: str) -> None:
+        handled = notify_batch(batch, label, accounts, store, topics, by_origin=by_origin, now=now)
+        if commits:
+            acknowledge(handled, store.group, commits, label, now)
+
+    return start_batches(records.where(F.col("topic") == ALERT_TOPIC), handle, checkpoint, every)
 
 
 class FirstDeliveries:
@@ -71,14 +89,14 @@ class FirstDeliveries:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.table = KeyedTable(spark, f"{path}/first_deliveries", _FIRST_DELIVERY, ["alert_id"])
-        self._seen = Table(spark, f"{path}/seen_positions", "partition_no int, offset_no bigint")
+        self._seen = Table(spark, f"{path}/seen_positions", "partition_no int, offset_no bigint", lookup_by=POSITION)
 
     def start(self, deliveries: DataFrame, checkpoint: str, every: str | None = None) -> StreamingQuery:
         """Keep the table current from a stream of decoded deliveries in any order."""
         return start_batches(deliveries.drop("details"), self._add, checkpoint, every)
 
     def _add(self, batch: DataFrame, label: str) -> None:
-        seen = relevant_to(batch.select(*POSITION), self._seen.read())
+        seen = self._seen.read_matching(batch.select(*POSITION))
         per_position = materialize(
             batch.groupBy(*batch.columns)
             .agg(F.count("*").alias("deliveries"))

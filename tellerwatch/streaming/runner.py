@@ -8,7 +8,7 @@ import time
 from collections.abc import Callable
 from typing import TypeVar
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tellerwatch.sources.files import Location
@@ -41,6 +41,12 @@ def start_batches(
     return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
 
 
+def start_repeating(spark: SparkSession, action: Callable[[], object], checkpoint: str, every: str) -> StreamingQuery:
+    """Call `action` at an interval, as a streaming query that can be watched and stopped like the others."""
+    ticks = spark.readStream.format("rate").option("numPartitions", 1).load()
+    return start_batches(ticks, lambda batch, label: action(), checkpoint, every)
+
+
 def with_retries(action: Callable[[], Result], retries: int, pause_seconds: float) -> Result:
     """Run an idempotent `action`, trying again up to `retries` times before its error is raised."""
     for _ in range(retries):

@@ -91,6 +91,20 @@ def alert_record(offset: int, alert: int, holder: int = 1) -> Row:
     return record(offset, compact_json({**delivery(offset, alert, holder), "detected_at": 0}), ALERT_TOPIC)
 
 
+def marker(alert: int, group: str = "notifier", second: float = 0) -> Row:
+    position = {"topic": ALERT_TOPIC, "partition_no": 0, "offset_no": 0}
+    return {"event_id": uid(alert), "consumer_group": group, **position, "processed_at": at(second)}
+
+
+def commit(offset: int, group: str = "audit", topic: str = TRANSACTION_TOPIC, second: float = 0, **changes: Any) -> Row:
+    position = {"topic": topic, "partition_no": 0, "next_offset": offset}
+    return {"consumer_group": group, **position, "committed_at": at(second), **changes}
+
+
+def probe(message: int, outcome: str, second: float, rate: int = 100) -> Row:
+    return {"message_id": message, "run_id": 1, "target_rate": rate, "outcome": outcome, "ts": at(second)}
+
+
 def headers(pairs: Iterable[tuple[str, bytes | None]]) -> list[Row]:
     return [{"key": key, "value": value} for key, value in pairs]
 

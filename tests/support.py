@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import importlib
 import math
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
@@ -18,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tellerwatch.plans import catalog
 from tellerwatch.sources.files import Location
 from tellerwatch.sources.schemas import INPUT_TABLES
 
@@ -40,6 +42,11 @@ def add_file(data_dir: Path, table: str, rows: Iterable[Mapping[str, Any]] | pa.
     (folder / "_unfinished").rename(folder / f"part-{len(list(folder.iterdir()))}.parquet")
 
 
+def result_sql(name: str) -> str | None:
+    """The DuckDB SQL that states a ready-made query's whole result, if there is any."""
+    return getattr(importlib.import_module(f"{catalog()[name].__module__}_sql"), name.upper(), None)
+
+
 def run_sql(sql: str, data_dir: Path) -> pa.Table:
     """Run DuckDB SQL over the input tables that exist in `data_dir`."""
     with duckdb.connect() as database:

@@ -9,6 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from tellerwatch.jobs.store import Store
 from tellerwatch.names import ALERT_TOPIC, DEAD_LETTER_SUFFIX, NOTIFICATION_TOPIC, POSITION, TRANSACTION_TOPIC
 from tellerwatch.operators import dead_letters, velocity
 from tellerwatch.plans import fraud, fraud_sql
@@ -111,6 +112,26 @@ def test_idle_keys_are_forgotten_and_a_record_from_the_future_expires_no_active_
     assert detector.alerted_offsets() == [21]
 
 
+def test_a_busy_partition_expires_no_key_of_a_silent_one(spark, tmp_path):
+    detector, three_days = Deployment(spark, tmp_path, idle=timedelta(hours=48)), 3 * 86_400
+    in_both = [transaction(0, holder=3, partition_no=number) for number in (0, 1)]
+    detector.feed([*in_both, *(transaction(n, n) for n in range(1, 5)), transaction(1, holder=2, partition_no=1)])
+    detector.feed([transaction(n, three_days, holder=4, partition_no=1) for n in range(2, 6)])
+    assert values_of(detector.history.table.read(), "record_key") == [uid(1), uid(3), uid(4)]
+    last_write = detector.history.table.versions.commits()[-1]
+    assert values_of(detector.history.table.changed_keys(last_write), "record_key") == [uid(2), uid(4)]
+    detector.feed([transaction(5, 5)])
+    assert detector.alerted_offsets() == [5]
+
+
+def test_a_batch_that_ends_in_the_far_future_expires_nothing(spark, tmp_path):
+    detector = Deployment(spark, tmp_path, idle=timedelta(hours=48))
+    detector.feed([*(transaction(n, n) for n in range(4)), transaction(4, 10**8, holder=2)])
+    detector.feed([transaction(5, 10**8, holder=3)])
+    detector.feed([transaction(6, 4)])
+    assert detector.alerted_offsets() == [6]
+
+
 def test_expiry_bounds_the_history_without_changing_the_alerts(spark, data_root):
     data = data_root / "sf0.01"
     alerts = fraud.velocity_idle_expiry_stream(spark, str(data))
@@ -140,3 +161,5 @@ def test_the_flow_notifies_once_from_the_first_firing_record_whatever_stops_it(s
         run()
     assert run() == run() == [("AMOUNT_THRESHOLD", "MEDIUM", "PUSH", 1, 1)]
     assert TopicStore(spark, f"{tmp_path}/store/topics").read(NOTIFICATION_TOPIC).count() == 1
+    lag = Store(spark, f"{tmp_path}/store", frame(spark, schemas.RECORD, copies)).lag()
+    assert set(rows_of(lag, "consumer_group", "offset_lag")) == {("fraud-detector", 0), ("notifier", 0)}

@@ -4,13 +4,13 @@ import pytest
 
 from tellerwatch.jobs.transactions import publish_transactions
 from tellerwatch.operators.skew import GROUP_LIMIT_SETTING
-from tellerwatch.plans import catalog, result_sql
+from tellerwatch.plans import catalog
 from tellerwatch.session import session_settings
 from tellerwatch.sources.inputs import read_table
 from tellerwatch.sources.scratch import BROADCAST_LIMIT_SETTING
 from tellerwatch.sources.topics import TopicStore
 from tests.odd_tables import write_odd_tables
-from tests.support import add_file, assert_same_rows, run_sql
+from tests.support import add_file, assert_same_rows, result_sql, run_sql
 
 # As on a large cluster, nothing is small enough to broadcast and the larger groups are cut into slices.
 AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": -1, BROADCAST_LIMIT_SETTING: 0, GROUP_LIMIT_SETTING: 80}
