@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tellerwatch.llm import ngram_model
 from tellerwatch.llm.corpus import KEY, KEY_FIELD, keep_documents, keyed_bytes
-from tellerwatch.llm.joins import join_lookup, stage
+from tellerwatch.llm.joins import join_lookup, mark_candidates, stage
 from tellerwatch.llm.tasks import map_rows
 
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -50,7 +50,7 @@ def judge_quality(docs: DataFrame, settings: QualitySettings = QualitySettings()
     Returns per document `doc_id`, the `MEASURES`, `base_failed` (the plain rules), `kept`, its `log_perplexity`,
     and the band for that from `floor` to `ceiling`, edges included. A null or empty text fails the plain rules. A
     null `lang` is a language of its own. A language in which every text fails the plain rules has no band. Copies
-    and repeated rows get the same verdict; they count in the model each time and in the band once.
+    and repeated rows get the same verdict; they count once, so that no text looks too likely for being copied.
     """
     verdicts = _verdicts(docs, settings)
     return verdicts.select(f"{KEY}.doc_id", *MEASURES, "base_failed", "kept", "log_perplexity", "floor", "ceiling")
@@ -88,7 +88,7 @@ def _words_in_repeated_windows(words: list[bytes]) -> int:
 
 def _verdicts(docs: DataFrame, settings: QualitySettings) -> DataFrame:
     texts = keyed_bytes(docs, F.xxhash64("lang").alias("model"))
-    models = ngram_model.train(texts, settings.order, settings.resident_ngrams)
+    models = ngram_model.train(_different(texts), settings.order, settings.resident_ngrams)
     resident = models.resident
 
     def examine(key: dict, text: bytes, model: int) -> Iterator[tuple]:
@@ -109,6 +109,14 @@ def _verdicts(docs: DataFrame, settings: QualitySettings) -> DataFrame:
     return banded.withColumn("kept", ~F.col("base_failed") & is_usual)
 
 
+def _different(texts: DataFrame) -> DataFrame:
+    """Each language's texts once. Only those that may have a copy are shuffled."""
+    digested = texts.select("model", f"{KEY}.digest", "text")
+    copied = stage(digested.groupBy("model", "digest").count().where(F.col("count") > 1).drop("count"))
+    marked = mark_candidates(digested, copied, copied.count())
+    return marked.where(~F.col("candidate")).union(marked.where("candidate").distinct())
+
+
 def _bands(scores: DataFrame, settings: QualitySettings) -> DataFrame:
     """The quartiles come from a histogram of all different texts, whose bins are a thousandth apart."""
     level = F.round(F.log(F.col("log_perplexity") + 1 / ngram_model.COST_UNITS), _HISTOGRAM_DECIMALS).alias("level")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tellerwatch.llm import ngram_model, queries
 from tellerwatch.llm.corpus import keyed_bytes
-from tellerwatch.llm.quality import MEASURES, QualitySettings, judge_quality, measure_text
+from tellerwatch.llm.quality import MEASURES, QualitySettings, drop_low_quality, judge_quality, measure_text
 from tests.llm.corpora import SYLLABLES, bag, documents, numbered, odd_rows, prose, text_of, write_documents
 from tests.support import rows_of
 
@@ -98,6 +98,11 @@ def test_each_language_has_two_bounds_and_rare_ngrams_cost_the_same_from_the_tab
     assert bag(judge_quality(docs, QualitySettings(resident_ngrams=500))) == bag(result)
 
 
+def test_a_clean_text_is_kept_even_if_its_copies_are_half_of_the_corpus(spark):
+    rows = numbered([*(prose(n, 200) for n in range(40)), *[prose(40, 200)] * 40])
+    assert bag(drop_low_quality(documents(spark, rows))) == bag(documents(spark, rows))
+
+
 def test_verdicts_agree_with_the_labels(spark, data):
     labels = {row["doc_id"]: row["quality"] for row in pq.read_table(data / "labels.parquet").to_pylist()}
     verdicts = rows_of(queries.perplexity_filter(spark, str(data)).where("NOT base_failed"), "doc_id", "kept")
