@@ -7,6 +7,7 @@ model, whose size is fixed by its settings, then labels every whole text where i
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from itertools import product
@@ -25,6 +26,7 @@ UNDETERMINED = "und"
 
 _SPACE = ord(" ")
 _ONLY_WORDS = bytes(byte if byte >= 0x80 or chr(byte).isalpha() else _SPACE for byte in range(256))
+_WORD = re.compile(r"\S{1,64}")
 _SUBWORD_BYTES = (2, 3, 4)
 _BATCH = 32
 _HELD_BACK_EVERY = 5
@@ -140,7 +142,7 @@ def _sample(docs: DataFrame, settings: LanguageSettings) -> tuple[np.ndarray, np
     """
 
     def draw_subwords(lang: str, draw: int, text: str) -> Iterator[tuple]:
-        random, words, drawn = np.random.default_rng(draw % (1 << 64)), text.split(), []
+        random, words, drawn = np.random.default_rng(draw % (1 << 64)), _WORD.findall(text), []
         for place in random.permutation(len(words)):
             of_word = np.concatenate(list(subwords(words[place], settings.bucket_bits)))
             drawn += random.permutation(of_word)[: settings.subwords_per_text - len(drawn)].tolist()
