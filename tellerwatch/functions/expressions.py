@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import operator
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from functools import reduce
 from typing import Any
 
@@ -32,6 +32,11 @@ def all_of(conditions: Iterable[Column]) -> Column:
     return reduce(operator.and_, conditions, F.lit(True))
 
 
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)` with `value` computed only once, which Spark does not otherwise see to inside a condition."""
+    return F.transform(F.array(value), use)[0]
+
+
 def evaluate_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add expensive `columns` so that each is computed once per row.
 

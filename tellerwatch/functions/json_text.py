@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tellerwatch.functions.expressions import let
 from tellerwatch.functions.text import full_match
 
 STRING_TAG, NUMBER_TAG = "s", "#"
@@ -74,5 +75,5 @@ def _layout(names: Sequence[str]) -> str:
 
 
 def _unsealed(parsed: Column) -> Column:
-    """The first element if the seal follows it. Mapping over a one-element array evaluates `parsed` only once."""
-    return F.transform(F.array(parsed), lambda pair: F.when(F.get(pair, 1)[_SEAL].isNotNull(), F.get(pair, 0)))[0]
+    """The first element if the seal follows it."""
+    return let(parsed, lambda pair: F.when(F.get(pair, 1)[_SEAL].isNotNull(), F.get(pair, 0)))

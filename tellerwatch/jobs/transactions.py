@@ -13,6 +13,7 @@ from tellerwatch.functions.expressions import all_of
 from tellerwatch.functions.headers import origin_headers
 from tellerwatch.names import DEAD_LETTER_SUFFIX, POSITION, TRANSACTION_TOPIC
 from tellerwatch.operators import dead_letters, traffic
+from tellerwatch.operators.skew import on_all_cores
 from tellerwatch.sources import payloads, schemas
 from tellerwatch.sources.scratch import materialize, scratch_scope
 from tellerwatch.sources.tables import Table, save_snapshot
@@ -57,7 +58,7 @@ def decode_transactions(records: DataFrame, path: str) -> tuple[DataFrame, DataF
 
     Returns the two tables, `path`/transactions and `path`/quarantine, which together hold every record.
     """
-    decoded = materialize(payloads.without_spare_bytes(payloads.decode(records, payloads.TRANSACTION)))
+    decoded = materialize(payloads.without_spare_bytes(payloads.decode(on_all_cores(records), payloads.TRANSACTION)))
     rejects = save_snapshot(payloads.malformed(decoded), f"{path}/quarantine")
     accepted = decoded.where(payloads.is_well_formed()).drop("payload", "headers", "bad_field")
     return save_snapshot(accepted, f"{path}/transactions"), rejects

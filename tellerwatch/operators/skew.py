@@ -33,6 +33,12 @@ def group_limit(spark: SparkSession, total_rows: int = 0) -> int:
     return min(max(half_share, _LEAST_GROUP_LIMIT), _GREATEST_GROUP_LIMIT)
 
 
+def on_all_cores(scan: DataFrame) -> DataFrame:
+    """Deal out a `scan` of too few files to keep the cluster busy, before costly work on each row."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.hint("rebalance") if 2 * scan.rdd.getNumPartitions() < cores else scan
+
+
 def bucket_sizes(rows: DataFrame, bucket: Column) -> dict[int, int]:
     """The number of rows per value of `bucket`, an expression with a small fixed range."""
     return dict(rows.groupBy(bucket.alias("bucket")).count().collect())

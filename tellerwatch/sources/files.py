@@ -6,6 +6,9 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+# For folders that are read only after their write has returned.
+WITHOUT_SUCCESS_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
 
 class Location:
     """A path on a Hadoop-compatible file system."""

@@ -11,12 +11,13 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tellerwatch import names
-from tellerwatch.functions.expressions import any_of, evaluate_once, first_match
+from tellerwatch.functions.expressions import any_of, evaluate_once, first_match, let
 from tellerwatch.functions.ids import UUID_PATTERN
 from tellerwatch.functions.json_text import NUMBER_TAG, STRING_TAG, json_texts, tagged, untagged
 from tellerwatch.functions.text import full_match, utf8_text
@@ -32,6 +33,7 @@ CURRENT = "CURRENT"
 _END_OF_9999_MILLIS = 253_402_300_799_999
 _STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+"'
 _ENTRY = f"{_STRING}:{_STRING}"
+_PLAIN_MONEY = r"-?(?:0|[1-9][0-9]{0,11})(?:\.[0-9]{1,2})?"
 _NUMBER_PARTS = rf"^{NUMBER_TAG}(-?)([0-9]*+)\.?([0-9]*+)[eE]?(.*)"
 
 
@@ -83,7 +85,9 @@ def _exact_money(value: Column) -> Column:
     digits_of_cents = F.length(digits) - F.length(fraction) + power + 2
     fits = digits_of_cents.between(F.length(significant), 14)
     cents = F.when(digits == "", "0").when(fits, F.concat(sign, F.rpad(significant, digits_of_cents.cast("int"), "0")))
-    return F.when(value.startswith(NUMBER_TAG), (cents.cast("decimal(14,0)") / 100).cast("decimal(14,2)"))
+    number = untagged(value, NUMBER_TAG)
+    usual = F.when(full_match(number, _PLAIN_MONEY), number.cast("decimal(14,2)"))
+    return usual.when(number.isNotNull(), (cents.cast("decimal(14,0)") / 100).cast("decimal(14,2)"))
 
 
 def _epoch_millis(value: Column) -> Column:
@@ -96,10 +100,12 @@ def _tagged_map(value: Column) -> Column:
 
 
 def _text_map(value: Column) -> Column:
-    entries = _tagged_map(value)
-    all_text = F.forall(F.map_values(entries), lambda entry: entry.isNull() | entry.startswith(STRING_TAG))
-    texts = F.transform_values(entries, lambda _, entry: _text(entry))
-    return F.when(all_text & ~_has_repeats(F.map_keys(entries)), F.transform_keys(texts, lambda key, _: _text(key)))
+    def without_tags(entries: Column) -> Column:
+        all_text = F.forall(F.map_values(entries), lambda entry: entry.isNull() | entry.startswith(STRING_TAG))
+        texts = F.transform_values(entries, lambda _, entry: _text(entry))
+        return F.when(all_text, F.transform_keys(texts, lambda key, _: _text(key)))
+
+    return let(_tagged_map(value), without_tags)
 
 
 def _has_repeats(keys: Column) -> Column:
@@ -123,7 +129,7 @@ def one_of(words: Sequence[str]) -> FieldType:
 
 TEXT = FieldType("string", _text, _STRING)
 UUID = text_like(UUID_PATTERN)
-MONEY = FieldType("decimal(14,2)", _exact_money, r"-?(?:0|[1-9][0-9]{0,11})(?:\.[0-9]{1,2})?")
+MONEY = FieldType("decimal(14,2)", _exact_money, _PLAIN_MONEY)
 MILLIS = FieldType("bigint", _epoch_millis, "[1-9][0-9]{0,13}", from_wire=F.timestamp_millis, to_wire=F.unix_millis)
 TEXT_MAP = FieldType("map<string,string>", _text_map, rf"\{{(?:{_ENTRY}(?:,{_ENTRY})*+)?\}}")
 
@@ -170,8 +176,10 @@ def decode(records: DataFrame, fields: Sequence[Field]) -> DataFrame:
     with a default takes it. Of several faulty fields the alphabetically first is named. Works on batches
     and on streams.
     """
-    values = F.col("_values")
-    judged = evaluate_once(_with_values(records, fields), _values=values, _verdict=_verdict(fields))
+    rows, values = records, F.col("_values")
+    for name, step in _reading_steps(tuple(fields)).items():
+        rows = rows.withColumn(name, step)
+    judged = evaluate_once(rows, _values=values, _verdict=_verdict(tuple(fields)))
     return judged.select(*records.columns, *_stored_values(fields, values), "_verdict.*")
 
 
@@ -210,27 +218,37 @@ def malformed(decoded: DataFrame) -> DataFrame:
     )
 
 
-def _with_values(records: DataFrame, fields: Sequence[Field]) -> DataFrame:
-    """Add `_values`, with null for each faulty field, and for payloads that are not plain their tagged `_members`.
+@cache
+def _reading_steps(fields: tuple[Field, ...]) -> dict[str, Column]:
+    """Columns to add in turn: for payloads that are not plain their tagged `_members`, and for all their `_values`.
 
-    `_values` is null unless the payload is one object with no name twice, at its top level or in a listed map.
+    `_values` has null for each faulty field. It is null itself unless the payload is one object with no name twice,
+    at its top level or in a listed map. Building these expressions is slow, so micro-batches share them.
     """
     text, plain, members = F.col("_text"), F.col("_plain"), F.col("_members")
     maps = [field.name for field in fields if field.type is TEXT_MAP]
     is_plain = plain.isNotNull() & ~any_of(_has_repeats(F.map_keys(plain[name])) for name in maps)
-    member_names = [F.json_object_keys(tagged(text)), *(F.map_keys(_tagged_map(members[STRING_TAG + n])) for n in maps)]
-    is_readable = members.isNotNull() & ~any_of(map(_has_repeats, member_names))
-    checked = F.struct(*(field.type.check(members[STRING_TAG + field.name]).alias(field.name) for field in fields))
-    return (
-        records.withColumn("_text", utf8_text(F.col("payload")))
-        .withColumn("_plain", F.from_json(F.when(full_match(text, _plain_pattern(fields)), text), _layout(fields)))
-        .withColumn("_members", F.when(~is_plain, json_texts(tagged(text), [STRING_TAG + f.name for f in fields])))
-        .withColumn("_values", F.when(is_plain, plain).when(is_readable, checked))
-    )
+
+    def read(json: Column) -> Column:
+        listed = json_texts(json, [STRING_TAG + field.name for field in fields])
+        return F.when(~let(F.json_object_keys(json), _has_repeats), listed)
+
+    def check(found: Column) -> Column:
+        has_repeats = any_of(let(F.map_keys(_tagged_map(found[STRING_TAG + name])), _has_repeats) for name in maps)
+        values = (field.type.check(found[STRING_TAG + field.name]).alias(field.name) for field in fields)
+        return F.when(~has_repeats, F.struct(*values))
+
+    return {
+        "_text": utf8_text(F.col("payload")),
+        "_plain": F.from_json(F.when(full_match(text, _plain_pattern(fields)), text), _layout(fields)),
+        "_members": F.when(~is_plain, let(tagged(text), read)),
+        "_values": F.when(is_plain, plain).when(members.isNotNull(), let(members, check)),
+    }
 
 
-def _verdict(fields: Sequence[Field]) -> Column:
-    """The first status that applies to a row of `_with_values`, with the field that causes it."""
+@cache
+def _verdict(fields: tuple[Field, ...]) -> Column:
+    """The first status that applies to a row after the `_reading_steps`, with the field that causes it."""
 
     def case(condition: str, status: str, bad_field: str = "") -> str:
         return f"WHEN {condition} THEN struct('{status}' AS status, nullif('{bad_field}', '') AS bad_field)"

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tellerwatch.functions.sizes import row_bytes
-from tellerwatch.sources.files import TemporaryFolder
+from tellerwatch.sources.files import WITHOUT_SUCCESS_MARKER, TemporaryFolder
 
 BROADCAST_LIMIT_SETTING = "spark.tellerwatch.maxBroadcastRows"
 
@@ -61,7 +61,7 @@ def scratch_scope() -> Iterator[None]:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once and cut their lineage by writing them to the shared folder."""
     folder = scratch_folder(rows.sparkSession, "stage")
-    rows.write.mode("append").parquet(folder.path)
+    rows.write.options(**WITHOUT_SUCCESS_MARKER).mode("append").parquet(folder.path)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
 
 

@@ -24,7 +24,7 @@ from pyspark.sql.types import StructType
 
 from tellerwatch.functions.sizes import row_bytes
 from tellerwatch.functions.times import utc_day
-from tellerwatch.sources.files import Location
+from tellerwatch.sources.files import WITHOUT_SUCCESS_MARKER, Location
 from tellerwatch.sources.scratch import fits_broadcast
 
 _LABEL = re.compile(r"[\w.-]+", re.ASCII)
@@ -261,7 +261,7 @@ class Table:
         placement = self._placement()
         rows = rows.selectExpr(*conformed).withColumns(placement)
         writer = rows.sortWithinPartitions(*placement).write.options(**_SMALL_PAGES) if self._lookup_by else rows.write
-        writer.parquet(path, partitionBy=["day"] if self._day_of else [])
+        writer.options(**WITHOUT_SUCCESS_MARKER).parquet(path, partitionBy=["day"] if self._day_of else [])
 
     def _placement(self) -> dict[str, Column]:
         day = {"day": utc_day(F.col(self._day_of))} if self._day_of else {}
