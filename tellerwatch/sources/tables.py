@@ -340,7 +340,7 @@ class KeyedTable:
     def read(self, only: DataFrame | None = None) -> DataFrame:
         """The current rows, or just those that equal a row of `only`, whose columns are some of the keys."""
         rows = self.versions.read() if only is None else self.versions.read_matching(only)
-        current = self.versions.newest(rows) if self.versions.version() > 1 else rows
+        current = self.versions.newest(rows) if len(self.versions.live_commits()) > 1 else rows
         return current.where("_present").drop("_version", "_present")
 
     def changed_keys(self, commit: Commit) -> DataFrame:

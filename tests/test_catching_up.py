@@ -74,6 +74,14 @@ def test_a_crash_in_the_backlog_loses_and_doubles_nothing(services_for, tmp_path
     assert (services.catch_up(), files_in(tmp_path)) == (0, before)
 
 
+def test_a_step_that_is_repeated_after_its_history_was_saved_is_not_counted_twice(services_for):
+    services = services_for([transaction_record(offset) for offset in range(3)])
+    with failing_writes("/commits/"), pytest.raises(OSError, match="unavailable"):
+        services.detect()
+    assert services.detect() == 1
+    assert services.store.topics.read(ALERT_TOPIC).isEmpty()
+
+
 def test_the_drained_backlog_is_what_the_archive_calls_for(spark, data_root):
     data = data_root / "sf0.01"
     report = fraud.backlog_drain_stream(spark, str(data))
