@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tellerwatch.functions.expressions import evaluate_once, first_match
-from tellerwatch.llm.joins import join_sparse, stage
+from tellerwatch.llm.joins import mark_candidates, stage
 from tellerwatch.operators.ordered import ordered_groups
 from tellerwatch.operators.skew import salted_join
 
@@ -88,18 +88,19 @@ def resolve_revisits(records: DataFrame, updatable: Sequence[str] = UPDATABLE_HE
     is_placed = F.col("url").isNotNull() & F.col("warc_date").isNotNull()
     # At one instant revisits sort before responses, so they see earlier ones only.
     visits = ordered_groups(timeline.where(is_placed), ["url"], ["warc_date", "is_full", "capture"])
-    latest = visits.running_max(original=F.when(F.col("is_full"), F.struct("warc_date", "capture", "headers")))
+    response = F.struct("warc_date", "record_id", "capture", "headers")
+    latest = visits.running_max(original=F.when(F.col("is_full"), response))
     revisits = latest.unionByName(timeline.where(~is_placed), allowMissingColumns=True).where(~F.col("is_full"))
 
     stored, fresh = F.col("original.headers"), F.col("headers")
     is_resolved = F.col("outcome").isin("verified", "unverified")
     judged = stage(
         revisits.withColumn("outcome", _outcome(stored, fresh)).select(
-            "capture.record_id",
+            "record_id",
             "url",
             "warc_date",
             "outcome",
-            F.col("original.capture.record_id").alias("original_id"),
+            F.col("original.record_id").alias("original_id"),
             F.col("original.warc_date").alias("original_date"),
             F.when(is_resolved, _freshened(stored, fresh, updatable)).alias("headers"),
             F.col("original.capture").alias("capture"),
@@ -107,8 +108,8 @@ def resolve_revisits(records: DataFrame, updatable: Sequence[str] = UPDATABLE_HE
     )
     resolved = judged.where(is_resolved)
     bodies = captures.where("is_full").select("capture", "payload")
-    needed = join_sparse(bodies, resolved.select("capture").distinct(), ["capture"]).dropDuplicates(["capture"])
-    filled = salted_join(resolved, needed.hint("merge"), ["capture"], ["record_id"])
+    needed = mark_candidates(bodies, resolved.select("capture"), resolved.count()).where("candidate").drop("candidate")
+    filled = salted_join(resolved, needed.dropDuplicates(["capture"]).hint("merge"), ["capture"], ["record_id"])
     everything = filled.unionByName(judged.where(~is_resolved), allowMissingColumns=True)
     return everything.select(*judged.drop("capture").columns, "payload")
 
@@ -128,9 +129,9 @@ def _captures(records: DataFrame) -> DataFrame:
     is_full = F.coalesce((kind == "response") & (status == 200) & is_whole, F.lit(False))
     is_revisit = (kind == "revisit") & F.col("profile").endswith("/server-not-modified")
     is_not_modified = is_revisit | kind.isin("revisit", "response") & (status == 304)
-    content = F.xxhash64("target_uri", "warc_date", "payload").alias("content")
     return records.where(is_full | is_not_modified).select(
-        F.struct("record_id", content).alias("capture"),
+        "record_id",
+        F.concat_ws(":", F.xxhash64("target_uri", "warc_date", "payload"), "record_id").alias("capture"),
         canonical_url(F.col("target_uri")).alias("url"),
         "warc_date",
         is_full.alias("is_full"),
