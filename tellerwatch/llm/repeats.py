@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from tellerwatch.llm.corpus import KEY, KEY_FIELD, keyed_bytes
 from tellerwatch.llm.interval_tree import Repeat, Site, find_repeats
-from tellerwatch.llm.joins import join_lookup, stage
+from tellerwatch.llm.joins import join_sparse, stage
 from tellerwatch.llm.tasks import map_partitions, map_rows
 from tellerwatch.llm.windows import BLOCK, blocks, rolling_hashes
 
@@ -63,7 +63,7 @@ def remove_repeats(docs: DataFrame, settings: RepeatSettings = RepeatSettings())
     texts = keyed_bytes(docs)
     sites = _sites(texts, settings, lookahead=0)
     covers = _scan(sites, settings, _covers, "bucket long, site long, low int, high int")
-    places = join_lookup(sites.select(KEY, *_SITE_ID, "offsets"), covers, _SITE_ID)
+    places = join_sparse(sites.select(KEY, *_SITE_ID, "offsets"), covers, _SITE_ID)
     start, end = F.col("offset") + F.col("low"), F.col("offset") + F.col("high")
     # Covers that start within `min_length` bytes overlap. Merging those first keeps a periodic text's list short.
     pieces = (
@@ -73,7 +73,7 @@ def remove_repeats(docs: DataFrame, settings: RepeatSettings = RepeatSettings())
         .groupBy(KEY)
         .agg(F.collect_list("piece").alias("pieces"))
     )
-    marked = join_lookup(texts, pieces, [KEY], "left").select(f"{KEY}.doc_id", "text", "pieces")
+    marked = join_sparse(texts, pieces, [KEY], "left").select(f"{KEY}.doc_id", "text", "pieces")
     schema = "doc_id long, n_bytes long, spans array<struct<start: int, end: int>>, remaining binary"
     return map_rows(marked, _without_pieces, schema)
 
@@ -89,7 +89,7 @@ def maximal_repeats(docs: DataFrame, settings: RepeatSettings = RepeatSettings()
     schema = "bucket long, site long, number int, low int, length int, occurrences long, complete boolean"
     groups = _scan(sites, settings, _memberships, schema)
     by_site = groups.groupBy(*_SITE_ID).agg(F.collect_list(F.struct(*groups.columns[2:])).alias("repeats"))
-    places = join_lookup(sites.select(KEY, *_SITE_ID, "offsets"), by_site, _SITE_ID)
+    places = join_sparse(sites.select(KEY, *_SITE_ID, "offsets"), by_site, _SITE_ID)
     occurrences = places.select("*", F.inline("repeats")).withColumn("offset", F.explode("offsets"))
     return occurrences.select(
         F.format_string("%016x-%d", "bucket", "number").alias("repeat_id"),
@@ -112,9 +112,9 @@ def _sites(texts: DataFrame, settings: RepeatSettings, lookahead: int) -> DataFr
     listed = stage(map_rows(long_enough, list_seeds, f"{KEY_FIELD}, seeds array<long>"))
     seeds = listed.select(KEY, F.explode("seeds").alias("bucket"))
     repeated = seeds.groupBy("bucket").count().where(F.col("count") > 1).select("bucket")
-    wanted = join_lookup(seeds, repeated, ["bucket"]).groupBy(KEY).agg(F.collect_set("bucket").alias("wanted"))
+    wanted = join_sparse(seeds, repeated, ["bucket"]).groupBy(KEY).agg(F.collect_set("bucket").alias("wanted"))
     cut = map_rows(
-        join_lookup(long_enough, wanted, [KEY]),
+        join_sparse(long_enough, wanted, [KEY]),
         partial(_cut_sites, settings, lookahead),
         f"{KEY_FIELD}, offsets array<int>, bucket long, context binary, at int, first int, last int, clipped boolean",
     )
@@ -162,7 +162,7 @@ def _in_small_buckets(sites: DataFrame, settings: RepeatSettings) -> DataFrame:
         crowded = sizes.where(F.col("crowd") > settings.bucket_sites)
         if stride == 1 or not crowded.count():
             return reduce(DataFrame.unionByName, settled, sites)
-        marked = join_lookup(sites, crowded, ["bucket"], "left")
+        marked = join_sparse(sites, crowded, ["bucket"], "left")
         settled.append(marked.where(F.col("crowd").isNull()).drop("crowd"))
         stride = max(stride // _SPLIT_FACTOR, 1)
         sites = _split(marked.where(F.col("crowd").isNotNull()), settings.min_length, stride)
