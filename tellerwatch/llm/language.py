@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tellerwatch.llm.corpus import whole_text
-from tellerwatch.llm.joins import join_lookup
+from tellerwatch.llm.joins import join_lookup, stage
 from tellerwatch.llm.tasks import map_rows
 from tellerwatch.llm.windows import MULTIPLIER, blocks, packed_windows
 from tellerwatch.operators.picks import top_per_key
@@ -28,6 +28,7 @@ _SPACE = ord(" ")
 _ONLY_WORDS = bytes(byte if byte >= 0x80 or chr(byte).isalpha() else _SPACE for byte in range(256))
 _WORD = re.compile(r"\S{1,64}")
 _SUBWORD_BYTES = (2, 3, 4)
+_SPARE_TEXTS = 50
 _BATCH = 32
 _HELD_BACK_EVERY = 5
 _EXCERPT_SIZES = (4, 8, 16, 32, 64, 256)
@@ -153,8 +154,12 @@ def _sample(docs: DataFrame, settings: LanguageSettings) -> tuple[np.ndarray, np
     labelled = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select(
         F.col("lang").cast("string"), F.xxhash64(F.lit(settings.seed), "text").alias("draw"), "text"
     )
-    different = labelled.select("lang", "draw").distinct()
-    ranked = top_per_key(different, ["lang"], [F.col("draw")], settings.texts_per_language, "place")
+    different = stage(labelled.select("lang", "draw").distinct())
+    # Draws are uniform, so a text's place is known roughly. Only those that can make the sample are ranked.
+    rough_place = (F.col("draw") / 2.0**64 + 0.5) * F.col("count")
+    counted = join_lookup(different, different.groupBy("lang").count(), ["lang"])
+    early = counted.where(rough_place <= 2 * settings.texts_per_language + _SPARE_TEXTS).drop("count")
+    ranked = top_per_key(early, ["lang"], [F.col("draw")], settings.texts_per_language, "place")
     chosen = ranked.orderBy("place", "draw", "lang").limit(settings.max_texts).drop("place")
     texts = join_lookup(labelled, chosen, ["lang", "draw"]).distinct().withColumn("text", F.make_valid_utf8("text"))
     drawn = map_rows(texts, draw_subwords, "lang string, draw long, count long, buckets array<int>").toArrow()
