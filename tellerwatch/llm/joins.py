@@ -11,14 +11,18 @@ from tellerwatch.operators.skew import salted_join
 from tellerwatch.session import session_settings
 from tellerwatch.sources.scratch import fits_broadcast, materialize, measure
 
-_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_WHILE_STAGING = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Splits the keys that are too small to be salted, even where an aggregate would reuse the join's partitioning.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+}
 _KEYS_PER_WORD = 4
 _MOST_FILTER_WORDS = 1 << 20
 
 
 def stage(rows: DataFrame) -> DataFrame:
     """Write `rows` to the shared folder, free the shuffle files that led to them, and return them as stored."""
-    with session_settings(rows.sparkSession, _FREE_SHUFFLE_FILES):
+    with session_settings(rows.sparkSession, _WHILE_STAGING):
         return materialize(rows)
 
 
