@@ -15,6 +15,7 @@ _WHILE_STAGING = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     # Splits the keys that are too small to be salted, even where an aggregate would reuse the join's partitioning.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
 }
 _KEYS_PER_WORD = 4
 _MOST_FILTER_WORDS = 1 << 20

@@ -70,8 +70,9 @@ class HashArrays:
 
     @cached_property
     def _slots(self) -> np.ndarray:
-        lowest_hashes = np.arange(1 << self._slot_bits, dtype=np.uint64) << np.uint64(64 - self._slot_bits)
-        return self._hashes.searchsorted(lowest_hashes).astype(np.int32)
+        """For each value of the high bits, the first place whose hash has that value or a greater one."""
+        own_slots = (self._hashes >> np.uint64(64 - self._slot_bits)).view(np.int64)
+        return np.arange(len(own_slots), dtype=np.int32).repeat(np.diff(own_slots, prepend=-1))
 
 
 @dataclass(frozen=True)
