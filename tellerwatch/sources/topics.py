@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tellerwatch.functions.times import instant
+from tellerwatch.functions.times import instant, utc_day
 from tellerwatch.names import TOPIC_PARTITIONS
 from tellerwatch.operators.numbering import number_in_buckets
 from tellerwatch.operators.skew import bucket_sizes
@@ -23,6 +23,7 @@ from tellerwatch.sources.tables import Table, no_rows
 DEFAULT_PARTITIONS = 3
 
 _FOLDER_PREFIX = "topic-"
+_SMALL_COMMIT_RECORDS = 1_000_000
 
 
 class TopicStore:
@@ -111,8 +112,12 @@ class TopicStore:
             }
         )
         ends = [start + sizes.get(number, 0) for number, start in enumerate(starts)]
+        total = sum(sizes.values())
+        # Each task of a large commit holds a short stretch of time. Those of a small one would each write every day.
+        if total <= _SMALL_COMMIT_RECORDS and "record_ts" in messages.columns:
+            records = records.withColumn("day", utc_day(F.col("record_ts"))).hint("rebalance", "day")
         table.append(records, label, notes={"end_offsets": ends})
-        return sum(sizes.values())
+        return total
 
     def _end_offsets(self, topic: str, partition_count: int) -> list[int]:
         """Each partition's next offset. Commits note them, so they outlast retention and need no scan."""

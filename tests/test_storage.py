@@ -174,6 +174,16 @@ def test_publishing_reports_incomplete_transactions_as_failed(spark, tmp_path):
     assert publish_transactions(transactions, topics, "load-1").sent == 0
 
 
+def test_a_small_commit_has_one_file_per_day(spark, tmp_path):
+    topics = TopicStore(spark, str(tmp_path))
+    hourly = F.timestamp_seconds(F.col("id") * 3600)
+    batch = messages(spark, 0, 72, F.col("id").cast("string")).withColumn("record_ts", hourly)
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        topics.append(TRANSACTION_TOPIC, batch, ["id"])
+    assert sorted(file.parent.name for file in tmp_path.rglob("*.parquet")) == [f"day=1970-01-0{n}" for n in (1, 2, 3)]
+    assert topics.read(TRANSACTION_TOPIC).count() == 72
+
+
 def test_retention_is_strict_repeatable_and_keeps_the_end_offsets(spark, tmp_path):
     topics = TopicStore(spark, str(tmp_path), partitions={TRANSACTION_TOPIC: 1})
     ages = [record(0, b"kept", record_ts=START), record(1, b"old", record_ts=at(-0.001))]
