@@ -116,14 +116,20 @@ def _revealing_terms(texts: DataFrame, entities: DataFrame, settings: SanitiseSe
 
 
 def _recurring_entities(entities: DataFrame, settings: SanitiseSettings) -> DataFrame:
-    """Each document's `entities` that occur in enough texts, with the number of documents that mention each."""
+    """Each document's `entities` that occur in enough texts, with the number of documents that mention each.
+
+    Entities that occur in the very same documents are revealed by the same terms, so one stands for them all.
+    Otherwise two versions of a directory would pair each of its addresses with each of its names.
+    """
     is_number = F.col("kind").isin("card", "phone")
     name = F.when(is_number, _digits(F.col("value"))).otherwise(F.lower("value"))
     mentions = entities.select(KEY, "copies", F.concat_ws(":", "kind", name).alias("entity")).distinct()
+    documents_hash = F.array(*(F.bit_xor(F.xxhash64(F.lit(seed), KEY)) for seed in range(2))).alias("documents")
     counted = mentions.groupBy("entity").agg(
-        F.sum("copies").alias("with_entity"), F.count_distinct(f"{KEY}.digest").alias("texts")
+        F.sum("copies").alias("with_entity"), F.count_distinct(f"{KEY}.digest").alias("texts"), documents_hash
     )
-    recurring = join_lookup(mentions, counted.where(F.col("texts") >= settings.least_texts), ["entity"])
+    alike = counted.where(F.col("texts") >= settings.least_texts).groupBy("documents", "with_entity")
+    recurring = join_lookup(mentions, alike.agg(F.min("entity").alias("entity")).drop("documents"), ["entity"])
     return recurring.groupBy(KEY, "copies").agg(F.collect_list(F.struct("entity", "with_entity")).alias("entities"))
 
 

@@ -69,5 +69,14 @@ def test_terms_that_reveal_an_entity_are_generalised_or_removed(spark, as_if_lar
     ]
 
 
+def test_two_versions_of_a_directory_do_not_pair_every_address_with_every_name(spark):
+    entries = 10_000
+    directory = " ".join(f"name{n} at box{n}@mail.example" for n in range(entries))
+    everyday = [f"the name of {n} at last" for n in range(200)]
+    result = sanitise(documents(spark, numbered([directory, f"the {directory}", *everyday])))
+    masked = " ".join(["nam* at [EMAIL]"] * entries)
+    assert [text for _, text in sorted(bag(result, "doc_id", "text"))] == [masked, f"the {masked}", *everyday]
+
+
 def test_an_empty_table(spark, tmp_path):
     assert queries.personal_data_sanitisation(spark, write_documents(tmp_path, [])).collect() == []
