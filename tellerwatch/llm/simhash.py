@@ -1,14 +1,16 @@
 """Near duplicates by SimHash fingerprints (Charikar, 2002), matched through Golay-code fuzzy hashing.
 
-A fingerprint is cut into three segments. Two differing bits leave at least one of them intact, and however they
-fall in the 23 bits after it, those decode to a common codeword. So each segment, together with each nearby
-codeword's index, is a key of 33 or 34 bits, and near fingerprints are sure to share one of their 16 or so keys.
+A fingerprint is cut into one segment more than bits may differ. Going round them, some segment is then intact and
+is followed by two with at most two differing bits in all, so the 23 bits after it decode to a common codeword. Each
+segment, together with each nearby codeword's index, is therefore a key, and near fingerprints are sure to share one.
+At the usual distance of two bits, a fingerprint has 16 or so keys of 33 or 34 bits.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 from itertools import islice, pairwise, repeat
 
 import numpy as np
@@ -26,7 +28,8 @@ from tellerwatch.operators.components import connected_components
 
 _BITS = 64
 _SEED = 42
-_SEGMENT_EDGES = (0, 21, 42, 64)
+# With more than five segments, the bits that are decoded would reach over more than two.
+_GREATEST_DISTANCE = 4
 
 
 @dataclass(frozen=True)
@@ -34,6 +37,8 @@ class SimHashSettings:
     """Shingles have `shingle_words` words, and fingerprints link at up to `max_distance` differing bits.
 
     A key with more than `bucket_size` different fingerprints is not joined with itself but resolved in linear time.
+    That takes 65 rows per fingerprint at up to two bits, but 65² at three or four, where keys also shrink to 28 and
+    24 bits. Raise `bucket_size` to some thousands for these.
     """
 
     shingle_words: int = 3
@@ -41,8 +46,8 @@ class SimHashSettings:
     bucket_size: int = 32
 
     def __post_init__(self) -> None:
-        if self.shingle_words < 1 or self.max_distance not in (1, 2):
-            raise ValueError("shingles need a word, and the keys find distances of 1 or 2 bits")
+        if self.shingle_words < 1 or not 1 <= self.max_distance <= _GREATEST_DISTANCE:
+            raise ValueError(f"shingles need a word, and the keys find distances of 1 to {_GREATEST_DISTANCE} bits")
 
 
 def find_near_duplicates(docs: DataFrame, settings: SimHashSettings = SimHashSettings()) -> DataFrame:
@@ -76,7 +81,8 @@ def fingerprint(text: bytes, shingle_words: int) -> int:
 
 def link_fingerprints(fingerprints: DataFrame, settings: SimHashSettings = SimHashSettings()) -> DataFrame:
     """Verified links (left, right) that connect all near values of the column `fingerprint`, which has no repeats."""
-    keys = stage(map_batches(fingerprints.select("fingerprint"), _fuzzy_keys, "fingerprint long, buckets array<long>"))
+    add_keys = partial(_with_keys, settings.max_distance)
+    keys = stage(map_batches(fingerprints.select("fingerprint"), add_keys, "fingerprint long, buckets array<long>"))
     entries = keys.select("fingerprint", F.explode(F.array_distinct("buckets")).alias("bucket"))
     shared = entries.groupBy("bucket").count().where(F.col("count") > 1)
     candidates = stage(join_lookup(entries, shared, ["bucket"]))
@@ -91,15 +97,20 @@ def link_fingerprints(fingerprints: DataFrame, settings: SimHashSettings = SimHa
     return joined.select("left", "right").union(_link_crowd(crowd, settings.max_distance))
 
 
-def _fuzzy_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def fuzzy_keys(fingerprints: np.ndarray, max_distance: int) -> np.ndarray:
+    """A row of keys for each unsigned fingerprint. Two that differ in up to `max_distance` bits share a key."""
+    edges = [_BITS * number // (max_distance + 1) for number in range(max_distance + 2)]
+    keys = []
+    for number, (start, end) in enumerate(pairwise(edges)):
+        segment = _bits(fingerprints, start, end - start) * len(edges) + number
+        codewords = golay.nearby_codewords(_bits(fingerprints, end % _BITS, golay.WORD_BITS))
+        keys.append(segment[:, None] << golay.INDEX_BITS | codewords)
+    return np.hstack(keys)
+
+
+def _with_keys(max_distance: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        values = batch["fingerprint"].to_numpy().view(np.uint64)
-        keys = []
-        for number, (start, end) in enumerate(pairwise(_SEGMENT_EDGES)):
-            segment = _bits(values, start, end - start) * len(_SEGMENT_EDGES) + number
-            codewords = golay.nearby_codewords(_bits(values, end % _BITS, golay.WORD_BITS))
-            keys.append(segment[:, None] << golay.INDEX_BITS | codewords)
-        table = np.hstack(keys)
+        table = fuzzy_keys(batch["fingerprint"].to_numpy().view(np.uint64), max_distance)
         offsets = np.arange(0, table.size + 1, table.shape[1], dtype=np.int32)
         yield batch.append_column("buckets", pa.ListArray.from_arrays(offsets, table.ravel()))
 
@@ -113,14 +124,17 @@ def _bits(values: np.ndarray, start: int, count: int) -> np.ndarray:
 def _link_crowd(crowd: DataFrame, max_distance: int) -> DataFrame:
     """Connect near fingerprints without comparing pairs, as a large group of near copies needs.
 
-    Two bits apart, they are both one step from the same value; one bit apart, they agree once it is masked. At most
-    65 fingerprints meet in either way. All are near each other, so each only has to link to the least.
+    Near fingerprints meet half way: each flips up to half of the distance in bits, and an odd bit is masked. Only 65
+    can meet at a distance of two or three, and 2,081 at four. All are near each other, so each links to the least.
     """
-    value, step = F.col("fingerprint"), F.col("step")
+    value, place, step = F.col("fingerprint"), F.col("place"), F.col("step")
     steps = F.lit([0, *(1 << bit for bit in range(_BITS - 1)), -(1 << _BITS - 1)]).cast("array<long>")
-    meeting = [value.bitwiseXOR(step)] if max_distance == 2 else [step, value.bitwiseOR(step)]
-    least = F.min(value).over(Window.partitionBy(*meeting))
-    links = crowd.withColumn("step", F.explode(steps)).select(least.alias("left"), value.alias("right"))
+    moved, meeting = crowd.withColumn("place", value), [place]
+    for _ in range(max_distance // 2):
+        moved = moved.withColumn("step", F.explode(steps)).withColumn("place", place.bitwiseXOR(step))
+    if max_distance % 2:
+        moved, meeting = moved.withColumn("step", F.explode(steps)), [step, place.bitwiseOR(step)]
+    links = moved.select(F.min(value).over(Window.partitionBy(*meeting)).alias("left"), value.alias("right"))
     return links.where(F.col("left") != F.col("right"))
 
 

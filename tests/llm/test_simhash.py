@@ -10,7 +10,7 @@ import pytest
 from xxhash import xxh64
 
 from tellerwatch.llm import golay, queries
-from tellerwatch.llm.simhash import SimHashSettings, drop_near_duplicates, link_fingerprints
+from tellerwatch.llm.simhash import SimHashSettings, drop_near_duplicates, fuzzy_keys, link_fingerprints
 from tests.llm.corpora import bag, documents, numbered, odd_rows, prose, reworded, text_of, write_documents
 from tests.support import rows_of
 
@@ -44,6 +44,34 @@ def test_words_two_bits_apart_share_a_codeword():
         assert (keys[:, :, None] == others[:, None, :]).any(axis=(1, 2)).all()
 
 
+@pytest.mark.parametrize("distance", [1, 2, 3, 4])
+def test_fingerprints_share_a_key_wherever_their_bits_differ(distance):
+    places = (bits for count in range(distance + 1) for bits in combinations(range(64), count))
+    errors = np.array([sum(1 << bit for bit in bits) for bits in places], np.uint64)
+    draw = np.random.default_rng(distance)
+    for some in np.array_split(errors, 64):
+        values = draw.integers(2**64, size=len(some), dtype=np.uint64)
+        keys, others = fuzzy_keys(values, distance), fuzzy_keys(values ^ some, distance)
+        assert (keys[:, :, None] == others[:, None, :]).any(axis=(1, 2)).all()
+
+
+def test_a_distance_that_the_keys_could_miss_is_refused():
+    with pytest.raises(ValueError, match="1 to 4 bits"):
+        SimHashSettings(max_distance=5)
+
+
+@pytest.mark.parametrize("distance", [3, 4])
+@pytest.mark.parametrize("bucket_size", [1, 100])
+def test_wider_distances_link_up_to_their_edge(spark, distance, bucket_size):
+    draw, values = random.Random(2), set()
+    for apart in [*range(1, 7)] * 4:
+        centre = draw.getrandbits(64)
+        values |= {centre - 2**63, (centre ^ sum(1 << bit for bit in draw.sample(range(64), apart))) - 2**63}
+    fingerprints = spark.createDataFrame([(value,) for value in values], "fingerprint long")
+    links = link_fingerprints(fingerprints, SimHashSettings(max_distance=distance, bucket_size=bucket_size))
+    assert set(map(frozenset, rows_of(links))) == set(map(frozenset, all_near_pairs(values, distance)))
+
+
 @pytest.mark.parametrize(("distance", "bucket_size"), [(2, 10_000), (2, 3), (1, 3)])
 def test_links_connect_exactly_the_near_fingerprints(spark, distance, bucket_size):
     draw = random.Random(1)
