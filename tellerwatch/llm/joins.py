@@ -19,6 +19,7 @@ _WHILE_STAGING = {
 }
 _KEYS_PER_WORD = 4
 _MOST_FILTER_WORDS = 1 << 20
+_SATURATING_KEYS = 64 * _MOST_FILTER_WORDS
 
 
 def stage(rows: DataFrame) -> DataFrame:
@@ -50,8 +51,11 @@ def mark_candidates(rows: DataFrame, wanted: DataFrame, count: int) -> DataFrame
     """Add `candidate`: true for all `rows` that match one of the `count` rows of `wanted`, and for a few others.
 
     No row moves. The test is a blocked Bloom filter of at most 2^20 words, which is broadcast. It lets about one
-    stranger in a hundred pass, and more once over four million rows are wanted.
+    stranger in a hundred pass, and more once over four million rows are wanted. From 67 million on it would pass six
+    in seven. It is then not built and every row is marked, which spares a left join its scan for the unmarked ones.
     """
+    if count >= _SATURATING_KEYS:
+        return rows.withColumn("candidate", F.lit(True))
     draw = F.xxhash64(*wanted.columns)
     word = F.pmod(draw, F.lit(min(count // _KEYS_PER_WORD + 1, _MOST_FILTER_WORDS)))
     first, second, third = (

@@ -16,6 +16,13 @@ def test_the_filter_passes_every_wanted_row_and_few_others(spark):
     assert passed[False] < 45_000 / 50
 
 
+def test_a_filter_that_would_be_saturated_costs_no_join_and_no_scan(spark, capsys):
+    marked = mark_candidates(spark.range(100), spark.range(10**9), 10**9)
+    assert marked.where("candidate").count() == 100
+    marked.where(~F.col("candidate")).explain()
+    assert "Range" not in capsys.readouterr().out
+
+
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_a_large_lookup_with_a_hot_key_joins_like_a_plain_join(spark, as_if_large, how):
     rows = spark.range(300).select("id", F.expr("CASE WHEN id % 3 = 0 THEN 0 WHEN id % 7 > 0 THEN id END AS key"))
