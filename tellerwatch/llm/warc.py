@@ -22,6 +22,7 @@ UPDATABLE_HEADERS = ("age", "cache-control", "content-location", "date", "etag",
 _BLANK_LINE = "\r\n\r\n"
 _HEADER_LINE = r"\n([^:\s]++):[ \t]*+([^\r\n]*+)"
 _URL = r"(?is)^\s*+<?(https?)://(?:[^/?#@]*+@)?([^/?#>\s]++)([^?#>]*+)\??([^#>]*+)"
+_ESCAPE = "%[0-9A-Fa-f]{2}"
 _TRACKING_PARAMETER = r"(?i)^(?:utm_[a-z]+|gclid|fbclid)(?:=|$)"
 
 
@@ -60,9 +61,11 @@ def canonical_url(url: Column) -> Column:
     """One spelling of an HTTP(S) address; null for anything else.
 
     Scheme and host are lower-cased and the parameters sorted. User, default port, fragment and tracking parameters
-    go, and an empty path becomes a slash.
+    go, and an empty path becomes a slash. Percent escapes and dot segments are normalised (RFC 3986, section 6.2.2).
     """
+    url = F.when(url.contains("%"), _with_plain_escapes(url)).otherwise(url)
     scheme, host, path, query = (F.regexp_extract(url, _URL, group) for group in range(1, 5))
+    path = F.when(url.contains("/."), _without_dot_segments(path)).otherwise(path)
     site = F.regexp_replace(F.lower(F.concat(scheme, F.lit("://"), host)), r"^(http:.*):80$|^(https:.*):443$", "$1$2")
     kept = F.filter(F.split(query, "&"), lambda parameter: (parameter != "") & ~parameter.rlike(_TRACKING_PARAMETER))
     parameters = F.nullif(F.array_join(F.sort_array(kept), "&"), F.lit(""))
@@ -114,6 +117,29 @@ def resolve_revisits(records: DataFrame, updatable: Sequence[str] = UPDATABLE_HE
     return everything.select(*judged.drop("capture").columns, "payload")
 
 
+def _with_plain_escapes(url: Column) -> Column:
+    """Write out the escaped characters that never need an escape, and upper-case the other escapes."""
+
+    def respelled(piece: Column) -> Column:
+        escape = F.upper(F.substring(piece, 1, 3))
+        character = F.decode(F.unhex(F.substring(piece, 2, 2)), "ISO-8859-1")
+        spelling = F.when(character.rlike("[A-Za-z0-9._~-]"), character).otherwise(escape)
+        return F.when(piece.rlike(f"^{_ESCAPE}"), F.concat(spelling, F.substr(piece, F.lit(4)))).otherwise(piece)
+
+    return F.array_join(F.transform(F.split(url, f"(?={_ESCAPE})"), respelled), "")
+
+
+def _without_dot_segments(path: Column) -> Column:
+    """Resolve `.` and `..`, which never leads above the root."""
+
+    def follow(kept: Column, segment: Column) -> Column:
+        parent = F.slice(kept, 1, F.greatest(F.size(kept) - 1, F.lit(1)))
+        return F.when(segment == "..", parent).when(segment == ".", kept).otherwise(F.array_append(kept, segment))
+
+    segments = F.split(F.regexp_replace(path, r"/\.\.?$", "$0/"), "/")
+    return F.array_join(F.aggregate(segments, F.array().cast("array<string>"), follow), "/")
+
+
 def _head(message: Column) -> Column:
     return F.substring_index(message.cast("string"), _BLANK_LINE, 1)
 

@@ -109,3 +109,19 @@ def test_a_hot_address_resolves_like_a_search_through_all_responses(spark, as_if
 
 def test_an_empty_archive(spark):
     assert resolve(spark, []).collect() == []
+
+
+def test_escapes_and_dot_segments_have_one_spelling(spark):
+    paths = {
+        "/%7eann/%41%2d%31?q=%5f": "/~ann/A-1?q=_",
+        "/a%2fb%c3%a9%0a%2541": "/a%2Fb%C3%A9%0A%2541",
+        "/100%/%zz/%4": "/100%/%zz/%4",
+        "/a/./b/../../c//d/.hidden/...": "/c//d/.hidden/...",
+        "/a/b/%2E%2e?next=/../x": "/a/?next=/../x",
+        "/../../a/.": "/a/",
+        "/..": "/",
+        "?up=/..": "/?up=/..",
+    }
+    urls = spark.createDataFrame([(f"http://site.example{path}",) for path in paths], "url string")
+    spelled = dict(urls.select("url", canonical_url(urls["url"])).collect())
+    assert spelled == {f"http://site.example{path}": f"http://site.example{plain}" for path, plain in paths.items()}
