@@ -2,39 +2,61 @@
 
 Each stage takes a session, all the documents that the one before kept, and the data folder. Null and empty texts
 go in the first stage, and repeated rows in the second. A null id, language or source is carried like any other
-value, as are further columns of any name. An empty table gives an empty result.
+value, as are further columns of any name. Texts of any length are taken whole. An empty table gives an empty result.
+
+As a command, `python corpus_pipeline.py --data DATA --out OUT` keeps every stage's result and can be resumed.
 """
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tellerwatch.llm import exact, mixing, quality, queries, simhash
+from tellerwatch.session import build_session
+from tellerwatch.sources.files import Location, TemporaryFolder
 from tellerwatch.sources.scratch import scratch_folder, scratch_scope
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are short, repetitive, or outside their language's perplexity band."""
+    """Drop the documents that are short, repetitive, or outside their language's perplexity band.
+
+    Null and empty texts are short. A null language has a band of its own, and repeated rows stay or go together.
+    """
     return quality.drop_low_quality(docs)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of texts that differ only in the case of A to Z, keep the one with the largest id."""
+    """Of texts that differ only in the case of A to Z, keep the one with the largest id.
+
+    Null and empty texts are equal, a null id loses to any other, and one of repeated rows stays.
+    """
     return exact.drop_exact_duplicates(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents that near fingerprints connect, keep the one with the smallest id."""
+    """Of documents that near fingerprints connect, keep the one with the smallest id.
+
+    Null and wordless texts share a fingerprint, a null id loses to any other, and one of repeated rows stays.
+    """
     return simhash.drop_near_duplicates(docs, simhash.SimHashSettings(shingle_words=3, max_distance=2))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thin out large sources and repeat part of small ones. A document that is used twice has two rows."""
+    """Thin out large sources and repeat part of small ones. A document that is used twice has two rows.
+
+    Null and wordless texts go, a null source is one of its own, and repeated rows are drawn together.
+    """
     return mixing.mix_sources(docs).select("document.*")
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each row its token ids, with digests of them and of the text that they decode to."""
+    """Give each row its token ids, with digests of them and of the text that they decode to.
+
+    A null or empty text has no tokens, and a repeated row gives a row each time.
+    """
     return queries.encode_and_decode(docs, queries.standard_vocabulary())
 
 
@@ -59,3 +81,45 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             previous.remove()
         docs, previous = spark.read.parquet(folder.path), folder
     return docs
+
+
+def prepare(spark: SparkSession, data_dir: str, folder: str) -> dict[str, DataFrame]:
+    """Like `run`, but keep each stage's result in `folder` under the stage's name, and return them all.
+
+    A stage appears whole or not at all, so a call that was stopped is continued by the next. The folder belongs to
+    one `data_dir`, whose documents must not change in between.
+    """
+    root = Location(spark, folder)
+    origin = root.child("_input.txt")
+    docs, results = queries.read_documents(spark, data_dir), {}
+    if not origin.exists():
+        origin.publish_text(data_dir)
+    if origin.read_text() != data_dir:
+        raise ValueError(f"{folder} holds the stages of {origin.read_text()}; choose another folder")
+    for name, function in STAGES:
+        finished = root.child(name)
+        if not finished.exists():
+            draft = TemporaryFolder(spark, folder, f"_{name}")
+            try:
+                with scratch_scope():
+                    function(spark, docs, data_dir).write.mode("append").parquet(draft.path)
+                draft.move_to(finished)
+            finally:
+                draft.remove()
+        docs = results[name] = spark.read.parquet(finished.path)
+    return results
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run `prepare`, and print how many rows each stage passed on."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into training tokens.")
+    parser.add_argument("--data", required=True, help="the folder that holds documents.parquet")
+    parser.add_argument("--out", required=True, help="the folder for the stages' results; name it again to resume")
+    options = parser.parse_args(arguments)
+    spark = SparkSession.getActiveSession() or build_session()
+    for name, result in prepare(spark, options.data, options.out).items():
+        print(f"{name:<12}{result.count():>16,} rows")
+
+
+if __name__ == "__main__":
+    main()
