@@ -2,8 +2,10 @@
 
 from collections import Counter
 
+import pytest
+
 import corpus_pipeline
-from tests.llm.corpora import bag, digest, document, documents, numbered, odd_rows, prose, write_documents
+from tests.llm.corpora import bag, digest, document, documents, numbered, odd_rows, prose, text_of, write_documents
 from tests.support import rows_of
 
 
@@ -31,6 +33,52 @@ def test_each_stage_works_on_what_the_last_one_kept(spark, tmp_path):
     assert bag(docs, "doc_id", "decoded_sha256") == Counter((n, digest(t)) for n, t in rows_of(mixed, "doc_id", "text"))
 
 
+@pytest.mark.parametrize(("name", "wordless"), [("exact_dedup", [9003, 9004]), ("near_dedup", [9002])])
+def test_dropping_copies_from_odd_rows_that_no_filter_has_seen(spark, name, wordless):
+    docs = documents(spark, odd_rows())
+    kept = bag(dict(corpus_pipeline.STAGES)[name](spark, docs, ""))
+    assert kept <= bag(docs)
+    with_words = [None, 9001, 9005, 9006, 9006, -9007, 2**62]
+    assert Counter(row[0] for row in kept.elements()) == Counter(with_words + wordless)
+
+
+def test_mixing_odd_rows_of_one_source_drops_only_the_wordless(spark):
+    rows = [{**row, "source": None} for row in odd_rows()]
+    with_words = [row for row in rows if text_of(row).split()]
+    assert bag(corpus_pipeline.mix(spark, documents(spark, rows), "")) == bag(documents(spark, with_words))
+
+
+def test_encoding_gives_every_odd_row_its_own_result(spark):
+    encoded = bag(corpus_pipeline.encode(spark, documents(spark, odd_rows()), ""), "doc_id", "decoded_sha256")
+    assert encoded == Counter((row["doc_id"], digest(text_of(row))) for row in odd_rows())
+
+
+def test_a_stopped_preparation_continues_after_its_last_whole_stage(spark, tmp_path, monkeypatch, capsys):
+    data, out, calls = write_documents(tmp_path, numbered("abcd")), tmp_path / "out", []
+
+    def keeping(condition):
+        def stage(spark, docs, data_dir):
+            calls.append(condition)
+            return docs.where(condition)
+
+        return stage
+
+    first, failing = ("first", keeping("doc_id > 0")), "doc_id < 3 OR isnull(raise_error('stopped'))"
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [first, ("second", keeping(failing))])
+    with pytest.raises(Exception, match="stopped"):
+        corpus_pipeline.prepare(spark, data, str(out))
+    assert [entry.name for entry in out.iterdir() if entry.is_dir()] == ["first"]
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [first, ("second", keeping("doc_id < 3"))])
+    corpus_pipeline.main(["--data", data, "--out", str(out)])
+    assert calls == ["doc_id > 0", failing, "doc_id < 3"]
+    assert capsys.readouterr().out.split() == ["first", "3", "rows", "second", "2", "rows"]
+
+    (tmp_path / "other").mkdir()
+    with pytest.raises(ValueError, match="another folder"):
+        corpus_pipeline.prepare(spark, write_documents(tmp_path / "other", []), str(out))
+
+
 def test_an_empty_table(spark, tmp_path):
     result = corpus_pipeline.run(spark, write_documents(tmp_path, []))
     assert (result.columns[:2], result.collect()) == (["doc_id", "n_tokens"], [])
