@@ -4,6 +4,10 @@ Masking an address does not protect it if the text keeps a rare name that the co
 term's *disclosure* of a protected entity is measured: their pointwise mutual information over documents, as a share
 of the entity's information content (Sánchez and Batet, "C-sanitized: a privacy model for document redaction and
 sanitization", 2016). It is 0 for an unrelated term, and 1 for a term that never occurs without the entity.
+
+Every entity is judged, also one that a single text mentions. A term may be in few of an entity's texts by chance, so
+the estimate is smoothed with one imagined text, which bears the pair out only as often as the entity's real texts
+do. A term that is in all of them loses nothing by this: a word found only in an address's one text reveals it.
 """
 
 from __future__ import annotations
@@ -67,13 +71,11 @@ def stem(term: Column) -> Column:
 class SanitiseSettings:
     """The matches of `protected` are the entities. A term reveals one if its disclosure reaches `max_disclosure`.
 
-    That is trusted only if they occur together in `least_texts` different texts; in one text, every rare word would
-    seem revealing. `generalise` gives a lower-case term's broader form, or null.
+    `generalise` gives a lower-case term's broader form, or null.
     """
 
     protected: Sequence[Pattern] = PERSONAL_DATA
     max_disclosure: float = 0.9
-    least_texts: int = 2
     generalise: Callable[[Column], Column] = stem
 
 
@@ -83,7 +85,7 @@ def sanitise(docs: DataFrame, settings: SanitiseSettings = SanitiseSettings()) -
     Such a term is replaced by its broader form, or removed if it has none or that is revealing too. Returns per
     document `doc_id`, its `spans` (kind, start, end: code points, end exclusive) and the sanitised `text`, in which
     overlapping spans are replaced as one. A document without entities is left alone, and a null text becomes empty.
-    Copies and repeated rows count as documents in the estimates, but as one text towards `least_texts`.
+    Copies and repeated rows count as documents in the estimates, but as one text in their smoothing.
     """
     texts = keyed_texts(docs)
     entities = stage(find_spans(texts, settings.protected))
@@ -100,7 +102,7 @@ def sanitise(docs: DataFrame, settings: SanitiseSettings = SanitiseSettings()) -
 
 def _revealing_terms(texts: DataFrame, entities: DataFrame, settings: SanitiseSettings) -> DataFrame:
     """The spans of the terms that reveal an entity of their document, each with its `replacement`."""
-    exposed = stage(join_lookup(texts, _recurring_entities(entities, settings), [KEY]).dropDuplicates([KEY]))
+    exposed = stage(join_lookup(texts, _counted_entities(entities), [KEY]).dropDuplicates([KEY]))
     revealing = _revealing_forms(texts, exposed, settings)
     words = find_spans(exposed.join(revealing, KEY, "left_semi"), [_TERM])
     terms = words.withColumn("form", F.lower("value")).join(revealing, [KEY, "form"])
@@ -115,8 +117,8 @@ def _revealing_terms(texts: DataFrame, entities: DataFrame, settings: SanitiseSe
     ).drop("form", "reveals")
 
 
-def _recurring_entities(entities: DataFrame, settings: SanitiseSettings) -> DataFrame:
-    """Each document's `entities` that occur in enough texts, with the number of documents that mention each.
+def _counted_entities(entities: DataFrame) -> DataFrame:
+    """Each document's `entities`, with the numbers of documents and of different texts that mention each.
 
     Entities that occur in the very same documents are revealed by the same terms, so one stands for them all.
     Otherwise two versions of a directory would pair each of its addresses with each of its names.
@@ -124,21 +126,31 @@ def _recurring_entities(entities: DataFrame, settings: SanitiseSettings) -> Data
     is_number = F.col("kind").isin("card", "phone")
     name = F.when(is_number, _digits(F.col("value"))).otherwise(F.lower("value"))
     mentions = entities.select(KEY, "copies", F.concat_ws(":", "kind", name).alias("entity")).distinct()
-    documents_hash = F.array(*(F.bit_xor(F.xxhash64(F.lit(seed), KEY)) for seed in range(2))).alias("documents")
     counted = mentions.groupBy("entity").agg(
-        F.sum("copies").alias("with_entity"), F.count_distinct(f"{KEY}.digest").alias("texts"), documents_hash
+        F.sum("copies").alias("with_entity"), F.count_distinct(f"{KEY}.digest").alias("entity_texts"), _documents_hash()
     )
-    alike = counted.where(F.col("texts") >= settings.least_texts).groupBy("documents", "with_entity")
-    recurring = join_lookup(mentions, alike.agg(F.min("entity").alias("entity")).drop("documents"), ["entity"])
-    return recurring.groupBy(KEY, "copies").agg(F.collect_list(F.struct("entity", "with_entity")).alias("entities"))
+    alike = counted.groupBy("documents", "with_entity", "entity_texts").agg(F.min("entity").alias("entity"))
+    judged = join_lookup(mentions, alike.drop("documents"), ["entity"])
+    entity = F.struct("entity", "with_entity", "entity_texts")
+    return judged.groupBy(KEY, "copies").agg(F.collect_list(entity).alias("entities"))
+
+
+def _documents_hash() -> Column:
+    """An aggregate over different keys that is equal for equal sets of `documents`."""
+    return F.array(*(F.bit_xor(F.xxhash64(F.lit(seed), KEY)) for seed in range(2))).alias("documents")
 
 
 def _revealing_forms(texts: DataFrame, exposed: DataFrame, settings: SanitiseSettings) -> DataFrame:
-    """The terms and broader forms of each `exposed` document that reveal one of its entities."""
+    """The terms and broader forms of each `exposed` document that reveal one of its entities.
+
+    Equally frequent forms of the very same exposed documents, such as all the words unique to one, are judged once.
+    """
     own_forms = stage(_forms(exposed, settings))
-    wanted = stage(own_forms.groupBy("form").count().where(F.col("count") >= settings.least_texts).drop("count"))
-    occurrences = mark_candidates(_forms(texts, settings).select("form"), wanted, wanted.count()).where("candidate")
-    frequencies = occurrences.groupBy("form").agg(F.count("*").alias("with_form")).join(wanted, "form")
+    wanted = stage(own_forms.groupBy("form").agg(_documents_hash()))
+    marked = mark_candidates(_forms(texts, settings).select("form"), wanted.select("form"), wanted.count())
+    frequencies = marked.where("candidate").groupBy("form").agg(F.count("*").alias("with_form")).join(wanted, "form")
+    forms = stage(join_lookup(own_forms, frequencies, ["form"]))
+    alike = ["documents", "with_form"]
     documents = float(texts.count())
 
     def discloses(together: Column) -> Column:
@@ -148,13 +160,15 @@ def _revealing_forms(texts: DataFrame, exposed: DataFrame, settings: SanitiseSet
 
     # A form meets an entity only if it is rare enough to reveal it by being in all of the entity's documents.
     named = exposed.select(KEY, "copies", F.inline("entities"))
-    meetings = join_lookup(own_forms, frequencies, ["form"]).join(named, KEY)
+    meetings = forms.select(KEY, *alike).distinct().join(named, KEY)
     pairs = stage(meetings.where(discloses(F.least("with_entity", "with_form"))))
-    counted = pairs.groupBy("entity", "form", "with_entity", "with_form").agg(
+    counted = pairs.groupBy("entity", "with_entity", "entity_texts", *alike).agg(
         F.sum("copies").alias("together"), F.count_distinct(f"{KEY}.digest").alias("texts")
     )
-    risky = counted.where((F.col("texts") >= settings.least_texts) & discloses(F.col("together")))
-    return stage(join_lookup(pairs, risky.select("entity", "form"), ["entity", "form"]).select(KEY, "form").distinct())
+    borne_out = (F.col("texts") + F.col("texts") / F.col("entity_texts")) / (F.col("texts") + 1)
+    risky = counted.where(discloses(F.col("together") * borne_out)).select("entity", *alike)
+    revealing = join_lookup(pairs, risky, ["entity", *alike]).select(KEY, *alike)
+    return stage(forms.join(revealing, [KEY, *alike], "left_semi").select(KEY, "form"))
 
 
 def _forms(texts: DataFrame, settings: SanitiseSettings) -> DataFrame:

@@ -1,9 +1,14 @@
 """Sanitisation. Every name, address and number here is made up for the test."""
 
+import math
+import random
 import re
+from collections import defaultdict
+
+from pyspark.sql import functions as F
 
 from tellerwatch.llm import queries
-from tellerwatch.llm.personal_data import sanitise
+from tellerwatch.llm.personal_data import SanitiseSettings, sanitise
 from tests.llm.corpora import bag, document, documents, numbered, odd_rows, write_documents
 from tests.llm.span_reports import expected_report, jumbles
 
@@ -55,8 +60,8 @@ def test_terms_that_reveal_an_entity_are_generalised_or_removed(spark, as_if_lar
     assert (len(result), len(texts)) == (len(rows), len(rows) - 1)
     assert [text for _, text in sorted(texts)] == [
         *(f"{lead} é qui* of [REMOVED] in [REMOVED] at [EMAIL], the [REMOVED]" for lead in ("Ask", "See", "Tell")),
-        *["Vexmoor has [IP] and [PHONE]"] * 5,
-        "call [EMAIL] now",
+        *["[REMOVED] [REMOVED] [IP] [REMOVED] [PHONE]"] * 5,
+        "[REMOVED] [EMAIL] [REMOVED]",
         "Quillon alone",
         *everyday,
     ]
@@ -69,6 +74,43 @@ def test_terms_that_reveal_an_entity_are_generalised_or_removed(spark, as_if_lar
     ]
 
 
+def test_a_name_beside_an_address_of_a_single_text_is_masked(spark):
+    everyday = [f"the quiet one of {n} is at home" for n in range(200)]
+    texts = ["Quillon is at ada@mail.example", *["Vexmoor\nis at 10.0.0.1"] * 50, *everyday]
+    result = sanitise(documents(spark, numbered(texts)))
+    masked = ["qui* is at [EMAIL]", *["[REMOVED]\nis at [IP]"] * 50]
+    assert [text for _, text in sorted(bag(result, "doc_id", "text"))] == [*masked, *everyday]
+
+
+def test_masked_terms_equal_a_count_over_all_pairs(spark):
+    draw = random.Random(2)
+    lines = [[f"w{int(draw.paretovariate(0.4))}" for _ in range(6)] for _ in range(300)]
+    for line in lines[:120]:
+        for number in (int(draw.paretovariate(0.5)) for _ in range(2)):
+            line += [f"box{number}@mail.example", f"name{number}x{draw.randrange(2)}"]
+    lines += lines[:10] * 3
+    holders = defaultdict(set)
+    for doc_id, line in enumerate(lines):
+        for word in line:
+            holders[word].add(doc_id)
+
+    def disclosure(term, entity):
+        both = holders[term] & holders[entity]
+        texts, entity_texts = (len({tuple(lines[doc_id]) for doc_id in ids}) for ids in (both, holders[entity]))
+        given_term = len(both) / len(holders[term]) * (texts + texts / entity_texts) / (texts + 1)
+        return 1 + math.log(given_term) / math.log(len(lines) / len(holders[entity]))
+
+    def masked(word, line):
+        if "@" in word:
+            return "[EMAIL]"
+        return "[REMOVED]" if any(disclosure(word, other) >= 0.9 for other in line if "@" in other) else word
+
+    never_generalised = SanitiseSettings(generalise=lambda term: F.lit(None).cast("string"))
+    result = sanitise(documents(spark, numbered([" ".join(line) for line in lines])), never_generalised)
+    expected = [" ".join(masked(word, line) for word in line) for line in lines]
+    assert [text for _, text in sorted(bag(result, "doc_id", "text"))] == expected
+
+
 def test_two_versions_of_a_directory_do_not_pair_every_address_with_every_name(spark):
     entries = 10_000
     directory = " ".join(f"name{n} at box{n}@mail.example" for n in range(entries))
