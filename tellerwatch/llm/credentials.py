@@ -20,7 +20,9 @@ _IS = r"""["']? *+[:=] *+["']?"""
 _VALUE = r"([A-Za-z0-9+/_.=-]+)"
 _ASSIGNED_SECRET = rf"(?i:password|passwd|secret|token|api_?key){_IS}{_VALUE}"
 _ASSIGNING, _URL = (":", "="), ("://",)
-_USER, _PASSWORD = r"[^\s:/@]{1,64}", r"[^\s/@]{1,256}"
+_USER, _PASSWORD = r"[^\s:/@]++", r"[^\s/@]++"
+# A look-behind must have a bounded length. So these kinds match from the "://" on, and start after their separator.
+_URL_SEPARATORS = {"url_password": ":", "url_host": "@"}
 
 
 def _has_long_value(assignment: Column) -> Column:
@@ -38,16 +40,16 @@ STRONG_PARTS = (
 )
 _WEAK_SECRETS = (
     Pattern("password", rf"(?i:pass(?:word|wd|phrase)|pwd|secret|token|_key|apikey){_IS}{_VALUE}", _ASSIGNING),
-    Pattern("url_password", rf"(?<=:)(?<=://{_USER}:){_PASSWORD}+(?=@)", _URL),
+    Pattern("url_password", rf"(?<=://){_USER}:{_PASSWORD}(?=@)", _URL),
     Pattern("opaque", r"(?<![A-Za-z0-9+/])[A-Za-z0-9+/]{20,}+=*", accepts=_looks_random),
 )
 _WEAK_IDENTIFIERS = (
     Pattern("user", rf"(?i:user(?:_?name)?|login|(?:account|client|key|user)_?id){_IS}[A-Za-z0-9@_.-]+", _ASSIGNING),
-    Pattern("url_user", rf"(?<=://){_USER}+(?=:{_PASSWORD}+@)", _URL),
+    Pattern("url_user", rf"(?<=://){_USER}(?=:{_PASSWORD}@)", _URL),
 )
 _ENDPOINTS = (
     Pattern("host", rf"(?i:host(?:name)?|server|endpoint){_IS}[A-Za-z0-9.-]++(?::[0-9]+)?(?!://)", _ASSIGNING),
-    Pattern("url_host", rf"(?:(?<=://)|(?<=@)(?<=://{_PASSWORD}@))[A-Za-z0-9.-]++(?::[0-9]++)?+(?![^\s/@]*+@)", _URL),
+    Pattern("url_host", rf"(?<=://)(?:{_PASSWORD}@)?+[A-Za-z0-9.-]++(?::[0-9]++)?+(?![^\s/@]*+@)", _URL),
     Pattern("address", DOTTED_QUAD, accepts=is_ip_address),
 )
 _SCOPE_BREAK = Pattern("break", r"\n[ \t\r]*+(?=\n|---|\[[^\[\]\n]++\][ \t\r]*+\n)")
@@ -91,7 +93,8 @@ def _parts(texts: DataFrame) -> DataFrame:
     secrets = stage(find_spans(texts, [*STRONG_PARTS, *_WEAK_SECRETS]))
     suspects = join_lookup(texts, secrets.select(KEY).distinct(), [KEY])
     found = secrets.union(find_spans(suspects, [*_WEAK_IDENTIFIERS, *_ENDPOINTS, _SCOPE_BREAK]))
-    scoped = outside_of(found, kind.isin(_STRONG_KINDS)).select(
+    lead = first_match(((kind == name, F.instr("value", mark)) for name, mark in _URL_SEPARATORS.items()), otherwise=0)
+    scoped = outside_of(found.withColumn("start", F.col("start") + lead), kind.isin(_STRONG_KINDS)).select(
         KEY,
         F.count_if(kind == _SCOPE_BREAK.kind).over(Window.partitionBy(KEY).orderBy("start")).alias("scope"),
         first_match((kind.isin(kinds), role) for role, kinds in _ROLES.items()).alias("role"),

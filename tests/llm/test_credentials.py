@@ -58,5 +58,18 @@ def test_each_secret_of_a_long_scope_gets_its_nearest_parts(spark):
     assert linked == [[f"pwd=p{n}", f"user=u{n}", f"host=h{n}"] for n in range(3_000)]
 
 
+def test_the_parts_of_a_url_may_have_any_length(spark):
+    logins = [("ada", "p" * 256), ("ada", "p" * 257), ("u" * 65, "pw1"), ("é😀" * 500, "x:😀" * 10**5)]
+    logins.append(("ada", ".".join(["madeUp0" * 50] * 3)))
+    texts = [f"😀 https://{user}:{password}@db.example:8443/x" for user, password in logins]
+    unfinished = ["https://ada:" + "p" * 10**6, "://u:" * 10**5]
+    result = sorted(find_credentials(documents(spark, numbered([*texts, *unfinished]))).collect())
+    for (user, password), text, row in zip(logins, texts, result[: len(texts)], strict=True):
+        whole = [credential for credential in row.credentials if credential.secret.kind == "url_password"]
+        linked = [[text[start:end] for _, start, end in credential] for credential in whole]
+        assert linked == [[password, user, "db.example:8443"]]
+    assert [row.spans for row in result[len(texts) :]] == [[], []]
+
+
 def test_an_empty_table(spark, tmp_path):
     assert queries.credential_scan(spark, write_documents(tmp_path, [])).collect() == []
