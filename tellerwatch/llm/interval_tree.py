@@ -9,7 +9,7 @@ precedes them finds the points where their left extensions become diverse.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import pairwise, starmap
 from typing import NamedTuple
 
@@ -67,8 +67,13 @@ def find_repeats(sites: Sequence[Site], window: int) -> Iterator[Repeat]:
 
 def prefix_intervals(ordered: Sequence[bytes]) -> Iterator[tuple[int, int, int]]:
     """(length, low, high) for each largest slice of `ordered` strings that share a prefix of that length."""
+    return nested_intervals(starmap(common_prefix, pairwise(ordered)))
+
+
+def nested_intervals(lengths: Iterable[int]) -> Iterator[tuple[int, int, int]]:
+    """The `prefix_intervals` of strings of which only the `lengths` that neighbours have in common are known."""
     open_intervals: list[tuple[int, int]] = []
-    for place, length in enumerate([*starmap(common_prefix, pairwise(ordered)), -1], start=1):
+    for place, length in enumerate([*lengths, -1], start=1):
         low = place - 1
         while open_intervals and open_intervals[-1][0] > length:
             shared, low = open_intervals.pop()

@@ -7,6 +7,7 @@ An array of all suffixes would be many times the size of the corpus. This one is
 2. Suffixes start at the anchors only. Those whose seed occurs once in the corpus are left out.
 3. The others are cut out with their context as *sites*. Equal sites are counted and entered once.
 4. Spark sorts the sites by seed and suffix, and `interval_tree` scans each seed's *bucket* for repeats.
+5. To list repeats whole, those that outlast their contexts are followed through the texts, in ever longer steps.
 
 Hashes only decide which suffixes meet. What repeats is decided on the bytes themselves.
 """
@@ -25,13 +26,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tellerwatch.llm.corpus import KEY, KEY_FIELD, keyed_bytes
-from tellerwatch.llm.interval_tree import Repeat, Site, find_repeats
+from tellerwatch.llm.interval_tree import Repeat, Site, common_prefix, find_repeats, nested_intervals
 from tellerwatch.llm.joins import join_sparse, stage
 from tellerwatch.llm.tasks import map_partitions, map_rows
 from tellerwatch.llm.windows import BLOCK, blocks, rolling_hashes
 
 _SITE_ID = ["bucket", "site"]
 _SITE_CONTENT = ["context", "at", "first", "last", "clipped"]
+_CONTINUATION = ["behind", "ahead", "clipped"]
+_MEMBERSHIP = "site long, number int, low int, length int, occurrences long, complete boolean, runs_on boolean"
 _SPLIT_FACTOR = 8
 
 
@@ -82,23 +85,87 @@ def maximal_repeats(docs: DataFrame, settings: RepeatSettings = RepeatSettings()
     """Every occurrence of every string of `min_length` bytes or more that cannot grow without losing an occurrence.
 
     Returns `repeat_id`, `length`, `occurrences`, `complete`, and the `doc_id` and `start` of one occurrence per
-    row. Suffixes are compared for at least `lookahead` bytes beyond `min_length`, except in buckets that had to be
-    split. A repeat that outlasts the comparison is reported by its beginning and is not `complete`.
+    row. Every repeat is followed to its end, and so is `complete`. The first pass compares up to `lookahead` more
+    bytes, which can save later passes and changes no group. A run of n equal bytes holds a repeat of nearly every
+    length, and so gives about n² / 2 rows; `remove_repeats` lists none of them.
     """
-    sites = _sites(keyed_bytes(docs), settings, lookahead)
-    schema = "bucket long, site long, number int, low int, length int, occurrences long, complete boolean"
-    groups = _scan(sites, settings, _memberships, schema)
-    by_site = groups.groupBy(*_SITE_ID).agg(F.collect_list(F.struct(*groups.columns[2:])).alias("repeats"))
-    places = join_sparse(sites.select(KEY, *_SITE_ID, "offsets"), by_site, _SITE_ID)
-    occurrences = places.select("*", F.inline("repeats")).withColumn("offset", F.explode("offsets"))
+    texts = keyed_bytes(docs)
+    sites = _sites(texts, settings, lookahead)
+    passes = [_placed(sites, _scan(sites, settings, _memberships, f"bucket long, {_MEMBERSHIP}"), "%016x-%d")]
+    reach = settings.min_length + lookahead
+    while not (unfinished := passes[-1].where("runs_on")).isEmpty():
+        reach *= 2
+        sites = _continuations(texts, unfinished, reach)
+        passes.append(_placed(sites, _scan_continuations(sites), "%s-%d"))
+    occurrences = reduce(DataFrame.unionByName, passes).where("complete")
     return occurrences.select(
-        F.format_string("%016x-%d", "bucket", "number").alias("repeat_id"),
-        "length",
-        "occurrences",
-        "complete",
-        f"{KEY}.doc_id",
-        (F.col("offset") + F.col("low")).alias("start"),
+        "repeat_id", "length", "occurrences", "complete", f"{KEY}.doc_id", F.explode("starts").alias("start")
+    )
+
+
+def _placed(sites: DataFrame, memberships: DataFrame, id_format: str) -> DataFrame:
+    """Stage a row for each of the documents' `sites` and each repeat in it, with the offsets at which that `starts`."""
+    repeat = F.struct(*memberships.drop(*_SITE_ID).columns)
+    by_site = memberships.groupBy(*_SITE_ID).agg(F.collect_list(repeat).alias("repeats"))
+    places = join_sparse(sites.select(KEY, *_SITE_ID, "offsets"), by_site, _SITE_ID).select("*", F.inline("repeats"))
+    repeat_id = F.format_string(id_format, "bucket", "number").alias("repeat_id")
+    starts = F.transform("offsets", lambda offset: offset + F.col("low")).alias("starts")
+    return stage(places.select(KEY, repeat_id, "length", "occurrences", "complete", "runs_on", starts))
+
+
+def _continuations(texts: DataFrame, unfinished: DataFrame, reach: int) -> DataFrame:
+    """Sites of the byte `behind` and the `reach` bytes `ahead` of each occurrence, in a bucket for each repeat."""
+
+    def cut(key: dict, text: bytes, wanted: list[dict]) -> Iterator[tuple]:
+        for repeat in wanted:
+            offsets = defaultdict(list)
+            for start in repeat["starts"]:
+                end = start + repeat["length"]
+                offsets[text[max(start - 1, 0) : start], text[end : end + reach], end + reach < len(text)].append(start)
+            facts = repeat["repeat_id"], repeat["length"], repeat["complete"]
+            yield from ((key, starts, *facts, *site) for site, starts in offsets.items())
+
+    repeats = F.collect_set(F.struct("repeat_id", "length", "complete", "starts")).alias("wanted")
+    sites = map_rows(
+        join_sparse(texts, unfinished.groupBy(KEY).agg(repeats), [KEY]),
+        cut,
+        f"{KEY_FIELD}, offsets array<int>, bucket string, known int, reported boolean, "
+        "behind binary, ahead binary, clipped boolean",
     )
+    return stage(sites.withColumn("site", F.xxhash64(*_CONTINUATION)))
+
+
+def _scan_continuations(sites: DataFrame) -> DataFrame:
+    """Sort the different continuations of each repeat, and give their memberships in the longer repeats."""
+
+    def scan(partition: Iterator[tuple]) -> Iterator[tuple]:
+        for (bucket, known, reported), rows in groupby(partition, itemgetter(0, 1, 2)):
+            yield from ((bucket, *row) for row in _longer_memberships(known, reported, (row[3:] for row in rows)))
+
+    alike = sites.groupBy("bucket", "known", "reported", "site", *_CONTINUATION)
+    different = alike.agg(F.sum(F.size("offsets")).alias("weight"))
+    ordered = different.repartition("bucket").sortWithinPartitions("bucket", "ahead", "site")
+    return map_partitions(ordered, scan, f"bucket string, {_MEMBERSHIP}")
+
+
+def _longer_memberships(known: int, reported: bool, continuations: Iterable[tuple]) -> Iterator[tuple]:
+    """Like `_memberships`, after `known` equal bytes that may have been `reported` as a repeat themselves.
+
+    Only neighbours are compared, so the bytes of just two `continuations` are held at a time.
+    """
+    entries, shared, previous = [], [], b""
+    for site, behind, ahead, clipped, weight in continuations:
+        for _ in range(min(weight, 2)):
+            entries.append((site, behind, len(ahead) if clipped else None, weight))
+            shared.append(common_prefix(previous, ahead))
+            previous = ahead
+    for number, (after, low, high) in enumerate(nested_intervals(shared[1:])):
+        sites, preceding, clipped_at, weights = zip(*dict.fromkeys(entries[low:high]), strict=True)
+        left_maximal = b"" in preceding or len(set(preceding)) > 1
+        if left_maximal and (after or not reported):
+            runs_on = [end == after for end in clipped_at]
+            facts = number, 0, known + after, sum(weights), not all(runs_on)
+            yield from ((site, *facts, goes_on) for site, goes_on in zip(sites, runs_on, strict=True))
 
 
 def _sites(texts: DataFrame, settings: RepeatSettings, lookahead: int) -> DataFrame:
@@ -215,7 +282,9 @@ def _covers(repeats: Iterable[Repeat]) -> Iterator[tuple]:
 def _memberships(repeats: Iterable[Repeat]) -> Iterator[tuple]:
     for number, repeat in enumerate(repeat for repeat in repeats if repeat.left_maximal):
         facts = repeat.before + repeat.after, sum(site.weight for site in repeat.sites), repeat.right_maximal
-        yield from ((site.site, number, site.at - repeat.before, *facts) for site in repeat.sites)
+        for site in repeat.sites:
+            runs_on = site.clipped and site.at + repeat.after == len(site.context)
+            yield site.site, number, site.at - repeat.before, *facts, runs_on
 
 
 def _without_pieces(doc_id: int | None, text: bytes, pieces: list[list[int]] | None) -> Iterator[tuple]:

@@ -69,9 +69,8 @@ def test_splitting_crowded_buckets_changes_nothing(spark, as_if_large):
     assert found == list(brute_force(rows, 26))
 
 
-def test_groups_are_exactly_the_maximal_repeats_with_all_their_occurrences(spark):
-    texts = two_letter_texts(12, 60)
-    texts.append(max(texts, key=len))
+def brute_force_groups(texts):
+    """The length and the occurrences of each maximal repeat of 12 bytes or more."""
     places = defaultdict(list)
     for doc_id, text in enumerate(texts):
         for start in range(len(text)):
@@ -82,15 +81,42 @@ def test_groups_are_exactly_the_maximal_repeats_with_all_their_occurrences(spark
         beside = [texts[doc_id][start + shift : start + shift + 1] for doc_id, start in occurrences]
         return "" in beside or len(set(beside)) > 1
 
-    expected = [
+    return sorted(
         (len(repeat), found)
         for repeat, found in places.items()
         if len(found) > 1 and is_diverse(found, -1) and is_diverse(found, len(repeat))
-    ]
-    result = maximal_repeats(documents(spark, numbered(texts)), RepeatSettings(min_length=12), lookahead=60)
+    )
+
+
+def whole_groups(result):
     groups = [(facts, [row[4:] for row in rows]) for facts, rows in groupby(rows_of(result), lambda row: row[:4])]
-    assert sorted((length, found) for (_, length, _, _), found in groups) == sorted(expected)
     assert all(complete and occurrences == len(found) for (_, _, occurrences, complete), found in groups)
+    return sorted((length, found) for (_, length, _, _), found in groups)
+
+
+def test_groups_are_exactly_the_maximal_repeats_with_all_their_occurrences(spark):
+    texts = two_letter_texts(12, 60)
+    texts.append(max(texts, key=len))
+    result = maximal_repeats(documents(spark, numbered(texts)), RepeatSettings(min_length=12), lookahead=60)
+    assert whole_groups(result) == brute_force_groups(texts)
+
+
+def test_a_long_repeat_is_followed_past_the_end_of_a_shorter_one(spark):
+    passage = prose(7, 1_000)[:3_000]
+    rows = numbered([f"A{passage}A", f"B{passage}B", f"C{passage[:1_000]}C"])
+    assert whole_groups(maximal_repeats(documents(spark, [*rows, rows[2]]))) == [
+        (1_000, [(0, 1), (1, 1), (2, 1), (2, 1)]),
+        (1_002, [(2, 0), (2, 0)]),
+        (3_000, [(0, 1), (1, 1)]),
+    ]
+
+
+def test_groups_are_whole_in_split_buckets_and_wherever_a_text_ends(spark):
+    original = prose(6, 40)[:80]
+    texts = [*(original[:end] for end in range(12, 81)), *(reworded(original, seed) for seed in range(20))]
+    texts += [*two_letter_texts(20, 70) * 2, "x" * 70, "xyz" * 25]
+    result = maximal_repeats(documents(spark, numbered(texts)), RepeatSettings(min_length=12, bucket_sites=3))
+    assert whole_groups(result) == brute_force_groups(texts)
 
 
 def test_an_empty_table(spark, tmp_path):
