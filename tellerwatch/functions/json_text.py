@@ -3,6 +3,9 @@
 Spark's parsers stop after the first value and ignore what follows it. A text is therefore parsed as the
 first element of an array whose second element is a *seal* with an unguessable name: only a text that is
 exactly one value lets the parser arrive at it.
+
+They also give up on names of over 50,000 characters and on values nested over 1,000 deep, and then report members as
+absent. Texts from outside therefore go through `within_limits` first.
 """
 
 from __future__ import annotations
@@ -26,6 +29,12 @@ _STANDARD_JSON = {
 }
 _STRING_REST = r'(?:[^"\\]++|\\.)*+"'
 _NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][-+]?[0-9]++)?+"
+_NAME_OR_OTHER = rf'(?s)"{_STRING_REST}(?:[ \t\r\n]*+:)?|[^"]++|".*+'
+_UP_TO_BRACKET = rf'\G(?:"{_STRING_REST}|[^"\[\]{{}}]++)*+[\[\]{{}}]'
+
+_SURELY_WITHIN_LIMITS = 1_000
+_LONGEST_KEPT_NAME = 10_000
+_KEPT_LEVELS = 2
 
 # How `from_json` prints a value that is not a string when it is asked for a string.
 _PRINTED_VALUE = r'[-+.0-9eE]+|true|false|"-?Infinity"|\{.*\}|\[.*\]'
@@ -39,6 +48,29 @@ def json_texts(text: Column, names: Sequence[str]) -> Column:
     return _unsealed(F.from_json(_sealed(text), _layout(names), _STANDARD_JSON))
 
 
+def within_limits(text: Column) -> Column:
+    """`text` itself if Spark's parsers can take it; else an object with the same two top levels, or null if it is broken.
+
+    In such a stand-in, deeper arrays and objects are empty, and very long names are replaced; see `long_names`.
+    """
+
+    def stand_in(piece: Column) -> Column:
+        return F.coalesce(F.concat(F.lit('"'), _alias(_long_name(piece)), F.lit('":')), piece)
+
+    def if_sound(json: Column) -> Column:
+        return F.when(json_texts(json, []).isNotNull(), _top_levels(json))
+
+    with_short_names = F.array_join(F.transform(_pieces(text, _NAME_OR_OTHER), stand_in), "")
+    is_refused = (F.octet_length(text) > _SURELY_WITHIN_LIMITS) & _is_object(text) & F.json_object_keys(text).isNull()
+    return F.when(is_refused, let(with_short_names, if_sound)).otherwise(text)
+
+
+def long_names(text: Column) -> Column:
+    """A map from the names that `within_limits` puts into a stand-in for `text` to the real ones."""
+    names = F.array_distinct(F.array_compact(F.transform(_pieces(text, _NAME_OR_OTHER), _long_name)))
+    return F.map_from_entries(F.transform(names, lambda name: F.struct(_alias(name), name)))
+
+
 def tagged(text: Column) -> Column:
     """JSON `text` with `STRING_TAG` before the content of every string and name, and each number quoted and tagged.
 
@@ -56,7 +88,7 @@ def untagged(value: Column, tag: str) -> Column:
 
 def if_json_string(member: Column, text: Column, name: str) -> Column:
     """A `member` of `json_texts` if it is a string in `text`. Only one that looks otherwise is parsed again."""
-    is_string = F.schema_of_variant(F.from_json(text, f"`{name}` variant")[name]) == "STRING"
+    is_string = F.schema_of_variant(F.from_json(text, f"`{name}` variant", _STANDARD_JSON)[name]) == "STRING"
     return F.when(full_match(member, _PRINTED_VALUE), F.when(is_string, member)).otherwise(member)
 
 
@@ -65,9 +97,41 @@ def sorted_json(mapping: Column) -> Column:
     return F.to_json(F.map_from_entries(F.sort_array(F.map_entries(mapping))))
 
 
+def _pieces(text: Column, pattern: str) -> Column:
+    return F.regexp_extract_all(text, F.lit(pattern), 0)
+
+
+def _long_name(piece: Column) -> Column:
+    """The unescaped name in a piece that is a very long, sound name with its colon; else null."""
+    may_be_one = (F.octet_length(piece) > _LONGEST_KEPT_NAME) & piece.startswith('"') & piece.endswith(":")
+    as_value = F.when(may_be_one, F.concat(F.lit("["), F.rtrim(piece, F.lit(":")), F.lit("]")))
+    names = F.from_json(as_value, "array<string>", _STANDARD_JSON)
+    return F.get(F.filter(names, lambda name: F.length(name) > _LONGEST_KEPT_NAME), 0)
+
+
+def _alias(name: Column) -> Column:
+    return F.concat(F.lit("@"), F.sha2(name, 256))
+
+
+def _top_levels(json: Column) -> Column:
+    """Sound `json` without the content of its deeper brackets."""
+
+    def step(so_far: Column, piece: Column) -> Column:
+        depth, kept, bracket = so_far["depth"], so_far["kept"], piece.substr(-1, 1)
+        after = depth + F.when(bracket.isin("[", "{"), 1).otherwise(-1)
+        added = F.when(depth <= _KEPT_LEVELS, piece).when(after <= _KEPT_LEVELS, bracket)
+        return F.struct(after.alias("depth"), F.coalesce(F.concat(kept, added), kept).alias("kept"))
+
+    start = F.struct(F.lit(0).alias("depth"), F.lit("").alias("kept"))
+    return F.aggregate(_pieces(json, _UP_TO_BRACKET), start, step)["kept"]
+
+
+def _is_object(text: Column) -> Column:
+    return F.ltrim(text, F.lit(" \t\r\n")).startswith("{")
+
+
 def _sealed(text: Column) -> Column:
-    is_object = F.ltrim(text, F.lit(" \t\r\n")).startswith("{")
-    return F.when(is_object, F.concat(F.lit("["), text, F.lit(f',{{"{_SEAL}":"end"}}]')))
+    return F.when(_is_object(text), F.concat(F.lit("["), text, F.lit(f',{{"{_SEAL}":"end"}}]')))
 
 
 def _layout(names: Sequence[str]) -> str:

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tellerwatch.functions.expressions import any_of, evaluate_once
-from tellerwatch.functions.json_text import if_json_string, json_texts
+from tellerwatch.functions.json_text import if_json_string, json_texts, within_limits
 from tellerwatch.functions.text import byte_length
 from tellerwatch.functions.times import instant, parse_rfc3339, utc_day
 from tellerwatch.names import SERVICES
@@ -35,8 +35,8 @@ def structure(lines: DataFrame) -> DataFrame:
 
     No line is dropped. One that is not a JSON object, or whose time is invalid, keeps the time it was collected.
     """
-    line, members = F.col("log_line"), F.col("_members")
-    named = lines.withColumn("container", container_name())
+    line, members = F.col("_json"), F.col("_members")
+    named = lines.withColumns({"container": container_name(), "_json": within_limits(F.col("log_line"))})
     parsed = named.withColumn("_members", json_texts(line, ["timestamp", *_MEMBERS.values()]))
     timed = evaluate_once(parsed, _members=members, log_ts=F.coalesce(parse_rfc3339(members["timestamp"]), "ts"))
     texts = [if_json_string(members[name], line, name).alias(column) for column, name in _MEMBERS.items()]

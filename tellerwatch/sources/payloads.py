@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tellerwatch import names
 from tellerwatch.functions.expressions import any_of, evaluate_once, first_match, let
 from tellerwatch.functions.ids import UUID_PATTERN
-from tellerwatch.functions.json_text import NUMBER_TAG, STRING_TAG, json_texts, tagged, untagged
+from tellerwatch.functions.json_text import NUMBER_TAG, STRING_TAG, json_texts, long_names, tagged, untagged, within_limits
 from tellerwatch.functions.text import full_match, utf8_text
 
 # What `decode` and `refuse` can find, from worst to best.
@@ -32,7 +32,7 @@ CURRENT = "CURRENT"
 
 _END_OF_9999_MILLIS = 253_402_300_799_999
 _STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+"'
-_ENTRY = f"{_STRING}:{_STRING}"
+_ENTRY = rf'"[^"\\\x00-\x1f]{{0,1000}}+":{_STRING}'
 _PLAIN_MONEY = r"-?(?:0|[1-9][0-9]{0,11})(?:\.[0-9]{1,2})?"
 _NUMBER_PARTS = rf"^{NUMBER_TAG}(-?)([0-9]*+)\.?([0-9]*+)[eE]?(.*)"
 
@@ -103,11 +103,16 @@ def _text_map(value: Column) -> Column:
     def without_tags(entries: Column) -> Column:
         all_text = F.forall(F.map_values(entries), lambda entry: entry.isNull() | entry.startswith(STRING_TAG))
         texts = F.transform_values(entries, lambda _, entry: _text(entry))
-        return F.when(all_text, F.transform_keys(texts, lambda key, _: _text(key)))
+        real_names = long_names(F.col("_tagged"))
+        return F.when(all_text, F.transform_keys(texts, lambda key, _: let(_real_name(key, real_names), _text)))
 
     return let(_tagged_map(value), without_tags)
 
 
+def _real_name(name: Column, real_names: Column) -> Column:
+    return F.when(name.startswith(STRING_TAG), name).otherwise(real_names[name])
+
+
 def _has_repeats(keys: Column) -> Column:
     return ~F.array_distinct(keys).eqNullSafe(keys)
 
@@ -196,9 +201,9 @@ def decode_trusted(records: DataFrame, fields: Sequence[Field]) -> DataFrame:
     return rows.select(*records.columns, *_stored_values(fields, F.col("_values")))
 
 
-def without_spare_bytes(decoded: DataFrame) -> DataFrame:
-    """Drop the bytes of the accepted rows, which are no longer needed, before a `decode` result is stored."""
-    return decoded.withColumn("payload", F.when(~is_well_formed(), F.col("payload")))
+def without_spare_bytes(decoded: DataFrame, *others: str) -> DataFrame:
+    """Clear the accepted rows' payloads, and their columns `others`, before a `decode` result is stored."""
+    return decoded.withColumns({name: F.when(~is_well_formed(), F.col(name)) for name in ("payload", *others)})
 
 
 def is_well_formed() -> Column:
@@ -241,7 +246,8 @@ def _reading_steps(fields: tuple[Field, ...]) -> dict[str, Column]:
     return {
         "_text": utf8_text(F.col("payload")),
         "_plain": F.from_json(F.when(full_match(text, _plain_pattern(fields)), text), _layout(fields)),
-        "_members": F.when(~is_plain, let(tagged(text), read)),
+        "_tagged": F.when(~is_plain, tagged(text)),
+        "_members": F.when(F.col("_tagged").isNotNull(), let(within_limits(F.col("_tagged")), read)),
         "_values": F.when(is_plain, plain).when(members.isNotNull(), let(members, check)),
     }
 

@@ -42,7 +42,7 @@ def test_six_alert_rules_share_one_scan_of_their_metrics(plan_of):
 
 def test_a_filter_on_decoded_fields_does_not_repeat_the_parsing(plan_of):
     plan = plan_of(alerts.notification_counts)
-    assert (plan.count("from_json(StructField"), plan.count("from_json(ArrayType")) == (1, 1)
+    assert (plan.count("from_json(StructField"), plan.count("StructField(salert_id")) == (1, 1)
     assert "EqualTo(topic,bank.notifications.v1)" in plan
     assert "Python" not in plan + plan_of(logs.service_errors)
 

@@ -37,10 +37,14 @@ def test_only_top_level_strings_of_whole_objects_are_taken(spark):
         '[{"level":"ERROR"}]': None,
         "{'level':'ERROR'}": None,
         "": None,
+        f'{{"{"k" * 50_001}":1,"level":"ERROR"}}': "ERROR",
+        f'{{"message":{"[" * 1100}{"]" * 1100},"level":"30"}}': "30",
+        f'{{"x":{"9" * 1100},"level":"30"}}': "30",
+        f'{{"level":{"[" * 1100}"ERROR"{"]" * 1100}}}': None,
     }
     lines = lines_of(spark, levels)
     assert dict(rows_of(logs.structure(lines), "log_line", "level")) == levels
-    assert values_of(logs.service_errors(lines), "level") == ["ERROR", "WARN"]
+    assert values_of(logs.service_errors(lines), "level") == ["ERROR", "ERROR", "WARN"]
 
 
 def test_a_line_has_its_own_time_only_if_that_is_valid_rfc_3339(spark):

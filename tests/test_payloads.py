@@ -12,6 +12,8 @@ from tests.support import assert_same_rows, frame, rows_of, values_of
 GOOD = compact_json(transaction_document())
 ACCEPTED = ("DEFAULTED", None)
 UNREADABLE = ("UNREADABLE", None)
+DEEP = b"[" * 1100 + b"]" * 1100
+LONG = "k" * 50_001
 
 
 def changed(**members):
@@ -70,6 +72,19 @@ CASES = [
     (changed(txn_id=uid(1) + "\n"), ("WRONG_TYPE", "txn_id")),
     (changed(type="debit", currency=840), ("WRONG_TYPE", "currency")),
     (changed(geo_region=7), ("WRONG_TYPE", "geo_region")),
+    (GOOD.replace(b"null", DEEP), ("WRONG_TYPE", "merchant_id")),
+    (GOOD.replace(b"null", b'{"amount":' * 1100 + b'"]}"' + b"}" * 1100), ("WRONG_TYPE", "merchant_id")),
+    (with_member(b'"metadata":{"a":' + DEEP + b"}"), ("WRONG_TYPE", "metadata")),
+    (with_member(b'"x":' + DEEP + b',"amount":99999'), UNREADABLE),
+    (with_member(b'"x":' + DEEP.replace(b"[]", b"[1,]")), UNREADABLE),
+    (with_member(b'"x":' + DEEP.replace(b"[]", b"[}")), UNREADABLE),
+    (with_member(b'"x":' + b"[" * 50_000 + b"]" * 50_000 + b',"geo_region":"north"'), ("CURRENT", None)),
+    (changed(metadata={LONG: "x"}), ACCEPTED),
+    (changed(metadata={LONG: 1}), ("WRONG_TYPE", "metadata")),
+    (changed(**{LONG: {LONG: 1}, LONG + "2": 2}), ACCEPTED),
+    (with_member(f'"{LONG}":1,"\\u006b{LONG[1:]}" :2'.encode()), UNREADABLE),
+    (with_member(f'"metadata":{{"{LONG}":"a","{LONG}":"a"}}'.encode()), UNREADABLE),
+    (with_member(f'"{LONG}\\x":1'.encode()), UNREADABLE),
 ]
 
 
@@ -97,6 +112,12 @@ def test_amounts_keep_their_exact_value_however_they_are_written(spark):
     assert rows_of(decoded, "offset_no", "amount") == list(enumerate(map(Decimal, texts)))
 
 
+def test_very_long_metadata_keys_are_kept_whole(spark):
+    metadata = {LONG: "a", f'é"{LONG}': None, "short": LONG}
+    decoded = payloads.decode(records_of(spark, [changed(metadata=metadata)]), payloads.TRANSACTION).first()
+    assert (decoded.metadata, decoded.amount) == (metadata, Decimal("50.25"))
+
+
 def test_a_guard_that_cannot_be_evaluated_refuses_the_row(spark):
     decoded = payloads.decode(records_of(spark, [GOOD, changed(merchant_id="M-1")]), payloads.TRANSACTION)
     guarded = payloads.refuse(decoded, {"known merchant": F.col("merchant_id").startswith("M-")})
