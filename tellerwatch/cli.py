@@ -12,25 +12,36 @@ from decimal import Decimal, InvalidOperation
 from pyspark.sql import DataFrame, SparkSession
 
 from tellerwatch.jobs.accounts import seed_accounts
+from tellerwatch.jobs.archives import merge_archives
 from tellerwatch.jobs.detection import backfill_alerts
-from tellerwatch.jobs.housekeeping import expire_logs, expire_records
+from tellerwatch.jobs.housekeeping import expire_records
+from tellerwatch.jobs.migration import migrate_topic
 from tellerwatch.jobs.store import Store
 from tellerwatch.jobs.store_reports import incident_report
 from tellerwatch.jobs.transactions import publish_transactions
+from tellerwatch.names import DETECTOR, PRODUCER, TRANSACTION_TOPIC
+from tellerwatch.operators import velocity
 from tellerwatch.operators.fraud_rules import DEFAULT_SETTINGS, DetectorSettings
 from tellerwatch.operators.retention import STANDARD_POLICY
 from tellerwatch.plans import catalog
 from tellerwatch.session import build_session
-from tellerwatch.sources import schemas
+from tellerwatch.sources import rewrites, schemas
 from tellerwatch.sources.inputs import has_table, read_table, stream_table
+from tellerwatch.sources.segments import BATCH_RECORDS
 from tellerwatch.sources.tables import Table
-from tellerwatch.streaming.consumer import STEP_RECORDS
+from tellerwatch.streaming.detector import Detector, read_state
 from tellerwatch.streaming.flow import Services
 from tellerwatch.streaming.monitoring import AlertMonitor
 from tellerwatch.streaming.operations import LogCollector
+from tellerwatch.streaming.producer import MAX_METADATA_BYTES, Producer
 from tellerwatch.streaming.runner import start_repeating
 
-_REPORTS = {"totals": Store.totals, "lag": Store.lag, "dead-letters": Store.dead_letters}
+_REPORTS = {
+    "totals": Store.totals,
+    "lag": Store.lag,
+    "dead-letters": Store.dead_letters,
+    "state": lambda store: read_state(store.spark, store.checkpoint(DETECTOR)),
+}
 
 
 @dataclass(frozen=True)
@@ -84,6 +95,20 @@ def publish(workspace: Workspace, args: argparse.Namespace) -> int:
     return int(report.failed > 0)
 
 
+def produce(workspace: Workspace, args: argparse.Namespace) -> None:
+    """Publish the decoded transactions as a stream, each file once, and log the counters after every batch."""
+    producer = Producer(workspace.store().topics, workspace.checkpoint(PRODUCER), args.max_metadata_bytes)
+    counters = producer.run(stream_table(workspace.spark, workspace.data, "bank_txns", args.max_files), every=args.every)
+    print(f"{counters.sent} sent, {counters.failed} failed in all")
+
+
+def restore(workspace: Workspace, args: argparse.Namespace) -> None:
+    """Rebuild the velocity history from the decoded transactions, for a detector that has no checkpoint."""
+    store, settings = workspace.store(), _settings(args)
+    history = velocity.latest_times(workspace.table("bank_txns"), settings.window_seconds, settings.limit)
+    Detector(store.topics, store.checkpoint(DETECTOR), settings).restore(history)
+
+
 def detect(workspace: Workspace, args: argparse.Namespace) -> None:
     """Run the fraud detector over the raw transactions from its committed positions on."""
     _once_or_repeatedly(workspace, args, _services(workspace, args).detect)
@@ -109,7 +134,7 @@ def recover(workspace: Workspace, args: argparse.Namespace) -> None:
 
 
 def inspect(workspace: Workspace, args: argparse.Namespace) -> None:
-    """Show a store's topic totals, consumer lag or dead letters, without changing it."""
+    """Show a store's topic totals, consumer lag, dead letters or detector state, without changing it."""
     _present(_REPORTS[args.report](workspace.store()), args)
 
 
@@ -132,15 +157,35 @@ def expire(workspace: Workspace, args: argparse.Namespace) -> None:
     """Apply retention to one topic or to the log table, and list the folders that are no longer needed."""
     now = args.now or datetime.now(timezone.utc)
     if args.logs:
-        table = workspace.logs().table
-        expire_logs(table, now).show(truncate=False)
+        workspace.logs().expire(now).show(truncate=False)
+        obsolete = workspace.logs().expired_folders()
     else:
         table = workspace.store().topics.table(args.topic)
         expire_records(table, STANDARD_POLICY, now).show(truncate=False)
-    for folder in table.obsolete_folders():
+        obsolete = rewrites.retired_folders(table)
+    for folder in obsolete:
         print(f"obsolete: {folder}")
 
 
+def compact(workspace: Workspace, args: argparse.Namespace) -> None:
+    """Merge the small batches of the ledger and of the committed positions."""
+    workspace.store().compact()
+
+
+def migrate(workspace: Workspace, args: argparse.Namespace) -> None:
+    """Copy a topic to a new one with another number of partitions, and carry a group's position over."""
+    store = workspace.store()
+    copies = migrate_topic(store.topics, store.commits, args.topic, args.target, args.partitions, args.group, args.now)
+    copies.groupBy("partition_no", "committed_offset").count().orderBy("partition_no").show(args.partitions)
+
+
+def merge(workspace: Workspace, args: argparse.Namespace) -> None:
+    """Merge transaction tables of several schema versions into one of the newest, and quarantine the rest."""
+    tables = {name: f"{workspace.data}/{name}.parquet" for name in args.tables}
+    for rows in merge_archives(workspace.spark, tables, f"{workspace.folder}/archive"):
+        rows.groupBy("source", "status").count().orderBy("source", "status").show(truncate=False)
+
+
 def monitor(workspace: Workspace, args: argparse.Namespace) -> None:
     """Evaluate the alert rules over the metric samples."""
     alerts = AlertMonitor(workspace.spark, f"{workspace.folder}/monitoring")
@@ -157,7 +202,8 @@ def collect_logs(workspace: Workspace, args: argparse.Namespace) -> None:
 
 def build_parser() -> argparse.ArgumentParser:
     """The parser for all commands."""
-    shown, job, rules, idle, stream, ordered, unordered = (argparse.ArgumentParser(add_help=False) for _ in range(7))
+    groups = (argparse.ArgumentParser(add_help=False) for _ in range(7))
+    shown, job, rules, detector, stream, ordered, unordered = groups
     shown.add_argument("--rows", type=int, default=50, help="most rows to show")
     shown.add_argument("--out", help="new folder to write all rows to instead, as Parquet")
     job.add_argument("--store", required=True, help="folder for tables, topics and checkpoints")
@@ -166,8 +212,9 @@ def build_parser() -> argparse.ArgumentParser:
     rules.add_argument("--limit", type=int, default=DEFAULT_SETTINGS.limit, help="count within the window to alert at")
     rules.add_argument("--window-seconds", type=int, default=DEFAULT_SETTINGS.window_seconds)
     stream.add_argument("--every", help='keep running at this interval, such as "1 minute"; else stop when caught up')
-    idle.add_argument("--idle-hours", type=float, help="drop keys idle this long from the velocity history")
-    ordered.add_argument("--step-records", type=int, default=STEP_RECORDS, help="most records between two commits")
+    detector.add_argument("--topic", default=TRANSACTION_TOPIC, help="topic of the raw transactions")
+    detector.add_argument("--idle-hours", type=float, help="drop keys idle this long from the velocity history")
+    ordered.add_argument("--step-records", type=int, default=BATCH_RECORDS, help="most records between two commits")
     unordered.add_argument("--max-files", type=int, help="most input files per micro-batch")
 
     parser = argparse.ArgumentParser(prog="tellerwatch", description=__doc__)
@@ -186,10 +233,13 @@ def build_parser() -> argparse.ArgumentParser:
     querying.set_defaults(store=None)
     command(seed, job).add_argument("--pool-size", type=int, default=200)
     command(publish, job).add_argument("--label", help="name of this load; publishing it again sends nothing")
-    command(detect, job, rules, idle, stream, ordered)
+    producing = command(produce, job, stream, unordered)
+    producing.add_argument("--max-metadata-bytes", type=int, default=MAX_METADATA_BYTES, help="larger sends fail")
+    command(restore, job, rules)
+    command(detect, job, rules, detector, stream, ordered)
     command(notify, job, stream, ordered)
-    command(catch_up, job, rules, idle, stream, ordered)
-    command(recover, job, rules, idle, ordered)
+    command(catch_up, job, rules, detector, stream, ordered)
+    command(recover, job, rules, detector, ordered)
     command(inspect, job, shown).add_argument("report", choices=_REPORTS)
     command(backfill, job, rules)
     replaying = command(replay, job)
@@ -200,6 +250,13 @@ def build_parser() -> argparse.ArgumentParser:
     expiring = command(expire, job).add_mutually_exclusive_group(required=True)
     expiring.add_argument("--topic")
     expiring.add_argument("--logs", action="store_true")
+    command(compact, job)
+    migrating = command(migrate, job)
+    migrating.add_argument("--topic", default=TRANSACTION_TOPIC, help="topic to copy")
+    migrating.add_argument("--target", required=True, help="new topic")
+    migrating.add_argument("--partitions", type=int, required=True, help="partitions of the new topic")
+    migrating.add_argument("--group", default=DETECTOR, help="consumer group whose position moves along")
+    command(merge, job).add_argument("tables", nargs="+", metavar="NAME", help="table in the data folder")
     command(monitor, job, stream, unordered)
     command(collect_logs, job, stream, unordered)
     return parser

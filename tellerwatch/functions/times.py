@@ -5,7 +5,7 @@ Everything works on epoch numbers, so the session's time zone never changes a re
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
+from datetime import date, datetime, timezone
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -26,6 +26,11 @@ def instant(moment: datetime | None = None) -> Column:
     return F.lit(moment if moment.tzinfo else moment.replace(tzinfo=timezone.utc))
 
 
+def utc_date(moment: datetime) -> date:
+    """The UTC date of `moment`, which is in UTC if it has no zone."""
+    return (moment.astimezone(timezone.utc) if moment.tzinfo else moment).date()
+
+
 def plus_seconds(ts: Column, seconds: Column | int) -> Column:
     """`ts` moved by elapsed seconds, which daylight saving does not stretch."""
     return F.timestamp_micros(F.unix_micros(ts) + F.lit(seconds).cast("long") * MICROS_PER_SECOND)

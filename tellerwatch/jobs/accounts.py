@@ -10,14 +10,15 @@ from pyspark.sql import functions as F
 from tellerwatch.functions.times import instant
 from tellerwatch.operators import change_feed, constraints, traffic
 from tellerwatch.sources import schemas
+from tellerwatch.sources.rewrites import save_snapshot
 from tellerwatch.sources.scratch import materialize, scratch_scope
-from tellerwatch.sources.tables import Table, save_snapshot
+from tellerwatch.sources.tables import Table
 
 
 def seed_accounts(accounts: Table, pool_size: int, now: datetime | None = None) -> DataFrame:
     """Insert the pool accounts that the table lacks, and return them. Existing rows are never touched."""
     pool = traffic.account_pool(accounts.spark, pool_size, now)
-    return accounts.read_commits(accounts.append(pool.join(accounts.read(), "account_id", "left_anti")))
+    return accounts.read_batches(accounts.append(pool.join(accounts.read(), "account_id", "left_anti")))
 
 
 @scratch_scope()
@@ -44,18 +45,19 @@ def capture_changes(
     """
     feed = Table(extract.sparkSession, f"{path}/feed", schemas.ACCOUNT_CHANGE)
 
-    def append(changes: DataFrame) -> None:
-        stamped = changes.withColumns({"seq": F.lit(feed.version()), "changed_at": instant(now)})
+    def append(changes: DataFrame, seq: int) -> None:
+        stamped = changes.withColumns({"seq": F.lit(seq), "changed_at": instant(now)})
         feed.append(stamped.sortWithinPartitions("account_id"))
 
-    if feed.version():
-        accounts = change_feed.compact(feed.read())
+    last_seq = 0
+    if feed.labels():
+        accounts, last_seq = change_feed.compact(feed.read()), feed.read().agg(F.max("seq")).first()[0] or 0
     else:
-        append(change_feed.snapshot_reads(accounts))
+        append(change_feed.snapshot_reads(accounts), last_seq)
 
     settled = materialize(change_feed.settle_extract(extract))
     conflicting = extract.join(settled.where(~F.col("is_usable")), "account_id", "left_semi")
     unidentified = extract.where(F.col("account_id").isNull())
     quarantine = save_snapshot(conflicting.unionByName(unidentified), f"{path}/quarantine")
-    append(change_feed.diff_snapshots(accounts, settled))
+    append(change_feed.diff_snapshots(accounts, settled), last_seq + 1)
     return feed.read(), quarantine

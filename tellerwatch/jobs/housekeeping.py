@@ -1,31 +1,43 @@
 """Retention of stored topics and logs.
 
-Expiry retires whole days and rewrites only what stays of a day that it cuts. The retired folders are listed by
-`Table.obsolete_folders`; deleting them, once no reader needs them, is left to the operator.
+Expiry sets whole days aside and rewrites only what stays of the day that it cuts. `rewrites.retired_folders` lists what
+was set aside; deleting it is left to the operator.
 """
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tellerwatch.functions.times import instant
+from tellerwatch.functions.times import instant, utc_date
 from tellerwatch.operators import logs, retention
 from tellerwatch.operators.retention import RetentionPolicy
+from tellerwatch.sources import rewrites
+from tellerwatch.sources.scratch import materialize
 from tellerwatch.sources.tables import Table
+from tellerwatch.sources.topics import TopicTable
 
 
 def expire_records(records: Table, policy: RetentionPolicy, now: datetime) -> DataFrame:
-    """Keep only the records within their topic's retention, unchanged, and report what went and what stays."""
-    before = records.read()
-    records.remove(policy.has_expired(instant(now)))
-    return retention.expiry_report(before, policy, now)
+    """Keep only the records within their topic's retention, unchanged, and report what went and what stays.
+
+    The table may hold one topic or several. Of the days that cannot expire, only positions and times are read.
+    """
+    rewrites.finish_interrupted(records)
+    days = policy.shortest_days(records.topic if isinstance(records, TopicTable) else None)
+    last_day = date.min if days is None else utc_date(now - timedelta(days=days))
+    recent = records.read(F.col("day") > last_day).drop("payload")
+    before = records.read(F.col("day") <= last_day).unionByName(recent, allowMissingColumns=True)
+    report = materialize(retention.expiry_report(before, policy, now))
+    rewrites.expire(records, policy.has_expired(instant(now)), last_day)
+    return report
 
 
 def expire_logs(lines: Table, now: datetime, keep: timedelta = logs.RETENTION) -> DataFrame:
     """Keep only the structured lines whose own time is within `keep`, and report the volumes."""
-    before = lines.read()
-    lines.remove(F.col("log_ts") < instant(now - keep))
-    return logs.expiry_report(before, now - keep)
+    rewrites.finish_interrupted(lines)
+    report = materialize(logs.expiry_report(lines.read(), now - keep))
+    rewrites.expire(lines, F.col("log_ts") < instant(now - keep), utc_date(now - keep))
+    return report

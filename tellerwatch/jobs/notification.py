@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 from datetime import datetime
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from tellerwatch.names import ALERT_TOPIC, DEAD_LETTER_SUFFIX, NOTIFICATION_TOPI
 from tellerwatch.operators import dead_letters, ingestion
 from tellerwatch.operators.picks import first_per_key
 from tellerwatch.sources import payloads, schemas
+from tellerwatch.sources.bucketed import BucketedTable
 from tellerwatch.sources.scratch import materialize, relevant_to, scratch_scope
 from tellerwatch.sources.tables import Outbox, Table
 from tellerwatch.sources.topics import TopicStore
@@ -27,22 +29,31 @@ _INGESTED_ALERT = f"""
     {ALERT_ROW}, consumer_group string, topic string, partition_no int, offset_no bigint,
     notification_id string, customer_id string, channel string, status string
 """
+_PARKED_DELIVERY = f"{schemas.ALERT_DELIVERY}, topic string, place string"
+
+
+class _Ledger(Outbox, BucketedTable):
+    """Ingested alerts: looked up by id, and each batch published once."""
 
 
 class AlertStore:
     """A consumer group's ledger, alert table and notification table.
 
     Marker, alert and notification are one-to-one, so they are stored as one row and the three tables are
-    views of it: no crash can leave one without the others. `earlier_markers` is a ledger from before the
-    store existed. Deliveries for unknown accounts get no marker and are parked until `recover` succeeds.
+    views of it: no crash can leave one without the others. Deliveries for unknown accounts get no marker and are
+    parked until `recover` succeeds.
+
+    The ledger never expires, so it is bucketed by alert id and no batch shuffles it. `earlier_markers` is a ledger
+    from before the store existed; the first ingestion stores the group's ids from it in buckets too.
     """
 
     def __init__(
         self, spark: SparkSession, path: str, earlier_markers: DataFrame | None = None, group: str = NOTIFIER
     ) -> None:
         self.group = group
-        self.ingested = Outbox(spark, f"{path}/ingested", _INGESTED_ALERT, lookup_by=["alert_id"])
-        self.parked = Table(spark, f"{path}/parked", f"{schemas.ALERT_DELIVERY}, topic string", lookup_by=POSITION)
+        self.ingested = _Ledger(spark, f"{path}/ingested", _INGESTED_ALERT, "alert_id")
+        self.parked = BucketedTable(spark, f"{path}/parked", _PARKED_DELIVERY, "place")
+        self._inherited = BucketedTable(spark, f"{path}/inherited/{quote(group, safe='')}", "alert_id string", "alert_id")
         self._earlier_markers = earlier_markers
 
     def ledger(self) -> DataFrame:
@@ -70,7 +81,11 @@ class AlertStore:
 
     def waiting(self) -> DataFrame:
         """The parked deliveries whose alert has still not been ingested."""
-        return ingestion.unprocessed(self.parked.read(), self.ledger(), self.group)
+        return self.unprocessed(self.parked.read().drop("place"))
+
+    def unprocessed(self, alerts: DataFrame) -> DataFrame:
+        """The `alerts` for which the group has no marker."""
+        return alerts.join(self._marked_among(alerts, alerts.count()), "alert_id", "left_anti")
 
     @scratch_scope()
     def ingest(
@@ -89,16 +104,17 @@ class AlertStore:
         if "topic" not in deliveries.columns:
             deliveries = deliveries.withColumn("topic", F.lit(ALERT_TOPIC))
         matched = materialize(ingestion.with_holder(deliveries, accounts))
+        count, known = matched.agg(F.count("*"), F.count_if("is_known")).first()
         firsts = first_per_key(matched.where("is_known"), ["alert_id"], order)
-        new = firsts.join(self._marked_among(matched.select("alert_id")), "alert_id", "left_anti")
+        new = firsts.join(self._marked_among(matched, count), "alert_id", "left_anti")
         rows = ingestion.with_notification(ingestion.alert_rows(new, now))
-        commit = self.ingested.append(rows.withColumn("consumer_group", F.lit(self.group)), label)
+        label = self.ingested.append(rows.withColumn("consumer_group", F.lit(self.group)), label)
 
-        unknown, place = matched.where(~F.col("is_known")), ["topic", *POSITION]
-        if unknown.count():
-            already_parked = self.parked.read_matching(unknown.select(place))
-            self.parked.append(unknown.dropDuplicates(place).join(already_parked, place, "left_anti"), label)
-        return self.ingested.read_commits(commit)
+        if known < count:
+            unknown = matched.where(~F.col("is_known")).withColumn("place", F.concat_ws(":", "topic", *POSITION))
+            already_parked = self.parked.read_matching(unknown, count - known).select("place")
+            self.parked.append(unknown.dropDuplicates(["place"]).join(already_parked, "place", "left_anti"), label)
+        return self.ingested.read_batches(label)
 
     def recover(self, accounts: DataFrame, now: datetime | None = None) -> DataFrame:
         """Retry each waiting alert's first delivery against `accounts`: RECOVERED or STILL_UNKNOWN."""
@@ -113,23 +129,23 @@ class AlertStore:
     def publish(self, topics: TopicStore, now: datetime | None = None) -> int:
         """Publish one event, keyed by customer, for each stored notification that has none yet."""
         published = 0
-        for commit in self.ingested.pending():
-            events = self.ingested.read_commits(commit).select(
+        for label in self.ingested.pending():
+            events = self.ingested.read_batches(label).select(
                 *POSITION,
                 "alert_id",
                 F.col("customer_id").alias("record_key"),
                 payloads.encode(payloads.NOTIFICATION).alias("payload"),
             )
-            published += topics.append(NOTIFICATION_TOPIC, events, [*POSITION, "alert_id"], commit.label, now)
-            self.ingested.mark_forwarded(commit)
+            published += topics.append(NOTIFICATION_TOPIC, events, [*POSITION, "alert_id"], label, now)
+            self.ingested.mark_forwarded(label)
         return published
 
-    def _marked_among(self, ids: DataFrame) -> DataFrame:
-        marked = self.ingested.read_matching(ids).where(F.col("consumer_group") == self.group).select("alert_id")
-        if self._earlier_markers is None:
-            return marked
-        earlier = ingestion.markers_of(self._earlier_markers, self.group).select("alert_id")
-        return marked.union(relevant_to(ids, earlier))
+    def _marked_among(self, alerts: DataFrame, count: int) -> DataFrame:
+        stored = self.ingested.read_matching(alerts, count)
+        marked = stored.where(F.col("consumer_group") == self.group).select("alert_id")
+        if self._earlier_markers is not None:
+            self._inherited.append(ingestion.markers_of(self._earlier_markers, self.group), "markers")
+        return marked.union(self._inherited.read_matching(alerts, count))
 
 
 def ingest_backlog(

@@ -6,18 +6,19 @@ import logging
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tellerwatch.functions.expressions import all_of
 from tellerwatch.functions.headers import origin_headers
+from tellerwatch.functions.text import byte_length
 from tellerwatch.names import DEAD_LETTER_SUFFIX, POSITION, TRANSACTION_TOPIC
 from tellerwatch.operators import dead_letters, traffic
 from tellerwatch.operators.skew import on_all_cores
-from tellerwatch.sources import payloads, schemas
+from tellerwatch.sources import payloads
+from tellerwatch.sources.rewrites import save_snapshot
 from tellerwatch.sources.scratch import materialize, scratch_scope
-from tellerwatch.sources.tables import Table, save_snapshot
-from tellerwatch.sources.topics import TopicStore
+from tellerwatch.sources.topics import TARGET, TopicStore
 
 log = logging.getLogger(__name__)
 
@@ -34,22 +35,38 @@ class SendReport:
 def publish_transactions(transactions: DataFrame, topics: TopicStore, label: str | None = None) -> SendReport:
     """Append transaction records to the transaction topic, keyed by account and in the order of their positions.
 
-    Each record keeps its time, and its headers name the position it came from. Publishing under a `label`
-    that was used before sends nothing.
+    Both totals come from the count that numbering the records needs anyway. Publishing under a `label` that was used
+    before sends nothing.
+    """
+    counts = topics.send(transaction_messages(transactions), POSITION, label)
+    report = SendReport(counts[TRANSACTION_TOPIC], counts[None], transactions.where(~can_be_sent()))
+    log.info("published transactions: %d sent, %d failed", report.sent, report.failed)
+    return report
+
+
+def transaction_messages(transactions: DataFrame, max_metadata_bytes: int | None = None) -> DataFrame:
+    """Transactions as messages keyed by account. One that cannot be sent has no target topic.
+
+    Each record keeps its time, and its headers name the position it came from.
     """
     fields = payloads.TRANSACTION if "geo_region" in transactions.columns else payloads.TRANSACTION_V1
-    is_complete = all_of(F.col(field.column).isNotNull() for field in fields if field.required)
-    messages = transactions.where(is_complete).select(
+    return transactions.select(
+        F.when(can_be_sent(max_metadata_bytes), TRANSACTION_TOPIC).alias(TARGET),
         *POSITION,
         "record_ts",
         F.col("account_id").alias("record_key"),
         payloads.encode(fields).alias("payload"),
         origin_headers().alias("headers"),
     )
-    unsent = transactions.where(~is_complete)
-    report = SendReport(topics.append(TRANSACTION_TOPIC, messages, POSITION, label), unsent.count(), unsent)
-    log.info("published transactions: %d sent, %d failed", report.sent, report.failed)
-    return report
+
+
+def can_be_sent(max_metadata_bytes: int | None = None) -> Column:
+    """Whether a transaction has all required fields, and metadata whose keys and values fit the UTF-8 bytes given."""
+    is_complete = all_of(F.col(field.column).isNotNull() for field in payloads.TRANSACTION if field.required)
+    if max_metadata_bytes is None:
+        return is_complete
+    texts = F.concat(F.map_keys("metadata"), F.map_values("metadata"))
+    return is_complete & (byte_length(F.array_join(texts, "")) <= max_metadata_bytes)
 
 
 @scratch_scope()
@@ -88,6 +105,4 @@ def build_load_table(
     accounts: DataFrame, count: int, path: str, seed: int = 0, now: datetime | None = None
 ) -> DataFrame:
     """Write `count` test transactions, ready to publish or to run the rules on, to `path`, and return them."""
-    table = Table(accounts.sparkSession, path, schemas.TRANSACTION_RECORD)
-    table.replace(traffic.generate_transactions(accounts, count, seed, now))
-    return table.read()
+    return save_snapshot(traffic.generate_transactions(accounts, count, seed, now), path)

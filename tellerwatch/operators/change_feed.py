@@ -62,13 +62,17 @@ def initial_states(accounts: DataFrame) -> DataFrame:
     return accounts.select("account_id", F.lit(None).cast("long").alias("seq"), _values().alias("state"))
 
 
+def changed_states(changes: DataFrame) -> DataFrame:
+    """Changes as (account_id, seq, state), with a null state for a delete."""
+    return changes.select("account_id", "seq", state_after().alias("state"))
+
+
 def advance_states(states: DataFrame, changes: DataFrame) -> DataFrame:
     """Apply changes to `initial_states` or to an earlier result, in any order and any number of times.
 
     A deleted account stays, with a null state, so that an older change cannot bring it back.
     """
-    changed = changes.select("account_id", "seq", state_after().alias("state"))
-    return last_per_key(states.unionByName(changed), ["account_id"], ["seq"])
+    return last_per_key(states.unionByName(changed_states(changes)), ["account_id"], ["seq"])
 
 
 def live_accounts(states: DataFrame) -> DataFrame:

@@ -37,11 +37,10 @@ def latency() -> Column:
     return micros_between(F.col("sent_at"), F.col("read_at")).alias("latency_us")
 
 
-def latency_findings(messages: DataFrame, target_us: int = LATENCY_TARGET_US) -> DataFrame:
-    """The sent messages that were SLOW, or are LOST so far."""
+def with_finding(messages: DataFrame, target_us: int = LATENCY_TARGET_US) -> DataFrame:
+    """Add each message's `latency_us` and, if it was sent and was SLOW or is LOST so far, that `finding`."""
     finding = F.when(F.col("read_at").isNull(), "LOST").when(latency() >= target_us, "SLOW")
-    flagged = messages.where(F.col("sent_at").isNotNull() & finding.isNotNull())
-    return flagged.select(*MESSAGE, finding.alias("finding"), "sent_at", latency())
+    return messages.withColumns({"finding": F.when(F.col("sent_at").isNotNull(), finding), "latency_us": latency()})
 
 
 def stage_report(probes: DataFrame, target_us: int = LATENCY_TARGET_US) -> DataFrame:

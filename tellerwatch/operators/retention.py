@@ -27,6 +27,13 @@ class RetentionPolicy:
         """The retention of a row's `topic`; null for no limit."""
         return first_match(self._cases())
 
+    def shortest_days(self, topic: str | None = None) -> int | None:
+        """The retention of `topic`, or else the shortest of any; None for no limit."""
+        if topic is None:
+            return min([*self.by_name.values(), *self.by_suffix.values()], default=None)
+        by_suffix = (days for suffix, days in self.by_suffix.items() if topic.endswith(suffix))
+        return self.by_name.get(topic, next(by_suffix, None))
+
     def has_expired(self, at: Column) -> Column:
         """Whether a record is strictly older than its topic's retention, in a form that reaches the scan."""
         cutoffs = [(applies, plus_seconds(at, -days * SECONDS_PER_DAY)) for applies, days in self._cases()]

@@ -25,6 +25,7 @@ from tellerwatch.functions.times import MICROS_PER_SECOND
 from tellerwatch.names import POSITION
 from tellerwatch.operators import velocity_kernel
 from tellerwatch.operators.ordered import SLICE, UNSPLIT, OrderedGroups, ordered_groups
+from tellerwatch.operators.picks import top_per_key
 from tellerwatch.operators.velocity_kernel import AFTER_ALL_TIMES, BEFORE_ALL_TIMES, count_in_batches, first_above
 from tellerwatch.sources.scratch import materialize
 
@@ -95,6 +96,13 @@ def final_state(records: DataFrame, window_seconds: int) -> DataFrame:
     )
 
 
+def latest_times(records: DataFrame, window_seconds: int, limit: int) -> DataFrame:
+    """All that a detector needs of each key's history: its `limit` greatest times `latest_ms`, ascending."""
+    remembered = replay(records.select("record_key", "record_ts", *POSITION), window_seconds).where("remembered")
+    latest = top_per_key(remembered, ["record_key"], [F.desc("record_ts")], limit, "place")
+    return latest.groupBy("record_key").agg(F.sort_array(F.collect_list(F.unix_millis("record_ts"))).alias("latest_ms"))
+
+
 def _count_in_slices(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     group = [*keys, SLICE]
     schema = StructType(list(rows.schema)).add("window_count", "long").add("survives", "boolean")

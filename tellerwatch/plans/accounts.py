@@ -10,14 +10,15 @@ from tellerwatch.operators import change_feed
 from tellerwatch.plans.context import AS_OF, work_folder
 from tellerwatch.sources import schemas
 from tellerwatch.sources.inputs import read_table, stream_table
-from tellerwatch.sources.tables import Table, save_snapshot
+from tellerwatch.sources.rewrites import save_snapshot
+from tellerwatch.sources.tables import Table
 from tellerwatch.streaming.accounts import AccountReplica
 
 
 def account_seed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seed a copy of the account table from a pool of its own size, marking the accounts `inserted`."""
     table = Table(spark, f"{work_folder(spark)}/accounts", schemas.ACCOUNT)
-    existing = table.read_commits(table.replace(read_table(spark, data_dir, "bank_accounts")))
+    existing = table.read_batches(table.append(read_table(spark, data_dir, "bank_accounts")))
     inserted = account_jobs.seed_accounts(table, existing.count(), AS_OF)
     marked = existing.withColumn("inserted", F.lit(False)).unionByName(inserted.withColumn("inserted", F.lit(True)))
     return marked.drop("updated_at")

@@ -9,23 +9,23 @@ from pyspark.sql import functions as F
 
 from tellerwatch.jobs import notification
 from tellerwatch.jobs.notification import AlertStore
-from tellerwatch.names import NOTIFICATION_TOPIC, POSITION
+from tellerwatch.names import ALERT_TOPIC, NOTIFICATION_TOPIC, POSITION
 from tellerwatch.operators import alert_reports, change_feed, constraints
 from tellerwatch.operators.ingestion import first_deliveries
-from tellerwatch.plans.context import AS_OF, read_topics, work_folder
+from tellerwatch.plans.context import AS_OF, batch_size, read_topics, work_folder
 from tellerwatch.sources import payloads
 from tellerwatch.sources.inputs import read_table, stream_table
 from tellerwatch.sources.topics import TopicStore
-from tellerwatch.streaming.notifier import FirstDeliveries, start_notifier
+from tellerwatch.streaming.notifier import FirstDeliveries, Notifier
 
 
 def notifier_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream raw alert records through the notifier, and return the alerts stored with their notifications."""
     folder = work_folder(spark)
     store, topics = _store(spark, data_dir, folder), TopicStore(spark, f"{folder}/topics")
-    records = stream_table(spark, data_dir, "topic_records")
-    accounts = partial(read_table, spark, data_dir, "bank_accounts")
-    start_notifier(records, accounts, store, topics, f"{folder}/checkpoint", now=AS_OF).awaitTermination()
+    accounts, size = partial(_accounts, spark, data_dir), batch_size(read_topics(spark, data_dir, ALERT_TOPIC))
+    notifier = Notifier(store, topics, accounts, f"{folder}/checkpoint", batch_records=size, now=AS_OF)
+    notifier.run(stream_table(spark, data_dir, "topic_records"))
     return store.ingested.read().select(
         "alert_id",
         "notification_id",
@@ -81,9 +81,9 @@ def alert_table_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def alert_dedupe_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Collapse a stream of deliveries to each alert's first, counting the duplicates."""
     folder = work_folder(spark)
-    firsts = FirstDeliveries(spark, folder)
+    firsts = FirstDeliveries(spark, f"{folder}/first_deliveries")
     firsts.start(stream_table(spark, data_dir, "alert_deliveries"), f"{folder}/checkpoint").awaitTermination()
-    return firsts.table.read()
+    return firsts.read()
 
 
 def unprocessed_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

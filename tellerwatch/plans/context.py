@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tellerwatch.sources.inputs import read_table
 from tellerwatch.sources.scratch import scratch_folder
+from tellerwatch.sources.segments import BATCH_RECORDS
 
 # The moment that the queries take as now, so that their results can be repeated. Jobs take it as an argument.
 AS_OF = datetime(2025, 4, 1, tzinfo=timezone.utc)
@@ -22,3 +23,8 @@ def work_folder(spark: SparkSession) -> str:
 def read_topics(spark: SparkSession, data_dir: str, *topics: str) -> DataFrame:
     """The archived records of the given topics."""
     return read_table(spark, data_dir, "topic_records").where(F.col("topic").isin(*topics))
+
+
+def batch_size(backlog: DataFrame) -> int:
+    """The usual bound on a micro-batch, or less where that is needed to take a small `backlog` in several."""
+    return min(backlog.count() * 2 // 3 + 1, BATCH_RECORDS)

@@ -17,12 +17,10 @@ from tellerwatch.names import ALERT_TOPIC, DETECTOR, NOTIFIER, POSITION, TRANSAC
 from tellerwatch.operators import consumption, fraud_reports, fraud_rules, velocity
 from tellerwatch.operators.fraud_rules import DEFAULT_SETTINGS
 from tellerwatch.operators.skew import salted_join
-from tellerwatch.plans.context import AS_OF, work_folder
+from tellerwatch.plans.context import AS_OF, batch_size, read_topics, work_folder
 from tellerwatch.sources.inputs import read_table, stream_table
-from tellerwatch.sources.tables import save_snapshot
-from tellerwatch.sources.topics import TopicStore
-from tellerwatch.streaming import detector
-from tellerwatch.streaming.consumer import STEP_RECORDS, Consumer
+from tellerwatch.sources.rewrites import save_snapshot
+from tellerwatch.streaming.detector import Detector, VelocityAlerts, read_published_alerts, read_state
 from tellerwatch.streaming.flow import Services, detect_and_notify
 
 TRAINING_CUTOFF = datetime(2025, 2, 22, tzinfo=timezone.utc)
@@ -64,39 +62,34 @@ def velocity_state_growth(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def velocity_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream decoded transactions through the velocity rule, and read back the alerts it published."""
-    folder = work_folder(spark)
-    topics = TopicStore(spark, f"{folder}/topics")
-    history = detector.VelocityHistory(spark, f"{folder}/velocity_history", DEFAULT_SETTINGS)
-    transactions = stream_table(spark, data_dir, "bank_txns")
-    detector.start_velocity_alerts(transactions, topics, history, f"{folder}/checkpoint", now=AS_OF).awaitTermination()
-    return _with_details_json(detector.read_published_alerts(topics))
+    return _with_details_json(read_published_alerts(_run_velocity_rule(spark, data_dir).topics))
 
 
 def velocity_idle_expiry_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The velocity rule with bounded state, in several ordered steps: keys idle for 48 hours are dropped between them.
+    """The velocity rule as a stream with bounded state: keys that have been idle for 48 hours time out.
 
     Each alert says whether its key is still `in_history` when the stream has caught up.
     """
-    store, transactions = Store(spark, work_folder(spark)), read_table(spark, data_dir, "bank_txns")
-    history = detector.VelocityHistory(spark, f"{store.path}/velocity_history", DEFAULT_SETTINGS, IDLE_KEY_EXPIRY)
-    consumer = Consumer(lambda: transactions, DETECTOR, TRANSACTION_TOPIC, store.commits, f"{store.path}/steps")
-    handle = partial(detector.detect_velocity_batch, topics=store.topics, history=history, now=AS_OF)
-    consumer.drain(handle, _step_size(transactions), now=AS_OF)
-
-    alerts = _with_details_json(detector.read_published_alerts(store.topics))
-    kept = history.table.read().select("record_key", F.lit(True).alias("in_history"))
+    store = _run_velocity_rule(spark, data_dir, IDLE_KEY_EXPIRY)
+    alerts = _with_details_json(read_published_alerts(store.topics))
+    kept = read_state(spark, store.checkpoint(DETECTOR)).select("record_key", F.lit(True).alias("in_history"))
     marked = salted_join(alerts, kept, ["record_key"], POSITION, "left")
     return marked.fillna({"in_history": False}).select(*alerts.columns, "in_history")
 
 
+def detector_restore_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Restore the velocity history from the archive, carry on over the live topic, and list the state then saved."""
+    archive, settings = read_table(spark, data_dir, "bank_txns"), DEFAULT_SETTINGS
+    store = _run_detector(spark, data_dir, velocity.latest_times(archive, settings.window_seconds, settings.limit))
+    fired = read_published_alerts(store.topics).where(F.col("rule_name") == fraud_rules.VELOCITY_RULE)
+    counts = fired.groupBy("record_key").agg(F.count("*").alias("velocity_alerts"))
+    state = read_state(spark, store.checkpoint(DETECTOR)).select("record_key", "latest_ms")
+    return state.join(counts, "record_key", "left").fillna({"velocity_alerts": 0})
+
+
 def fraud_detector_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream raw transaction records through both rules, and read back the alerts they published."""
-    folder = work_folder(spark)
-    topics = TopicStore(spark, f"{folder}/topics")
-    history = detector.VelocityHistory(spark, f"{folder}/velocity_history", DEFAULT_SETTINGS)
-    records = stream_table(spark, data_dir, "topic_records")
-    detector.start_detector(records, topics, history, f"{folder}/checkpoint", now=AS_OF).awaitTermination()
-    return detector.read_published_alerts(topics).select(
+    return read_published_alerts(_run_detector(spark, data_dir).topics).select(
         *POSITION,
         "rule_name",
         "alert_id",
@@ -120,7 +113,8 @@ def fraud_detector_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 def transactions_to_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run detector and notifier end to end, and count the notifications by rule, severity and channel."""
     records, accounts = stream_table(spark, data_dir, "topic_records"), read_table(spark, data_dir, "bank_accounts")
-    return detect_and_notify(records, accounts, work_folder(spark), now=AS_OF)
+    size = batch_size(read_topics(spark, data_dir, TRANSACTION_TOPIC))
+    return detect_and_notify(records, accounts, work_folder(spark), batch_records=size, now=AS_OF)
 
 
 def backlog_drain_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,9 +123,9 @@ def backlog_drain_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     records, commits = table("topic_records"), table("offset_commits")
     store = Store(spark, work_folder(spark), records, commits, table("processed_events"))
     services = Services(store, partial(table, "bank_accounts"), now=AS_OF)
-    replace(services, step_records=_step_size(store.topics.read(TRANSACTION_TOPIC))).detect()
+    replace(services, step_records=batch_size(store.topics.read(TRANSACTION_TOPIC))).detect()
     waiting = consumption.for_group(store.topics.read(ALERT_TOPIC), commits, NOTIFIER).where(consumption.is_unread())
-    replace(services, step_records=_step_size(waiting)).notify()
+    replace(services, step_records=batch_size(waiting)).notify()
     return backlog_report(store, records, commits)
 
 
@@ -179,6 +173,22 @@ def fraud_score_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return detection.train_and_score(transactions, TRAINING_CUTOFF, f"{work_folder(spark)}/model")
 
 
+def _run_velocity_rule(spark: SparkSession, data_dir: str, idle: timedelta | None = None) -> Store:
+    store, size = Store(spark, work_folder(spark)), batch_size(read_table(spark, data_dir, "bank_txns"))
+    rule = VelocityAlerts(store.topics, store.checkpoint(DETECTOR), idle=idle, batch_records=size, now=AS_OF)
+    rule.run(stream_table(spark, data_dir, "bank_txns"))
+    return store
+
+
+def _run_detector(spark: SparkSession, data_dir: str, history: DataFrame | None = None) -> Store:
+    store, size = Store(spark, work_folder(spark)), batch_size(read_topics(spark, data_dir, TRANSACTION_TOPIC))
+    detector = Detector(store.topics, store.checkpoint(DETECTOR), batch_records=size, now=AS_OF)
+    if history is not None:
+        detector.restore(history)
+    detector.run(stream_table(spark, data_dir, "topic_records"))
+    return store
+
+
 def _timed_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "bank_txns").select(*POSITION, "record_key", "record_ts")
 
@@ -186,8 +196,3 @@ def _timed_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def _with_details_json(alerts: DataFrame) -> DataFrame:
     details = sorted_json(F.col("details")).alias("details_json")
     return alerts.select(*POSITION, "record_key", "txn_id", "account_id", "rule_name", "severity", details)
-
-
-def _step_size(records: DataFrame) -> int:
-    """The usual size of a step, or less where that is needed to take `records` in several."""
-    return min(records.count() // 3 + 1, STEP_RECORDS)

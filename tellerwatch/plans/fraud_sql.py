@@ -67,6 +67,18 @@ SELECT partition_no, offset_no, rule_name, {_ALERT_ID} AS alert_id, record_key,
 FROM firings
 """
 
+# The archive's partitions are moved below all of the topic's, so that one order of positions covers both.
+DETECTOR_RESTORE_STREAM = f"""
+WITH {_DECODED}, both_inputs AS (
+    SELECT partition_no - 4294967296 AS partition_no, offset_no, record_key, record_ts, false AS is_live FROM bank_txns
+    UNION ALL
+    SELECT partition_no, offset_no, record_key, record_ts, true FROM decoded
+)
+SELECT record_key, list_sort(max(ms, 5) FILTER (forgotten_at IS NULL)) AS latest_ms,
+    count(*) FILTER (is_live AND window_count = 5) AS velocity_alerts
+FROM {arrival_counts("both_inputs")} GROUP BY record_key
+"""
+
 FRAUD_DETECTOR_BACKFILL = f"""
 WITH {firings("bank_txns")}
 SELECT rule_name, txn_id, {_ALERT_ID} AS alert_id, account_id, severity, amount, record_ts, partition_no, offset_no,

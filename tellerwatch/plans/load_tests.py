@@ -2,21 +2,27 @@
 
 from __future__ import annotations
 
-from functools import partial
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tellerwatch.functions.times import instant
 from tellerwatch.jobs.store import Store
 from tellerwatch.jobs.transactions import build_load_table, publish_transactions
+from tellerwatch.names import TRANSACTION_TOPIC
 from tellerwatch.operators import load_reports
 from tellerwatch.plans.context import AS_OF, work_folder
+from tellerwatch.sources import payloads, schemas
 from tellerwatch.sources.inputs import read_table, stream_table
-from tellerwatch.sources.tables import save_snapshot
-from tellerwatch.streaming.flow import Services, notification_totals
+from tellerwatch.sources.rewrites import save_snapshot
+from tellerwatch.sources.tables import Table
+from tellerwatch.streaming.flow import detect_and_notify
 from tellerwatch.streaming.operations import LatencyWatch
+from tellerwatch.streaming.producer import Producer
 
 TRANSACTIONS_PER_ACCOUNT = 20
+PRODUCER_STOP = datetime(2025, 2, 15, tzinfo=timezone.utc)
 
 
 def load_table_build(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,10 +46,26 @@ def publish_to_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
     """The smoke test: publish all transactions, run detector and notifier on that topic, and count what went out."""
     store = Store(spark, work_folder(spark))
     publish_transactions(read_table(spark, data_dir, "bank_txns"), store.topics)
-    services = Services(store, partial(read_table, spark, data_dir, "bank_accounts"), now=AS_OF)
-    services.detect()
-    services.notify(by_origin=True)
-    return notification_totals(store)
+    records, accounts = store.topics.read_stream(TRANSACTION_TOPIC), read_table(spark, data_dir, "bank_accounts")
+    return detect_and_notify(records, accounts, store.path, now=AS_OF)
+
+
+def producer_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the producer as a stream, stop it in mid-February and resume, and hold its counters against the topic."""
+    store, transactions = Store(spark, work_folder(spark)), read_table(spark, data_dir, "bank_txns")
+    arrived = Table(spark, f"{store.path}/arrived", schemas.TRANSACTION_RECORD)
+    is_early, runs = F.col("record_ts") < instant(PRODUCER_STOP), []
+    for run_no, arrives in enumerate((is_early, ~is_early), 1):
+        arrived.append(transactions.where(arrives))
+        _, sent, failed = Producer(store.topics, f"{store.path}/producer").run(arrived.read_stream())
+        stored = payloads.decode_trusted(store.topics.read(TRANSACTION_TOPIC), payloads.TRANSACTION).agg(
+            F.count("*").alias("stored_records"),
+            F.count_distinct("record_key").alias("stored_keys"),
+            F.zeroifnull(F.sum(F.col("amount").cast("decimal(38,2)"))).alias("stored_amount"),
+        )
+        counters = (F.lit(count).cast("long").alias(name) for name, count in (("sent", sent), ("failed", failed)))
+        runs.append(stored.select(F.lit(run_no).alias("run_no"), *counters, "*"))
+    return DataFrame.union(*runs)
 
 
 def staged_load_report(spark: SparkSession, data_dir: str) -> DataFrame:

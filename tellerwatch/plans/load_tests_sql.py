@@ -40,3 +40,15 @@ LOAD_LATENCY_STREAM = f"""
 SELECT run_id, target_rate, message_id, if(latency_us IS NULL, 'LOST', 'SLOW') AS finding, sent_at, latency_us
 FROM ({MESSAGE_LATENCIES}) WHERE sent_at IS NOT NULL AND (latency_us IS NULL OR latency_us >= 200000)
 """
+
+PRODUCER_STREAM = """
+WITH sends AS (
+    SELECT account_id, amount, if(record_ts < TIMESTAMPTZ '2025-02-15 00:00:00+00', 1, 2) AS sent_in,
+        list_transform(map_entries(metadata), lambda e: strlen(e.key) + coalesce(strlen(e.value), 0)) AS sizes,
+        coalesce(list_sum(sizes), 0) <= 512 AS fits
+    FROM bank_txns
+)
+SELECT run_no, count(*) FILTER (fits) AS sent, count(*) FILTER (NOT fits) AS failed, sent AS stored_records,
+    count(DISTINCT account_id) FILTER (fits) AS stored_keys, coalesce(sum(amount) FILTER (fits), 0) AS stored_amount
+FROM (VALUES (1), (2)) runs(run_no) LEFT JOIN sends ON sent_in <= run_no GROUP BY run_no
+"""

@@ -25,9 +25,9 @@ def log_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def log_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the lines of the last 168 hours by their own time, and report the volumes per service and day."""
-    structured = logs.structure(_lines(spark, data_dir))
-    stored = Table(spark, f"{work_folder(spark)}/logs", schemas.STRUCTURED_LOG, structured, day_of="log_ts")
+    """Store all lines by day, expire those older than 168 hours by their own time, and report the volumes."""
+    stored = Table(spark, f"{work_folder(spark)}/logs", schemas.STRUCTURED_LOG, day_of="log_ts")
+    stored.append(logs.structure(_lines(spark, data_dir)))
     return expire_logs(stored, AS_OF)
 
 

@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from tellerwatch.functions.headers import origin_position
 from tellerwatch.functions.json_text import sorted_json
 from tellerwatch.jobs import housekeeping, transactions
+from tellerwatch.jobs.migration import migrate_topic
 from tellerwatch.jobs.replay import read_new_records
-from tellerwatch.names import POSITION, RETRY_SUFFIX, TRANSACTION_TOPIC
+from tellerwatch.jobs.store import Store
+from tellerwatch.names import DETECTOR, POSITION, RETRY_SUFFIX, TRANSACTION_TOPIC
 from tellerwatch.operators import consumption, retention, topic_reports
 from tellerwatch.operators.retention import STANDARD_POLICY
 from tellerwatch.plans.context import AS_OF, read_topics, work_folder
@@ -18,6 +20,8 @@ from tellerwatch.sources.inputs import read_table
 from tellerwatch.sources.tables import Table
 from tellerwatch.sources.topics import TopicStore
 
+NEXT_TOPIC = "bank.transactions.v2"
+
 _TRANSACTION_FIELDS = ("amount", "currency", "txn_type", "channel", "merchant_id", "event_time")
 
 
@@ -68,6 +72,15 @@ def topic_resume_read(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def topic_version_migration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Move the transaction topic to a new version with twice the partitions, and carry the detector's position over."""
+    records = read_topics(spark, data_dir, TRANSACTION_TOPIC)
+    store = Store(spark, work_folder(spark), records, _commits(spark, data_dir).where(F.col("topic") != NEXT_TOPIC))
+    partitions = max(2 * records.select("partition_no").distinct().count(), 1)
+    copies = migrate_topic(store.topics, store.commits, TRANSACTION_TOPIC, NEXT_TOPIC, partitions, DETECTOR, AS_OF)
+    return copies.withColumn("payload_hex", F.hex("payload")).drop("payload", "headers")
+
+
 def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each consumer group is behind in each partition, unreplayed dead letters included."""
     return consumption.lag(_records(spark, data_dir), _commits(spark, data_dir))

@@ -14,7 +14,7 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Lets a small batch's list of buckets skip Parquet pages.
+    # Lets a small batch's list of keys skip Parquet pages.
     "spark.sql.parquet.pushdown.inFilterThreshold": "256",
     # A micro-batch generates more classes than the default cache holds, and each stream has its own session.
     "spark.sql.codegen.cache.maxEntries": "2000",
@@ -31,6 +31,14 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def lasting_partitions(spark: SparkSession) -> int:
+    """The partitions for a stream's state or a table's buckets, which keep their number for life.
+
+    That is `spark.sql.shuffle.partitions` where it has been set, and else one for each core.
+    """
+    return int(spark.conf.get("spark.sql.shuffle.partitions", None) or spark.sparkContext.defaultParallelism)
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
     """Change settings for the length of a block. A stream that starts inside it keeps them."""

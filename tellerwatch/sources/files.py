@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 # For folders that are read only after their write has returned.
@@ -13,15 +14,15 @@ WITHOUT_SUCCESS_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "f
 class Location:
     """A path on a Hadoop-compatible file system."""
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, file_system: JavaObject | None = None) -> None:
         self.path = path
         self._spark = spark
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
-        self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._fs = file_system or self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def child(self, name: str) -> Location:
         """The entry `name` in this folder."""
-        return Location(self._spark, f"{self.path}/{name}")
+        return Location(self._spark, f"{self.path}/{name}", self._fs)
 
     def exists(self) -> bool:
         """Whether there is a file or folder here."""
@@ -37,12 +38,25 @@ class Location:
         listed = getattr(self._spark._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
         return sorted(f",{listed[1:-1]}".split(f",{paths[0].getParent().toString().rstrip('/')}/")[1:])
 
-    def size(self) -> int:
-        """The bytes in all files below this folder."""
-        return self._fs.getContentSummary(self._path).getLength()
+    def absolute(self) -> str:
+        """The path with its scheme and from the root."""
+        return self._fs.makeQualified(self._path).toString()
+
+    def modified_ms(self) -> int:
+        """When the file was last changed, in epoch milliseconds."""
+        return self._fs.getFileStatus(self._path).getModificationTime()
+
+    def set_modified_ms(self, millis: int) -> None:
+        """Give the file another modification time."""
+        self._fs.setTimes(self._path, millis, -1)
+
+    def make_folder(self) -> None:
+        """Create this folder and any missing ones above it."""
+        self._fs.mkdirs(self._path)
 
     def move_to(self, target: Location) -> None:
         """Rename to `target`, which must not exist."""
+        self._fs.mkdirs(target._path.getParent())
         if target.exists() or not self._fs.rename(self._path, target._path):
             raise OSError(f"cannot move {self.path} to {target.path}")
 
@@ -74,7 +88,12 @@ class TemporaryFolder(Location):
 
     def __init__(self, spark: SparkSession, parent: str, purpose: str) -> None:
         super().__init__(spark, f"{parent.rstrip('/')}/{purpose}-{uuid.uuid4().hex}")
-        self._fs.mkdirs(self._path)
+        self.make_folder()
+
+    def rename(self, target: Location) -> None:
+        """Like `move_to`, but the folder remains this object's to remove."""
+        self.move_to(target)
+        self.path, self._path = target.path, target._path
 
     def remove(self) -> None:
         """Remove the folder now."""

@@ -1,43 +1,30 @@
-"""Parquet tables that jobs can write again without harm.
+"""Plain Parquet tables that jobs can write again without harm.
 
-Spark writes each change into a hidden folder, and one rename publishes it. Readers therefore see a
-change whole or not at all. This needs what streaming checkpoints need too: a file system with an
-atomic rename, and one writer per table at a time. Each commit lists the folders that then make up the
-table. Nothing here deletes or overwrites a file.
+Spark writes each batch into a hidden folder, and one rename publishes it as `batch=LABEL`. Readers therefore see a
+batch whole or not at all, and any Parquet reader can open the table's folder. This needs what streaming checkpoints
+need too: a file system with an atomic rename.
 """
 
 from __future__ import annotations
 
-import json
-import math
 import re
 import uuid
-from collections import Counter
-from collections.abc import Collection, Sequence
-from dataclasses import asdict, dataclass, field, replace
-from itertools import takewhile
-from typing import Any
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tellerwatch.functions.sizes import row_bytes
 from tellerwatch.functions.times import utc_day
-from tellerwatch.sources.files import WITHOUT_SUCCESS_MARKER, Location
-from tellerwatch.sources.scratch import fits_broadcast
+from tellerwatch.sources.files import WITHOUT_SUCCESS_MARKER, Location, TemporaryFolder
 
-_LABEL = re.compile(r"[\w.-]+", re.ASCII)
-_COMMIT_FOLDER = re.compile(rf"(\d{{10}})-(append|snapshot)-({_LABEL.pattern})")
-_FOLDER_OF_FILE = rf"/({_COMMIT_FOLDER.pattern}(?:/day=[^/]+)?)/[^/]+$"
-_STAGING = "_staging"
-_CONTENTS = "_contents.json"
-_FORWARDED = "_forwarded"
+# The label under which a table has taken over its base, and the folder that exists while a table is being rewritten.
+BASE_LABEL = "base"
+SWAP_FOLDER = "_swapping"
 
-_BUCKET = "_bucket"
-_BUCKETS = 1 << 16
-_MOST_SOUGHT_BUCKETS = 256
-_SMALL_PAGES = {"parquet.page.row.count.limit": 2_000}
+_LABEL = re.compile(r"[\w.-]+", re.ASCII)
+_BATCH = "batch="
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -45,365 +32,139 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.read.schema(schema).parquet().limit(0)
 
 
-@dataclass(frozen=True)
-class Commit:
-    """One published change. A snapshot supersedes some or all of what came before it."""
-
-    number: int
-    is_snapshot: bool
-    label: str
-    path: str
-
-
-@dataclass(frozen=True)
-class _Contents:
-    """A table after a commit. `folders` are whole commits or single days of one, each with its bytes."""
-
-    version: int = 0
-    folders: dict[str, int] = field(default_factory=dict)
-    has_base: bool = True
-    notes: dict[str, Any] = field(default_factory=dict)
-
-    def without(self, folders: Collection[str]) -> _Contents:
-        return replace(self, folders={name: size for name, size in self.folders.items() if name not in folders})
+def new_label() -> str:
+    """A label for a write that is never repeated."""
+    return str(uuid.uuid4())
 
 
 class Table:
-    """A table that grows by whole commits.
-
-    A write may carry a `label`, such as the id of a micro-batch; repeating a label writes nothing.
-    `base` holds rows that belong to the table from the start but are stored elsewhere.
+    """A table that grows by whole batches.
 
-    Rows are partitioned by the UTC day of the column `day_of`, if one is named, which makes expiry cheap. They are
-    sorted by a hash bucket of the columns `lookup_by`, if there are any, which makes `read_matching` cheap. Once more
-    than `fold_after` small commits have piled up, the newer ones are folded into one.
+    A batch has a label, such as the id of a micro-batch; repeating a label writes nothing. `base` holds rows that
+    belong to the table from the start but are stored elsewhere. If `day_of` names a column, each batch is partitioned
+    by its UTC `day`.
     """
 
-    _settled_bytes: float = 1 << 30
-
     def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: str,
-        base: DataFrame | None = None,
-        *,
-        day_of: str | None = None,
-        lookup_by: Sequence[str] = (),
-        fold_after: int = 16,
+        self, spark: SparkSession, path: str, schema: str, base: DataFrame | None = None, *, day_of: str | None = None
     ) -> None:
         self.spark = spark
         self.schema = StructType.fromDDL(schema)
-        self._folder = Location(spark, path)
+        self.folder = Location(spark, path)
         self._base = base
         self._day_of = day_of
-        self._lookup_by = list(lookup_by)
-        self._fold_after = fold_after
-
-    def commits(self) -> list[Commit]:
-        """All commits, oldest first."""
-        matches = filter(None, map(_COMMIT_FOLDER.fullmatch, self._folder.names()))
-        return [Commit(int(m[1]), m[2] == "snapshot", m[3], f"{self._folder.path}/{m[0]}") for m in matches]
-
-    def live_commits(self) -> list[Commit]:
-        """The commits that a read still opens."""
-        commits = self.commits()
-        live = {f"{self._folder.path}/{_commit_of(name)}" for name in self._contents(commits).folders}
-        return [commit for commit in commits if commit.path in live]
-
-    def version(self) -> int:
-        """The number of the last commit; 0 before the first."""
-        return max((commit.number for commit in self.commits()), default=0)
-
-    def find(self, label: str | None) -> Commit | None:
-        """The commit with this label, if its folder is still there."""
-        return _labelled(self.commits(), label) if label else None
-
-    def notes(self) -> dict[str, Any]:
-        """The small facts that commits have stored beside their rows."""
-        return self._contents(self.commits()).notes
-
-    def read(self) -> DataFrame:
-        """The rows as of this call; later commits do not change the returned frame."""
-        contents = self._contents(self.commits())
-        return self._with_base(self._scan(contents.folders), contents.has_base)
-
-    def read_matching(self, wanted: DataFrame) -> DataFrame:
-        """The rows that equal a row of `wanted` in its columns.
-
-        If those include `lookup_by` and fall into few buckets, only the Parquet pages of these buckets are read.
-        """
-        contents = self._contents(self.commits())
-        rows = self._scan(contents.folders)
-        if not contents.folders and self._base is None:
-            return rows.drop(_BUCKET)
-        keys = wanted.distinct()
-        can_seek = bool(self._lookup_by) and set(self._lookup_by) <= set(keys.columns)
-        sought = F.slice(F.collect_set(self._bucket() if can_seek else F.lit(0)), 1, _MOST_SOUGHT_BUCKETS + 1)
-        count, size, buckets = keys.agg(F.count("*"), F.sum(row_bytes(keys)), sought).first()
-        if can_seek and len(buckets) <= _MOST_SOUGHT_BUCKETS:
-            rows = rows.where(F.col(_BUCKET).isin(buckets))
-        keys = F.broadcast(keys) if fits_broadcast(self.spark, count, size or 0) else keys.hint("merge")
-        return self._with_base(rows, contents.has_base).join(keys, keys.columns, "left_semi").select(*self.schema.names)
-
-    def read_commits(self, *commits: Commit) -> DataFrame:
-        """The rows that the given commits wrote."""
-        return self._scan([commit.path.rpartition("/")[2] for commit in commits]).drop(_BUCKET)
-
-    def read_stream(self, checkpoint: str) -> DataFrame:
-        """The rows stored when a stream first starts, and then those appended. A micro-batch holds whole commits.
-
-        Where it started is kept in the stream's `checkpoint` folder, so that rows which are rewritten later do not
-        come again.
-        """
-        noted = Location(self.spark, checkpoint).child("table_at_start.json")
-        if not noted.exists():
-            noted.publish_text(json.dumps(asdict(self._contents(self.commits()))))
-        start = _Contents(**json.loads(noted.read_text()))
-        snapshots = {_commit_of(name) for name in start.folders if _COMMIT_FOLDER.match(name)[2] == "snapshot"}
-        pattern = f"{self._folder.path}/{{{','.join(['??????????-append-*', *sorted(snapshots)])}}}"
-        files = self.spark.readStream.schema(self.schema).parquet(pattern, recursiveFileLookup=True)
-        folder = _folder_of_row()
-        was_stored = folder.isin(list(start.folders)) | F.substring_index(folder, "/", 1).isin(list(start.folders))
-        return files.where(was_stored | (folder >= f"{start.version + 1:010d}"))
-
-    def append(self, rows: DataFrame, label: str | None = None, notes: dict[str, Any] | None = None) -> Commit:
-        """Add `rows`, and update the notes with the given ones."""
-        commits = self.commits()
-        if done := _labelled(commits, label):
-            return done
-        before = self._contents(commits)
-        commit, after = self._commit("append", rows, label, replace(before, notes={**before.notes, **(notes or {})}))
-        self._fold_small_commits(after)
-        return commit
-
-    def replace(self, rows: DataFrame, label: str | None = None) -> Commit:
-        """Make `rows` the table's whole content."""
-        commits = self.commits()
-        if done := _labelled(commits, label):
-            return done
-        return self._commit("snapshot", rows, label, replace(self._contents(commits), folders={}, has_base=False))[0]
-
-    def compact(self) -> Commit:
-        """Fold all commits, and the base, into one."""
-        return self.replace(self._gathered(self.read()))
-
-    def remove(self, is_expired: Column) -> None:
-        """Take out the rows for which a condition holds. Only what stays of the days that have such rows is written.
-
-        The base cannot be changed. What stays of it is stored if any of it goes, or if the table is new.
-        """
-        contents = self._contents(self.commits())
-        expired = self._scan(contents.folders).where(is_expired)
-        touched = {name for (name,) in expired.select(_folder_of_row()).distinct().collect()}
-        takes_base = contents.has_base and self._base is not None
-        takes_base = takes_base and not (contents.version and self._base.where(is_expired).isEmpty())
-        if not touched and not takes_base:
-            return
-        opened = {_commit_of(name) for name in touched} & contents.folders.keys()
-        days = [f"{name}/{day}" for name in opened for day in self._days(name)]
-        folders = contents.without(opened).folders | {day: self._folder.child(day).size() for day in days}
-        kept = replace(contents, folders=folders, has_base=contents.has_base and not takes_base).without(touched)
-        staying = self._with_base(self._scan(touched), takes_base).where(~is_expired | is_expired.isNull())
-        self._commit("snapshot", staying, None, kept)
-
-    def obsolete_folders(self) -> list[str]:
-        """Superseded commits and days, and abandoned attempts. They can go once every job and stream has caught up."""
-        commits = self.commits()
-        live = self._contents(commits).folders
-        partly_live = {_commit_of(name) for name in live} - live.keys()
-        names = [commit.path.rpartition("/")[2] for commit in commits]
-        folders = [name for name in names if name not in partly_live]
-        folders += [f"{name}/{day}" for name in sorted(partly_live) for day in self._days(name)]
-        folders += [f"{_STAGING}/{name}" for name in self._folder.child(_STAGING).names()]
-        return [f"{self._folder.path}/{name}" for name in folders if name not in live]
-
-    def _contents(self, commits: Sequence[Commit]) -> _Contents:
-        if not commits:
-            return _Contents()
-        return _Contents(**json.loads(Location(self.spark, f"{commits[-1].path}/{_CONTENTS}").read_text()))
-
-    def _days(self, commit_name: str) -> list[str]:
-        return [name for name in self._folder.child(commit_name).names() if name.startswith("day=")]
-
-    def _bucket(self) -> Column:
-        keys = (F.col(name).cast(self.schema[name].dataType) for name in self._lookup_by)
-        return F.pmod(F.xxhash64(*keys), F.lit(_BUCKETS)).cast("int")
-
-    def _scan(self, folders: Collection[str]) -> DataFrame:
-        layout = StructType(list(self.schema)).add(_BUCKET, "integer") if self._lookup_by else self.schema
-        if not folders:
-            return no_rows(self.spark, layout)
-        paths = (f"{self._folder.path}/{name}" for name in folders)
-        return self.spark.read.schema(layout).parquet(*paths, recursiveFileLookup=True)
 
-    def _with_base(self, rows: DataFrame, has_base: bool) -> DataFrame:
-        stored = rows.drop(_BUCKET)
-        return self._base.select(*self.schema.names).union(stored) if has_base and self._base is not None else stored
-
-    def _commit(self, kind: str, rows: DataFrame, label: str | None, kept: _Contents) -> tuple[Commit, _Contents]:
-        label = label or uuid.uuid4().hex
+    def batch(self, label: str) -> Location:
+        """The folder of the batch with this label."""
         if not _LABEL.fullmatch(label):
             raise ValueError(f"a label may hold only letters, digits, dots, dashes and underscores: {label!r}")
-        attempt = self._folder.child(f"{_STAGING}/{uuid.uuid4().hex}")
-        self._write(rows, attempt.path)
-        name = f"{kept.version + 1:010d}-{kind}-{label}"
-        contents = replace(kept, version=kept.version + 1, folders={**kept.folders, name: attempt.size()})
-        attempt.child(_CONTENTS).write_text(json.dumps(asdict(contents)))
-        if self.version() != kept.version:
-            raise RuntimeError(f"another job wrote to {self._folder.path} meanwhile; run this one again")
-        published = self._folder.child(name)
-        attempt.move_to(published)
-        return Commit(contents.version, kind == "snapshot", label, published.path), contents
-
-    def _write(self, rows: DataFrame, path: str) -> None:
-        conformed = (f"CAST(`{column.name}` AS {column.dataType.simpleString()})" for column in self.schema)
-        placement = self._placement()
-        rows = rows.selectExpr(*conformed).withColumns(placement)
-        writer = rows.sortWithinPartitions(*placement).write.options(**_SMALL_PAGES) if self._lookup_by else rows.write
-        writer.options(**WITHOUT_SUCCESS_MARKER).parquet(path, partitionBy=["day"] if self._day_of else [])
-
-    def _placement(self) -> dict[str, Column]:
-        day = {"day": utc_day(F.col(self._day_of))} if self._day_of else {}
-        return {**day, _BUCKET: self._bucket()} if self._lookup_by else day
-
-    def _fold_small_commits(self, contents: _Contents) -> None:
-        """A commit that outweighs all newer ones stays, so a row is rewritten only logarithmically often."""
-        sizes: Counter[str] = Counter()
-        for name, size in contents.folders.items():
-            sizes[_commit_of(name)] += size
-        small = [name for name in sorted(sizes) if sizes[name] < self._settled_bytes]
-        if len(small) <= self._fold_after:
-            return
-        while len(small) > 2 and sizes[small[0]] > sum(sizes[name] for name in small[1:]):
-            small.pop(0)
-        folded = [name for name in contents.folders if _commit_of(name) in small]
-        kept = contents.without(folded)
-        rows = self._merged(self._scan(folded).drop(_BUCKET), is_everything=not kept.folders)
-        self._commit("snapshot", self._gathered(rows), None, kept)
-
-    def _merged(self, rows: DataFrame, is_everything: bool) -> DataFrame:
-        """What the rows of the newest commits amount to."""
-        return rows
-
-    def _gathered(self, rows: DataFrame) -> DataFrame:
-        """Bring the rows of a bucket or day together, in partitions that adaptive execution sizes."""
-        placement = self._placement()
-        return rows.withColumns(placement).hint("rebalance", *placement)
+        return self.folder.child(_BATCH + label)
+
+    def has(self, label: str) -> bool:
+        """Whether this batch has been published."""
+        return self.batch(label).exists()
+
+    def labels(self) -> list[str]:
+        """The labels of all batches. Appending does not need this listing."""
+        return [name.removeprefix(_BATCH) for name in self.folder.names() if name.startswith(_BATCH)]
+
+    def labels_in_use(self) -> set[str]:
+        """The batches that must stay under their labels when the table is rewritten."""
+        return {BASE_LABEL}
+
+    def base(self) -> DataFrame | None:
+        """The rows that are still stored elsewhere."""
+        return None if self._base is None or self.has(BASE_LABEL) else self._base.select(*self.schema.names)
+
+    def read(self, days: Column | None = None) -> DataFrame:
+        """The rows as of this call. With a condition on `day`, the files of other days are not opened."""
+        rows, base = self.read_files(), self.base()
+        if days is not None:
+            rows, base = rows.where(days), None if base is None else self._with_day(base).where(days)
+        rows = rows.select(*self.schema.names)
+        return rows if base is None else base.select(*self.schema.names).union(rows)
+
+    def read_files(self) -> DataFrame:
+        """The published rows, with the partition columns `batch` and `day`."""
+        layout = StructType(list(self.schema)).add("batch", "string")
+        layout = layout.add("day", "date") if self._day_of else layout
+        if not self._is_readable():
+            return no_rows(self.spark, layout)
+        return self.spark.read.schema(layout).parquet(self.folder.path)
+
+    def read_batches(self, *labels: str) -> DataFrame:
+        """The rows of the given batches."""
+        if not labels:
+            return no_rows(self.spark, self.schema)
+        paths = (self.batch(label).path for label in labels)
+        return self.spark.read.schema(self.schema).parquet(*paths, recursiveFileLookup=True)
+
+    def read_stream(self) -> DataFrame:
+        """The published rows, and then those appended. A micro-batch holds whole batches."""
+        pattern = f"{self.folder.path}/{_BATCH}*"
+        return self.spark.readStream.schema(self.schema).parquet(pattern, recursiveFileLookup=True)
+
+    def append(self, rows: DataFrame, label: str | None = None) -> str:
+        """Publish `rows` as one batch, unless there is one with this label. Returns the label."""
+        label = label or new_label()
+        if not self.has(label):
+            with self.draft() as draft:
+                self.write(rows, draft.path)
+                draft.move_to(self.batch(label))
+        return label
+
+    @contextmanager
+    def draft(self) -> Iterator[TemporaryFolder]:
+        """A new folder that readers ignore. It is removed unless the block has published it."""
+        folder = TemporaryFolder(self.spark, f"{self.folder.path}/_staging", "draft")
+        try:
+            yield folder
+        finally:
+            folder.remove()
+
+    def write(self, rows: DataFrame, path: str) -> None:
+        """Write `rows` into a draft, in the table's layout."""
+        writer = self._with_day(self._conformed(rows)).write.options(**WITHOUT_SUCCESS_MARKER)
+        writer.parquet(path, mode="append", partitionBy=["day"] if self._day_of else [])
+
+    def _is_readable(self) -> bool:
+        if self.folder.child(SWAP_FOLDER).exists():
+            raise RuntimeError(f"{self.folder.path} is being rewritten; if that job has stopped, run it again")
+        return self.folder.exists()
+
+    def _conformed(self, rows: DataFrame) -> DataFrame:
+        return rows.selectExpr(*(f"CAST(`{field.name}` AS {field.dataType.simpleString()})" for field in self.schema))
+
+    def _with_day(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("day", utc_day(F.col(self._day_of))) if self._day_of else rows
 
 
 class Outbox(Table):
-    """A table whose appended commits must each be acted on once, such as by publishing them.
+    """A table whose batches must each be acted on once, such as by publishing them.
 
-    The action should write under the commit's label, so that a crash before `mark_forwarded` is harmless. The
-    mark stays here because the target's own record of that label goes when its old folders are removed.
+    The action should write under the batch's label, so that a crash before `mark_forwarded` is harmless. The mark
+    stays here because the target forgets a label when that batch expires.
     """
 
-    def pending(self) -> list[Commit]:
-        """The appended commits after the last one that was forwarded, oldest first."""
-        newest_first = (commit for commit in reversed(self.commits()) if not commit.is_snapshot)
-        return list(takewhile(lambda commit: not self._mark(commit).exists(), newest_first))[::-1]
-
-    def mark_forwarded(self, commit: Commit) -> None:
-        """Note that the oldest `pending` commit has been acted on."""
-        self._mark(commit).write_text("")
-
-    def obsolete_folders(self) -> list[str]:
-        """As for any table, but a pending commit is needed even after it has been folded."""
-        needed = {commit.path for commit in self.pending()}
-        return [folder for folder in super().obsolete_folders() if folder not in needed]
-
-    def _mark(self, commit: Commit) -> Location:
-        return Location(self.spark, f"{commit.path}/{_FORWARDED}")
-
-
-class KeyedTable:
-    """A table with one row per key, changed by upserts and deletes.
-
-    A change appends only the rows it touches, and readers take each key's newest version. Once
-    `compact_after` changes have piled up, the newer ones are folded. Rows are bucketed by `lookup_by`,
-    which are some of the keys and by default all.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: str,
-        keys: Sequence[str],
-        compact_after: int = 16,
-        lookup_by: Sequence[str] = (),
-    ) -> None:
-        self.keys = list(keys)
-        self.versions = _Versions(spark, path, schema, self.keys, lookup_by or keys, compact_after)
-
-    def read(self, only: DataFrame | None = None) -> DataFrame:
-        """The current rows, or just those that equal a row of `only`, whose columns are some of the keys."""
-        rows = self.versions.read() if only is None else self.versions.read_matching(only)
-        current = self.versions.newest(rows) if len(self.versions.live_commits()) > 1 else rows
-        return current.where("_present").drop("_version", "_present")
-
-    def changed_keys(self, commit: Commit) -> DataFrame:
-        """The keys that a commit wrote or deleted."""
-        return self.versions.read_commits(commit).select(*self.keys)
-
-    def upsert(
-        self,
-        rows: DataFrame,
-        label: str | None = None,
-        delete: DataFrame | None = None,
-        notes: dict[str, Any] | None = None,
-    ) -> Commit:
-        """In one commit, remove the keys in `delete` and then write `rows`, which hold each key once."""
-        changes = rows.withColumn("_present", F.lit(True))
-        if delete is not None:
-            tombstones = delete.select(*self.keys, F.lit(False).alias("_present"))
-            changes = changes.unionByName(tombstones, allowMissingColumns=True)
-        return self.versions.append(changes.withColumn("_version", self._next_version()), label, notes)
-
-    def replace(self, rows: DataFrame, label: str | None = None) -> Commit:
-        """Make `rows`, which hold each key once, the table's whole content."""
-        stamped = rows.withColumns({"_version": self._next_version(), "_present": F.lit(True)})
-        return self.versions.replace(stamped, label)
-
-    def _next_version(self) -> Column:
-        return F.lit(self.versions.version() + 1)
-
-
-class _Versions(Table):
-    """The changes of a keyed table. Commits of any size are folded, since that drops outdated versions."""
-
-    _settled_bytes = math.inf
-
-    def __init__(
-        self, spark: SparkSession, path: str, schema: str, keys: list[str], lookup_by: Sequence[str], fold_after: int
-    ) -> None:
-        versioned = f"{schema}, _version bigint, _present boolean"
-        super().__init__(spark, path, versioned, lookup_by=lookup_by, fold_after=fold_after)
-        self._keys = keys
-
-    def newest(self, rows: DataFrame) -> DataFrame:
-        values = F.struct(*rows.drop(*self._keys).columns)
-        newest = F.max_by(values, F.struct("_version", "_present")).alias("_newest")
-        return rows.groupBy(*self._keys).agg(newest).select(*self._keys, "_newest.*").select(*rows.columns)
-
-    def _merged(self, rows: DataFrame, is_everything: bool) -> DataFrame:
-        return self.newest(rows).where(F.col("_present") | F.lit(not is_everything))
-
-
-def save_snapshot(rows: DataFrame, path: str) -> DataFrame:
-    """Make `rows` the content of the table at `path`, and return them as stored."""
-    table = Table(rows.sparkSession, path, rows.schema.toNullable().toDDL())
-    return table.read_commits(table.replace(rows))
-
-
-def _labelled(commits: Sequence[Commit], label: str | None) -> Commit | None:
-    return next((commit for commit in commits if commit.label == label), None)
+    def append(self, rows: DataFrame, label: str | None = None) -> str:
+        """As for any table. The batch is pending from the moment that it is published."""
+        label = label or new_label()
+        if not self.has(label) and not self._mark(label).exists():
+            self._mark(label).write_text("")
+        return super().append(rows, label)
 
+    def pending(self) -> list[str]:
+        """The labels of the batches that have not been forwarded, oldest first."""
+        published = filter(self.has, self.folder.child("_pending").names())
+        return sorted(published, key=lambda label: self._mark(label).modified_ms())
 
-def _commit_of(folder: str) -> str:
-    return folder.partition("/")[0]
+    def mark_forwarded(self, label: str) -> None:
+        """Note that a `pending` batch has been acted on."""
+        self._mark(label).move_to(self.batch(label).child("_forwarded"))
 
+    def labels_in_use(self) -> set[str]:
+        """A pending batch must still be found."""
+        return {*super().labels_in_use(), *self.pending()}
 
-def _folder_of_row() -> Column:
-    return F.regexp_extract("_metadata.file_path", _FOLDER_OF_FILE, 1)
+    def _mark(self, label: str) -> Location:
+        return self.folder.child(f"_pending/{label}")

@@ -2,35 +2,81 @@
 
 from __future__ import annotations
 
+import json
+from collections import Counter, defaultdict
 from collections.abc import Mapping, Sequence
 from datetime import datetime
 from functools import cached_property, reduce
 from urllib.parse import quote, unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tellerwatch.functions.expressions import first_match
 from tellerwatch.functions.times import instant, utc_day
-from tellerwatch.names import TOPIC_PARTITIONS
+from tellerwatch.names import DEAD_LETTER_SUFFIX, TOPIC_PARTITIONS
 from tellerwatch.operators.numbering import number_in_buckets
-from tellerwatch.operators.skew import bucket_sizes
 from tellerwatch.sources import schemas
 from tellerwatch.sources.files import Location
 from tellerwatch.sources.scratch import scratch_scope
-from tellerwatch.sources.tables import Table, no_rows
+from tellerwatch.sources.tables import Table, new_label, no_rows
 
 DEFAULT_PARTITIONS = 3
+TARGET = "target_topic"
 
 _FOLDER_PREFIX = "topic-"
-_SMALL_COMMIT_RECORDS = 1_000_000
+_END_OFFSETS = "_end_offsets.json"
+_SMALL_BATCH_RECORDS = 1_000_000
+
+
+class TopicTable(Table):
+    """The records of one `topic`, partitioned by day.
+
+    Each batch notes the offsets at which it ends, so that they outlast retention and need no scan. An empty file in
+    `_newest` is named after the batch that is being published and the one before it. Renaming that file also finds out
+    a second writer.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, topic: str, base: DataFrame | None) -> None:
+        super().__init__(spark, path, schemas.RECORD, base, day_of="record_ts")
+        self.topic = topic
+        self._pointers = self.folder.child("_newest")
+
+    def labels_in_use(self) -> set[str]:
+        """The newest batch has the end offsets."""
+        return {*super().labels_in_use(), *self._newest(self._pointers.names())}
+
+    def end_offsets(self) -> list[int]:
+        """Each partition's next offset; none before the first batch."""
+        newest = self._newest(self._pointers.names())
+        return json.loads(self.batch(*newest).child(_END_OFFSETS).read_text()) if newest else []
+
+    def append_records(self, records: DataFrame, label: str, old_ends: list[int], new_ends: list[int]) -> None:
+        """Publish `records`, which were numbered to follow the `end_offsets` of that moment."""
+        with self.draft() as draft:
+            self.write(records, draft.path)
+            draft.child(_END_OFFSETS).write_text(json.dumps(new_ends))
+            pointers = self._pointers.names()
+            if self.end_offsets() != old_ends:
+                raise RuntimeError(f"another job wrote to {self.topic} meanwhile; run this one again")
+            name = "+".join(["to", label, *self._newest(pointers)])
+            if not pointers:
+                self._pointers.child(name).write_text("")
+            elif pointers != [name]:
+                self._pointers.child(*pointers).move_to(self._pointers.child(name))
+            draft.move_to(self.batch(label))
+
+    def _newest(self, pointers: list[str]) -> list[str]:
+        return [label for name in pointers for label in name.split("+")[1:] if self.has(label)][:1]
 
 
 class TopicStore:
-    """A folder with one table per topic.
+    """A folder with one table per topic. A topic takes one writer at a time.
 
     `archive` holds earlier records that are stored elsewhere: batch reads include them, and new
-    offsets continue after theirs. `partitions` overrides the declared partition counts.
+    offsets continue after theirs. `partitions` overrides the declared partition counts. A topic that is neither
+    declared nor named there keeps the count that it was written with.
     """
 
     def __init__(
@@ -45,19 +91,22 @@ class TopicStore:
         self._path = path
         self._archive = archive
 
-    def table(self, topic: str) -> Table:
+    def with_partitions(self, topic: str, count: int) -> TopicStore:
+        """The same folder, with one more declared partition count."""
+        return TopicStore(self.spark, self._path, self._archive, {**self.partitions, topic: count})
+
+    def table(self, topic: str) -> TopicTable:
         """The table behind one topic."""
         base = None if self._archive is None else self._archive.where(F.col("topic") == topic)
-        path = f"{self._path}/{_FOLDER_PREFIX}{quote(topic, safe='')}"
-        return Table(self.spark, path, schemas.RECORD, base, day_of="record_ts")
+        return TopicTable(self.spark, f"{self._path}/{_FOLDER_PREFIX}{quote(topic, safe='')}", topic, base)
 
     def names(self) -> set[str]:
         """The topics that have, or have had, records."""
         return {*self._written_topics(), *(topic for topic, _ in self._archive_ends)}
 
-    def read(self, topic: str) -> DataFrame:
-        """All records of one topic."""
-        return self.table(topic).read()
+    def read(self, topic: str, days: Column | None = None) -> DataFrame:
+        """All records of one topic, or those of the days that meet a condition on `day`."""
+        return self.table(topic).read(days)
 
     def read_all(self) -> DataFrame:
         """All records of all topics."""
@@ -65,11 +114,10 @@ class TopicStore:
         archive = no_rows(self.spark, StructType.fromDDL(schemas.RECORD)) if self._archive is None else self._archive
         return reduce(DataFrame.unionByName, map(self.read, written), archive.where(~F.col("topic").isin(written)))
 
-    def read_stream(self, topic: str, checkpoint: str) -> DataFrame:
-        """One topic's stored and future records, for the stream with this `checkpoint`, in each partition's order."""
-        return self.table(topic).read_stream(checkpoint)
+    def read_stream(self, topic: str) -> DataFrame:
+        """One topic's stored and future records. A later micro-batch has later offsets in each partition."""
+        return self.table(topic).read_stream()
 
-    @scratch_scope()
     def append(
         self,
         topic: str,
@@ -78,56 +126,82 @@ class TopicStore:
         label: str | None = None,
         now: datetime | None = None,
     ) -> int:
-        """Publish `messages` in one commit and return how many were written; 0 if `label` was used before.
+        """`send` all `messages` to one topic, and return how many were written."""
+        if label and self.table(topic).has(label):
+            return 0
+        return self.send(messages.withColumn(TARGET, F.lit(topic)), order, label, now)[topic]
+
+    def send(
+        self, messages: DataFrame, order: Sequence[str], label: str | None = None, now: datetime | None = None
+    ) -> Counter[str | None]:
+        """Publish each message to its `target_topic`, in one batch per topic and dead letters first.
 
         Messages have a `record_key` and a `payload`, and may have `headers` and a `record_ts` (default
         `now`). The key alone decides the partition; keyless messages are spread. Within a partition,
         offsets continue without gaps in the ascending `order` of the given columns. A large partition is
-        numbered by many tasks. `messages` is evaluated more than once and must give the same rows. If there
-        are none, nothing is committed.
+        numbered by many tasks. `messages` is evaluated more than once and must give the same rows.
+
+        Returns the number written to each topic, which is 0 where `label` was used before, and under None the number
+        that had no target.
         """
-        table = self.table(topic)
-        if table.find(label):
-            return 0
-        partition_count = self.partitions.get(topic, DEFAULT_PARTITIONS)
+        label = label or new_label()
         spread = F.when(F.col("record_key").isNull(), F.xxhash64(*order)).otherwise(F.xxhash64("record_key"))
         sort_columns = {f"_order_{place}": name for place, name in enumerate(order)}
+        counts = self._partition_counts()
+        count = first_match(((F.col(TARGET) == topic, count) for topic, count in counts.items()), DEFAULT_PARTITIONS)
         placed = messages.select(
-            F.pmod(spread, F.lit(partition_count)).cast("int").alias("partition_no"),
+            TARGET,
+            F.pmod(spread, count).cast("int").alias("partition_no"),
             *(name for name in ("record_key", "payload", "record_ts", "headers") if name in messages.columns),
             *(F.col(name).alias(alias) for alias, name in sort_columns.items()),
         )
-        partition = F.col("partition_no")
-        if not (sizes := bucket_sizes(placed, partition)):
-            return 0
-        starts = self._end_offsets(topic, partition_count)
-        numbered = number_in_buckets(placed, "partition_no", sizes, list(sort_columns), "_place")
+        sizes: dict[str | None, dict[int, int]] = defaultdict(dict)
+        for topic, number, size in placed.groupBy(TARGET, "partition_no").count().collect():
+            sizes[topic][number] = size
+
+        sent = Counter({None: sum(sizes.pop(None, {}).values())})
+        for topic in sorted(sizes, key=lambda topic: (not topic.endswith(DEAD_LETTER_SUFFIX), topic)):
+            table = self.table(topic)
+            if not table.has(label):
+                own = {number: sizes[topic].get(number, 0) for number in range(counts.get(topic, DEFAULT_PARTITIONS))}
+                self._publish(table, placed.where(F.col(TARGET) == topic), own, list(sort_columns), label, now)
+                sent[topic] = sum(own.values())
+        return sent
+
+    @scratch_scope()
+    def _publish(
+        self,
+        table: TopicTable,
+        placed: DataFrame,
+        sizes: Mapping[int, int],
+        order: Sequence[str],
+        label: str,
+        now: datetime | None,
+    ) -> None:
+        old_ends = table.end_offsets()
+        if len(old_ends) > len(sizes):
+            raise ValueError(f"{table.topic} has {len(old_ends)} partitions and cannot shrink to {len(sizes)}")
+        added = range(len(old_ends), len(sizes))
+        starts = [*old_ends, *(self._archive_ends.get((table.topic, number), 0) for number in added)]
 
         defaults = {"record_ts": F.timestamp_millis(F.unix_millis(instant(now))), "headers": F.lit(None)}
-        records = numbered.withColumns(
+        records = number_in_buckets(placed, "partition_no", sizes, order, "_place").withColumns(
             {
-                "topic": F.lit(topic),
-                "offset_no": F.lit(starts).cast("array<long>")[partition] + F.col("_place"),
-                **{name: value for name, value in defaults.items() if name not in messages.columns},
+                "topic": F.col(TARGET),
+                "offset_no": F.lit(starts).cast("array<long>")[F.col("partition_no")] + F.col("_place"),
+                **{name: value for name, value in defaults.items() if name not in placed.columns},
             }
         )
-        ends = [start + sizes.get(number, 0) for number, start in enumerate(starts)]
-        total = sum(sizes.values())
-        # Each task of a large commit holds a short stretch of time. Those of a small one would each write every day.
-        if total <= _SMALL_COMMIT_RECORDS and "record_ts" in messages.columns:
+        # Each task of a large batch holds a short stretch of time. Those of a small one would each write every day.
+        if sum(sizes.values()) <= _SMALL_BATCH_RECORDS and "record_ts" in placed.columns:
             records = records.withColumn("day", utc_day(F.col("record_ts"))).hint("rebalance", "day")
-        table.append(records, label, notes={"end_offsets": ends})
-        return total
-
-    def _end_offsets(self, topic: str, partition_count: int) -> list[int]:
-        """Each partition's next offset. Commits note them, so they outlast retention and need no scan."""
-        ends = dict(enumerate(self.table(topic).notes().get("end_offsets", [])))
-        if len(ends) > partition_count:
-            raise ValueError(f"{topic} has {len(ends)} partitions and cannot shrink to {partition_count}")
-        return [
-            ends[number] if number in ends else self._archive_ends.get((topic, number), 0)
-            for number in range(partition_count)
-        ]
+        table.append_records(records, label, old_ends, [start + sizes[number] for number, start in enumerate(starts)])
+
+    def _partition_counts(self) -> dict[str, int]:
+        """The counts that differ from the default."""
+        undeclared = (topic for topic in self._written_topics() if topic not in self.partitions)
+        counts = {**{topic: len(self.table(topic).end_offsets()) for topic in undeclared}, **self.partitions}
+        return {topic: count for topic, count in counts.items() if count not in (0, DEFAULT_PARTITIONS)}
 
     @cached_property
     def _archive_ends(self) -> dict[tuple[str, int], int]:

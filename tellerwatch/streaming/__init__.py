@@ -1,8 +1,7 @@
-"""Structured Streaming jobs.
+"""Structured Streaming jobs. Positions and state live in Spark's checkpoints, large state on RocksDB.
 
-Each `start_*` function takes a streaming DataFrame and a checkpoint folder, and returns the running query.
-By default it works off what has arrived and stops; with `every="1 minute"` it keeps running. Starting it
-again on the same folders resumes where it stopped, without losing or repeating an effect.
-
-A `Consumer` runs the same batch functions from committed positions instead, in steps of bounded size.
+Jobs that accept rows in any order have a method `start`, which takes a streaming DataFrame and returns the running
+query. By default it works off what has arrived and stops; with `every="1 minute"` it keeps running. Detector and
+notifier depend on arrival order; see `ordered`. Starting any job again on the same folders resumes where it stopped,
+without losing or repeating an effect.
 """

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tellerwatch.operators import change_feed
+from tellerwatch.operators.picks import last_per_key
 from tellerwatch.sources import schemas
-from tellerwatch.sources.tables import KeyedTable
 from tellerwatch.streaming.runner import start_batches
+from tellerwatch.streaming.updates import UpdateLog
 
 _STATE = f"account_id string, seq bigint, state {schemas.ACCOUNT_ROW}"
 
@@ -17,20 +18,19 @@ class AccountReplica:
     """A stored copy of the account table. The change with the greatest `seq` decides, whenever it arrives."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._states = KeyedTable(spark, path, _STATE, ["account_id"])
+        self.updates = UpdateLog(spark, path, _STATE, ["account_id"])
 
     def read(self) -> DataFrame:
         """The accounts as of the last whole micro-batch."""
-        return change_feed.live_accounts(self._states.read())
+        return change_feed.live_accounts(self.updates.read())
 
     def start(
         self, accounts: DataFrame, changes: DataFrame, checkpoint: str, every: str | None = None
     ) -> StreamingQuery:
-        """Merge a stream of `changes` into the copy, which begins as `accounts` if it is new."""
-        if not self._states.versions.version():
-            self._states.replace(change_feed.initial_states(accounts))
-        return start_batches(changes.drop("before_row", "changed_at"), self._merge, checkpoint, every)
-
-    def _merge(self, changes: DataFrame, label: str) -> None:
-        touched = self._states.read(only=changes.select("account_id"))
-        self._states.upsert(change_feed.advance_states(touched, changes), label)
+        """Merge a stream of `changes` into the copy, which begins as `accounts` if it is new.
+
+        Spark keeps each changed account's deciding change, deletes too, so a micro-batch reads nothing of the copy.
+        """
+        self.updates.begin_with(change_feed.initial_states(accounts))
+        deciding = last_per_key(change_feed.changed_states(changes), ["account_id"], ["seq"])
+        return start_batches(deciding, self.updates.add, checkpoint, every, "update")

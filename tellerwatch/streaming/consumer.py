@@ -1,169 +1,65 @@
-"""Working off a topic in order and in bounded steps, as a consumer group with committed positions.
-
-Spark's file source cannot cut a backlog by offsets, so it must take an ordered one as a single micro-batch. Here the
-backlog is first cut into ranges of positions, and that plan is stored. Each step then reads only its own range and
-writes under its own label. A run that stops is continued at its last finished step, with the same ranges.
-"""
+"""Feeding an ordered stream from its group's committed positions instead of from new files."""
 
 from __future__ import annotations
 
-import json
-import uuid
-from collections.abc import Callable, Iterable, Mapping, Sequence
-from dataclasses import asdict, dataclass
-from datetime import datetime
+from collections.abc import Mapping
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tellerwatch.functions.expressions import any_of
-from tellerwatch.functions.times import floor_div, instant
+from tellerwatch.functions.times import instant
 from tellerwatch.operators import consumption
-from tellerwatch.sources.files import Location
-from tellerwatch.sources.scratch import scratch_scope
-from tellerwatch.sources.tables import Table
-
-STEP_RECORDS = 50_000_000
-UNREAD = "is_unread"
-
-_CELLS_PER_STEP = 8
+from tellerwatch.sources.tables import new_label
+from tellerwatch.sources.topics import TopicStore
+from tellerwatch.streaming.ordered import UNREAD, OrderedStream
 
-Handler = Callable[[DataFrame, str], object]
 
+def drain(stream: OrderedStream, topics: TopicStore, max_steps: int | None = None) -> int:
+    """Work off the stream's topic from the positions in its `commits`, and return the micro-batches taken.
 
-@dataclass(frozen=True)
-class _Plan:
-    """Each step's [partition, first offset, end offset], and the [partition, position] from which they are unread.
-
-    Its commits are dated after `last_commit_us`, so that an earlier commit by a fast clock cannot outrank them.
+    A backlog that an earlier call left half done comes first. A stream that lacks its history is also fed the records
+    before the positions, in their place; those rebuild its state and have no other effect.
     """
-
-    label: str
-    steps: list[list[list[int]]]
-    positions: list[list[int]]
-    last_commit_us: int
-
-
-class Consumer:
-    """One `group` reading one `topic`, whose current `records` a function returns. Its plans lie under `path`."""
-
-    def __init__(self, records: Callable[[], DataFrame], group: str, topic: str, commits: Table, path: str) -> None:
-        self.group = group
-        self.topic = topic
-        self._records = records
-        self._commits = commits
-        self._plans = Location(commits.spark, path)
-
-    def adopt_positions(self, now: datetime | None = None) -> None:
-        """On the first call, move inherited positions that lie past their partition's end back to that end.
-
-        The group would otherwise skip the records that are published next.
-        """
-        adopted = self._plans.child("adopted")
-        if adopted.exists():
-            return
-        positions, last_commit_us = self._positions()
-        ends = dict(self._records().groupBy("partition_no").agg(F.max("offset_no") + 1).collect()) if positions else {}
-        moved = {number: ends.get(number, 0) for number, at in positions.items() if at > ends.get(number, 0)}
-        self._commit(moved, None, last_commit_us, now)
-        adopted.write_text("")
-
-    def drain(
-        self,
-        handle: Handler,
-        step_records: int = STEP_RECORDS,
-        *,
-        max_steps: int | None = None,
-        from_start: bool = False,
-        now: datetime | None = None,
-    ) -> int:
-        """Call `handle(records, label)` for each step of the backlog, and commit after it. Returns the steps taken.
-
-        Steps run in arrival order and have at most `step_records` records. `handle` must write under the label, which
-        is the same when a step is repeated after a crash. `from_start` also passes the records before the positions,
-        in their place, so that state can be rebuilt; their column `is_unread` is false.
-        """
-        if step_records < 1:
-            raise ValueError("a step must hold at least one record")
-        taken = self._continue(handle, max_steps, now)
-        if taken == max_steps or not self._make_plan(step_records, from_start and not taken):
-            return taken
-        return taken + self._continue(handle, None if max_steps is None else max_steps - taken, now)
-
-    def _positions(self) -> tuple[dict[int, int], int]:
-        own = self._commits.read().where((F.col("consumer_group") == self.group) & (F.col("topic") == self.topic))
-        latest = consumption.positions(own).select("partition_no", "next_offset", F.unix_micros("committed_at"))
-        rows = latest.collect()
-        return {number: at for number, at, _ in rows}, max((micros for _, _, micros in rows), default=0)
-
-    def _make_plan(self, step_records: int, from_start: bool) -> bool:
-        """Count the backlog in cells of offsets, a few to a step, and store the steps if there are any."""
-        positions, last_commit_us = self._positions()
-        backlog = self._records() if from_start else self._records().where(_at_or_after(positions))
-        cell = floor_div(F.col("offset_no"), max(step_records // _CELLS_PER_STEP, 1)).alias("cell")
-        sizes = backlog.groupBy("partition_no", cell).agg(F.min("offset_no"), F.max("offset_no") + 1, F.count("*"))
-        steps = _pack(sorted(sizes.drop("cell").collect()), step_records)
-        if steps:
-            plan = _Plan(uuid.uuid4().hex, steps, list(map(list, positions.items())), last_commit_us)
-            self._plans.child(f"{self._last_plan() + 1:010d}.json").publish_text(json.dumps(asdict(plan)))
-        return bool(steps)
-
-    def _last_plan(self) -> int:
-        files = (name for name in self._plans.names() if name.endswith(".json"))
-        return max((int(name.removesuffix(".json")) for name in files), default=0)
-
-    def _continue(self, handle: Handler, max_steps: int | None, now: datetime | None) -> int:
-        if not (number := self._last_plan()):
-            return 0
-        plan = _Plan(**json.loads(self._plans.child(f"{number:010d}.json").read_text()))
-        positions, finished = dict(plan.positions), self._plans.child(f"finished/{plan.label}")
-        open_steps = list(enumerate(plan.steps))[len(finished.names()) :][:max_steps]
-        for place, ranges in open_steps:
-            label = f"{plan.label}-{place}"
-            with scratch_scope():
-                handle(self._records().where(_within(ranges)).withColumn(UNREAD, _at_or_after(positions)), label)
-            reached = {partition: end for partition, first, end in ranges if end > positions.get(partition, first)}
-            self._commit(reached, label, plan.last_commit_us, now)
-            finished.child(str(place)).write_text("")
-        return len(open_steps)
-
-    def _commit(self, reached: Mapping[int, int], label: str | None, last_commit_us: int, now: datetime | None) -> None:
-        if not reached:
-            return
-        offsets = pa.table({"partition_no": list(reached), "next_offset": list(reached.values())})
+    taken = stream.work_off(max_steps)
+    if taken == max_steps:
+        return taken
+    positions, follows_at = _positions(stream)
+    records = topics.read(stream.topic).withColumns({UNREAD: _at_or_after(positions), "committed_at": follows_at})
+    backlog = records if stream.lacks_history() else records.where(UNREAD)
+    if backlog.isEmpty():
+        return taken
+    stream.queue(backlog, new_label())
+    return taken + stream.work_off(None if max_steps is None else max_steps - taken)
+
+
+def adopt_positions(stream: OrderedStream, topics: TopicStore) -> None:
+    """Move inherited positions that lie past their partition's end back to that end.
+
+    The group would otherwise skip the records that are published next.
+    """
+    positions, follows_at = _positions(stream)
+    if not positions:
+        return
+    ends = dict(topics.read(stream.topic).groupBy("partition_no").agg(F.max("offset_no") + 1).collect())
+    ends.update(enumerate(topics.table(stream.topic).end_offsets()))
+    if moved := {number: ends.get(number, 0) for number, at in positions.items() if at > ends.get(number, 0)}:
+        offsets = pa.table({"partition_no": list(moved), "next_offset": list(moved.values())})
         stamp = {
-            "consumer_group": F.lit(self.group),
-            "topic": F.lit(self.topic),
-            "committed_at": F.greatest(instant(now), F.timestamp_micros(F.lit(last_commit_us + 1))),
+            "consumer_group": F.lit(stream.group),
+            "topic": F.lit(stream.topic),
+            "committed_at": F.greatest(instant(stream.now), follows_at),
         }
-        self._commits.append(self._commits.spark.createDataFrame(offsets).coalesce(1).withColumns(stamp), label)
+        stream.commits.append(stream.spark.createDataFrame(offsets).coalesce(1).withColumns(stamp))
 
 
-def acknowledge(handled: DataFrame, group: str, commits: Table, label: str, now: datetime | None = None) -> None:
-    """Commit the positions just past a stream's `handled` records, so that its lag shows like any other group's."""
-    owned = handled.withColumns({"consumer_group": F.lit(group), "committed_at": instant(now)})
-    commits.append(consumption.commits_after(owned, now), label)
-
-
-def _pack(cells: Iterable[Sequence[int]], step_records: int) -> list[list[list[int]]]:
-    """Fill steps with consecutive cells (partition, first offset, end offset, records)."""
-    steps: list[list[list[int]]] = []
-    room = 0
-    for partition, first, end, size in cells:
-        if size > room:
-            steps.append([])
-            room = step_records
-        if steps[-1] and steps[-1][-1][0] == partition:
-            first = steps[-1].pop()[1]
-        steps[-1].append([partition, first, end])
-        room -= size
-    return steps
-
-
-def _within(ranges: Iterable[Sequence[int]]) -> Column:
-    partition, offset = F.col("partition_no"), F.col("offset_no")
-    return any_of((partition == number) & offset.between(first, end - 1) for number, first, end in ranges)
+def _positions(stream: OrderedStream) -> tuple[dict[int, int], Column]:
+    """The group's position in each partition, and the earliest time at which a commit outranks all of them."""
+    own = stream.commits.read().where((F.col("consumer_group") == stream.group) & (F.col("topic") == stream.topic))
+    rows = consumption.positions(own).select("partition_no", "next_offset", F.unix_micros("committed_at")).collect()
+    last_commit_us = max((micros for _, _, micros in rows), default=0)
+    return {number: at for number, at, _ in rows}, F.timestamp_micros(F.lit(last_commit_us + 1))
 
 
 def _at_or_after(positions: Mapping[int, int]) -> Column:

@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime, timedelta
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,40 +13,51 @@ from tellerwatch.jobs.store import Store
 from tellerwatch.names import ALERT_TOPIC, DEAD_LETTER_SUFFIX, DETECTOR, NOTIFIER, TRANSACTION_TOPIC
 from tellerwatch.operators.fraud_rules import DEFAULT_SETTINGS, DetectorSettings
 from tellerwatch.sources import payloads
-from tellerwatch.streaming.consumer import STEP_RECORDS, Consumer
-from tellerwatch.streaming.detector import VelocityHistory, detect_batch, start_detector
-from tellerwatch.streaming.notifier import notify_batch, start_notifier
+from tellerwatch.sources.files import Location
+from tellerwatch.sources.segments import BATCH_RECORDS
+from tellerwatch.streaming import consumer
+from tellerwatch.streaming.detector import Detector
+from tellerwatch.streaming.notifier import Notifier
 
 
 @dataclass(frozen=True)
 class Services:
     """Detector and notifier as consumer groups on a `store`, taking at most `step_records` records at a time.
 
-    `accounts` is called for each step. Every method can be stopped anywhere and called again.
+    A step is a micro-batch, after which the group's positions are committed. `accounts` is called for each step, and
+    the detector reads `topic`. Every method can be stopped anywhere and called again.
     """
 
     store: Store
     accounts: Callable[[], DataFrame]
     settings: DetectorSettings = DEFAULT_SETTINGS
     idle: timedelta | None = None
-    step_records: int = STEP_RECORDS
+    step_records: int = BATCH_RECORDS
     now: datetime | None = None
+    topic: str = TRANSACTION_TOPIC
+
+    def detector(self) -> Detector:
+        """The detector that keeps its checkpoint and positions in the store."""
+        checkpoint = self.store.checkpoint(DETECTOR)
+        return Detector(self.store.topics, checkpoint, self.settings, topic=self.topic, idle=self.idle, **self._shared())
+
+    def notifier(self, by_origin: bool = False) -> Notifier:
+        """The notifier that keeps its checkpoint and positions in the store."""
+        store, checkpoint = self.store, self.store.checkpoint(NOTIFIER)
+        return Notifier(store.alerts, store.topics, self.accounts, checkpoint, by_origin=by_origin, **self._shared())
 
     def detect(self, max_steps: int | None = None) -> int:
-        """Drain the transaction topic, and return the steps taken.
+        """Drain the transaction topic from the committed positions, and return the steps taken.
 
-        A new velocity history is first fed the records before the committed positions, which raise nothing.
+        A detector without a history is first fed the records before those positions, which raise nothing.
         """
-        store, consumer = self.store, self._consumers()[DETECTOR]
-        history = VelocityHistory(store.spark, f"{store.path}/velocity_history", self.settings, self.idle)
-        handle = partial(detect_batch, topics=store.topics, history=history, now=self.now)
-        return consumer.drain(handle, self.step_records, max_steps=max_steps, from_start=history.is_new(), now=self.now)
+        self._adopt_positions()
+        return consumer.drain(self.detector(), self.store.topics, max_steps)
 
-    def notify(self, max_steps: int | None = None, by_origin: bool = False) -> int:
-        """Drain the alert topic, and return the steps taken. For `by_origin` see `notify_batch`."""
-        targets = {"store": self.store.alerts, "topics": self.store.topics}
-        handle = partial(notify_batch, accounts=self.accounts, **targets, by_origin=by_origin, now=self.now)
-        return self._consumers()[NOTIFIER].drain(handle, self.step_records, max_steps=max_steps, now=self.now)
+    def notify(self, max_steps: int | None = None) -> int:
+        """Drain the alert topic from the committed positions, and return the steps taken."""
+        self._adopt_positions()
+        return consumer.drain(self.notifier(), self.store.topics, max_steps)
 
     def catch_up(self) -> int:
         """Drain both topics until neither group lags, and return the steps taken."""
@@ -60,14 +70,16 @@ class Services:
         self.store.replay().run(letters, target=TRANSACTION_TOPIC, must_decode_as=payloads.TRANSACTION, now=self.now)
         self.catch_up()
 
-    def _consumers(self) -> dict[str, Consumer]:
-        """Both groups adopt their positions before either runs, since the detector writes to the notifier's topic."""
-        store, consumers = self.store, {}
-        for group, topic in ((DETECTOR, TRANSACTION_TOPIC), (NOTIFIER, ALERT_TOPIC)):
-            records = partial(store.topics.read, topic)
-            consumers[group] = Consumer(records, group, topic, store.commits, f"{store.path}/steps/{group}")
-            consumers[group].adopt_positions(self.now)
-        return consumers
+    def _shared(self) -> dict[str, object]:
+        return {"batch_records": self.step_records, "commits": self.store.commits, "now": self.now}
+
+    def _adopt_positions(self) -> None:
+        """Both groups do this once, before either runs, since the detector writes to the notifier's topic."""
+        adopted = Location(self.store.spark, self.store.checkpoint("positions-adopted"))
+        if not adopted.exists():
+            for stream in (self.detector(), self.notifier()):
+                consumer.adopt_positions(stream, self.store.topics)
+            adopted.write_text("")
 
 
 def detect_and_notify(
@@ -75,22 +87,18 @@ def detect_and_notify(
     accounts: DataFrame,
     path: str,
     settings: DetectorSettings = DEFAULT_SETTINGS,
+    batch_records: int = BATCH_RECORDS,
     now: datetime | None = None,
 ) -> DataFrame:
-    """Work off a stream of raw transactions through to published notifications, keeping everything under `path`.
+    """Work off a file stream of raw transactions through to published notifications, keeping everything under `path`.
 
     Returns the `notification_totals`. The two stages meet only in the alert topic and each has its own
     checkpoint, so the flow can be stopped and rerun anywhere.
     """
     store = Store(records.sparkSession, path)
-    topics, options = store.topics, {"commits": store.commits, "now": now}
-    history = VelocityHistory(store.spark, f"{path}/velocity_history", settings)
-    start_detector(records, topics, history, f"{path}/checkpoints/detector", **options).awaitTermination()
-
-    checkpoint = f"{path}/checkpoints/notifier"
-    alerts = topics.read_stream(ALERT_TOPIC, checkpoint)
-    notifier = start_notifier(alerts, lambda: accounts, store.alerts, topics, checkpoint, by_origin=True, **options)
-    notifier.awaitTermination()
+    services = Services(store, lambda: accounts, settings, step_records=batch_records, now=now)
+    services.detector().run(records)
+    services.notifier(by_origin=True).run(store.topics.read_stream(ALERT_TOPIC))
     return notification_totals(store)
 
 

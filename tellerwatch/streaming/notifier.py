@@ -15,96 +15,87 @@ from tellerwatch.jobs.transactions import divert_malformed
 from tellerwatch.names import ALERT_TOPIC, POSITION
 from tellerwatch.operators.picks import first_per_key
 from tellerwatch.sources import payloads
-from tellerwatch.sources.scratch import materialize
-from tellerwatch.sources.tables import KeyedTable, Table
+from tellerwatch.sources.segments import BATCH_RECORDS
+from tellerwatch.sources.tables import Table
 from tellerwatch.sources.topics import TopicStore
-from tellerwatch.streaming.consumer import acknowledge
+from tellerwatch.streaming.ordered import OrderedStream
 from tellerwatch.streaming.runner import start_batches, with_retries
+from tellerwatch.streaming.updates import UpdateLog
 
 WRITE_RETRIES = 2
 RETRY_PAUSE_SECONDS = 1.0
 
+_ORIGIN = ("origin_partition", "origin_offset")
 _FIRST_DELIVERY = """
     alert_id string, partition_no int, offset_no bigint, txn_id string, account_id string, rule_name string,
     severity string, detected_at timestamp, deliveries bigint, positions bigint
 """
 
 
-def notify_batch(
-    records: DataFrame,
-    label: str,
-    accounts: Callable[[], DataFrame],
-    store: AlertStore,
-    topics: TopicStore,
-    *,
-    by_origin: bool = False,
-    now: datetime | None = None,
-) -> DataFrame:
-    """Turn the next raw alert `records` into stored alerts and notifications, outbound events and dead letters.
-
-    `accounts` is called for each batch, so a changing account table is followed. `by_origin` ranks an alert's
-    records by the transaction that raised each, which is the detector's own order even where differing keys
-    have spread them over partitions. Returns the records as decoded.
-    """
-    origin = dict(zip(("origin_partition", "origin_offset"), origin_position(), strict=True)) if by_origin else {}
-    decoded = materialize(payloads.without_spare_bytes(payloads.decode(records, payloads.ALERT)))
-
-    def write() -> None:
-        deliveries = divert_malformed(decoded, topics, ALERT_TOPIC, store.group, label, now).withColumns(origin)
-        store.ingest(deliveries.drop("record_key", "headers"), accounts(), label, now, order=[*origin, *POSITION])
-        store.publish(topics, now)
-
-    with_retries(write, WRITE_RETRIES, RETRY_PAUSE_SECONDS)
-    return decoded
-
+class Notifier(OrderedStream):
+    """Turns raw alert records into stored alerts and notifications, outbound events and dead letters.
 
-def start_notifier(
-    records: DataFrame,
-    accounts: Callable[[], DataFrame],
-    store: AlertStore,
-    topics: TopicStore,
-    checkpoint: str,
-    *,
-    by_origin: bool = False,
-    commits: Table | None = None,
-    now: datetime | None = None,
-    every: str | None = None,
-) -> StreamingQuery:
-    """Run `notify_batch` over a stream of raw records. After each batch its positions go to `commits`, if given."""
-
-    def handle(batch: DataFrame, label: str) -> None:
-        handled = notify_batch(batch, label, accounts, store, topics, by_origin=by_origin, now=now)
-        if commits:
-            acknowledge(handled, store.group, commits, label, now)
+    `accounts` is called for each micro-batch, so a changing account table is followed. `by_origin` takes the records
+    in the order of the transactions that raised them, which is the detector's own order even where differing keys have
+    spread an alert over partitions.
+    """
 
-    return start_batches(records.where(F.col("topic") == ALERT_TOPIC), handle, checkpoint, every)
+    topic = ALERT_TOPIC
+
+    def __init__(
+        self,
+        store: AlertStore,
+        topics: TopicStore,
+        accounts: Callable[[], DataFrame],
+        checkpoint: str,
+        *,
+        by_origin: bool = False,
+        batch_records: int = BATCH_RECORDS,
+        commits: Table | None = None,
+        now: datetime | None = None,
+    ) -> None:
+        self.group = store.group
+        self.order = (*_ORIGIN, *POSITION) if by_origin else POSITION
+        super().__init__(topics.spark, checkpoint, batch_records, commits, now)
+        self._store = store
+        self._topics = topics
+        self._accounts = accounts
+
+    def _own(self, records: DataFrame) -> DataFrame:
+        return records.where(F.col("topic") == self.topic).withColumns(dict(zip(_ORIGIN, origin_position(), strict=True)))
+
+    def _prepare(self, records: DataFrame) -> DataFrame:
+        return payloads.without_spare_bytes(payloads.decode(records, payloads.ALERT), "headers")
+
+    def _write(self, batch: DataFrame, label: str) -> DataFrame:
+        def write() -> None:
+            deliveries = divert_malformed(batch, self._topics, self.topic, self.group, label, self.now)
+            self._store.ingest(deliveries.drop("record_key", "headers"), self._accounts(), label, self.now, self.order)
+            self._store.publish(self._topics, self.now)
+
+        with_retries(write, WRITE_RETRIES, RETRY_PAUSE_SECONDS)
+        return batch
 
 
 class FirstDeliveries:
     """Each alert's first delivery, with how many `deliveries` and distinct `positions` it has had.
 
-    No id is ever forgotten. Seen positions are rows of a table of their own, since one alert can have any
-    number of them.
+    There is no watermark, so no id is ever forgotten. Seen positions have a state of their own, since one alert can
+    have any number of them.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.table = KeyedTable(spark, f"{path}/first_deliveries", _FIRST_DELIVERY, ["alert_id"])
-        self._seen = Table(spark, f"{path}/seen_positions", "partition_no int, offset_no bigint", lookup_by=POSITION)
+        self.updates = UpdateLog(spark, path, _FIRST_DELIVERY, ["alert_id"])
+
+    def read(self) -> DataFrame:
+        """The first deliveries as of the last whole micro-batch."""
+        return self.updates.read()
 
     def start(self, deliveries: DataFrame, checkpoint: str, every: str | None = None) -> StreamingQuery:
         """Keep the table current from a stream of decoded deliveries in any order."""
-        return start_batches(deliveries.drop("details"), self._add, checkpoint, every)
-
-    def _add(self, batch: DataFrame, label: str) -> None:
-        seen = self._seen.read_matching(batch.select(*POSITION))
-        per_position = materialize(
-            batch.groupBy(*batch.columns)
-            .agg(F.count("*").alias("deliveries"))
-            .join(seen.withColumn("positions", F.lit(0)), list(POSITION), "left")
-            .fillna({"positions": 1})
-        )
-        known = self.table.read(only=per_position.select("alert_id"))
-        totals = {"deliveries": F.sum("deliveries"), "positions": F.sum("positions")}
-        # The counts go first: a repeat after a crash must not find this batch's positions already seen.
-        self.table.upsert(first_per_key(known.unionByName(per_position), ["alert_id"], POSITION, **totals), label)
-        self._seen.append(per_position.where(F.col("positions") == 1), label)
+        rows = deliveries.drop("details")
+        new_positions = rows.dropDuplicates(list(POSITION)).withColumn("positions", F.lit(1))
+        tallied = rows.withColumn("deliveries", F.lit(1)).unionByName(new_positions, allowMissingColumns=True)
+        totals = {"deliveries": F.count("deliveries"), "positions": F.count("positions")}
+        firsts = first_per_key(tallied, ["alert_id"], POSITION, **totals)
+        return start_batches(firsts, self.updates.add, checkpoint, every, "update")

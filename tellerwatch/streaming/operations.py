@@ -2,87 +2,113 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta, timezone
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
+from tellerwatch.functions.times import instant, utc_date, utc_day
 from tellerwatch.operators import dead_letters, load_reports, logs
-from tellerwatch.session import session_settings
 from tellerwatch.sources import schemas
-from tellerwatch.sources.scratch import materialize
-from tellerwatch.sources.tables import KeyedTable, Table
-from tellerwatch.streaming.runner import start_batches
+from tellerwatch.sources.files import Location
+from tellerwatch.sources.tables import no_rows
+from tellerwatch.streaming.runner import start_batches, start_writer
+from tellerwatch.streaming.updates import UpdateLog
 
 _TRIAGE = """
     topic string, original_topic string, error_class string, dead_letters bigint, payload_bytes bigint,
     first_ts timestamp, last_ts timestamp
 """
 _FINDING = "run_id bigint, target_rate int, message_id bigint, finding string, sent_at timestamp, latency_us bigint"
-
-# By default Spark keeps streaming state on the heap.
-_LARGE_STATE = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
+_CUTOFF_NAME = "%Y%m%dT%H%M%S.%f%z"
 
 
 class LogCollector:
-    """Container output as a `table` with each line's level, logger and own time."""
+    """Container output as a table with each line's level, logger and own time, partitioned by the `day` of that time.
+
+    Spark's Parquet sink writes it and logs the files of each finished micro-batch, so `spark.read.parquet(path)` shows
+    every line exactly once, whatever a crash has left in the folder.
+    """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.table = Table(spark, path, schemas.STRUCTURED_LOG, day_of="log_ts")
+        self._spark = spark
+        self._folder = Location(spark, path)
+        self._cutoffs = self._folder.child("_expired_before")
 
     def read(self) -> DataFrame:
-        """The lines stored so far."""
-        return self.table.read()
+        """The lines stored so far, with their `day`. The files of expired days are not opened."""
+        layout = StructType.fromDDL(f"{schemas.STRUCTURED_LOG}, day date")
+        if not self._folder.exists():
+            return no_rows(self._spark, layout)
+        lines, cutoff = self._spark.read.schema(layout).parquet(self._folder.path), self._cutoff()
+        return lines.where((F.col("day") >= utc_date(cutoff)) & (F.col("log_ts") >= instant(cutoff))) if cutoff else lines
 
     def start(self, lines: DataFrame, checkpoint: str, every: str | None = None) -> StreamingQuery:
         """Store each line of a stream exactly once."""
-        return start_batches(logs.structure(lines).drop("message"), self.table.append, checkpoint, every)
+        structured = logs.structure(lines).drop("message").withColumn("day", utc_day(F.col("log_ts")))
+        writer = structured.writeStream.format("parquet").partitionBy("day").option("path", self._folder.path)
+        return start_writer(writer, checkpoint, every)
+
+    def expire(self, now: datetime, keep: timedelta = logs.RETENTION) -> DataFrame:
+        """Let `read` leave out the lines older than `keep` from now on, and report the volumes.
+
+        The sink's log names its files, so none is moved or rewritten, and the stream may keep running.
+        """
+        cutoff = (now if now.tzinfo else now.replace(tzinfo=timezone.utc)).astimezone(timezone.utc) - keep
+        before, mark = self.read(), self._cutoffs.child(cutoff.strftime(_CUTOFF_NAME))
+        if not mark.exists():
+            mark.write_text("")
+        return logs.expiry_report(before, cutoff)
+
+    def expired_folders(self) -> list[str]:
+        """The days that `read` no longer opens. Once they are deleted, other readers must filter on `day` too."""
+        first_kept = f"day={utc_date(cutoff)}" if (cutoff := self._cutoff()) else "day="
+        return [self._folder.child(name).path for name in self._folder.names() if "day=" <= name < first_kept]
+
+    def _cutoff(self) -> datetime | None:
+        return max((datetime.strptime(name, _CUTOFF_NAME) for name in self._cutoffs.names()), default=None)
 
 
 class DeadLetterTriage:
     """Running counts of dead letters by source topic and error class."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._summary = KeyedTable(spark, path, _TRIAGE, ["topic", "original_topic", "error_class"])
+        self.updates = UpdateLog(spark, path, _TRIAGE, ["topic", "original_topic", "error_class"])
 
     def read(self) -> DataFrame:
         """The counts as of the last micro-batch."""
-        return self._summary.read()
+        return self.updates.read()
 
     def start(self, records: DataFrame, checkpoint: str, every: str | None = None) -> StreamingQuery:
         """Count the dead letters in a stream of raw records. There is no watermark, so none is too late.
 
-        The groups come from free header text, so their state is kept on disk and only changed counts are written.
+        The groups come from free header text, so only changed counts are written.
         """
-        with session_settings(records.sparkSession, _LARGE_STATE):
-            return start_batches(dead_letters.triage(records), self._summary.upsert, checkpoint, every, "update")
+        return start_batches(dead_letters.triage(records), self.updates.add, checkpoint, every, "update")
 
 
 class LatencyWatch:
     """The load-test messages that are slow or have not arrived."""
 
     def __init__(self, spark: SparkSession, path: str, target_us: int = load_reports.LATENCY_TARGET_US) -> None:
-        self._findings = KeyedTable(spark, path, _FINDING, load_reports.MESSAGE)
+        self.updates = UpdateLog(spark, path, _FINDING, load_reports.MESSAGE)
         self._target_us = target_us
 
     def read(self) -> DataFrame:
         """The findings as of the last micro-batch. A LOST one goes away if its message arrives in time after all."""
-        return self._findings.read()
+        return self.updates.read().dropna(subset="finding")
 
     def start(self, probes: DataFrame, checkpoint: str, every: str | None = None) -> StreamingQuery:
         """Match sends with reads in a stream of probes.
 
-        A streaming aggregation keeps two times per message, on disk. Unlike a stream-stream join it needs no
-        watermark to report unmatched sends, and repeated probes do not multiply.
+        A streaming aggregation keeps two times per message. Unlike a stream-stream join it needs no watermark to
+        report unmatched sends, and repeated probes do not multiply. A message without a finding is written only if an
+        earlier micro-batch saw it too, and may thus have reported it.
         """
-        messages = load_reports.earliest_sightings(load_reports.sightings(probes))
-        with session_settings(probes.sparkSession, _LARGE_STATE):
-            return start_batches(messages, self._update, checkpoint, every, "update")
-
-    def _update(self, messages: DataFrame, label: str) -> None:
-        changed = materialize(messages)
-        outdated = self._findings.read(only=changed.select(*load_reports.MESSAGE))
-        self._findings.upsert(load_reports.latency_findings(changed, self._target_us), label, delete=outdated)
+        sightings = load_reports.sightings(probes).withColumn("batch_time", F.current_timestamp())
+        seen = F.min("batch_time").alias("first_seen"), F.max("batch_time").alias("last_seen")
+        messages = load_reports.with_finding(load_reports.earliest_sightings(sightings, *seen), self._target_us)
+        is_news = F.col("finding").isNotNull() | (F.col("first_seen") != F.col("last_seen"))
+        return start_batches(messages.where(is_news), self.updates.add, checkpoint, every, "update")

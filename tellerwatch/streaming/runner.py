@@ -1,4 +1,4 @@
-"""What all streaming jobs share: triggers, labelled micro-batches and retries."""
+"""What all streaming jobs share: triggers, state settings, labelled micro-batches and retries."""
 
 from __future__ import annotations
 
@@ -9,8 +9,9 @@ from collections.abc import Callable
 from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tellerwatch.session import lasting_partitions, session_settings
 from tellerwatch.sources.files import Location
 from tellerwatch.sources.scratch import scratch_scope
 
@@ -18,6 +19,20 @@ log = logging.getLogger(__name__)
 
 Result = TypeVar("Result")
 
+# By default Spark keeps streaming state on the heap.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
+
+def start_writer(writer: DataStreamWriter, checkpoint: str, every: str | None = None) -> StreamingQuery:
+    """Start a stream that works off what has arrived and stops, or that keeps running at the interval `every`."""
+    writer = writer.option("checkpointLocation", checkpoint)
+    return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
+
 
 def start_batches(
     stream: DataFrame,
@@ -25,11 +40,13 @@ def start_batches(
     checkpoint: str,
     every: str | None = None,
     output_mode: str = "append",
+    name: str | None = None,
 ) -> StreamingQuery:
-    """Call `handle(batch, label)` for each micro-batch. The position advances only after it has returned.
+    """Call `handle(batch, label)` for each micro-batch. Position and state advance only after it has returned.
 
     The label is the same when a batch is repeated after a crash and unique otherwise, also across
-    checkpoints, so writes that carry it happen exactly once.
+    checkpoints, so writes that carry it happen exactly once. If the stream has state, `handle` must compute its batch
+    exactly once, since that is what saves the state.
     """
 
     def run(batch: DataFrame, batch_id: int) -> None:
@@ -37,8 +54,14 @@ def start_batches(
         with scratch_scope():
             handle(batch, f"{query_id}-{batch_id}")
 
-    writer = stream.writeStream.option("checkpointLocation", checkpoint).outputMode(output_mode).foreachBatch(run)
-    return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
+    spark, writer = stream.sparkSession, stream.writeStream.outputMode(output_mode).foreachBatch(run)
+    with session_settings(spark, {**_STATE_ON_DISK, "spark.sql.shuffle.partitions": lasting_partitions(spark)}):
+        return start_writer(writer.queryName(name) if name else writer, checkpoint, every)
+
+
+def batch_number(label: str) -> int:
+    """The number, from 0, of the micro-batch that `start_batches` gave this label."""
+    return int(label.rpartition("-")[2])
 
 
 def start_repeating(spark: SparkSession, action: Callable[[], object], checkpoint: str, every: str) -> StreamingQuery:

@@ -85,7 +85,7 @@ def shuffled_parts(table: pa.Table, parts: int) -> list[pa.Table]:
 
 @contextmanager
 def failing_writes(folder: str, times: float = math.inf) -> Iterator[list[str]]:
-    """Let commits to tables whose path contains `folder` crash after writing their files, `times` times."""
+    """Let batches for tables whose path contains `folder` crash after writing their files, `times` times."""
     crashes: list[str] = []
     publish = Location.move_to
 
@@ -99,6 +99,13 @@ def failing_writes(folder: str, times: float = math.inf) -> Iterator[list[str]]:
         yield crashes
 
 
+def forget_last_finished_batch(checkpoint: Path) -> None:
+    """Leave a checkpoint as a crash would between a micro-batch's last write and Spark's note that it is finished."""
+    last = max(int(file.name) for file in (checkpoint / "commits").iterdir() if file.name.isdigit())
+    for name in (str(last), f".{last}.crc"):
+        (checkpoint / "commits" / name).unlink(missing_ok=True)
+
+
 def _plain(value: Any) -> Any:
     return value.astimezone(timezone.utc) if isinstance(value, datetime) else value
 

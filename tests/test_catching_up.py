@@ -3,6 +3,7 @@
 from dataclasses import replace
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from tellerwatch.cli import main
 from tellerwatch.jobs.store import Store
@@ -10,9 +11,10 @@ from tellerwatch.jobs.store_reports import incident_report
 from tellerwatch.names import ALERT_TOPIC, DEAD_LETTER_SUFFIX, DETECTOR, NOTIFIER, POSITION, TRANSACTION_TOPIC
 from tellerwatch.plans import fraud, fraud_sql
 from tellerwatch.sources import schemas
-from tellerwatch.streaming.consumer import Consumer
+from tellerwatch.streaming.consumer import drain
 from tellerwatch.streaming.detector import read_published_alerts
 from tellerwatch.streaming.flow import Services
+from tellerwatch.streaming.ordered import OrderedStream
 from tests.builders import START, account, alert_record, commit, record, transaction_record, uid
 from tests.support import assert_same_rows, failing_writes, frame, rows_of, run_sql, values_of
 
@@ -31,20 +33,28 @@ def files_in(folder):
     return sorted(folder.rglob("*"))
 
 
-def test_steps_are_ordered_and_bounded_and_a_failed_one_comes_again_unchanged(services_for, tmp_path):
+def test_steps_are_ordered_and_bounded_and_a_failed_one_comes_again_unchanged(services_for):
     positions = [(0, 3), (0, 4), (0, 5), (0, 2**40), (1, 0), (1, 1), (1, 9), (7, 2)]
     store = services_for([record(n, b"", partition_no=p) for p, n in positions], [commit(4, second=999)]).store
-    consumer = Consumer(store.topics.read_all, "audit", TRANSACTION_TOPIC, store.commits, f"{tmp_path}/steps")
     seen = []
 
-    def handle(records, label):
-        seen.append((label, rows_of(records, *POSITION)))
+    class Audit(OrderedStream):
+        group, topic = "audit", TRANSACTION_TOPIC
+        _own = _prepare = staticmethod(lambda records: records)
 
-    assert consumer.drain(handle, 3, max_steps=1, now=START) == 1
+        def _write(self, batch, label):
+            seen.append((label, rows_of(batch, *POSITION)))
+            return batch
+
+    def audit(step_records, max_steps=None):
+        stream = Audit(store.spark, store.checkpoint("audit"), step_records, store.commits, START)
+        return drain(stream, store.topics, max_steps)
+
+    assert audit(3, max_steps=1) == 1
     assert rows_of(store.lag(), "partition_no", "unread_records") == [(0, 0), (1, 3), (7, 1)]
-    with failing_writes("/commits/"), pytest.raises(OSError, match="unavailable"):
-        consumer.drain(handle, 3, now=START)
-    assert [consumer.drain(handle, 100, now=START) for _ in range(2)] == [2, 0]
+    with failing_writes("/commits/"), pytest.raises(StreamingQueryException, match="unavailable"):
+        audit(3)
+    assert [audit(100) for _ in range(2)] == [2, 0]
     assert [rows for _, rows in seen] == [positions[1:4], positions[4:7], positions[4:7], positions[7:]]
     assert len({label for label, _ in seen}) == 3
     assert set(values_of(store.lag(), "offset_lag")) == {0}
@@ -59,7 +69,7 @@ def test_a_crash_in_the_backlog_loses_and_doubles_nothing(services_for, tmp_path
     store = services.store
 
     assert services.detect(max_steps=1) == 1
-    with failing_writes("/velocity_history/"), pytest.raises(OSError, match="unavailable"):
+    with failing_writes("/commits/"), pytest.raises(StreamingQueryException, match="unavailable"):
         services.catch_up()
     replace(services, step_records=100).catch_up()
     assert rows_of(store.alerts.alerts(), "txn_id", "rule_name") == [
@@ -76,7 +86,7 @@ def test_a_crash_in_the_backlog_loses_and_doubles_nothing(services_for, tmp_path
 
 def test_a_step_that_is_repeated_after_its_history_was_saved_is_not_counted_twice(services_for):
     services = services_for([transaction_record(offset) for offset in range(3)])
-    with failing_writes("/commits/"), pytest.raises(OSError, match="unavailable"):
+    with failing_writes("/commits/"), pytest.raises(StreamingQueryException, match="unavailable"):
         services.detect()
     assert services.detect() == 1
     assert services.store.topics.read(ALERT_TOPIC).isEmpty()
@@ -110,7 +120,8 @@ def test_an_incident_is_settled_once_and_can_be_inspected(services_for, tmp_path
     assert set(values_of(services.store.lag(), "offset_lag")) == {0}
 
     before = files_in(tmp_path)
-    for report, expected in [("totals", ALERT_TOPIC), ("lag", "dlq-replay"), ("dead-letters", "DESERIALIZATION")]:
+    reports = {"totals": ALERT_TOPIC, "lag": "dlq-replay", "dead-letters": "DESERIALIZATION", "state": uid(1)}
+    for report, expected in reports.items():
         assert main(["inspect", report, "--store", services.store.path]) == 0
         assert expected in capsys.readouterr().out
     assert files_in(tmp_path) == before

@@ -6,6 +6,8 @@ import numpy as np
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
@@ -16,30 +18,34 @@ from tellerwatch.plans import fraud, fraud_sql
 from tellerwatch.sources import schemas
 from tellerwatch.sources.inputs import stream_table
 from tellerwatch.sources.topics import TopicStore
-from tellerwatch.streaming.detector import (
-    VelocityHistory,
-    read_published_alerts,
-    start_detector,
-    start_velocity_alerts,
-)
+from tellerwatch.streaming.detector import Detector, VelocityAlerts, read_published_alerts, read_state
 from tellerwatch.streaming.flow import detect_and_notify
-from tests.builders import account, record, transaction, transaction_record, uid
+from tellerwatch.streaming.velocity_fold import count_arrivals
+from tests.builders import START, account, record, transaction, transaction_record, uid
 from tests.support import add_file, assert_same_rows, failing_writes, frame, rows_of, run_sql, values_of
 
+START_MS = int(START.timestamp() * 1000)
+
 
 class Deployment:
     """A detector's folders. Each `feed` adds a file and starts the stream anew from its checkpoint."""
 
-    def __init__(self, spark, folder, idle=None):
-        self.spark, self.folder = spark, folder
+    def __init__(self, spark, folder, **options):
+        self.spark, self.folder, self.options = spark, folder, options
         self.topics = TopicStore(spark, f"{folder}/topics")
-        self.history = VelocityHistory(spark, f"{folder}/history", idle=idle)
+        self.checkpoint = f"{folder}/checkpoint"
 
     def feed_raw(self, records, **options):
-        self._feed("topic_records", records, start_detector, options)
+        return self._feed("topic_records", records, self.stream(Detector, **options))
+
+    def feed(self, transactions, max_batches=None):
+        return self._feed("bank_txns", transactions, self.stream(VelocityAlerts), max_batches)
+
+    def stream(self, kind, **options):
+        return kind(self.topics, self.checkpoint, **self.options, **options)
 
-    def feed(self, transactions):
-        self._feed("bank_txns", transactions, start_velocity_alerts, {})
+    def state(self, batch=None):
+        return read_state(self.spark, self.checkpoint, batch)
 
     def alerted_offsets(self):
         return values_of(read_published_alerts(self.topics), "offset_no")
@@ -47,11 +53,10 @@ class Deployment:
     def dead_letters(self):
         return dead_letters.unwrap(self.topics.read(TRANSACTION_TOPIC + DEAD_LETTER_SUFFIX))
 
-    def _feed(self, table, rows, start, options):
+    def _feed(self, table, rows, stream, max_batches=None):
         if len(rows):
             add_file(self.folder, table, rows)
-        stream = stream_table(self.spark, str(self.folder), table)
-        start(stream, self.topics, self.history, f"{self.folder}/checkpoint", **options).awaitTermination()
+        return stream.run(stream_table(self.spark, str(self.folder), table), max_batches)
 
 
 @pytest.fixture
@@ -59,14 +64,28 @@ def detector(spark, tmp_path):
     return Deployment(spark, tmp_path)
 
 
-def test_batch_boundaries_and_restarts_change_no_alert(detector, data_root):
-    data = data_root / "sf0.01"
+def test_batch_boundaries_and_restarts_change_neither_alerts_nor_state(spark, tmp_path, data_root):
+    data, detector = data_root / "sf0.01", Deployment(spark, tmp_path, batch_records=3_000)
     transactions = pq.read_table(data / "bank_txns.parquet")
     arrival_order = pc.sort_indices(transactions, [(name, "ascending") for name in POSITION])
-    for part in np.array_split(arrival_order.to_numpy(), 4):
-        detector.feed(transactions.take(part))
+    first, second = (transactions.take(np.sort(part)) for part in np.array_split(arrival_order.to_numpy(), 2))
+    assert detector.feed(first, max_batches=1) == 1
+    with failing_writes(ALERT_TOPIC), pytest.raises(StreamingQueryException):
+        detector.feed(second)
+    assert detector.feed([]) == 3
     expected = run_sql(fraud_sql.VELOCITY_ALERTS_STREAM, data)
     assert rows_of(read_published_alerts(detector.topics), *POSITION) == rows_of(expected, *POSITION)
+    histories = rows_of(run_sql(fraud_sql.VELOCITY_STATE_REBUILD, data), "record_key", "history_ms")
+    assert rows_of(detector.state(), "record_key", "latest_ms") == [(key, sorted(ms)[-5:]) for key, ms in histories]
+
+
+@given(st.lists(st.integers(0, 12), max_size=40), st.integers(0, 6), st.integers(1, 5))
+def test_the_latest_times_fire_exactly_where_the_whole_history_does(times, window, limit):
+    history, fired, latest = [], [], []
+    for place, time in enumerate(times):
+        history = [*(kept for kept in history if kept >= time - window), time]
+        fired += [place] * (len(history) == limit)
+    assert (list(count_arrivals(latest, times, window, limit)), latest) == (fired, sorted(history)[-limit:])
 
 
 def test_a_history_of_five_times_decides_like_the_whole_history(detector, any_group_limit):
@@ -74,14 +93,15 @@ def test_a_history_of_five_times_decides_like_the_whole_history(detector, any_gr
     rows = [transaction(offset, second) for offset, second in enumerate(seconds)]
     for batch in (rows[:3], rows[3:11], rows[11:]):
         detector.feed(batch)
-        assert len(detector.history.table.read().first().times_ms) <= 5
+        assert len(detector.state().first().latest_ms) <= 5
     assert detector.alerted_offsets() == [4, 12]
 
 
-def test_a_crash_between_alerts_and_history_loses_and_repeats_nothing(detector):
+def test_a_crash_between_alerts_and_checkpoint_loses_and_repeats_nothing(spark, tmp_path):
+    detector = Deployment(spark, tmp_path, commits=Store(spark, str(tmp_path)).commits)
     # The broken payload is made up.
     detector.feed_raw([transaction_record(n) for n in range(3)])
-    with failing_writes("/history/"), pytest.raises(StreamingQueryException):
+    with failing_writes("/commits/"), pytest.raises(StreamingQueryException):
         detector.feed_raw([record(3, b"broken"), transaction_record(4, amount=15000)])
     detector.feed_raw([transaction_record(5)])
     detector.feed_raw([])
@@ -107,7 +127,8 @@ def test_idle_keys_are_forgotten_and_a_record_from_the_future_expires_no_active_
     idle_burst = [transaction(n, 0, holder=1) for n in range(4)]
     active_burst = [transaction(10 + n, 7200, holder=2) for n in range(4)]
     detector.feed([*idle_burst, transaction(5, 10**8, holder=3), *active_burst])
-    assert values_of(detector.history.table.read(), "record_key") == [uid(2), uid(3)]
+    assert values_of(detector.state(batch=0), "record_key") == [uid(1), uid(2), uid(3)]
+    assert values_of(detector.state(), "record_key") == [uid(2), uid(3)]
     detector.feed([transaction(20, 1, holder=1), transaction(21, 7201, holder=2)])
     assert detector.alerted_offsets() == [21]
 
@@ -116,10 +137,11 @@ def test_a_busy_partition_expires_no_key_of_a_silent_one(spark, tmp_path):
     detector, three_days = Deployment(spark, tmp_path, idle=timedelta(hours=48)), 3 * 86_400
     in_both = [transaction(0, holder=3, partition_no=number) for number in (0, 1)]
     detector.feed([*in_both, *(transaction(n, n) for n in range(1, 5)), transaction(1, holder=2, partition_no=1)])
+    before = dict(rows_of(detector.state(), "record_key", "latest_ms"))
     detector.feed([transaction(n, three_days, holder=4, partition_no=1) for n in range(2, 6)])
-    assert values_of(detector.history.table.read(), "record_key") == [uid(1), uid(3), uid(4)]
-    last_write = detector.history.table.versions.commits()[-1]
-    assert values_of(detector.history.table.changed_keys(last_write), "record_key") == [uid(2), uid(4)]
+    after = dict(rows_of(detector.state(), "record_key", "latest_ms"))
+    assert list(after) == [uid(1), uid(3), uid(4)]
+    assert [key for key in before | after if before.get(key) != after.get(key)] == [uid(2), uid(4)]
     detector.feed([transaction(5, 5)])
     assert detector.alerted_offsets() == [5]
 
@@ -139,11 +161,28 @@ def test_expiry_bounds_the_history_without_changing_the_alerts(spark, data_root)
     assert set(values_of(alerts, "in_history")) == {False, True}
 
 
-def test_a_rebuilt_history_continues_a_burst(spark, detector):
-    archive = frame(spark, schemas.TRANSACTION_RECORD, [transaction(n, n) for n in range(4)])
-    detector.history.restore(velocity.final_state(archive, 60))
-    detector.feed([transaction(4, 4)])
+def test_a_rebuilt_history_raises_nothing_is_restored_once_and_continues_a_burst(spark, tmp_path):
+    rows = [*(transaction(n, n) for n in range(3)), *(transaction(10 + n, holder=2) for n in range(5))]
+    history = velocity.latest_times(frame(spark, schemas.TRANSACTION_RECORD, rows), 60, 5)
+    detector = Deployment(spark, tmp_path, batch_records=1)
+    detector.stream(VelocityAlerts).restore(history)
+    assert detector.state().isEmpty()
+    assert detector.feed([transaction(3, 3), transaction(4, 4)], max_batches=1) == 1
+    detector.stream(VelocityAlerts).restore(history)
+    detector.feed([])
     assert detector.alerted_offsets() == [4]
+    files = sorted(tmp_path.rglob("*"))
+    burst = [START_MS + 1000 * n for n in range(5)]
+    assert rows_of(detector.state(), "record_key", "latest_ms") == [(uid(1), burst), (uid(2), [START_MS] * 5)]
+    assert sorted(tmp_path.rglob("*")) == files
+
+
+def test_an_ordered_source_needs_no_segments_and_a_running_history_is_not_replaced(spark, tmp_path, detector):
+    add_file(tmp_path, "topic_records", [*map(transaction_record, range(4)), transaction_record(4, amount=15000)])
+    detector.stream(Detector).start(stream_table(spark, str(tmp_path), "topic_records")).awaitTermination()
+    assert detector.alerted_offsets() == [4, 4]
+    with pytest.raises(RuntimeError, match="has a history"):
+        detector.stream(Detector).restore(detector.state())
 
 
 def test_the_flow_notifies_once_from_the_first_firing_record_whatever_stops_it(spark, tmp_path):

@@ -15,15 +15,16 @@ from tellerwatch.names import ALERT_TOPIC, DEAD_LETTER_SUFFIX, NOTIFICATION_TOPI
 from tellerwatch.operators import constraints
 from tellerwatch.operators.retention import STANDARD_POLICY
 from tellerwatch.plans import alerts, alerts_sql
-from tellerwatch.sources import payloads, schemas
+from tellerwatch.sources import payloads, rewrites, schemas
 from tellerwatch.sources.inputs import stream_table
 from tellerwatch.sources.topics import TopicStore
-from tellerwatch.streaming.notifier import FirstDeliveries, start_notifier
-from tests.builders import START, account, alert_record, delivery, record, uid
+from tellerwatch.streaming.notifier import FirstDeliveries, Notifier
+from tests.builders import START, account, alert_record, delivery, headers, record, uid
 from tests.support import (
     add_file,
     assert_same_rows,
     failing_writes,
+    forget_last_finished_batch,
     frame,
     rows_of,
     run_sql,
@@ -56,11 +57,11 @@ def topics(spark, tmp_path):
 
 @pytest.fixture
 def feed(spark, tmp_path, accounts, store, topics):
-    def run(records):
+    def run(records, **options):
         if records:
             add_file(tmp_path, "topic_records", records)
         stream = stream_table(spark, str(tmp_path), "topic_records")
-        start_notifier(stream, lambda: accounts, store, topics, f"{tmp_path}/checkpoint").awaitTermination()
+        Notifier(store, topics, lambda: accounts, f"{tmp_path}/checkpoint", **options).run(stream)
 
     return run
 
@@ -110,6 +111,15 @@ def test_a_good_record_follows_a_bad_one_and_redeliveries_add_nothing(feed, stor
     assert values_of(topics.read(DEAD_LETTERS), "payload") == [b"poison"]
 
 
+def test_the_order_of_origins_holds_across_micro_batches(feed, store):
+    def raised_at(offset):
+        return {"headers": headers([("origin.partition", b"0"), ("origin.offset", b"%d" % offset)])}
+
+    records = [{**alert_record(0, 10), **raised_at(9)}, {**alert_record(1, 10, holder=2), **raised_at(3)}]
+    feed(records, by_origin=True, batch_records=1)
+    assert values_of(store.notifications(), "customer_id") == [uid(1002)]
+
+
 def test_a_write_is_tried_three_times_and_then_left_to_a_restart(feed, store, topics):
     with failing_writes("/ingested/", times=2):
         feed([alert_record(0, 10)])
@@ -127,7 +137,7 @@ def test_a_second_reingest_adds_no_notification(spark, accounts, store, topics):
     runs = [values_of(notification.reingest_dead_letters(records, accounts, store, topics), "outcome") for _ in "12"]
     assert runs == [["INGESTED", "STILL_BROKEN"], ["DUPLICATE", "STILL_BROKEN"]]
     assert values_of(topics.read(DEAD_LETTERS), "payload") == [b"\xff"]
-    store.ingested.compact()
+    rewrites.compact(store.ingested)
     assert [store.publish(topics), store.publish(topics)] == [1, 0]
 
 
@@ -146,7 +156,7 @@ def test_notifications_that_expired_from_their_topic_are_not_published_again(spa
     assert store.publish(topics, START) == 1
     outbound = topics.table(NOTIFICATION_TOPIC)
     expire_records(outbound, STANDARD_POLICY, START + timedelta(days=4))
-    for folder in outbound.obsolete_folders():
+    for folder in rewrites.retired_folders(outbound):
         shutil.rmtree(folder)
     assert store.publish(topics) == 0
 
@@ -169,7 +179,7 @@ def test_published_notifications_are_partitioned_by_customer(spark, data_root):
 
 def test_first_deliveries_depend_on_neither_order_nor_crashes(spark, data_root, tmp_path):
     data = data_root / "sf0.01"
-    firsts = FirstDeliveries(spark, str(tmp_path))
+    firsts = FirstDeliveries(spark, f"{tmp_path}/firsts")
 
     def run():
         deliveries = stream_table(spark, str(tmp_path), "alert_deliveries", max_files=1)
@@ -177,7 +187,9 @@ def test_first_deliveries_depend_on_neither_order_nor_crashes(spark, data_root,
 
     for part in shuffled_parts(pq.read_table(data / "alert_deliveries.parquet"), 3):
         add_file(tmp_path, "alert_deliveries", part)
-    with failing_writes("/seen_positions/"), pytest.raises(StreamingQueryException):
+    with failing_writes("/firsts/"), pytest.raises(StreamingQueryException):
         run()
     run()
-    assert_same_rows(firsts.table.read(), run_sql(alerts_sql.ALERT_DEDUPE_STREAM, data))
+    forget_last_finished_batch(tmp_path / "checkpoint")
+    run()
+    assert_same_rows(firsts.read(), run_sql(alerts_sql.ALERT_DEDUPE_STREAM, data))

@@ -1,10 +1,11 @@
 """Tables, topics, retention and scratch folders."""
 
 import shutil
-from datetime import timedelta
+from datetime import date, timedelta
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.dataset as ds
 import pytest
 from pyspark.sql import functions as F
 
@@ -16,9 +17,9 @@ from tellerwatch.operators.retention import STANDARD_POLICY
 from tellerwatch.plans import topics as topic_queries
 from tellerwatch.plans.topics_sql import PUBLISHED_TRANSACTION_CONTENT
 from tellerwatch.session import session_settings
-from tellerwatch.sources import exports, schemas, scratch
+from tellerwatch.sources import exports, rewrites, schemas, scratch
 from tellerwatch.sources.files import Location
-from tellerwatch.sources.tables import KeyedTable, Outbox, Table
+from tellerwatch.sources.tables import Outbox, Table
 from tellerwatch.sources.topics import TopicStore
 from tellerwatch.streaming.runner import start_batches
 from tests.builders import START, at, record, transaction
@@ -30,16 +31,13 @@ def messages(spark, first, count, key):
 
 
 def clean_up(table):
-    for folder in table.obsolete_folders():
+    for folder in rewrites.retired_folders(table):
         shutil.rmtree(folder)
 
 
-def scanned_rows(rows):
-    """How many rows the Parquet scans of a query hand on."""
-    rows.collect()
-    leaves = rows._jdf.queryExecution().executedPlan().collectLeaves()
-    scans = [leaves.apply(place) for place in range(leaves.size()) if "parquet" in leaves.apply(place).nodeName()]
-    return sum(scan.metrics().apply("numOutputRows").value() for scan in scans)
+def stored_files(table):
+    """The table's visible files, each with the identity that it has on disk."""
+    return {file: file.stat().st_ino for file in Path(table.folder.path).glob("batch=*/**/*.parquet")}
 
 
 def test_a_label_is_written_once_and_a_crashed_write_not_at_all(spark, tmp_path):
@@ -52,27 +50,39 @@ def test_a_label_is_written_once_and_a_crashed_write_not_at_all(spark, tmp_path)
     assert (values_of(before, "id"), values_of(table.read(), "id")) == ([0], [0, 1, 2])
 
 
-def test_a_snapshot_supersedes_earlier_rows_but_deletes_no_file(spark, tmp_path):
-    table = Table(spark, str(tmp_path), "id bigint", base=spark.range(1))
-    superseded = table.append(spark.range(1, 2))
-    table.replace(spark.range(2, 3))
+def test_a_snapshot_supersedes_earlier_rows_for_any_reader_but_deletes_no_file(spark, tmp_path):
+    rewrites.save_snapshot(spark.range(1, 2), str(tmp_path))
+    assert values_of(rewrites.save_snapshot(spark.range(2, 3), str(tmp_path)), "id") == [2]
+    table = Table(spark, str(tmp_path), "id bigint")
     table.append(spark.range(3, 4))
-    assert values_of(table.read(), "id") == [2, 3]
-    assert table.obsolete_folders() == [superseded.path]
-    assert Path(superseded.path).is_dir()
+    assert values_of(table.read(), "id") == values_of(ds.dataset(tmp_path).to_table(), "id") == [2, 3]
+    (retired,) = rewrites.retired_folders(table)
+    assert values_of(spark.read.parquet(retired), "id") == [1]
+
+
+def test_a_rewrite_that_is_stopped_half_way_shows_nothing_and_is_finished_by_its_rerun(spark, tmp_path):
+    table = Table(spark, f"{tmp_path}/table", "id bigint")
+    for number in range(3):
+        table.append(spark.range(number, number + 1))
+    with failing_writes("/table/batch="), pytest.raises(OSError, match="unavailable"):
+        rewrites.compact(table)
+    with pytest.raises(RuntimeError, match="being rewritten"):
+        table.read()
+    rewrites.compact(table)
+    assert (values_of(table.read(), "id"), len(table.labels())) == ([0, 1, 2], 1)
 
 
 def test_a_writer_that_is_overtaken_publishes_nothing(spark, tmp_path, monkeypatch):
-    slow, fast = (Table(spark, str(tmp_path), "id bigint") for _ in range(2))
+    slow, fast = (TopicStore(spark, str(tmp_path)) for _ in range(2))
 
     def overtake(*_):
         monkeypatch.undo()
-        fast.append(spark.range(1))
+        fast.append("events", messages(spark, 0, 1, F.lit("fast")), ["id"])
 
     monkeypatch.setattr(Location, "write_text", overtake)
     with pytest.raises(RuntimeError, match="another job"):
-        slow.append(spark.range(5, 6))
-    assert values_of(slow.read(), "id") == [0]
+        slow.append("events", messages(spark, 5, 1, F.lit("slow")), ["id"])
+    assert values_of(slow.read("events"), "record_key") == ["fast"]
 
 
 def test_a_topic_can_gain_partitions_but_not_lose_them(spark, tmp_path):
@@ -92,50 +102,15 @@ def test_labels_cannot_name_other_folders(spark, tmp_path):
         Table(spark, str(tmp_path), "id bigint").append(spark.range(1), "../elsewhere")
 
 
-def test_upserts_and_deletes_survive_compaction(spark, tmp_path):
-    def rows(first, end, value):
-        return spark.range(first, end).withColumn("value", F.lit(value))
-
-    table = KeyedTable(spark, str(tmp_path), "id bigint, value string", ["id"], compact_after=2)
-    table.upsert(rows(0, 4, "a"))
-    table.upsert(rows(2, 3, "b"), "second", delete=spark.range(1, 3))
-    assert rows_of(table.read()) == [(0, "a"), (2, "b"), (3, "a")]
-    table.upsert(rows(2, 5, "c"))
-    table.upsert(rows(2, 3, "b"), "second")
-    assert len(table.versions.live_commits()) == 1
-    assert rows_of(table.read()) == [(0, "a"), (2, "c"), (3, "c"), (4, "c")]
-    assert rows_of(table.read(only=spark.range(1, 3))) == [(2, "c")]
-
-
-def test_small_changes_are_folded_without_rewriting_or_reviving_the_bulk(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), "id bigint", ["id"], compact_after=3)
-    bulk = table.replace(spark.range(100_000))
-    for number in range(8):
-        table.upsert(spark.range(-number - 1, -number), delete=spark.range(number, number + 1))
-        assert len(table.versions.live_commits()) <= 3
-    clean_up(table.versions)
-    assert table.versions.commits() == table.versions.live_commits()
-    assert table.versions.commits()[0] == bulk
-    assert values_of(table.read().where("id < 10"), "id") == [*range(-8, 0), 8, 9]
-
-
-def test_a_pending_commit_is_kept_even_after_it_has_been_folded(spark, tmp_path):
-    outbox = Outbox(spark, str(tmp_path), "id bigint", fold_after=1)
-    commits = [outbox.append(spark.range(number, number + 1)) for number in range(3)]
-    outbox.mark_forwarded(commits[0])
+def test_a_pending_batch_is_kept_under_its_label_by_compaction(spark, tmp_path):
+    outbox = Outbox(spark, str(tmp_path), "id bigint")
+    labels = [outbox.append(spark.range(number, number + 1)) for number in range(4)]
+    for label in labels[:2]:
+        outbox.mark_forwarded(label)
+    rewrites.compact(outbox)
     clean_up(outbox)
-    assert outbox.pending() == commits[1:]
-    assert (values_of(outbox.read_commits(*commits[1:]), "id"), outbox.read().count()) == ([1, 2], 3)
-
-
-def test_a_small_batch_reads_only_its_own_buckets(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), "id string", ["id"])
-    table.replace(spark.range(500_000, numPartitions=2))
-    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
-        found = table.read(only=spark.range(0, 1_000_000, 25_000).selectExpr("string(id) AS id"))
-        assert found.count() == 20
-        # Each of the 40 keys costs about a page of 2,000 rows in each of the two files.
-        assert scanned_rows(found) <= 40 * 2 * 2_000
+    assert (outbox.pending(), len(outbox.labels())) == (labels[2:], 3)
+    assert (values_of(outbox.read_batches(*labels[2:]), "id"), outbox.read().count()) == ([2, 3], 4)
 
 
 def test_appends_continue_each_partition_without_gaps_and_in_order(spark, tmp_path, any_group_limit):
@@ -174,7 +149,7 @@ def test_publishing_reports_incomplete_transactions_as_failed(spark, tmp_path):
     assert publish_transactions(transactions, topics, "load-1").sent == 0
 
 
-def test_a_small_commit_has_one_file_per_day(spark, tmp_path):
+def test_a_small_batch_has_one_file_per_day(spark, tmp_path):
     topics = TopicStore(spark, str(tmp_path))
     hourly = F.timestamp_seconds(F.col("id") * 3600)
     batch = messages(spark, 0, 72, F.col("id").cast("string")).withColumn("record_ts", hourly)
@@ -191,7 +166,7 @@ def test_retention_is_strict_repeatable_and_keeps_the_end_offsets(spark, tmp_pat
     table, week_later = topics.table(TRANSACTION_TOPIC), START + timedelta(days=7)
     reports = [rows_of(expire_records(table, STANDARD_POLICY, week_later), "kept", "expired") for _ in range(2)]
     assert reports == [[(1, 1)], [(1, 0)]]
-    assert [commit.is_snapshot for commit in table.commits()] == [False, True]
+    assert len(rewrites.retired_folders(table)) == 1
     topics.append(TRANSACTION_TOPIC, messages(spark, 0, 1, F.lit("key")), ["id"])
     assert rows_of(table.read(), "offset_no", "payload") == [(0, b"kept"), (2, b"x")]
 
@@ -207,22 +182,37 @@ def test_retention_rewrites_one_day_and_streams_get_each_retained_record_once(sp
 
     def consume(name):
         offsets, checkpoint = [], f"{tmp_path}/{name}"
-        stream = topics.read_stream(TRANSACTION_TOPIC, checkpoint)
+        stream = topics.read_stream(TRANSACTION_TOPIC)
         reading = start_batches(stream, lambda batch, _: offsets.extend(values_of(batch, "offset_no")), checkpoint)
         reading.awaitTermination()
         return offsets
 
     publish(0, 10)
     assert consume("running") == list(range(10))
+    before = stored_files(table)
     expire_records(table, STANDARD_POLICY, START + timedelta(days=7, hours=32))
-    assert values_of(table.read_commits(table.commits()[-1]), "offset_no") == [4, 5]
-    assert [Path(folder).name for folder in table.obsolete_folders()] == ["day=2025-03-09", "day=2025-03-10"]
+    (rewritten,) = (file for file, identity in stored_files(table).items() if before[file] != identity)
+    assert values_of(spark.read.parquet(str(rewritten)), "offset_no") == [4, 5]
+    (retired,) = rewrites.retired_folders(table)
+    assert sorted(day.name for day in Path(retired).glob("batch=*/*")) == ["day=2025-03-09", "day=2025-03-10"]
+    assert values_of(spark.read.parquet(table.folder.path), "offset_no") == list(range(4, 10))
     assert consume("new") == values_of(table.read(), "offset_no") == list(range(4, 10))
     clean_up(table)
     assert consume("after clean-up") == values_of(table.read(), "offset_no") == list(range(4, 10))
     publish(10, 1)
-    table.compact()
     assert consume("running") == consume("new") == [10]
+    expire_records(table, STANDARD_POLICY, START + timedelta(days=30))
+    assert (table.read().count(), len(table.labels()), table.end_offsets()) == (0, 1, [11])
+
+
+def test_a_condition_on_the_day_prunes_partitions(spark, tmp_path):
+    table = Table(spark, str(tmp_path), "ts timestamp", day_of="ts")
+    table.append(spark.range(240, numPartitions=1).select(F.timestamp_seconds(F.col("id") * 3600).alias("ts")))
+    one_day = table.read(F.col("day") == date(1970, 1, 3))
+    assert len(one_day.collect()) == 24
+    scan = one_day._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert "day" in scan.metadata().apply("PartitionFilters")
+    assert (scan.metrics().apply("numFiles").value(), len(stored_files(table))) == (1, 10)
 
 
 def test_offsets_continue_after_an_archive_that_has_expired_entirely(spark, tmp_path):

@@ -1,6 +1,8 @@
 """Streams that accept rows in any order end up with the batch result, across micro-batches and a restart."""
 
+from datetime import timedelta
 from functools import partial
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -10,8 +12,18 @@ from tellerwatch.sources.inputs import read_table, stream_table
 from tellerwatch.streaming.accounts import AccountReplica
 from tellerwatch.streaming.monitoring import AlertMonitor, TopicRates
 from tellerwatch.streaming.operations import DeadLetterTriage, LatencyWatch, LogCollector
-from tests.builders import log_line
-from tests.support import add_file, assert_same_rows, run_sql, shuffled_parts
+from tellerwatch.streaming.updates import UpdateLog
+from tests.builders import START, log_line
+from tests.support import (
+    add_file,
+    assert_same_rows,
+    forget_last_finished_batch,
+    frame,
+    rows_of,
+    run_sql,
+    shuffled_parts,
+    values_of,
+)
 
 
 @pytest.fixture
@@ -74,3 +86,52 @@ def test_a_stream_with_an_interval_keeps_picking_up_new_files(spark, tmp_path):
             assert collector.read().count() == count
     finally:
         running.stop()
+
+
+def test_a_crash_doubles_no_log_line_for_any_reader(spark, tmp_path):
+    output, checkpoint = tmp_path / "output", tmp_path / "checkpoint"
+
+    def collect(*lines):
+        add_file(tmp_path, "container_logs", map(log_line, lines))
+        stream = stream_table(spark, str(tmp_path), "container_logs")
+        LogCollector(spark, str(output)).start(stream, str(checkpoint)).awaitTermination()
+        return values_of(spark.read.parquet(str(output)), "log_line")
+
+    assert collect("a", "a") == ["a", "a"]
+    forget_last_finished_batch(checkpoint)
+    assert collect("b") == ["a", "a", "b"]
+    # As after a crash that came even before the sink had logged the files that it wrote.
+    forget_last_finished_batch(checkpoint)
+    for name in ("1", ".1.crc"):
+        (output / "_spark_metadata" / name).unlink(missing_ok=True)
+    assert collect("c") == ["a", "a", "b", "c"]
+    assert len(list(output.glob("day=*/*.parquet"))) == 4
+
+
+def test_expired_log_days_are_never_opened_again(spark, tmp_path):
+    collector = LogCollector(spark, f"{tmp_path}/output")
+    add_file(tmp_path, "container_logs", [log_line("old", -86_400), log_line("just too old", -1), log_line("kept")])
+    collector.start(stream_table(spark, str(tmp_path), "container_logs"), f"{tmp_path}/checkpoint").awaitTermination()
+    assert collector.expired_folders() == []
+    reports = [rows_of(collector.expire(START + timedelta(days=7)), "kept", "expired") for _ in range(2)]
+    assert reports == [[(0, 1), (1, 1)], [(1, 0)]]
+    (folder,) = collector.expired_folders()
+    for file in Path(folder).iterdir():
+        file.unlink()
+    assert values_of(collector.read(), "log_line") == ["kept"]
+
+
+def test_an_update_log_can_be_compacted_and_belongs_to_one_checkpoint(spark, tmp_path):
+    def rows(**values):
+        return frame(spark, "id string, value int", [{"id": key, "value": value} for key, value in values.items()])
+
+    log = UpdateLog(spark, str(tmp_path), "id string, value int", ["id"])
+    log.begin_with(rows(a=0, b=0))
+    log.add(rows(b=1, c=1), "stream-0")
+    log.add(rows(c=None), "stream-1")
+    with pytest.raises(RuntimeError, match="another checkpoint"):
+        log.add(rows(a=9), "other-0")
+    log.compact()
+    log.begin_with(rows(d=0))
+    log.add(rows(a=2), "stream-2")
+    assert (rows_of(log.read()), log.table.read().count()) == ([("a", 2), ("b", 1), ("c", None)], 4)
