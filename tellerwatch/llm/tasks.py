@@ -23,16 +23,22 @@ def map_rows(rows: DataFrame, function: Callable[..., Iterable[tuple]], schema:
     return map_partitions(rows, lambda partition: chain.from_iterable(starmap(function, partition)), schema)
 
 
-def map_partitions(rows: DataFrame, function: Callable[[Iterator[tuple]], Iterable[tuple]], schema: str) -> DataFrame:
+def map_partitions(
+    rows: DataFrame,
+    function: Callable[[Iterator[tuple]], Iterable[tuple]],
+    schema: str,
+    row_size: Callable[[tuple], int] | None = None,
+) -> DataFrame:
     """The tuples that `function` yields for each partition's stream of tuples.
 
-    Rows travel as Arrow batches, and about a megabyte of them is unpacked at a time.
+    Rows travel as Arrow batches, and about a megabyte of them is unpacked at a time. `row_size` tells the bytes of a
+    result whose bulk lies within lists.
     """
     layout = StructType.fromDDL(schema)
     arrow_layout = to_arrow_schema(layout)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _packed(function(_unpacked(batches)), arrow_layout)
+        return _packed(function(_unpacked(batches)), arrow_layout, row_size or _flat_size)
 
     return map_batches(rows, run, layout)
 
@@ -51,18 +57,27 @@ def map_batches(
     return rows.mapInArrow(function, schema)
 
 
-def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """`batches` in pieces of about a megabyte, none of them empty."""
     for batch in batches:
         step = max(1, batch.num_rows * _SLICE_BYTES // max(batch.nbytes, 1))
-        for start in range(0, batch.num_rows, step):
-            yield from zip(*(column.to_pylist() for column in batch.slice(start, step).columns), strict=True)
+        yield from (batch.slice(start, step) for start in range(0, batch.num_rows, step))
+
+
+def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    for rows in slices(batches):
+        yield from zip(*(column.to_pylist() for column in rows.columns), strict=True)
+
+
+def _flat_size(row: tuple) -> int:
+    return sum(map(length_hint, row))
 
 
-def _packed(rows: Iterable[tuple], layout: pa.Schema) -> Iterator[pa.RecordBatch]:
+def _packed(rows: Iterable[tuple], layout: pa.Schema, row_size: Callable[[tuple], int]) -> Iterator[pa.RecordBatch]:
     waiting, size = [], 0
     for row in rows:
         waiting.append(row)
-        size += _ROW_BYTES + sum(map(length_hint, row))
+        size += _ROW_BYTES + row_size(row)
         if size >= _SLICE_BYTES:
             yield _as_batch(waiting, layout)
             waiting, size = [], 0
