@@ -18,7 +18,8 @@ class Site(NamedTuple):
     """A suffix that starts `at` some offset of a stretch of text, its `context`, which occurs `weight` times.
 
     The site answers for the windows that start at the offsets `first` to `last`. The context has one byte before
-    those unless the document starts there. It is `clipped` if the document goes on after it.
+    those unless the document starts there. It is `clipped` if the document goes on after it. `owner` names its
+    document if it occurs in only one.
     """
 
     site: int
@@ -28,6 +29,7 @@ class Site(NamedTuple):
     last: int
     clipped: bool
     weight: int
+    owner: int | None
 
 
 class Repeat(NamedTuple):
@@ -42,6 +44,11 @@ class Repeat(NamedTuple):
         """Whether the preceding bytes are diverse. If not, this is a later piece of a longer repeat."""
         return any(self.before < site.at or site.first == 0 for site in self.sites)
 
+    @property
+    def spans_documents(self) -> bool:
+        """Whether it occurs in more than one document."""
+        return any(site.owner is None or site.owner != self.sites[0].owner for site in self.sites)
+
     @property
     def right_maximal(self) -> bool:
         """Whether the following bytes are diverse. If not, the contexts ran out first."""

@@ -1,4 +1,4 @@
-"""Ready-made reports: each applies one operator to the whole `documents` table of a data folder.
+"""Ready-made reports: each applies one operator to the whole `documents` or `embeddings` table of a data folder.
 
 They give digests in place of texts and ids, so that two runs can be compared cheaply.
 """
@@ -7,13 +7,28 @@ from __future__ import annotations
 
 import os
 from collections.abc import Sequence
+from hashlib import sha256
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tellerwatch.llm import bpe, credentials, exact, language, mixing, personal_data, quality, repeats, simhash
-from tellerwatch.llm.corpus import whole_text
+from tellerwatch.llm import (
+    bpe,
+    credentials,
+    exact,
+    language,
+    lm_scoring,
+    mixing,
+    passages,
+    personal_data,
+    quality,
+    repeats,
+    simhash,
+    vector_codes,
+)
+from tellerwatch.llm.corpus import KEY, whole_text
+from tellerwatch.llm.joins import join_lookup, stage
 from tellerwatch.llm.spans import Pattern
 from tellerwatch.llm.vocabulary import Vocabulary
 
@@ -31,14 +46,24 @@ def standard_vocabulary(folder: str | None = None) -> Vocabulary:
 
 
 def repeat_removal(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What is left of each document without the strings of 400 bytes that also occur elsewhere."""
-    return repeats.remove_repeats(read_documents(spark, data_dir)).select(
+    """What is left of each document without the strings of 400 bytes that also occur elsewhere.
+
+    It also tells of the maximal repeats behind that, and of the passages of over 50 words that other documents share,
+    which are often shorter than 400 bytes.
+    """
+    docs = read_documents(spark, data_dir)
+    shared = passages.shared_passages(docs).select(KEY, "shared_words")
+    report = repeats.remove_repeats(docs).select(
+        KEY,
         "doc_id",
         "n_bytes",
         (F.col("n_bytes") - F.length("remaining")).alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("remaining", 256).alias("kept_sha256"),
+        "repeat_starts",
+        "largest_group",
     )
+    return join_lookup(stage(report), shared, [KEY], "left").drop(KEY).fillna({"shared_words": 0})
 
 
 def personal_data_sanitisation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,6 +115,37 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     return encode_and_decode(read_documents(spark, data_dir), standard_vocabulary()).drop("token_ids")
 
 
+def maxent_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability, by a language model and by plain counts, neither of which saw the held-out fifth."""
+    docs = read_documents(spark, data_dir)
+    is_held_out = (F.crc32(F.col("doc_id").cast("string")) % 5).eqNullSafe(1)
+    trained = lm_scoring.train_maxent(docs.where(~is_held_out))
+    return lm_scoring.score_documents(docs, trained).select(
+        "doc_id",
+        is_held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(trained.tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
+def vector_compression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each row of `embeddings` as an eight-byte code, with its squared error and that of all rows with its `label`.
+
+    Null labels count as one. A label's error is null if it passes 63 bits.
+    """
+    vectors = spark.read.parquet(f"{data_dir}/embeddings.parquet")
+    codebooks = vector_codes.train_codebooks(vectors)
+    codes = stage(vector_codes.encode_vectors(vectors, codebooks, group=F.struct("label")))
+    by_label = codes.groupBy("group").agg(F.try_sum("error").alias("label_error"))
+    digest = sha256(",".join(map(str, codebooks.entries.ravel().tolist())).encode()).hexdigest()
+    return join_lookup(codes, by_label, ["group"]).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256")
+    )
+
+
 def encode_and_decode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Each document's `token_ids`, with digests of them and of the text that they decode to."""
     return bpe.encode_documents(docs, vocabulary, round_trip=True).select(

@@ -35,6 +35,7 @@ _SITE_ID = ["bucket", "site"]
 _SITE_CONTENT = ["context", "at", "first", "last", "clipped"]
 _CONTINUATION = ["behind", "ahead", "clipped"]
 _MEMBERSHIP = "site long, number int, low int, length int, occurrences long, complete boolean, runs_on boolean"
+_GROUP_FIGURES = ["repeat_starts", "largest_group"]
 _SPLIT_FACTOR = 8
 
 
@@ -58,27 +59,61 @@ class RepeatSettings:
 def remove_repeats(docs: DataFrame, settings: RepeatSettings = RepeatSettings()) -> DataFrame:
     """Remove each byte that lies in a string of `min_length` bytes which also starts anywhere else.
 
-    All occurrences go, also overlapping ones within one text; none crosses documents. Returns per document
-    `doc_id`, `n_bytes`, the maximal removed `spans` (byte offsets, end exclusive) and the `remaining` bytes,
-    which may be cut inside a character. A null, empty or short text loses nothing. Repeated rows are copies of
-    each other, so each loses its whole text if that is long enough.
+    All occurrences go, also overlapping ones within one text; none crosses documents. Returns per document its `key`,
+    `doc_id`, `n_bytes`, the maximal removed `spans` (byte offsets, end exclusive), the `remaining` bytes, which may
+    be cut inside a character, and the figures of `coverage`. A null, empty or short text loses nothing. Repeated rows
+    are copies of each other, so each loses its whole text if that is long enough.
     """
     texts = keyed_bytes(docs)
+    marked = join_sparse(texts, coverage(texts, settings), [KEY], "left").fillna(0, _GROUP_FIGURES)
+    schema = f"""
+        {KEY_FIELD}, doc_id long, n_bytes long, spans array<struct<start: int, end: int>>, remaining binary,
+        repeat_starts long, largest_group long
+    """
+    return map_rows(marked.select(KEY, "text", "pieces", *_GROUP_FIGURES), _without_pieces, schema)
+
+
+def coverage(texts: DataFrame, settings: RepeatSettings, across_documents: bool = False) -> DataFrame:
+    """What the maximal repeat groups say of each of the keyed `texts` that has a part in any, in linear space.
+
+    `pieces` are overlapping stretches that cover their occurrences, `repeat_starts` counts the offsets at which one
+    begins, and `largest_group` is the most occurrences that one has. `across_documents` leaves out the groups that lie
+    within one text.
+    """
+
+    def report(repeats: Iterable[Repeat]) -> Iterator[tuple]:
+        return _covers(repeat for repeat in repeats if not across_documents or repeat.spans_documents)
+
     sites = _sites(texts, settings, lookahead=0)
-    covers = _scan(sites, settings, _covers, "bucket long, site long, low int, high int")
+    covers = _scan(sites, settings, report, "bucket long, site long, low int, high int, starts int, occurrences long")
     places = join_sparse(sites.select(KEY, *_SITE_ID, "offsets"), covers, _SITE_ID)
     start, end = F.col("offset") + F.col("low"), F.col("offset") + F.col("high")
+    # Repeated rows share their key, so their starts are counted from a set.
+    starts = F.collect_set(F.when(F.col("starts") > 0, F.struct("site", "offset", "starts")))["starts"]
     # Covers that start within `min_length` bytes overlap. Merging those first keeps a periodic text's list short.
-    pieces = (
+    return (
         places.withColumn("offset", F.explode("offsets"))
         .groupBy(KEY, F.floor(start / settings.min_length))
-        .agg(F.array(F.min(start), F.max(end)).alias("piece"))
+        .agg(
+            F.array(F.min(start), F.max(end)).alias("piece"),
+            F.aggregate(starts, F.lit(0), lambda total, count: total + count).alias("starts"),
+            F.max("occurrences").alias("occurrences"),
+        )
         .groupBy(KEY)
-        .agg(F.collect_list("piece").alias("pieces"))
+        .agg(F.collect_list("piece"), F.sum("starts"), F.max("occurrences"))
+        .toDF(KEY, "pieces", *_GROUP_FIGURES)
     )
-    marked = join_sparse(texts, pieces, [KEY], "left").select(f"{KEY}.doc_id", "text", "pieces")
-    schema = "doc_id long, n_bytes long, spans array<struct<start: int, end: int>>, remaining binary"
-    return map_rows(marked, _without_pieces, schema)
+
+
+def merged_spans(pieces: Iterable[list[int]]) -> list[tuple[int, int]]:
+    """The maximal stretches that `pieces` cover."""
+    spans: list[tuple[int, int]] = []
+    for start, end in sorted(pieces):
+        if spans and start <= spans[-1][1]:
+            spans[-1] = spans[-1][0], max(spans[-1][1], end)
+        else:
+            spans.append((start, end))
+    return spans
 
 
 def maximal_repeats(docs: DataFrame, settings: RepeatSettings = RepeatSettings(), lookahead: int = 0) -> DataFrame:
@@ -87,7 +122,8 @@ def maximal_repeats(docs: DataFrame, settings: RepeatSettings = RepeatSettings()
     Returns `repeat_id`, `length`, `occurrences`, `complete`, and the `doc_id` and `start` of one occurrence per
     row. Every repeat is followed to its end, and so is `complete`. The first pass compares up to `lookahead` more
     bytes, which can save later passes and changes no group. A run of n equal bytes holds a repeat of nearly every
-    length, and so gives about n² / 2 rows; `remove_repeats` lists none of them.
+    length, and so gives about n² / 2 rows; `coverage` lists none of them. A null, empty or short text has no
+    repeat, and each of repeated rows is an occurrence.
     """
     texts = keyed_bytes(docs)
     sites = _sites(texts, settings, lookahead)
@@ -264,19 +300,29 @@ def _scan(
             repeats = find_repeats([Site(*row[1:]) for row in rows], settings.min_length)
             yield from ((bucket, *row) for row in report(repeats))
 
-    different = sites.groupBy(*_SITE_ID, *_SITE_CONTENT).agg(F.sum(F.size("offsets")).alias("weight"))
+    document = F.xxhash64(KEY)
+    owner = F.when(F.min(document) == F.max(document), F.min(document)).alias("owner")
+    different = sites.groupBy(*_SITE_ID, *_SITE_CONTENT).agg(F.sum(F.size("offsets")).alias("weight"), owner)
     suffix_array = different.repartition("bucket").sortWithinPartitions("bucket", F.substr("context", F.col("at") + 1))
     return map_partitions(suffix_array.select("bucket", *Site._fields), scan, schema)
 
 
 def _covers(repeats: Iterable[Repeat]) -> Iterator[tuple]:
-    """The part of each site's context that lies in any repeat. It is one stretch, since all hold the seed."""
-    covered: dict[int, tuple[int, int]] = {}
-    for sites, before, after in repeats:
-        for site in sites:
-            low, high = covered.get(site.site, (site.at, site.at))
-            covered[site.site] = min(low, site.at - before), max(high, site.at + after)
-    return ((site, *stretch) for site, stretch in covered.items())
+    """Per site: the part of its context in any repeat, at how many offsets maximal ones begin, and the most occurrences.
+
+    That part is one stretch, since all repeats hold the seed.
+    """
+    covered: dict[int, tuple[int, int, int]] = {}
+    starts = defaultdict(set)
+    for repeat in repeats:
+        occurrences, is_maximal = sum(site.weight for site in repeat.sites), repeat.left_maximal
+        for site in repeat.sites:
+            low, high, most = covered.get(site.site, (site.at, site.at, 0))
+            start, end = site.at - repeat.before, site.at + repeat.after
+            covered[site.site] = min(low, start), max(high, end), max(most, occurrences)
+            if is_maximal:
+                starts[site.site].add(start)
+    return ((site, low, high, len(starts[site]), most) for site, (low, high, most) in covered.items())
 
 
 def _memberships(repeats: Iterable[Repeat]) -> Iterator[tuple]:
@@ -287,12 +333,7 @@ def _memberships(repeats: Iterable[Repeat]) -> Iterator[tuple]:
             yield site.site, number, site.at - repeat.before, *facts, runs_on
 
 
-def _without_pieces(doc_id: int | None, text: bytes, pieces: list[list[int]] | None) -> Iterator[tuple]:
-    spans: list[tuple[int, int]] = []
-    for start, end in sorted(pieces or ()):
-        if spans and start <= spans[-1][1]:
-            spans[-1] = spans[-1][0], max(spans[-1][1], end)
-        else:
-            spans.append((start, end))
+def _without_pieces(key: dict, text: bytes, pieces: list[list[int]] | None, *figures: int) -> Iterator[tuple]:
+    spans = merged_spans(pieces or ())
     gaps = zip([0, *(end for _, end in spans)], [*(start for start, _ in spans), len(text)], strict=True)
-    yield doc_id, len(text), spans, b"".join(text[start:end] for start, end in gaps)
+    yield key, key["doc_id"], len(text), spans, b"".join(text[start:end] for start, end in gaps), *figures

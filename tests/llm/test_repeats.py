@@ -14,16 +14,22 @@ from tests.support import rows_of
 
 
 def brute_force(rows, length):
-    """Per row its id, size, removed runs and remaining bytes."""
+    """Per row its id, size, removed runs, remaining bytes, starts of maximal repeats and largest group."""
     texts = [text_of(row).encode() for row in rows]
     counts = Counter(text[at : at + length] for text in texts for at in range(len(text) - length + 1))
-    for row, text in zip(rows, texts, strict=True):
+    repeated = [[at for at in range(len(text)) if counts[text[at : at + length]] > 1] for text in texts]
+    preceding = defaultdict(set)
+    for number, (text, places) in enumerate(zip(texts, repeated, strict=True)):
+        for at in places:
+            preceding[text[at : at + length]].add(text[at - 1] if at else f"start of {number}")
+    for row, text, places in zip(rows, texts, repeated, strict=True):
         removed = np.zeros(len(text), bool)
-        for at in range(len(text) - length + 1):
-            if counts[text[at : at + length]] > 1:
-                removed[at : at + length] = True
+        for at in places:
+            removed[at : at + length] = True
+        starts = sum(len(preceding[text[at : at + length]]) > 1 for at in places)
+        largest = max((counts[text[at : at + length]] for at in places), default=0)
         runs = sum(is_removed for is_removed, _ in groupby(removed.tolist()))
-        yield row["doc_id"], len(text), runs, np.frombuffer(text, np.uint8)[~removed].tobytes()
+        yield row["doc_id"], len(text), runs, np.frombuffer(text, np.uint8)[~removed].tobytes(), starts, largest
 
 
 def two_letter_texts(count, length):
@@ -53,11 +59,11 @@ def test_the_report_equals_brute_force_on_edge_cases(spark, tmp_path, given_rows
     ]
     rows = [*numbered(texts), *odd_rows(), *given_rows[:100]]
     expected = Counter(
-        (doc_id, size, size - len(remaining), runs, digest(remaining))
-        for doc_id, size, runs, remaining in brute_force(rows, 400)
+        (doc_id, size, size - len(remaining), runs, digest(remaining), *groups)
+        for doc_id, size, runs, remaining, *groups in brute_force(rows, 400)
     )
     assert [row[2] for row in list(expected)[:9]] == [400, 400, 0, 0, 0, 0, 0, 0, 401]
-    assert bag(queries.repeat_removal(spark, write_documents(tmp_path, rows))) == expected
+    assert bag(queries.repeat_removal(spark, write_documents(tmp_path, rows)).drop("shared_words")) == expected
 
 
 def test_splitting_crowded_buckets_changes_nothing(spark, as_if_large):
@@ -65,7 +71,7 @@ def test_splitting_crowded_buckets_changes_nothing(spark, as_if_large):
     texts = [*[original] * 60, *(reworded(original, seed, 3) for seed in range(60)), *two_letter_texts(60, 200)]
     rows = numbered(texts)
     result = remove_repeats(documents(spark, rows), RepeatSettings(min_length=26, bucket_sites=3))
-    found = [(doc_id, size, len(spans), remaining) for doc_id, size, spans, remaining in rows_of(result)]
+    found = [(doc_id, size, len(spans), *rest) for doc_id, size, spans, *rest in rows_of(result.drop("key"))]
     assert found == list(brute_force(rows, 26))
 
 
@@ -103,7 +109,7 @@ def test_groups_are_exactly_the_maximal_repeats_with_all_their_occurrences(spark
 
 def test_a_long_repeat_is_followed_past_the_end_of_a_shorter_one(spark):
     passage = prose(7, 1_000)[:3_000]
-    rows = numbered([f"A{passage}A", f"B{passage}B", f"C{passage[:1_000]}C"])
+    rows = numbered([f"A{passage}A", f"B{passage}B", f"C{passage[:1_000]}C", None, ""])
     assert whole_groups(maximal_repeats(documents(spark, [*rows, rows[2]]))) == [
         (1_000, [(0, 1), (1, 1), (2, 1), (2, 1)]),
         (1_002, [(2, 0), (2, 0)]),
@@ -121,3 +127,4 @@ def test_groups_are_whole_in_split_buckets_and_wherever_a_text_ends(spark):
 
 def test_an_empty_table(spark, tmp_path):
     assert queries.repeat_removal(spark, write_documents(tmp_path, [])).collect() == []
+    assert maximal_repeats(documents(spark, [])).collect() == []
