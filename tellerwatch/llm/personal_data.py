@@ -5,6 +5,9 @@ term's *disclosure* of a protected entity is measured: their pointwise mutual in
 of the entity's information content (Sánchez and Batet, "C-sanitized: a privacy model for document redaction and
 sanitization", 2016). It is 0 for an unrelated term, and 1 for a term that never occurs without the entity.
 
+The two count as together in a document only if the term stands near the entity there. That spares a document's other
+rare words, and keeps the work in proportion to the mentions, however many of them one directory holds.
+
 Every entity is judged, also one that a single text mentions. A term may be in few of an entity's texts by chance, so
 the estimate is smoothed with one imagined text, which bears the pair out only as often as the entity's real texts
 do. A term that is in all of them loses nothing by this: a word found only in an address's one text reveals it.
@@ -18,7 +21,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tellerwatch.functions.expressions import evaluate_once
+from tellerwatch.functions.expressions import evaluate_once, let
 from tellerwatch.llm.corpus import KEY, keyed_texts
 from tellerwatch.llm.joins import join_lookup, mark_candidates, stage
 from tellerwatch.llm.spans import DOTTED_QUAD, Pattern, find_spans, is_ip_address, kind_rank, listed_spans, outside_of
@@ -26,6 +29,8 @@ from tellerwatch.llm.spans import DOTTED_QUAD, Pattern, find_spans, is_ip_addres
 GENERALISED, REMOVED = "generalised", "removed"
 
 _TERM = Pattern("term", r"[\p{L}\p{M}\p{N}]+")
+# A term that touches neither edge of an excerpt, where a word or a character may have been cut.
+_INNER_TERM = r"(?<![\p{L}\p{M}\p{N}])(?<!\A\uFFFD{0,3})[\p{L}\p{M}\p{N}]++(?!\uFFFD?\z)"
 _STEM_CHARACTERS = 3
 _ROUNDING = 1e-9
 
@@ -71,21 +76,22 @@ def stem(term: Column) -> Column:
 class SanitiseSettings:
     """The matches of `protected` are the entities. A term reveals one if its disclosure reaches `max_disclosure`.
 
-    `generalise` gives a lower-case term's broader form, or null.
+    A term is near an entity if it lies within `reach` bytes of it. `generalise` gives a lower-case term's broader form, or null.
     """
 
     protected: Sequence[Pattern] = PERSONAL_DATA
     max_disclosure: float = 0.9
+    reach: int = 100
     generalise: Callable[[Column], Column] = stem
 
 
 def sanitise(docs: DataFrame, settings: SanitiseSettings = SanitiseSettings()) -> DataFrame:
     """Mask each document's protected entities, and the terms that reveal one of them.
 
-    Such a term is replaced by its broader form, or removed if it has none or that is revealing too. Returns per
-    document `doc_id`, its `spans` (kind, start, end: code points, end exclusive) and the sanitised `text`, in which
-    overlapping spans are replaced as one. A document without entities is left alone, and a null text becomes empty.
-    Copies and repeated rows count as documents in the estimates, but as one text in their smoothing.
+    Throughout the document, such a term is replaced by its broader form, or removed if it has none or that is revealing
+    too. Returns per document `doc_id`, its `spans` (kind, start, end: code points, end exclusive) and the sanitised
+    `text`, in which overlapping spans are replaced as one. A document without entities is left alone, and a null text
+    becomes empty. Copies and repeated rows count as documents in the estimates, but as one text in their smoothing.
     """
     texts = keyed_texts(docs)
     entities = stage(find_spans(texts, settings.protected))
@@ -102,7 +108,7 @@ def sanitise(docs: DataFrame, settings: SanitiseSettings = SanitiseSettings()) -
 
 def _revealing_terms(texts: DataFrame, entities: DataFrame, settings: SanitiseSettings) -> DataFrame:
     """The spans of the terms that reveal an entity of their document, each with its `replacement`."""
-    exposed = stage(join_lookup(texts, _counted_entities(entities), [KEY]).dropDuplicates([KEY]))
+    exposed = stage(join_lookup(texts, _mentions(entities), [KEY]).dropDuplicates([KEY]))
     revealing = _revealing_forms(texts, exposed, settings)
     words = find_spans(exposed.join(revealing, KEY, "left_semi"), [_TERM])
     terms = words.withColumn("form", F.lower("value")).join(revealing, [KEY, "form"])
@@ -117,65 +123,57 @@ def _revealing_terms(texts: DataFrame, entities: DataFrame, settings: SanitiseSe
     ).drop("form", "reveals")
 
 
-def _counted_entities(entities: DataFrame) -> DataFrame:
-    """Each document's `entities`, with the numbers of documents and of different texts that mention each.
-
-    Entities that occur in the very same documents are revealed by the same terms, so one stands for them all.
-    Otherwise two versions of a directory would pair each of its addresses with each of its names.
-    """
+def _mentions(entities: DataFrame) -> DataFrame:
+    """Each document's `mentions`: a hash of the entity, however it is written, and the bytes that it takes."""
     is_number = F.col("kind").isin("card", "phone")
     name = F.when(is_number, _digits(F.col("value"))).otherwise(F.lower("value"))
-    mentions = entities.select(KEY, "copies", F.concat_ws(":", "kind", name).alias("entity")).distinct()
-    counted = mentions.groupBy("entity").agg(
-        F.sum("copies").alias("with_entity"), F.count_distinct(f"{KEY}.digest").alias("entity_texts"), _documents_hash()
-    )
-    alike = counted.groupBy("documents", "with_entity", "entity_texts").agg(F.min("entity").alias("entity"))
-    judged = join_lookup(mentions, alike.drop("documents"), ["entity"])
-    entity = F.struct("entity", "with_entity", "entity_texts")
-    return judged.groupBy(KEY, "copies").agg(F.collect_list(entity).alias("entities"))
+    mention = F.struct(F.xxhash64("kind", name).alias("entity"), "byte_start", "byte_end")
+    return entities.groupBy(KEY, "copies").agg(F.collect_list(mention).alias("mentions"))
 
 
-def _documents_hash() -> Column:
-    """An aggregate over different keys that is equal for equal sets of `documents`."""
-    return F.array(*(F.bit_xor(F.xxhash64(F.lit(seed), KEY)) for seed in range(2))).alias("documents")
+def _revealing_forms(texts: DataFrame, exposed: DataFrame, settings: SanitiseSettings) -> DataFrame:
+    """The terms and broader forms that stand near an entity of an `exposed` document and reveal it."""
+    meetings = stage(_forms(_excerpts(exposed, settings.reach), _INNER_TERM, settings).distinct())
+    wanted = stage(meetings.select("form").distinct())
+    marked = mark_candidates(_forms(texts.select("text"), _TERM.regex, settings), wanted, wanted.count())
+    form_counts = marked.where("candidate").groupBy("form").agg(F.count("*").alias("with_form"))
 
+    def counted(rows: DataFrame, keys: list[str], documents: str, different_texts: str) -> DataFrame:
+        totals = F.sum("copies").alias(documents), F.count_distinct(f"{KEY}.digest").alias(different_texts)
+        return rows.groupBy(*keys).agg(*totals)
 
-def _revealing_forms(texts: DataFrame, exposed: DataFrame, settings: SanitiseSettings) -> DataFrame:
-    """The terms and broader forms of each `exposed` document that reveal one of its entities.
+    named = exposed.select(KEY, "copies", F.explode(F.array_distinct("mentions.entity")).alias("entity"))
+    pairs = stage(counted(meetings, ["entity", "form"], "together", "texts"))
+    pairs = stage(join_lookup(pairs, counted(named, ["entity"], "with_entity", "entity_texts"), ["entity"]))
 
-    Equally frequent forms of the very same exposed documents, such as all the words unique to one, are judged once.
-    """
-    own_forms = stage(_forms(exposed, settings))
-    wanted = stage(own_forms.groupBy("form").agg(_documents_hash()))
-    marked = mark_candidates(_forms(texts, settings).select("form"), wanted.select("form"), wanted.count())
-    frequencies = marked.where("candidate").groupBy("form").agg(F.count("*").alias("with_form")).join(wanted, "form")
-    forms = stage(join_lookup(own_forms, frequencies, ["form"]))
-    alike = ["documents", "with_form"]
-    documents = float(texts.count())
-
-    def discloses(together: Column) -> Column:
-        information = F.log(documents / F.col("with_entity"))
-        shared = information + F.log(together / F.col("with_form"))
-        return (information > 0) & (shared >= settings.max_disclosure * information - _ROUNDING)
-
-    # A form meets an entity only if it is rare enough to reveal it by being in all of the entity's documents.
-    named = exposed.select(KEY, "copies", F.inline("entities"))
-    meetings = forms.select(KEY, *alike).distinct().join(named, KEY)
-    pairs = stage(meetings.where(discloses(F.least("with_entity", "with_form"))))
-    counted = pairs.groupBy("entity", "with_entity", "entity_texts", *alike).agg(
-        F.sum("copies").alias("together"), F.count_distinct(f"{KEY}.digest").alias("texts")
-    )
+    information = F.log(float(texts.count()) / F.col("with_entity"))
     borne_out = (F.col("texts") + F.col("texts") / F.col("entity_texts")) / (F.col("texts") + 1)
-    risky = counted.where(discloses(F.col("together") * borne_out)).select("entity", *alike)
-    revealing = join_lookup(pairs, risky, ["entity", *alike]).select(KEY, *alike)
-    return stage(forms.join(revealing, [KEY, *alike], "left_semi").select(KEY, "form"))
+    shared = information + F.log(F.col("together") * borne_out / F.col("with_form"))
+    discloses = (information > 0) & (shared >= settings.max_disclosure * information - _ROUNDING)
+    risky = join_lookup(pairs, form_counts, ["form"]).where(discloses).select("entity", "form")
+    return stage(join_lookup(meetings, risky, ["entity", "form"]).select(KEY, "form").distinct())
+
+
+def _excerpts(exposed: DataFrame, reach: int) -> DataFrame:
+    """For each mention its `entity`, and as `text` itself with `reach` bytes and one more on either side."""
+
+    def cut(padded: Column) -> Column:
+        def excerpt(mention: Column) -> Column:
+            start = F.greatest(mention["byte_start"] - reach, F.lit(0))
+            piece = F.substring(padded, start + 1, mention["byte_end"] + reach + 2 - start)
+            return F.struct(mention["entity"].alias("entity"), F.make_valid_utf8(piece.cast("string")).alias("text"))
+
+        return F.transform("mentions", excerpt)
+
+    padded_bytes = F.concat(F.lit(" "), "text", F.lit(" ")).cast("binary")
+    return exposed.select(KEY, "copies", F.inline(let(padded_bytes, cut)))
 
 
-def _forms(texts: DataFrame, settings: SanitiseSettings) -> DataFrame:
-    """A row for each document and different `form` in it: a lower-case term, or the broader form of one."""
-    terms = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(_TERM.regex), 0))
+def _forms(rows: DataFrame, term_regex: str, settings: SanitiseSettings) -> DataFrame:
+    """In place of each row's `text`, a row for each different `form` in it: a lower-case term, or its broader form."""
+    terms = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(term_regex), 0))
     forms = F.array_union("terms", F.transform("terms", lambda term: settings.generalise(term)))
-    listed = evaluate_once(texts, terms=terms).select(KEY, F.explode(forms).alias("form"))
+    listed = evaluate_once(rows, terms=terms).select(*rows.drop("text").columns, F.explode(forms).alias("form"))
     return listed.where(F.col("form").isNotNull())
 
 

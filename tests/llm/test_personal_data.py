@@ -7,7 +7,8 @@ from collections import defaultdict
 
 from pyspark.sql import functions as F
 
-from tellerwatch.llm import queries
+from tellerwatch.llm import personal_data, queries
+from tellerwatch.llm.joins import stage
 from tellerwatch.llm.personal_data import SanitiseSettings, sanitise
 from tests.llm.corpora import bag, document, documents, numbered, odd_rows, write_documents
 from tests.llm.span_reports import expected_report, jumbles
@@ -120,5 +121,29 @@ def test_two_versions_of_a_directory_do_not_pair_every_address_with_every_name(s
     assert [text for _, text in sorted(bag(result, "doc_id", "text"))] == [masked, f"the {masked}", *everyday]
 
 
+def test_a_directory_whose_entries_have_their_own_pages_stages_rows_in_proportion(spark, monkeypatch):
+    entries, sizes = [f"name{n} at box{n}@mail.example" for n in range(20_000)], []
+
+    def measured_stage(rows):
+        stored = stage(rows)
+        sizes.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(personal_data, "stage", measured_stage)
+    result = sanitise(documents(spark, numbered(["\n".join(entries), *entries])))
+    assert result.where("text = 'nam* at [EMAIL]'").count() == len(entries)
+    assert max(sizes) < 40 * len(entries)
+
+
+def test_planted_names_go_wherever_they_stand_and_distant_rare_words_stay(spark):
+    def page(n):
+        filler = "the quiet öne is at home " * 5
+        return f"Person{n} rare{n} {filler} ask Person{n} {filler[: n % 3 * 25]}at box{n}@mail.example {filler} odd{n}"
+
+    result = sanitise(documents(spark, numbered(map(page, range(60)))))
+    expected = [page(n).replace(f"Person{n}", "per*").replace(f"box{n}@mail.example", "[EMAIL]") for n in range(60)]
+    assert [text for _, text in sorted(bag(result, "doc_id", "text"))] == expected
+
+
 def test_an_empty_table(spark, tmp_path):
     assert queries.personal_data_sanitisation(spark, write_documents(tmp_path, [])).collect() == []
