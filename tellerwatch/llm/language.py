@@ -8,9 +8,10 @@ model, whose size is fixed by its settings, then labels every whole text where i
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
-from itertools import product
+from itertools import compress, product
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -41,14 +42,13 @@ _OVER_HALF = 0.51
 class LanguageSettings:
     """The sample has at most `texts_per_language` different texts per language and `max_texts` in all.
 
-    Each gives `subwords_per_text` subwords, of words from its whole length. These are hashed to 2^`bucket_bits`
-    embeddings of `dimensions` numbers. Predictions are accepted from the confidence on at which a held-back fifth
-    of the sample, cut to many lengths, reaches `target_precision`.
+    All subwords of each are counted, hashed to 2^`bucket_bits` embeddings of `dimensions` numbers. An epoch draws one
+    short excerpt for each text, and one more goes through the texts whole. Predictions are accepted from the confidence
+    on at which a held-back fifth of the sample, whole and cut to many lengths, reaches `target_precision`.
     """
 
     texts_per_language: int = 1_000
     max_texts: int = 50_000
-    subwords_per_text: int = 256
     bucket_bits: int = 17
     dimensions: int = 16
     epochs: int = 8
@@ -86,13 +86,24 @@ class LanguageModel:
         return _softmax(means @ self.weights * (counts / (counts + self.half_evidence) / self.temperature))
 
 
+class Example(NamedTuple):
+    """A sampled text: how often it has each of its `buckets`, and an `excerpt` of its subwords for calibration.
+
+    The excerpt runs word by word, so its beginning is like a real short text, whose subwords are far from independent.
+    """
+
+    buckets: np.ndarray
+    counts: np.ndarray
+    excerpt: np.ndarray
+
+
 def train_language_model(docs: DataFrame, settings: LanguageSettings = LanguageSettings()) -> LanguageModel:
     """Learn from the `text` and `lang` of a bounded sample, which does not depend on how `docs` are partitioned.
 
     Rows with a null `lang` or without a letter are ignored, and copies count once. With nothing to learn from, the
     model knows no language and calls every text undetermined.
     """
-    labels, examples, counts = _sample(docs, settings)
+    labels, examples = _sample(docs, settings)
     languages, targets = np.unique(labels, return_inverse=True)
     random = np.random.default_rng(settings.seed)
     model = LanguageModel(
@@ -104,10 +115,10 @@ def train_language_model(docs: DataFrame, settings: LanguageSettings = LanguageS
         return model
     place_in_language = np.arange(len(targets)) - targets.searchsorted(targets)
     held_back = place_in_language % _HELD_BACK_EVERY == _HELD_BACK_EVERY - 1
-    _descend(model, examples[~held_back], targets[~held_back], settings, random)
+    _descend(model, list(compress(examples, ~held_back)), targets[~held_back], settings, random)
     if not held_back.any():
         return model
-    return _calibrated(model, examples[held_back], counts[held_back], targets[held_back], settings.target_precision)
+    return _calibrated(model, list(compress(examples, held_back)), targets[held_back], settings.target_precision)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -136,20 +147,35 @@ def subwords(text: str, bucket_bits: int) -> Iterator[np.ndarray]:
             yield (hashes >> np.uint64(64 - bucket_bits)).view(np.int64)
 
 
-def _sample(docs: DataFrame, settings: LanguageSettings) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The sample's languages in ascending order, a row of subwords for each text, and how many of those it had.
-
-    A row runs word by word, so its beginning is like a real short text, whose subwords are far from independent.
-    """
-
-    def draw_subwords(lang: str, draw: int, text: str) -> Iterator[tuple]:
-        random, words, drawn = np.random.default_rng(draw % (1 << 64)), _WORD.findall(text), []
+def gradient_step(
+    model: LanguageModel, buckets: Sequence[np.ndarray], shares: Sequence[np.ndarray], targets: np.ndarray, rate: float
+) -> None:
+    """Lower the log loss of some texts in place. Each is given by its `buckets` and their `shares` of its subwords."""
+    embeddings, weights = model.embeddings, model.weights
+    means = np.array([share @ embeddings.take(own, axis=0) for own, share in zip(buckets, shares, strict=True)])
+    errors = _softmax(means @ weights)
+    errors[np.arange(len(targets)), targets] -= 1
+    changes = (rate * errors @ weights.T).repeat(list(map(len, buckets)), axis=0) * np.concatenate(shares)[:, None]
+    places = np.concatenate(buckets)[:, None] * embeddings.shape[1] + np.arange(embeddings.shape[1])
+    np.subtract.at(embeddings.ravel(), places.ravel(), changes.astype(embeddings.dtype).ravel())
+    weights -= rate / len(targets) * means.T @ errors
+
+
+def _sample(docs: DataFrame, settings: LanguageSettings) -> tuple[np.ndarray, list[Example]]:
+    """The sample's languages in ascending order, and its examples."""
+
+    def describe(lang: str, draw: int, text: str) -> Iterator[tuple]:
+        counts = np.zeros(1 << settings.bucket_bits, np.float32)
+        for buckets in subwords(text, settings.bucket_bits):
+            different, found = np.unique(buckets, return_counts=True)
+            counts[different] += found
+        random, words, excerpt = np.random.default_rng(draw % (1 << 64)), _WORD.findall(text), []
         for place in random.permutation(len(words)):
-            of_word = np.concatenate(list(subwords(words[place], settings.bucket_bits)))
-            drawn += random.permutation(of_word)[: settings.subwords_per_text - len(drawn)].tolist()
-            if len(drawn) == settings.subwords_per_text:
+            excerpt += random.permutation(np.concatenate(list(subwords(words[place], settings.bucket_bits)))).tolist()
+            if len(excerpt) >= _EXCERPT_SIZES[-1]:
                 break
-        yield lang, draw, len(drawn), np.resize(np.int32(drawn), settings.subwords_per_text)
+        used = np.flatnonzero(counts > 0).astype(np.int32)
+        yield lang, draw, used, counts[used], excerpt[: _EXCERPT_SIZES[-1]]
 
     labelled = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select(
         F.col("lang").cast("string"), F.xxhash64(F.lit(settings.seed), "text").alias("draw"), "text"
@@ -162,40 +188,46 @@ def _sample(docs: DataFrame, settings: LanguageSettings) -> tuple[np.ndarray, np
     ranked = top_per_key(early, ["lang"], [F.col("draw")], settings.texts_per_language, "place")
     chosen = ranked.orderBy("place", "draw", "lang").limit(settings.max_texts).drop("place")
     texts = join_lookup(labelled, chosen, ["lang", "draw"]).distinct().withColumn("text", F.make_valid_utf8("text"))
-    drawn = map_rows(texts, draw_subwords, "lang string, draw long, count long, buckets array<int>").toArrow()
-    sample = drawn.sort_by([("lang", "ascending"), ("draw", "ascending")])
-    examples = sample["buckets"].combine_chunks().flatten().to_numpy().reshape(-1, settings.subwords_per_text)
-    return np.array(sample["lang"].to_pylist(), object), examples, sample["count"].to_numpy()
+    schema = "lang string, draw long, buckets array<int>, counts array<float>, excerpt array<int>"
+    sample = map_rows(texts, describe, schema).toArrow().sort_by([("lang", "ascending"), ("draw", "ascending")])
+    columns = ([entry.values.to_numpy() for entry in sample[name]] for name in Example._fields)
+    return np.array(sample["lang"].to_pylist(), object), list(map(Example, *columns))
 
 
 def _descend(
     model: LanguageModel,
-    examples: np.ndarray,
+    examples: list[Example],
     targets: np.ndarray,
     settings: LanguageSettings,
     random: np.random.Generator,
 ) -> None:
-    """Fit the model's arrays in place. Each step sees short excerpts, so that it also learns to label short texts."""
-    embeddings, weights = model.embeddings, model.weights
-    steps = max(settings.least_steps, settings.epochs * len(targets) // _BATCH)
-    for rate in np.linspace(settings.learning_rate, 0, steps, endpoint=False, dtype=np.float32):
-        rows = random.integers(len(targets), size=_BATCH)
-        excerpts = examples[rows[:, None], random.integers(examples.shape[1], size=random.choice(_EXCERPT_SIZES[1:-1]))]
-        means = embeddings[excerpts].mean(axis=1)
-        errors = _softmax(means @ weights)
-        errors[np.arange(_BATCH), targets[rows]] -= 1
-        np.subtract.at(embeddings, excerpts, (rate / excerpts.shape[1] * errors @ weights.T)[:, None])
-        weights -= rate / _BATCH * means.T @ errors
-
-
-def _calibrated(
-    model: LanguageModel, examples: np.ndarray, counts: np.ndarray, targets: np.ndarray, precision: float
-) -> LanguageModel:
-    """Scale the logits to the least log loss on excerpts of many lengths, and set the confidence to accept."""
-    sizes = [min(size, examples.shape[1]) for size in _EXCERPT_SIZES]
-    means = np.array([model.embeddings[row[:size]].mean(axis=0) for size in sizes for row in examples], np.float64)
-    evidence = np.concatenate([np.minimum(counts, size) for size in sizes])[:, None]
-    truth = np.tile(targets, len(sizes))
+    """Fit the model's arrays in place. Steps over whole texts are spread evenly among those over excerpts.
+
+    Each excerpt is drawn anew from all of its text's subwords, so that the model also learns to label short texts.
+    """
+    whole_batches = np.array_split(random.permutation(len(targets)), -(-len(targets) // _BATCH))
+    steps = max(settings.least_steps, (settings.epochs + 1) * len(whole_batches))
+    whole_at = {place * steps // len(whole_batches): rows for place, rows in enumerate(whole_batches)}
+    running_counts = [example.counts.cumsum(dtype=np.float64) for example in examples]
+    for step, rate in enumerate(np.linspace(settings.learning_rate, 0, steps, endpoint=False).tolist()):
+        if (rows := whole_at.get(step)) is not None:
+            buckets = [examples[row].buckets for row in rows]
+            shares = [examples[row].counts / examples[row].counts.sum() for row in rows]
+        else:
+            rows, size = random.integers(len(targets), size=_BATCH), random.choice(_EXCERPT_SIZES[1:-1])
+            draws = (running_counts[row].searchsorted(random.random(size) * running_counts[row][-1]) for row in rows)
+            buckets = [examples[row].buckets[drawn] for row, drawn in zip(rows, draws, strict=True)]
+            shares = np.full((_BATCH, size), 1 / size, np.float32)
+        gradient_step(model, buckets, shares, targets[rows], rate)
+
+
+def _calibrated(model: LanguageModel, examples: list[Example], targets: np.ndarray, precision: float) -> LanguageModel:
+    """Scale the logits to the least log loss on whole texts and on excerpts, and set the confidence to accept."""
+    excerpts = [example.excerpt[:size] for size in _EXCERPT_SIZES for example in examples]
+    texts = [*((excerpt, np.ones(len(excerpt))) for excerpt in excerpts), *(example[:2] for example in examples)]
+    evidence = np.array([counts.sum() for _, counts in texts])[:, None]
+    means = np.array([counts @ model.embeddings[buckets] for buckets, counts in texts], np.float64) / evidence
+    truth = np.tile(targets, len(_EXCERPT_SIZES) + 1)
 
     def log_loss(candidate: LanguageModel) -> float:
         return -np.log(candidate.probabilities(means, evidence)[np.arange(len(truth)), truth] + 1e-12).mean()
