@@ -98,7 +98,8 @@ def publish(workspace: Workspace, args: argparse.Namespace) -> int:
 def produce(workspace: Workspace, args: argparse.Namespace) -> None:
     """Publish the decoded transactions as a stream, each file once, and log the counters after every batch."""
     producer = Producer(workspace.store().topics, workspace.checkpoint(PRODUCER), args.max_metadata_bytes)
-    counters = producer.run(stream_table(workspace.spark, workspace.data, "bank_txns", args.max_files), every=args.every)
+    transactions = stream_table(workspace.spark, workspace.data, "bank_txns", args.max_files)
+    counters = producer.run(transactions, every=args.every)
     print(f"{counters.sent} sent, {counters.failed} failed in all")
 
 

@@ -49,9 +49,9 @@ def json_texts(text: Column, names: Sequence[str]) -> Column:
 
 
 def within_limits(text: Column) -> Column:
-    """`text` itself if Spark's parsers can take it; else an object with the same two top levels, or null if it is broken.
+    """`text` itself if Spark's parsers can take it; else null if it is broken, or a stand-in with its two top levels.
 
-    In such a stand-in, deeper arrays and objects are empty, and very long names are replaced; see `long_names`.
+    In a stand-in, deeper arrays and objects are empty, and very long names are replaced; see `long_names`.
     """
 
     def stand_in(piece: Column) -> Column:

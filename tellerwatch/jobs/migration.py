@@ -50,7 +50,7 @@ def migrate_topic(
 
 
 def migrated_records(topics: TopicStore, commits: Table, topic: str, group: str) -> DataFrame:
-    """A migrated topic's records with their old positions, the group's `committed_offset` and whether they are `pending`."""
+    """The copies with their old positions, the group's `committed_offset` and whether they are still `pending`."""
     return consumption.for_group(topics.read(topic), commits.read(), group).select(
         header_text(_SOURCE_PARTITION).try_cast("int").alias("source_partition"),
         header_text(_SOURCE_OFFSET).try_cast("long").alias("source_offset"),

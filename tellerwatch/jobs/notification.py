@@ -53,7 +53,8 @@ class AlertStore:
         self.group = group
         self.ingested = _Ledger(spark, f"{path}/ingested", _INGESTED_ALERT, "alert_id")
         self.parked = BucketedTable(spark, f"{path}/parked", _PARKED_DELIVERY, "place")
-        self._inherited = BucketedTable(spark, f"{path}/inherited/{quote(group, safe='')}", "alert_id string", "alert_id")
+        inherited = f"{path}/inherited/{quote(group, safe='')}"
+        self._inherited = BucketedTable(spark, inherited, "alert_id string", "alert_id")
         self._earlier_markers = earlier_markers
 
     def ledger(self) -> DataFrame:

@@ -94,12 +94,10 @@ def conform_versions(
     """`conform` several named tables, and return the accepted rows and the rejects, each with its `source`."""
     if taken := {"source", "status", "bad_field", "stored_values"} & {name.lower() for name in newest.names}:
         raise ValueError(f"rename the fields {sorted(taken)}; the result needs these names")
-    judged = (
-        conform(rows, newest, defaults, identify_by).withColumn("source", F.lit(name)) for name, rows in versions.items()
-    )
-    merged = reduce(DataFrame.unionByName, judged)
-    accepted = merged.where(is_well_formed()).drop("bad_field", "stored_values")
-    return accepted, merged.where(~is_well_formed()).select(*identify_by, "source", "status", "bad_field", "stored_values")
+    judged = {name: conform(rows, newest, defaults, identify_by) for name, rows in versions.items()}
+    merged = reduce(DataFrame.unionByName, (rows.withColumn("source", F.lit(name)) for name, rows in judged.items()))
+    rejects = merged.where(~is_well_formed()).select(*identify_by, "source", "status", "bad_field", "stored_values")
+    return merged.where(is_well_formed()).drop("bad_field", "stored_values"), rejects
 
 
 def _fields(

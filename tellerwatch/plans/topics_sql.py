@@ -24,8 +24,8 @@ FROM bank_txns
 # Likewise without the new positions.
 MIGRATED_RECORD_CONTENT = f"""
 WITH {POSITIONS}, detector AS (SELECT * FROM positions WHERE consumer_group = 'fraud-detector')
-SELECT partition_no AS source_partition, offset_no AS source_offset, coalesce(offset_no >= next_offset, true) AS pending,
-    record_key, record_ts, hex(payload) AS payload_hex
+SELECT partition_no AS source_partition, offset_no AS source_offset,
+    coalesce(offset_no >= next_offset, true) AS pending, record_key, record_ts, hex(payload) AS payload_hex
 FROM topic_records LEFT JOIN detector USING (topic, partition_no) WHERE topic = 'bank.transactions.v1'
 """
 

@@ -19,7 +19,15 @@ from pyspark.sql import functions as F
 from tellerwatch import names
 from tellerwatch.functions.expressions import any_of, evaluate_once, first_match, let
 from tellerwatch.functions.ids import UUID_PATTERN
-from tellerwatch.functions.json_text import NUMBER_TAG, STRING_TAG, json_texts, long_names, tagged, untagged, within_limits
+from tellerwatch.functions.json_text import (
+    NUMBER_TAG,
+    STRING_TAG,
+    json_texts,
+    long_names,
+    tagged,
+    untagged,
+    within_limits,
+)
 from tellerwatch.functions.text import full_match, utf8_text
 
 # What `decode` and `refuse` can find, from worst to best.

@@ -38,8 +38,8 @@ class Services:
 
     def detector(self) -> Detector:
         """The detector that keeps its checkpoint and positions in the store."""
-        checkpoint = self.store.checkpoint(DETECTOR)
-        return Detector(self.store.topics, checkpoint, self.settings, topic=self.topic, idle=self.idle, **self._shared())
+        topics, checkpoint = self.store.topics, self.store.checkpoint(DETECTOR)
+        return Detector(topics, checkpoint, self.settings, topic=self.topic, idle=self.idle, **self._shared())
 
     def notifier(self, by_origin: bool = False) -> Notifier:
         """The notifier that keeps its checkpoint and positions in the store."""

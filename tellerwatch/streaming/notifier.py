@@ -15,7 +15,7 @@ from tellerwatch.jobs.transactions import divert_malformed
 from tellerwatch.names import ALERT_TOPIC, POSITION
 from tellerwatch.operators.picks import first_per_key
 from tellerwatch.sources import payloads
-from tellerwatch.sources.segments import BATCH_RECORDS
+from tellerwatch.sources.segments import BATCH_RECORDS, SEGMENT
 from tellerwatch.sources.tables import Table
 from tellerwatch.sources.topics import TopicStore
 from tellerwatch.streaming.ordered import OrderedStream
@@ -62,7 +62,8 @@ class Notifier(OrderedStream):
         self._accounts = accounts
 
     def _own(self, records: DataFrame) -> DataFrame:
-        return records.where(F.col("topic") == self.topic).withColumns(dict(zip(_ORIGIN, origin_position(), strict=True)))
+        origin = dict(zip(_ORIGIN, origin_position(), strict=True))
+        return records.where(F.col("topic") == self.topic).withColumns(origin)
 
     def _prepare(self, records: DataFrame) -> DataFrame:
         return payloads.without_spare_bytes(payloads.decode(records, payloads.ALERT), "headers")
@@ -70,7 +71,8 @@ class Notifier(OrderedStream):
     def _write(self, batch: DataFrame, label: str) -> DataFrame:
         def write() -> None:
             deliveries = divert_malformed(batch, self._topics, self.topic, self.group, label, self.now)
-            self._store.ingest(deliveries.drop("record_key", "headers"), self._accounts(), label, self.now, self.order)
+            alerts = deliveries.drop("record_key", "headers")
+            self._store.ingest(alerts, self._accounts(), label, self.now, [SEGMENT, *self.order])
             self._store.publish(self._topics, self.now)
 
         with_retries(write, WRITE_RETRIES, RETRY_PAUSE_SECONDS)

@@ -42,14 +42,16 @@ class LogCollector:
         layout = StructType.fromDDL(f"{schemas.STRUCTURED_LOG}, day date")
         if not self._folder.exists():
             return no_rows(self._spark, layout)
-        lines, cutoff = self._spark.read.schema(layout).parquet(self._folder.path), self._cutoff()
-        return lines.where((F.col("day") >= utc_date(cutoff)) & (F.col("log_ts") >= instant(cutoff))) if cutoff else lines
+        lines = self._spark.read.schema(layout).parquet(self._folder.path)
+        if (cutoff := self._cutoff()) is None:
+            return lines
+        return lines.where((F.col("day") >= utc_date(cutoff)) & (F.col("log_ts") >= instant(cutoff)))
 
     def start(self, lines: DataFrame, checkpoint: str, every: str | None = None) -> StreamingQuery:
         """Store each line of a stream exactly once."""
         structured = logs.structure(lines).drop("message").withColumn("day", utc_day(F.col("log_ts")))
         writer = structured.writeStream.format("parquet").partitionBy("day").option("path", self._folder.path)
-        return start_writer(writer, checkpoint, every)
+        return start_writer(lines.sparkSession, writer, checkpoint, every)
 
     def expire(self, now: datetime, keep: timedelta = logs.RETENTION) -> DataFrame:
         """Let `read` leave out the lines older than `keep` from now on, and report the volumes.

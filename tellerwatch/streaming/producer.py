@@ -105,8 +105,8 @@ class _LiveCounters(StreamingQueryListener):
         if progress.runId != self._run_id or SEND_METRICS not in progress.observedMetrics:
             return
         if progress.batchId > before.batch_no:
-            sends = progress.observedMetrics[SEND_METRICS]
-            self._counters = SendCounters(progress.batchId, before.sent + sends["sent"], before.failed + sends["failed"])
+            sent, failed = (progress.observedMetrics[SEND_METRICS][name] for name in ("sent", "failed"))
+            self._counters = SendCounters(progress.batchId, before.sent + sent, before.failed + failed)
         self._report(self._counters)
 
     def onQueryTerminated(self, event: QueryTerminatedEvent) -> None:

@@ -27,11 +27,23 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# On a local disk, Spark's usual way to rename a checkpoint file starts several processes. A plain rename is as atomic.
+_LOCAL_CHECKPOINT = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+}
 
-def start_writer(writer: DataStreamWriter, checkpoint: str, every: str | None = None) -> StreamingQuery:
+
+def start_writer(
+    spark: SparkSession, writer: DataStreamWriter, checkpoint: str, every: str | None = None
+) -> StreamingQuery:
     """Start a stream that works off what has arrived and stops, or that keeps running at the interval `every`."""
     writer = writer.option("checkpointLocation", checkpoint)
-    return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
+    settings = {**_STATE_ON_DISK, "spark.sql.shuffle.partitions": lasting_partitions(spark)}
+    is_local = Location(spark, checkpoint).absolute().startswith("file:")
+    with session_settings(spark, settings | _LOCAL_CHECKPOINT if is_local else settings):
+        return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
 
 
 def start_batches(
@@ -54,9 +66,8 @@ def start_batches(
         with scratch_scope():
             handle(batch, f"{query_id}-{batch_id}")
 
-    spark, writer = stream.sparkSession, stream.writeStream.outputMode(output_mode).foreachBatch(run)
-    with session_settings(spark, {**_STATE_ON_DISK, "spark.sql.shuffle.partitions": lasting_partitions(spark)}):
-        return start_writer(writer.queryName(name) if name else writer, checkpoint, every)
+    writer = stream.writeStream.outputMode(output_mode).foreachBatch(run)
+    return start_writer(stream.sparkSession, writer.queryName(name) if name else writer, checkpoint, every)
 
 
 def batch_number(label: str) -> int:

@@ -59,3 +59,19 @@ def test_the_other_jobs_report_what_they_did(spark, tmp_path, run, capsys):
     logs = LogCollector(spark, f"{tmp_path}/store/logs")
     assert (run("collect-logs"), values_of(logs.read(), "level")) == (0, ["WARN"])
     assert (run("expire", "--logs", "--now", "2025-04-01"), logs.read().count()) == (0, 0)
+
+
+def test_a_restored_detector_reads_the_produced_records_from_a_migrated_topic(spark, tmp_path, run, capsys):
+    add_file(tmp_path, "bank_txns", [transaction(0), transaction(1)])
+    add_file(tmp_path, "offset_commits", [])
+    commands = {
+        "2 sent, 0 failed": ["produce"],
+        "committed_offset": ["migrate", "--target", "bank.transactions.v2", "--partitions", "12"],
+        "DEFAULTED": ["merge", "bank_txns"],
+    }
+    for expected, words in commands.items():
+        assert run(*words) == 0
+        assert expected in capsys.readouterr().out
+    assert run("restore") == run("detect", "--topic", "bank.transactions.v2") == run("compact") == 0
+    assert run("inspect", "state", "--out", f"{tmp_path}/state") == 0
+    assert len(spark.read.parquet(f"{tmp_path}/state").first().latest_ms) == 4

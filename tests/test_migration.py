@@ -13,7 +13,7 @@ from tellerwatch.sources import schemas
 from tellerwatch.streaming.detector import read_published_alerts
 from tellerwatch.streaming.flow import Services
 from tests.builders import START, commit, headers, record, transaction_record, uid
-from tests.support import assert_same_rows, failing_writes, frame, rows_of, run_sql, values_of
+from tests.support import assert_same_rows, failing_writes, frame, rows_of, run_sql
 
 
 @pytest.fixture
@@ -35,7 +35,8 @@ def test_each_new_partition_has_the_read_records_then_the_position_then_the_rest
     placement = ["partition_no", "offset_no", "committed_offset"]
     assert_same_rows(copies.drop(*placement), run_sql(topics_sql.MIGRATED_RECORD_CONTENT, data))
     by_partition, homes = defaultdict(list), defaultdict(set)
-    for partition, *row, key in rows_of(copies, *placement, "pending", "source_partition", "source_offset", "record_key"):
+    order = ["pending", "source_partition", "source_offset"]
+    for partition, *row, key in rows_of(copies, *placement, *order, "record_key"):
         by_partition[partition].append(row)
         homes[key].add(partition)
     assert sorted(by_partition) == list(range(12))
@@ -55,7 +56,8 @@ def test_a_stopped_migration_commits_nothing_and_its_rerun_doubles_nothing(spark
         assert store.commits.read().count() == 3
     for _ in range(2):
         copies = migrate(store)
-        assert rows_of(copies, "offset_no", "payload", "pending") == [(0, None, False), (1, b"y", False), (2, b"x", True)]
+        placed = rows_of(copies, "offset_no", "payload", "pending")
+        assert placed == [(0, None, False), (1, b"y", False), (2, b"x", True)]
     assert copies.where("offset_no = 0").first().headers[0] == ("trace", b"\xff")
     assert (store.commits.read().count(), store.topics.read(TRANSACTION_TOPIC).count()) == (3 + 4, 3)
     assert store.topics.append(NEXT_TOPIC, frame(spark, schemas.RECORD, records[:1]), ["offset_no"]) == 1

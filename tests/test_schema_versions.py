@@ -14,12 +14,13 @@ from tellerwatch.sources import schemas
 from tests.builders import transaction
 from tests.support import frame, rows_of
 
+NEWEST = "id int NOT NULL, amount decimal(14,2), region string, legs array<struct<a: int, b: int>>"
 DEFAULTS = {"region": "unknown", "legs": None, "legs.b": 7}
 
 
 @pytest.fixture
 def newest(spark):
-    return StructType.fromDDL("id int NOT NULL, amount decimal(14,2), region string, legs array<struct<a: int, b: int>>")
+    return StructType.fromDDL(NEWEST)
 
 
 @pytest.mark.parametrize(

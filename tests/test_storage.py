@@ -205,6 +205,13 @@ def test_retention_rewrites_one_day_and_streams_get_each_retained_record_once(sp
     assert (table.read().count(), len(table.labels()), table.end_offsets()) == (0, 1, [11])
 
 
+def test_a_topic_without_a_retention_keeps_everything(spark, tmp_path):
+    topics = TopicStore(spark, str(tmp_path))
+    topics.append("events", messages(spark, 0, 2, F.lit("key")), ["id"], now=START)
+    report = expire_records(topics.table("events"), STANDARD_POLICY, START + timedelta(days=999))
+    assert (rows_of(report, "kept", "expired"), topics.read("events").count()) == ([(2, 0)], 2)
+
+
 def test_a_condition_on_the_day_prunes_partitions(spark, tmp_path):
     table = Table(spark, str(tmp_path), "ts timestamp", day_of="ts")
     table.append(spark.range(240, numPartitions=1).select(F.timestamp_seconds(F.col("id") * 3600).alias("ts")))
