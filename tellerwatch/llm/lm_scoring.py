@@ -1,6 +1,6 @@
 """Scoring documents with a `maxent` language model that is trained on the whole corpus.
 
-Tokens are the words of a text, with A to Z in lower case, and then one end token. Words are told apart by a 64-bit hash.
+Tokens are a text's words, with A to Z in lower case, and then one end token. Words are told apart by a 64-bit hash.
 
 1. Spark counts every word. The counts stay a table, which grows with the corpus; only its most frequent part is
    broadcast, and the rarer words of a scored text are joined with the rest.
@@ -140,8 +140,8 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         order = hashes.argsort()
         hashes = hashes.take(order)
         firsts = np.flatnonzero(np.concatenate([[True], hashes[1:] != hashes[:-1]]))
-        counts = np.diff(firsts, append=len(hashes))
-        return pa.record_batch({"word": hashes[firsts].view(np.int64), "ending": endings[order[firsts]], "count": counts})
+        words, counts = hashes[firsts].view(np.int64), np.diff(firsts, append=len(hashes))
+        return pa.record_batch({"word": words, "ending": endings[order[firsts]], "count": counts})
 
     waiting = []
     for rows in slices(batches):
@@ -179,7 +179,7 @@ def _fit(texts: DataFrame, lexicon: Lexicon, tokens: int, settings: MaxentSettin
     structure = spark.sparkContext.broadcast((lexicon, tree, settings.features))
     for share in shares * settings.epochs:
         own = spark.read.schema(texts.schema).parquet(folder.child(share).path).coalesce(tasks)
-        _update(weights, precision, *_gradient_sums(own, structure, weights), len(settings.features))
+        _update(weights, precision, _gradient_sums(own, structure, weights), len(settings.features))
     structure.destroy()
     return MaxentModel(lexicon, tree, settings.features, weights)
 
@@ -212,13 +212,13 @@ def _gradient_sums(texts: DataFrame, structure: Broadcast, weights: np.ndarray)
     return totals
 
 
-def _update(weights: np.ndarray, precision: np.ndarray, observed: np.ndarray, expected: np.ndarray, features: int) -> None:
+def _update(weights: np.ndarray, precision: np.ndarray, sums: np.ndarray, features: int) -> None:
     """Step along the gradient, scaled for each weight by its curvature and by the `precision` that it has gained.
 
     Where the two counts are close, this is a diagonal Newton step. Where they are not, the logarithm keeps it as safe
     as iterative scaling. The `features` of a token all correct the same error, so each goes only part of the way.
     """
-    part = min(1.5 / features, 1)
+    (observed, expected), part = sums, min(1.5 / features, 1)
     weights += part * np.log((observed + part * precision) / (expected + part * precision))
     weights.clip(-_GREATEST_LOGIT / features, _GREATEST_LOGIT / features, out=weights)
     precision += np.minimum(observed, expected)

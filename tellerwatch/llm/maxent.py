@@ -46,7 +46,12 @@ class Lexicon:
 
     @classmethod
     def build(
-        cls, words: np.ndarray, endings: np.ndarray, counts: np.ndarray, is_frequent: np.ndarray, masses: dict[int, float]
+        cls,
+        words: np.ndarray,
+        endings: np.ndarray,
+        counts: np.ndarray,
+        is_frequent: np.ndarray,
+        masses: dict[int, float],
     ) -> Lexicon:
         """From some words' facts, and the smoothed count of each ending over the whole vocabulary."""
         order = words.argsort()
@@ -139,7 +144,7 @@ class Steps(NamedTuple):
 
 @dataclass(frozen=True)
 class MaxentModel:
-    """Each of the `features` lists the distances of the words that it joins, and has its own equal part of `weights`."""
+    """Each of the `features` lists the distances of the words that it joins, and has an equal part of `weights`."""
 
     lexicon: Lexicon
     tree: ClassTree
@@ -190,7 +195,7 @@ class MaxentModel:
                 np.add.at(pairs, (feature_rows * len(within_row)).repeat(len(within_row)) + offsets, amounts)
 
     def _contexts(self, window: np.ndarray, reach: int) -> np.ndarray:
-        """A hash per feature for each token of a `window` after its first `reach`. Before a text there is only `END`."""
+        """A hash per feature for each token of a `window` after its first `reach`. Only `END` precedes a text."""
         before = {1: window[reach - 1 : -1]}
         for distance in range(2, reach + 1):
             before[distance] = np.where(before[distance - 1] == END, END, window[reach - distance : -distance])

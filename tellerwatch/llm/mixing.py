@@ -87,7 +87,8 @@ def mix_sources(docs: DataFrame, settings: MixSettings = MixSettings(), tokens:
 
     Returns the whole `document` as a struct, its `n_tokens`, its source's `weight`, the `exponent`, and the `epoch`,
     `block` and `position` of this use. Positions run from 0 to 1 in each source, so sorting by them interleaves the
-    sources evenly. A source stays within its quota and misses it by less than one document.
+    sources evenly. A block's documents share its position and have no order among themselves. A source stays within
+    its quota and misses it by less than one document.
 
     A null `source` is a source of its own. Documents without tokens, such as null and empty texts, are left out.
     Rows with the same source, id and text count in full but are drawn together, like one document.

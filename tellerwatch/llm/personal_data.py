@@ -76,7 +76,8 @@ def stem(term: Column) -> Column:
 class SanitiseSettings:
     """The matches of `protected` are the entities. A term reveals one if its disclosure reaches `max_disclosure`.
 
-    A term is near an entity if it lies within `reach` bytes of it. `generalise` gives a lower-case term's broader form, or null.
+    A term is near an entity if it lies within `reach` bytes of it. `generalise` gives a lower-case term's broader
+    form, or null.
     """
 
     protected: Sequence[Pattern] = PERSONAL_DATA

@@ -116,7 +116,7 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def maxent_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's log10 probability, by a language model and by plain counts, neither of which saw the held-out fifth."""
+    """Each document's log10 probability by a language model and by plain counts, which never saw a held-out fifth."""
     docs = read_documents(spark, data_dir)
     is_held_out = (F.crc32(F.col("doc_id").cast("string")) % 5).eqNullSafe(1)
     trained = lm_scoring.train_maxent(docs.where(~is_held_out))

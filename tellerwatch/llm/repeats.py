@@ -308,7 +308,7 @@ def _scan(
 
 
 def _covers(repeats: Iterable[Repeat]) -> Iterator[tuple]:
-    """Per site: the part of its context in any repeat, at how many offsets maximal ones begin, and the most occurrences.
+    """Per site: the part of its context in any repeat, the starts of maximal ones, and the most occurrences of any.
 
     That part is one stretch, since all repeats hold the seed.
     """

@@ -33,7 +33,8 @@ def search(rows):
             moves.append((4, "D", 1))
             if fault not in ("blank", "duplicate"):
                 extra = 3 * (fault == "truncated")
-                moves += [(extra, "K", 1, (role, text)), *((3 + extra, "R", 1, (new, text)) for new in ("user", "assistant"))]
+                moves.append((extra, "K", 1, (role, text)))
+                moves += [(3 + extra, "R", 1, (new, text)) for new in ("user", "assistant")]
         for price, edit, taken, *new in moves:
             added = "".join(role[:1] or "?" for role, _ in new)
             heapq.heappush(queue, (cost + price, audit + edit, done + taken, initials + added, (*turns, *new)))

@@ -1,5 +1,8 @@
 """Credential linking. Every key, password and host here is made up for the test."""
 
+import random
+from itertools import compress
+
 from tellerwatch.llm import queries
 from tellerwatch.llm.credentials import find_credentials
 from tests.llm.corpora import bag, documents, numbered, odd_rows, write_documents
@@ -73,3 +76,28 @@ def test_the_parts_of_a_url_may_have_any_length(spark):
 
 def test_an_empty_table(spark, tmp_path):
     assert queries.credential_scan(spark, write_documents(tmp_path, [])).collect() == []
+
+
+def test_links_equal_a_comparison_of_all_pairs_of_parts(spark):
+    # The parts are made up.
+    written = {"secret": "pwd=abc", "identifier": "user=bob", "endpoint": "host=db"}
+    draw, texts, expected = random.Random(4), [], []
+    for _ in range(200):
+        text, scope, parts = "", 0, []
+        for role in draw.choices(list(written), k=12):
+            parts.append((role, scope, len(text), len(text) + len(written[role])))
+            gap = "\n\n" if draw.random() < 0.15 else " " * draw.choice([1, 5, 19, 20, 21])
+            text, scope = text + written[role] + gap, scope + (gap == "\n\n")
+        texts.append(text)
+        linked = [(part[2], *(nearest(part, parts, role, 20) for role in list(written)[1:])) for part in parts]
+        is_secret = [role == "secret" for role, *_ in parts]
+        expected.append([link for link in compress(linked, is_secret) if link[1:] != (None, None)])
+    found = sorted(find_credentials(documents(spark, numbered(texts)), reach=20).collect())
+    assert [[tuple(part and part.start for part in link) for link in row.credentials] for row in found] == expected
+
+
+def nearest(secret, parts, role, reach):
+    """The start of the nearest part with this role in the secret's scope."""
+    _, scope, start, end = secret
+    gaps = [(max(part[2] - end, start - part[3]), part[2]) for part in parts if part[:2] == (role, scope)]
+    return min((pair for pair in gaps if pair[0] <= reach), default=(0, None))[1]

@@ -58,11 +58,13 @@ def random_model():
 def test_tokens_are_equal_exactly_where_the_words_are():
     long_words = [b"x" * n + end for n in (7, 8, 15, 16, 300_000) for end in (b"", b"\x00", b"y")]
     swapped = b"aaaaaaaabbbbbbbb bbbbbbbbaaaaaaaa"
-    texts = [b"", b" a\t\n\v\f\rb\x1c\x85\xa0 ", b"", b" ".join(long_words * 2), prose(2, 60_000).encode(), swapped, b""]
+    spaces = b" a\t\n\v\f\rb\x1c\x85\xa0 "
+    texts = [b"", spaces, b"", b" ".join(long_words * 2), prose(2, 60_000).encode(), swapped, b""]
     words = [word for text in texts for word in [*text.split(), None]]
     tokens = tokenise(texts)
     assert tokens.lengths.tolist() == [len(text.split()) + 1 for text in texts]
-    assert len(set(zip(words, tokens.hashes, tokens.endings, strict=True))) == len(set(words)) == len(set(tokens.hashes))
+    pairings = set(zip(words, tokens.hashes, tokens.endings, strict=True))
+    assert len(pairings) == len(set(words)) == len(set(tokens.hashes))
 
 
 def test_probabilities_add_up_to_one_and_ignore_the_text_before(random_model):

@@ -68,3 +68,23 @@ def test_the_mixture_does_not_depend_on_the_order_of_rows(spark, data, tmp_path,
 
 def test_an_empty_table(spark, tmp_path):
     assert queries.temperature_mixture(spark, write_documents(tmp_path, [])).collect() == []
+
+
+def test_the_mixture_equals_filling_each_quota_one_document_at_a_time(spark):
+    counts, lengths = {"web": 300, "books": 60, "mail": 20}, {n: 1 + n % 17 for n in range(300)}
+    rows = [document(n, prose(n, lengths[n]), source=source) for source, count in counts.items() for n in range(count)]
+    docs, settings = documents(spark, rows), MixSettings(target_entropy=0.95, max_epochs=8, block_tokens=100)
+    supply = {source: sum(lengths[n] for n in range(count)) for source, count in counts.items()}
+    powers = np.array(list(supply.values())) ** np.linspace(0, 1, 1_000_001)[:, None]
+    shares = powers / powers.sum(axis=1, keepdims=True)
+    weights = shares[-(shares * np.log(shares)).sum(axis=1) >= 0.95 * math.log(3)][-1]
+
+    draws = dict(docs.selectExpr("doc_id", "xxhash64(0, doc_id, text)").collect())
+    expected = Counter()
+    for (source, count), weight in zip(counts.items(), weights, strict=True):
+        blocks, room = math.ceil(supply[source] / 100), round(weight * sum(supply.values()))
+        laps = spark.range(8 * blocks).selectExpr(f"int(id div {blocks}) AS epoch", f"id % {blocks} AS block")
+        turns = dict(laps.selectExpr("struct(*)", f"xxhash64(0, struct('{source}'), epoch, block)").collect())
+        uses = sorted((lap, turns[lap, draws[n] % blocks], draws[n], n) for lap in range(8) for n in range(count))
+        expected.update((source, n, epoch) for epoch, _, _, n in uses if (room := room - lengths[n]) >= 0)
+    assert bag(mix_sources(docs, settings).select("document.source", "document.doc_id", "epoch")) == expected
