@@ -64,7 +64,7 @@ def producer_stream(spark: SparkSession, data_dir: str) -> DataFrame:
             F.zeroifnull(F.sum(F.col("amount").cast("decimal(38,2)"))).alias("stored_amount"),
         )
         counters = (F.lit(count).cast("long").alias(name) for name, count in (("sent", sent), ("failed", failed)))
-        runs.append(stored.select(F.lit(run_no).alias("run_no"), *counters, "*"))
+        runs.append(materialize(stored.select(F.lit(run_no).alias("run_no"), *counters, "*")))
     return DataFrame.union(*runs)
 
 

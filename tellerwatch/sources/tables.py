@@ -52,7 +52,7 @@ class Table:
         self.schema = StructType.fromDDL(schema)
         self.folder = Location(spark, path)
         self._base = base
-        self._day_of = day_of
+        self.day_of = day_of
 
     def batch(self, label: str) -> Location:
         """The folder of the batch with this label."""
@@ -77,7 +77,10 @@ class Table:
         return None if self._base is None or self.has(BASE_LABEL) else self._base.select(*self.schema.names)
 
     def read(self, days: Column | None = None) -> DataFrame:
-        """The rows as of this call. With a condition on `day`, the files of other days are not opened."""
+        """The rows as of this call. With a condition on `day`, the files of other days are not opened.
+
+        Spark takes two scans of one folder for the same, so one plan must not use reads from different moments.
+        """
         rows, base = self.read_files(), self.base()
         if days is not None:
             rows, base = rows.where(days), None if base is None else self._with_day(base).where(days)
@@ -87,7 +90,7 @@ class Table:
     def read_files(self) -> DataFrame:
         """The published rows, with the partition columns `batch` and `day`."""
         layout = StructType(list(self.schema)).add("batch", "string")
-        layout = layout.add("day", "date") if self._day_of else layout
+        layout = layout.add("day", "date") if self.day_of else layout
         if not self._is_readable():
             return no_rows(self.spark, layout)
         return self.spark.read.schema(layout).parquet(self.folder.path)
@@ -125,7 +128,7 @@ class Table:
     def write(self, rows: DataFrame, path: str) -> None:
         """Write `rows` into a draft, in the table's layout."""
         writer = self._with_day(self._conformed(rows)).write.options(**WITHOUT_SUCCESS_MARKER)
-        writer.parquet(path, mode="append", partitionBy=["day"] if self._day_of else [])
+        writer.parquet(path, mode="append", partitionBy=["day"] if self.day_of else [])
 
     def _is_readable(self) -> bool:
         if self.folder.child(SWAP_FOLDER).exists():
@@ -136,7 +139,7 @@ class Table:
         return rows.selectExpr(*(f"CAST(`{field.name}` AS {field.dataType.simpleString()})" for field in self.schema))
 
     def _with_day(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn("day", utc_day(F.col(self._day_of))) if self._day_of else rows
+        return rows.withColumn("day", utc_day(F.col(self.day_of))) if self.day_of else rows
 
 
 class Outbox(Table):
