@@ -27,7 +27,7 @@ def expire_records(records: Table, policy: RetentionPolicy, now: datetime) -> Da
     """
     rewrites.finish_interrupted(records)
     days = policy.shortest_days(records.topic if isinstance(records, TopicTable) else None)
-    last_day = date.min if days is None else utc_date(now - timedelta(days=days))
+    last_day = date(1970, 1, 1) if days is None else utc_date(now - timedelta(days=days))
     recent = records.read(F.col("day") > last_day).drop("payload")
     before = records.read(F.col("day") <= last_day).unionByName(recent, allowMissingColumns=True)
     report = materialize(retention.expiry_report(before, policy, now))

@@ -47,6 +47,8 @@ def expire(table: Table, is_expired: Column, last_day: date) -> None:
     condition cuts is written again under the old files' names and times, so a running stream does not get it twice.
     The base cannot be changed: what stays of it is stored if any of it goes, or if the table is new.
     """
+    if not table.day_of:
+        raise ValueError(f"{table.folder.path} is not partitioned by day")
     finish_interrupted(table)
     stays, is_new = ~is_expired | is_expired.isNull(), not table.folder.exists()
     if not is_new:

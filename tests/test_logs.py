@@ -63,7 +63,7 @@ def test_a_line_has_its_own_time_only_if_that_is_valid_rfc_3339(spark):
 
 def test_retention_goes_by_the_lines_own_time_and_a_rerun_removes_nothing(spark, tmp_path):
     structured = logs.structure(lines_of(spark, ["on the edge", {"timestamp": "2025-03-09T01:59:59Z"}]))
-    table = Table(spark, str(tmp_path), schemas.STRUCTURED_LOG, base=structured)
+    table = Table(spark, str(tmp_path), schemas.STRUCTURED_LOG, base=structured, day_of="log_ts")
     reports = [rows_of(expire_logs(table, START + timedelta(hours=168)), "kept", "expired") for _ in range(2)]
     assert reports == [[(1, 1)], [(1, 0)]]
     assert values_of(table.read(), "log_line") == ["on the edge"]
