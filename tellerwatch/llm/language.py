@@ -235,8 +235,9 @@ def _calibrated(model: LanguageModel, examples: list[Example], targets: np.ndarr
     scalings = product(_TEMPERATURES.tolist(), _HALF_EVIDENCE)
     best = min((replace(model, temperature=heat, half_evidence=half) for heat, half in scalings), key=log_loss)
     # Whole texts are easy, and must not make up for mistakes on excerpts.
-    kinds = (np.split(values, [len(excerpts)]) for values in (best.probabilities(means, evidence), truth))
-    return replace(best, least_confidence=max(_least_confidence(*kind, precision) for kind in zip(*kinds, strict=True)))
+    probabilities, parts = best.probabilities(means, evidence), (slice(None), slice(len(excerpts)))
+    confidence = max(_least_confidence(probabilities[part], truth[part], precision) for part in parts)
+    return replace(best, least_confidence=confidence)
 
 
 def _least_confidence(probabilities: np.ndarray, truth: np.ndarray, precision: float) -> float:
