@@ -37,6 +37,7 @@ _TOKENS_PER_TALLY = 1 << 21
 _LEAST_TASK_TOKENS, _MOST_TASK_TOKENS = 1 << 21, 1 << 26
 _LEAST_ROW_BITS = 14
 _BLOCK_ROWS = 1 << 10
+_FETCHES = 4
 _GREATEST_LOGIT = 30
 _SCORED = "doc_id long, n_tokens long, n_known long, log_counts double, log_shares double, rare array<long>"
 
@@ -90,10 +91,9 @@ def train_maxent(docs: DataFrame, settings: MaxentSettings = MaxentSettings()) -
     ranks = sorted(counts.groupBy(rank).agg(F.count("*"), F.sum("count")).collect(), reverse=True)
     is_resident = rank > _first_rank_beyond(ranks, settings.resident_words)
     is_frequent = rank > _first_rank_beyond(ranks, settings.frequent_words)
-    resident = counts.where(is_resident).withColumn("is_frequent", is_frequent).toArrow()
-    words, *facts = (column.to_numpy() for column in resident.columns)
     masses = dict(counts.groupBy("ending").agg(F.sum(F.col("count") + SMOOTHING)).collect())
-    lexicon = Lexicon.build(words.view(np.uint64), *facts, masses)
+    lexicon = _lexicon(counts.where(is_resident).withColumn("is_frequent", is_frequent), masses)
+    pa.default_memory_pool().release_unused()
 
     different, tokens = sum(row[1] for row in ranks), sum(row[2] for row in ranks)
     return TrainedModel(_fit(texts, lexicon, tokens, settings), counts.where(~is_resident), tokens, different)
@@ -153,6 +153,11 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield tally(waiting)
 
 
+def _lexicon(resident: DataFrame, masses: dict[int, float]) -> Lexicon:
+    words, *facts = (column.to_numpy() for column in resident.toArrow().columns)
+    return Lexicon.build(words.view(np.uint64), *facts, masses)
+
+
 def _first_rank_beyond(ranks: list[tuple[int, int, int]], most_words: int) -> int:
     """The highest rank whose words do not fit among the `most_words` most frequent ones; -1 if all fit."""
     for rank, words, _ in ranks:
@@ -179,14 +184,16 @@ def _fit(texts: DataFrame, lexicon: Lexicon, tokens: int, settings: MaxentSettin
     structure = spark.sparkContext.broadcast((lexicon, tree, settings.features))
     for share in shares * settings.epochs:
         own = spark.read.schema(texts.schema).parquet(folder.child(share).path).coalesce(tasks)
-        _update(weights, precision, _gradient_sums(own, structure, weights), len(settings.features))
+        with scratch_scope():
+            for first, sums in _gradient_sums(own, structure, weights).coalesce(_FETCHES).toLocalIterator():
+                block, counts = slice(first, first + _BLOCK_ROWS), np.frombuffer(sums, np.float32)
+                _update(weights[block], precision[block], counts.reshape(2, -1, CHOICES), len(settings.features))
     structure.destroy()
     return MaxentModel(lexicon, tree, settings.features, weights)
 
 
-@scratch_scope()
-def _gradient_sums(texts: DataFrame, structure: Broadcast, weights: np.ndarray) -> np.ndarray:
-    """The observed and the expected count of every weight over `texts`. They are added up in blocks of rows."""
+def _gradient_sums(texts: DataFrame, structure: Broadcast, weights: np.ndarray) -> DataFrame:
+    """The observed and the expected counts of the weights over `texts`, as `sums` for the rows from `first` on."""
     current = texts.sparkSession.sparkContext.broadcast(weights)
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -205,9 +212,7 @@ def _gradient_sums(texts: DataFrame, structure: Broadcast, weights: np.ndarray)
 
     schema = "first long, sums binary"
     by_block = map_batches(texts, tally, schema).repartition("first").sortWithinPartitions("first")
-    totals = np.zeros((2, *weights.shape), np.float32)
-    for first, sums in stage(map_partitions(by_block, add_up, schema)).collect():
-        totals[:, first : first + _BLOCK_ROWS] = np.frombuffer(sums, np.float32).reshape(2, -1, CHOICES)
+    totals = stage(map_partitions(by_block, add_up, schema))
     current.destroy()
     return totals
 
