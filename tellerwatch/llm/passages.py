@@ -21,6 +21,9 @@ from tellerwatch.sources.scratch import scratch_folder, scratch_scope
 
 _CODE_BYTES = 3
 
+# Eight words seldom repeat by chance, so seeds can be short and anchors far apart.
+_SEED_SHARE = 0.15
+
 
 def shared_passages(docs: DataFrame, min_words: int = 51) -> DataFrame:
     """The runs of at least `min_words` words that also stand in another document, whatever the white space between.
@@ -33,7 +36,8 @@ def shared_passages(docs: DataFrame, min_words: int = 51) -> DataFrame:
     folder = scratch_folder(docs.sparkSession, "passages")
     with scratch_scope():
         coded = stage(map_batches(keyed_bytes(docs), _word_codes, f"{KEY_FIELD}, text binary"))
-        covered = coverage(coded, RepeatSettings(min_words * _CODE_BYTES), across_documents=True)
+        settings = RepeatSettings(min_words * _CODE_BYTES, seed_share=_SEED_SHARE)
+        covered = coverage(coded, settings, across_documents=True)
         schema = f"{KEY_FIELD}, passages array<struct<start: int, end: int>>, shared_words long"
         stage(map_rows(covered.select(KEY, "pieces"), _in_words, schema)).write.parquet(folder.path, mode="append")
     return docs.sparkSession.read.schema(schema).parquet(folder.path)

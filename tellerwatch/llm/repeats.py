@@ -41,19 +41,23 @@ _SPLIT_FACTOR = 8
 
 @dataclass(frozen=True)
 class RepeatSettings:
-    """Strings of `min_length` bytes count as repeats. A bucket of over `bucket_sites` different sites is split."""
+    """Strings of `min_length` bytes count as repeats. A bucket of over `bucket_sites` different sites is split.
+
+    A seed takes at least the `seed_share` of a window. That changes no result.
+    """
 
     min_length: int = 400
     bucket_sites: int = 1024
+    seed_share: float = 1 / 3
 
     def __post_init__(self) -> None:
-        if self.min_length < 2 or self.bucket_sites < 1:
-            raise ValueError("repeats have at least two bytes, and buckets at least one site")
+        if self.min_length < 2 or self.bucket_sites < 1 or not 0 < self.seed_share <= 0.5:
+            raise ValueError("repeats have at least two bytes, buckets a site, and seeds a share of up to one half")
 
     @property
     def choices(self) -> int:
         """The number of seeds in a window. More mean fewer anchors, but shorter seeds that repeat by chance."""
-        return min(1 << (2 * self.min_length // 3).bit_length() - 1, BLOCK)
+        return min(1 << int(self.min_length * (1 - self.seed_share)).bit_length() - 1, BLOCK)
 
 
 def remove_repeats(docs: DataFrame, settings: RepeatSettings = RepeatSettings()) -> DataFrame:
