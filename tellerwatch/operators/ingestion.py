@@ -34,11 +34,6 @@ def markers_of(ledger: DataFrame, group: str = NOTIFIER) -> DataFrame:
     return ledger.where(F.col("consumer_group") == group).select(F.col("event_id").alias("alert_id"), "processed_at")
 
 
-def unprocessed(alerts: DataFrame, ledger: DataFrame, group: str = NOTIFIER) -> DataFrame:
-    """The alerts for which `group` has no marker."""
-    return alerts.join(markers_of(ledger, group), "alert_id", "left_anti")
-
-
 def with_holder(alerts: DataFrame, accounts: DataFrame) -> DataFrame:
     """Add whether each alert's account `is_known`, frozen and closed ones too, and its holder's `customer_id`.
 
