@@ -1,5 +1,6 @@
 """The detector across micro-batches, restarts and failed writes."""
 
+from dataclasses import replace
 from datetime import timedelta
 
 import numpy as np
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from tellerwatch.jobs.store import Store
 from tellerwatch.names import ALERT_TOPIC, DEAD_LETTER_SUFFIX, NOTIFICATION_TOPIC, POSITION, TRANSACTION_TOPIC
 from tellerwatch.operators import dead_letters, velocity
+from tellerwatch.operators.fraud_rules import DEFAULT_SETTINGS
 from tellerwatch.plans import fraud, fraud_sql
 from tellerwatch.sources import schemas
 from tellerwatch.sources.inputs import stream_table
@@ -97,6 +99,20 @@ def test_a_history_of_five_times_decides_like_the_whole_history(detector, any_gr
     assert detector.alerted_offsets() == [4, 12]
 
 
+def test_a_restart_may_lower_the_limit_but_not_raise_it_past_the_times_kept(spark, tmp_path):
+    def detector(limit):
+        return Deployment(spark, tmp_path, settings=replace(DEFAULT_SETTINGS, limit=limit))
+
+    rows = [transaction(offset, second) for offset, second in enumerate([0, 1, 2, 3, 30, 31, 70, 71])]
+    detector(5).feed(rows[:6])
+    with pytest.raises(ValueError, match="keeps 5 times for each key and cannot count to 7"):
+        detector(7).feed(rows[6:7])
+    detector(3).feed([])
+    assert detector(3).alerted_offsets() == [4, 6]
+    with pytest.raises(ValueError, match="keeps 3 times"):
+        detector(5).feed(rows[7:])
+
+
 def test_a_crash_between_alerts_and_checkpoint_loses_and_repeats_nothing(spark, tmp_path):
     detector = Deployment(spark, tmp_path, commits=Store(spark, str(tmp_path)).commits)
     # The broken payload is made up.
