@@ -31,7 +31,7 @@ def parse_records(raw: DataFrame) -> DataFrame:
 
     Returns `record_id`, `warc_type`, `target_uri`, `warc_date`, `profile`, `truncated`, and the HTTP `status`,
     `headers` (name, value) and `payload`. What is missing or unreadable is null. A record is `truncated` if it says
-    so or is shorter than it claims.
+    so or is shorter than it claims. Records are taken whole, up to the 2 GB that Spark allows one value.
     """
 
     def field(name: str) -> Column:

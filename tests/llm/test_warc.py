@@ -4,7 +4,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from tellerwatch.llm.warc import canonical_url, parse_records, resolve_revisits
+from tellerwatch.llm.warc import UPDATABLE_HEADERS, canonical_url, parse_records, resolve_revisits
 from tests.support import frame, rows_of
 
 URL = "http://site.example/a"
@@ -107,6 +107,34 @@ def test_a_hot_address_resolves_like_a_search_through_all_responses(spark, as_if
     assert rows_of(resolve(spark, archive), "record_id", "payload") == expected
 
 
+def revalidated(stored, fresh):
+    """The outcome and headers of one revisit, worked out as a cache would for its one entry."""
+    old, new = ({name.lower(): value for name, value in headers} for headers in (stored, fresh))
+    validator = next((name for name in ("etag", "last-modified") if name in old and name in new), None)
+    if validator:
+        is_weak = new[validator].startswith("W/")
+        if len({tag.removeprefix("W/") if is_weak else tag for tag in (old[validator], new[validator])}) > 1:
+            return "mismatch", None
+    replaced = new.keys() & set(UPDATABLE_HEADERS)
+    merged = [header for header in stored if header[0].lower() not in replaced]
+    merged += [header for header in fresh if header[0].lower() in replaced]
+    return "verified" if validator else "unverified", merged
+
+
+def test_validators_and_merged_headers_equal_revalidating_each_page_alone(spark):
+    tags = [(name, tag) for name in ("ETag", "etag") for tag in ('"1"', 'W/"1"', '"2"', 'W/"2"')]
+    names = ("Last-Modified", "LAST-MODIFIED", "Vary", "vary", "Expires", "Content-Type", "Set-Cookie")
+    pool, draw = [*tags, *((name, value) for name in names for value in "ab")], random.Random(2)
+    pages = {f"{n:03}": [draw.choices(pool, k=draw.randrange(7)) for _ in range(2)] for n in range(600)}
+    archive = []
+    for name, (stored, fresh) in pages.items():
+        archive.append(response(f"full-{name}", 1, *map(": ".join, stored), url=URL + name))
+        archive.append(revisit(name, 2, *map(": ".join, fresh), url=URL + name))
+    expected = {name: revalidated(*headers) for name, headers in pages.items()}
+    assert {outcome for outcome, _ in expected.values()} == {"verified", "unverified", "mismatch"}
+    assert {row.record_id: (row.outcome, row.headers) for row in resolve(spark, archive).collect()} == expected
+
+
 def test_an_empty_archive(spark):
     assert resolve(spark, []).collect() == []
 
