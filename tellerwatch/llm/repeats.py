@@ -22,17 +22,32 @@ from itertools import groupby
 from operator import itemgetter
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tellerwatch.llm.anchors import find_anchors
 from tellerwatch.llm.corpus import KEY, KEY_FIELD, keyed_bytes
 from tellerwatch.llm.interval_tree import Repeat, Site, common_prefix, find_repeats, nested_intervals
 from tellerwatch.llm.joins import join_sparse, stage
-from tellerwatch.llm.tasks import map_partitions, map_rows
-from tellerwatch.llm.windows import BLOCK, blocks, rolling_hashes
+from tellerwatch.llm.tasks import map_batches, map_partitions, map_rows, packed, slices
+from tellerwatch.llm.windows import BLOCK
 
 _SITE_ID = ["bucket", "site"]
 _SITE_CONTENT = ["context", "at", "first", "last", "clipped"]
+_CUT_SITE = pa.schema(
+    {
+        "number": pa.int32(),
+        "offsets": pa.list_(pa.int32()),
+        "bucket": pa.int64(),
+        "context": pa.binary(),
+        "at": pa.int32(),
+        "first": pa.int32(),
+        "last": pa.int32(),
+        "clipped": pa.bool_(),
+    }
+)
 _CONTINUATION = ["behind", "ahead", "clipped"]
 _MEMBERSHIP = "site long, number int, low int, length int, occurrences long, complete boolean, runs_on boolean"
 _GROUP_FIGURES = ["repeat_starts", "largest_group"]
@@ -210,17 +225,12 @@ def _longer_memberships(known: int, reported: bool, continuations: Iterable[tupl
 
 def _sites(texts: DataFrame, settings: RepeatSettings, lookahead: int) -> DataFrame:
     """Each document's sites whose seed is not unique, and the `offsets` at which their contexts lie in it."""
-
-    def list_seeds(key: dict, text: bytes) -> Iterator[tuple]:
-        seeds, counts = np.unique(_anchors(text, settings)[0], return_counts=True)
-        yield key, seeds.repeat(np.minimum(counts, 2))
-
     long_enough = texts.where(F.length("text") >= settings.min_length)
-    listed = stage(map_rows(long_enough, list_seeds, f"{KEY_FIELD}, seeds array<long>"))
+    listed = stage(map_batches(long_enough, partial(_list_seeds, settings), f"{KEY_FIELD}, seeds array<long>"))
     seeds = listed.select(KEY, F.explode("seeds").alias("bucket"))
     repeated = seeds.groupBy("bucket").count().where(F.col("count") > 1).select("bucket")
     wanted = join_sparse(seeds, repeated, ["bucket"]).groupBy(KEY).agg(F.collect_set("bucket").alias("wanted"))
-    cut = map_rows(
+    cut = map_batches(
         join_sparse(long_enough, wanted, [KEY]),
         partial(_cut_sites, settings, lookahead),
         f"{KEY_FIELD}, offsets array<int>, bucket long, context binary, at int, first int, last int, clipped boolean",
@@ -228,32 +238,30 @@ def _sites(texts: DataFrame, settings: RepeatSettings, lookahead: int) -> DataFr
     return _in_small_buckets(cut, settings)
 
 
-def _anchors(text: bytes, settings: RepeatSettings) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """For each anchor: its seed's hash, its offset, and the first and last of the windows that pick it."""
-    place_bits = np.uint64(2 * BLOCK - 1)
-    found = []
-    previous = -1
-    for offset, block in blocks(text, settings.min_length):
-        hashes = rolling_hashes(block, settings.min_length - settings.choices + 1)
-        least = hashes & ~place_bits | np.arange(len(hashes), dtype=np.uint64)
-        for doubling in range(settings.choices.bit_length() - 1):
-            least = np.minimum(least[: -(1 << doubling)], least[1 << doubling :])
-        picks = (least & place_bits).view(np.int64)
-        firsts = np.flatnonzero(np.concatenate([[offset + picks[0] != previous], picks[1:] != picks[:-1]]))
-        found.append((hashes[picks[firsts]].view(np.int64), offset + picks[firsts], offset + firsts))
-        previous = offset + picks[-1]
-    seeds, anchors, firsts = map(np.concatenate, zip(*found, strict=True))
-    return seeds, anchors, firsts, np.append(firsts[1:] - 1, len(text) - settings.min_length)
-
-
-def _cut_sites(settings: RepeatSettings, lookahead: int, key: dict, text: bytes, wanted: list[int]) -> Iterator[tuple]:
-    repeated = set(wanted)
-    offsets = defaultdict(list)
-    for seed, anchor, first, last in zip(*map(memoryview, _anchors(text, settings)), strict=True):
-        if seed in repeated:
-            start, end = max(first - 1, 0), last + settings.min_length + lookahead + 1
-            offsets[seed, text[start:end], anchor - start, first - start, last - start, end < len(text)].append(start)
-    return ((key, starts, *site) for site, starts in offsets.items())
+def _list_seeds(settings: RepeatSettings, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each text's seeds. Twice is enough to show that one repeats, so none is listed more often."""
+    for rows in slices(batches):
+        anchors = find_anchors(rows["text"].to_pylist(), settings.min_length, settings.choices)
+        numbers, seeds = anchors.text, anchors.seed[np.lexsort((anchors.seed, anchors.text))]
+        surplus = 2 + np.flatnonzero((numbers[2:] == numbers[:-2]) & (seeds[2:] == seeds[:-2]))
+        bounds = np.delete(numbers, surplus).searchsorted(np.arange(rows.num_rows + 1))
+        yield pa.record_batch({KEY: rows[KEY], "seeds": pa.ListArray.from_arrays(bounds, np.delete(seeds, surplus))})
+
+
+def _cut_sites(settings: RepeatSettings, lookahead: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The sites of the `wanted` seeds. A seed that one text wants is wanted by all that have it."""
+    for rows in slices(batches):
+        texts = rows["text"].to_pylist()
+        anchors = find_anchors(texts, settings.min_length, settings.choices)
+        anchors = anchors.where(np.asarray(pc.is_in(anchors.seed, rows["wanted"].flatten())))
+        offsets = defaultdict(list)
+        for number, seed, at, first, last in zip(*map(memoryview, anchors), strict=True):
+            text, start, end = texts[number], max(first - 1, 0), last + settings.min_length + lookahead + 1
+            site = seed, text[start:end], at - start, first - start, last - start, end < len(text)
+            offsets[number, site].append(start)
+        sites = ((number, starts, *site) for (number, site), starts in offsets.items())
+        for cut in packed(sites, _CUT_SITE):
+            yield cut.set_column(0, KEY, rows[KEY].take(cut["number"]))
 
 
 def _in_small_buckets(sites: DataFrame, settings: RepeatSettings) -> DataFrame:

@@ -38,7 +38,7 @@ def map_partitions(
     arrow_layout = to_arrow_schema(layout)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _packed(function(_unpacked(batches)), arrow_layout, row_size or _flat_size)
+        return packed(function(_unpacked(batches)), arrow_layout, row_size)
 
     return map_batches(rows, run, layout)
 
@@ -64,17 +64,11 @@ def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from (batch.slice(start, step) for start in range(0, batch.num_rows, step))
 
 
-def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-    for rows in slices(batches):
-        yield from zip(*(column.to_pylist() for column in rows.columns), strict=True)
-
-
-def _flat_size(row: tuple) -> int:
-    return sum(map(length_hint, row))
-
-
-def _packed(rows: Iterable[tuple], layout: pa.Schema, row_size: Callable[[tuple], int]) -> Iterator[pa.RecordBatch]:
-    waiting, size = [], 0
+def packed(
+    rows: Iterable[tuple], layout: pa.Schema, row_size: Callable[[tuple], int] | None = None
+) -> Iterator[pa.RecordBatch]:
+    """`rows` as batches of about a megabyte."""
+    waiting, size, row_size = [], 0, row_size or _flat_size
     for row in rows:
         waiting.append(row)
         size += _ROW_BYTES + row_size(row)
@@ -85,6 +79,15 @@ def _packed(rows: Iterable[tuple], layout: pa.Schema, row_size: Callable[[tuple]
         yield _as_batch(waiting, layout)
 
 
+def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    for rows in slices(batches):
+        yield from zip(*(column.to_pylist() for column in rows.columns), strict=True)
+
+
+def _flat_size(row: tuple) -> int:
+    return sum(map(length_hint, row))
+
+
 def _as_batch(rows: list[tuple], layout: pa.Schema) -> pa.RecordBatch:
     columns = zip(zip(*rows, strict=True), layout.types, strict=True)
     return pa.record_batch([pa.array(values, kind) for values, kind in columns], schema=layout)
