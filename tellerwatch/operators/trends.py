@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tellerwatch.functions.times import SECONDS_PER_HOUR
 from tellerwatch.operators import metrics
 from tellerwatch.operators.metrics import value_of
 from tellerwatch.operators.series import SERIES, STEP_SECONDS, is_finite, readings, sample_step, step_start
+from tellerwatch.sources.scratch import lookup_side, materialize
 
 SOAK_SERIES = (metrics.NOTIFIER_HEAP, metrics.BROKER_LOG_SIZE, metrics.NOTIFIER_LAG)
 
@@ -33,11 +36,9 @@ def soak_samples(samples: DataFrame, every_seconds: int = 300) -> DataFrame:
 
 def soak_drift(samples: DataFrame, warm_up_seconds: int = 300) -> DataFrame:
     """The least-squares trend of each soak series after its warm-up. A steady rise points to a leak."""
-    elapsed = F.col("step") - F.min("step").over(Window.partitionBy(*SERIES))
     is_flat = (F.count("*") > 1) & (F.min("value") == F.max("value"))
     return (
-        readings(samples, SOAK_SERIES)
-        .withColumn("step", elapsed)
+        _counted_from(F.min("step"), readings(samples, SOAK_SERIES), SERIES)
         .where(F.col("step") * STEP_SECONDS >= warm_up_seconds)
         .groupBy("site", "metric", "series")
         .agg(
@@ -51,13 +52,11 @@ def soak_drift(samples: DataFrame, warm_up_seconds: int = 300) -> DataFrame:
 
 def disk_forecast(samples: DataFrame, alert_share: float = metrics.DISK_ALERT_SHARE) -> DataFrame:
     """Each root file system's trend, and the hours until it reaches `alert_share`; null if it never will."""
-    # Counting steps back from the last makes the line's intercept its value now, and keeps the fit precise.
-    until_last = F.col("step") - F.max("step").over(Window.partitionBy("site", "series"))
+    usage = metrics.disk_usage(samples).where(F.col("value").isNotNull())
     slope, fitted = F.col("slope_per_hour"), F.col("fitted_share")
+    # Counting steps back from the last makes the line's intercept its value now, and keeps the fit precise.
     return (
-        metrics.disk_usage(samples)
-        .where(F.col("value").isNotNull())
-        .withColumn("step", until_last)
+        _counted_from(F.max("step"), usage, ["site", "series"])
         .groupBy("site", "series")
         .agg(_slope_per_hour().alias("slope_per_hour"), F.regr_intercept("value", "step").alias("fitted_share"))
         .where(slope.isNotNull())
@@ -65,6 +64,13 @@ def disk_forecast(samples: DataFrame, alert_share: float = metrics.DISK_ALERT_SH
     )
 
 
+def _counted_from(origin: Column, values: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Count each series' steps from an aggregate of them. Unlike a window, this leaves a long series in many tasks."""
+    stored = materialize(values.select(F.struct(*keys).alias("identity"), "step", "value"))
+    origins = lookup_side(stored.groupBy("identity").agg(origin.alias("origin")))
+    return stored.join(origins, "identity").select("identity.*", F.expr("step - origin AS step"), "value")
+
+
 def _slope_per_hour() -> Column:
     slope = F.regr_slope("value", "step") * (SECONDS_PER_HOUR / STEP_SECONDS)
     return F.when(F.abs(slope) < _NOISE_FLOOR, 0.0).otherwise(slope)

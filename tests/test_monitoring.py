@@ -2,11 +2,12 @@
 
 from dataclasses import replace
 
+import numpy as np
 import pytest
 
 from tellerwatch.jobs.reports import export_soak_samples
 from tellerwatch.operators import alerting, dashboards, incidents, series, trends
-from tellerwatch.operators.metrics import SERVICE_REQUEST_BUCKETS
+from tellerwatch.operators.metrics import BROKER_LOG_SIZE, GROUP_LAG, GROUP_MEMBERS, SERVICE_REQUEST_BUCKETS
 from tellerwatch.operators.series import Selector
 from tellerwatch.sources import schemas
 from tellerwatch.sources.inputs import stream_table
@@ -136,3 +137,21 @@ def test_soak_samples_are_csv_with_utc_times_and_na(scraped, tmp_path):
     lines = [line for file in tmp_path.glob("soak/*.csv") for line in file.read_text().splitlines()]
     assert lines[0] == "site,step_ts,notifier_heap_mb,broker_log_gb,notifier_lag"
     assert "east,2025-03-09T02:00:00Z,2.0,NA,0.0" in lines
+
+
+def test_a_change_of_members_counts_across_gaps_and_slices(scraped, any_group_limit):
+    members = [*[2, 3] * 10, *[None] * 20, 4, None, 4, 5, None, None, 2, *[2] * 13, 2, 3, 2]
+    lags = [*[1] * 40, 1, 90, *[1] * 21]
+    rows = scraped(
+        samples(GROUP_MEMBERS.metric, members, consumergroup="g"), samples(GROUP_LAG.metric, lags, consumergroup="g")
+    )
+    storms = rows_of(dashboards.rebalance_storms(rows).drop("site", "consumer_group"))
+    assert storms == [(at(0), 19, 2.0, 3.0, 1.0), (at(600), 3, 2.0, 5.0, 90.0)]
+
+
+def test_the_drift_of_a_series_of_several_days_needs_no_window_over_it(scraped):
+    sizes = 1e9 + 50 * np.arange(12_000) + np.random.default_rng(1).normal(0, 1e4, 12_000)
+    drift = trends.soak_drift(scraped(samples(BROKER_LOG_SIZE.metric, sizes)))
+    slope = np.polyfit(np.arange(20, 12_000) / 240, sizes[20:], 1)[0]
+    assert rows_of(drift.drop(*series.SERIES)) == [(11_980, sizes[20], sizes[-1], pytest.approx(slope, rel=1e-9))]
+    assert "Window" not in drift._jdf.queryExecution().executedPlan().toString()
