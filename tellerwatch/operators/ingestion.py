@@ -17,7 +17,8 @@ from tellerwatch.functions.times import instant
 from tellerwatch.names import NOTIFIER, POSITION
 from tellerwatch.operators.picks import first_per_key
 from tellerwatch.operators.skew import salted_join
-from tellerwatch.sources.scratch import is_small, lookup_side, materialize
+from tellerwatch.sources.bucketed import MOST_LITERAL_KEYS, is_among
+from tellerwatch.sources.scratch import fits_broadcast, lookup_side, measure, materialize
 
 INGESTED = "INGESTED"
 DUPLICATE = "DUPLICATE"
@@ -37,14 +38,20 @@ def markers_of(ledger: DataFrame, group: str = NOTIFIER) -> DataFrame:
 def with_holder(alerts: DataFrame, accounts: DataFrame) -> DataFrame:
     """Add whether each alert's account `is_known`, frozen and closed ones too, and its holder's `customer_id`.
 
-    Alerts that name few accounts cost one scan of the account table, and nothing is shuffled.
+    The account table is first narrowed to the accounts named. A handful become a filter, so of a table that is bucketed
+    or sorted by id only their files and pages are read. More are broadcast to one scan of it. Too many for that meet it
+    as distinct ids, among which none is hot, so that a bucketed table is never shuffled.
     """
     holders = accounts.select("account_id", "customer_id", F.lit(True).alias("is_known"))
     named = alerts.select("account_id").distinct()
-    if is_small(named):
-        joined = alerts.join(F.broadcast(holders.join(F.broadcast(named), "account_id")), "account_id", "left")
+    count, size = measure(named)
+    if not fits_broadcast(alerts.sparkSession, count, size):
+        found = holders.join(named.hint("merge"), "account_id", "left_semi")
+        joined = salted_join(alerts, found, ["account_id"], POSITION, "left")
+    elif count <= MOST_LITERAL_KEYS:
+        joined = alerts.join(F.broadcast(holders.where(is_among(named))), "account_id", "left")
     else:
-        joined = salted_join(alerts, holders, ["account_id"], POSITION, "left")
+        joined = alerts.join(F.broadcast(holders.join(F.broadcast(named), "account_id")), "account_id", "left")
     return joined.fillna({"is_known": False})
 
 

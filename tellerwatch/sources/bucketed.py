@@ -5,15 +5,16 @@ from __future__ import annotations
 import hashlib
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tellerwatch.session import lasting_partitions
 from tellerwatch.sources.files import WITHOUT_SUCCESS_MARKER, Location
 from tellerwatch.sources.tables import Table, no_rows
 
+MOST_LITERAL_KEYS = 256
+
 _SMALL_PAGES = {"parquet.page.row.count.limit": 2_000}
-_MOST_LITERAL_KEYS = 256
 _MOST_HASHED_KEYS_PER_BUCKET = 2_000_000
 
 
@@ -39,8 +40,8 @@ class BucketedTable(Table):
             return no_rows(self.spark, self.schema)
         keys = wanted.select(self._key)
         count = keys.count() if count is None else count
-        if count <= _MOST_LITERAL_KEYS:
-            return self._registered().where(F.col(self._key).isin([key for (key,) in keys.collect()]))
+        if count <= MOST_LITERAL_KEYS:
+            return self._registered().where(is_among(keys))
         strategy = "shuffle_hash" if count <= self._buckets * _MOST_HASHED_KEYS_PER_BUCKET else "merge"
         placed = keys.distinct().repartition(self._buckets, self._key).hint(strategy)
         return self._registered().join(placed, self._key, "left_semi").select(*self.schema.names)
@@ -71,5 +72,10 @@ class BucketedTable(Table):
         return self.spark.table(name)
 
 
+def is_among(keys: DataFrame) -> Column:
+    """A filter that reaches a scan, from one column of `keys` that were counted to be at most `MOST_LITERAL_KEYS`."""
+    return F.col(*keys.columns).isin([key for (key,) in keys.collect()])
+
+
 def _catalog_name(path: str) -> str:
     return f"tellerwatch_{hashlib.sha256(path.encode()).hexdigest()[:32]}"
