@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.avro.functions import from_avro
 
 from tellerwatch.functions.expressions import any_of
+from tellerwatch.names import POSITION
 from tellerwatch.sources import payloads
 
 # A schema registry's serializer puts a magic byte and a four-byte schema id before each Avro value.
@@ -70,7 +71,9 @@ def transcode(records: DataFrame, fields: Sequence[payloads.Field], parsed: Colu
 def to_kafka(records: DataFrame) -> DataFrame:
     """Records as rows for the Kafka sink.
 
-    A broker orders records as they are sent, so one task sends each partition. Use it on micro-batches.
+    Kafka places records by key and orders them as they are sent. So one task sends each key's records, in arrival
+    order, and keyless ones are spread. A key cannot be split without losing that order: use this on micro-batches.
     """
-    in_order = records.repartition("topic", "partition_no").sortWithinPartitions("offset_no")
+    sender = F.coalesce("record_key", F.concat_ws(":", *POSITION))
+    in_order = records.repartition("topic", sender).sortWithinPartitions(*POSITION)
     return in_order.select("topic", F.col("record_key").alias("key"), F.col("payload").alias("value"), "headers")

@@ -5,6 +5,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from tellerwatch.jobs.transactions import decode_transactions
+from tellerwatch.session import session_settings
 from tellerwatch.sources import kafka, payloads, schemas
 from tests.builders import compact_json, record, transaction, transaction_document, uid
 from tests.support import assert_same_rows, frame, rows_of, values_of
@@ -160,3 +161,16 @@ def test_records_map_to_and_from_the_kafka_layout(spark):
     assert sent.columns == ["topic", "key", "value", "headers"]
     stamp = {"partition": F.lit(0), "offset": F.lit(0).cast("long"), "timestamp": F.lit(records.first().record_ts)}
     assert_same_rows(kafka.from_kafka(sent.withColumns({**stamp, "key": F.col("key").cast("binary")})), records)
+
+
+def test_one_task_sends_a_key_in_order_while_many_share_a_partition(spark):
+    keys = [None, *map(str, range(20))]
+    rows = [record(n % 210, b"%03d" % n, partition_no=n // 210, record_key=keys[n % 21]) for n in range(420)]
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        sent = kafka.to_kafka(frame(spark, schemas.RECORD, rows[::-1])).select("key", "value", F.spark_partition_id())
+        sent = sent.collect()
+    assert len({task for key, _, task in sent if key}) > 2
+    for wanted in keys:
+        values, tasks = zip(*((value, task) for key, value, task in sent if key == wanted), strict=True)
+        assert (len(values), len(set(tasks)) > 1) == (20, wanted is None)
+        assert wanted is None or list(values) == sorted(values)
