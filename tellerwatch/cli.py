@@ -69,9 +69,9 @@ class Workspace:
         archived = map(self.table_if_present, ("topic_records", "offset_commits", "processed_events"))
         return Store(self.spark, self.folder, *archived)
 
-    def logs(self) -> LogCollector:
+    def logs(self, forget_after: timedelta | None = None) -> LogCollector:
         """The store's structured logs."""
-        return LogCollector(self.spark, f"{self.folder}/logs")
+        return LogCollector(self.spark, f"{self.folder}/logs", forget_after)
 
     def checkpoint(self, name: str) -> str:
         """Where a stream keeps its position."""
@@ -198,7 +198,8 @@ def monitor(workspace: Workspace, args: argparse.Namespace) -> None:
 def collect_logs(workspace: Workspace, args: argparse.Namespace) -> None:
     """Store container output as a structured log table."""
     lines = stream_table(workspace.spark, workspace.data, "container_logs", args.max_files)
-    workspace.logs().start(lines, workspace.checkpoint("collect-logs"), args.every).awaitTermination()
+    collector = workspace.logs(None if args.forget_hours is None else timedelta(hours=args.forget_hours))
+    collector.start(lines, workspace.checkpoint("collect-logs"), args.every).awaitTermination()
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -259,7 +260,8 @@ def build_parser() -> argparse.ArgumentParser:
     migrating.add_argument("--group", default=DETECTOR, help="consumer group whose position moves along")
     command(merge, job).add_argument("tables", nargs="+", metavar="NAME", help="table in the data folder")
     command(monitor, job, stream, unordered)
-    command(collect_logs, job, stream, unordered)
+    collecting = command(collect_logs, job, stream, unordered)
+    collecting.add_argument("--forget-hours", type=float, help="drop files written this long ago from the table")
     return parser
 
 

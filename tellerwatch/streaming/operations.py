@@ -30,11 +30,18 @@ class LogCollector:
 
     Spark's Parquet sink writes it and logs the files of each finished micro-batch, so `spark.read.parquet(path)` shows
     every line exactly once, whatever a crash has left in the folder.
+
+    Every reader loads that log, which names all files ever written. With `forget_after`, the sink drops the files that
+    it wrote longer ago whenever it compacts the log, and no reader sees their lines again. This goes by the time of
+    writing, so choose more than the retention if lines may be dated ahead.
     """
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, forget_after: timedelta | None = None) -> None:
+        if forget_after is not None and forget_after < timedelta(seconds=1):
+            raise ValueError("a file must stay in the log for at least a second")
         self._spark = spark
         self._folder = Location(spark, path)
+        self._sink_options = {} if forget_after is None else {"retention": f"{forget_after.total_seconds():.0f}s"}
         self._cutoffs = self._folder.child("_expired_before")
 
     def read(self) -> DataFrame:
@@ -51,7 +58,7 @@ class LogCollector:
         """Store each line of a stream exactly once."""
         structured = logs.structure(lines).drop("message").withColumn("day", utc_day(F.col("log_ts")))
         writer = structured.writeStream.format("parquet").partitionBy("day").option("path", self._folder.path)
-        return start_writer(lines.sparkSession, writer, checkpoint, every)
+        return start_writer(lines.sparkSession, writer.options(**self._sink_options), checkpoint, every)
 
     def expire(self, now: datetime, keep: timedelta = logs.RETENTION) -> DataFrame:
         """Let `read` leave out the lines older than `keep` from now on, and report the volumes.

@@ -57,7 +57,7 @@ def test_the_other_jobs_report_what_they_did(spark, tmp_path, run, capsys):
         assert run(*words) == 0
         assert expected in capsys.readouterr().out
     logs = LogCollector(spark, f"{tmp_path}/store/logs")
-    assert (run("collect-logs"), values_of(logs.read(), "level")) == (0, ["WARN"])
+    assert (run("collect-logs", "--forget-hours", "192"), values_of(logs.read(), "level")) == (0, ["WARN"])
     assert (run("expire", "--logs", "--now", "2025-04-01"), logs.read().count()) == (0, 0)
 
 

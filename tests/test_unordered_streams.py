@@ -1,5 +1,6 @@
 """Streams that accept rows in any order end up with the batch result, across micro-batches and a restart."""
 
+import time
 from datetime import timedelta
 from functools import partial
 from pathlib import Path
@@ -8,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tellerwatch.plans import accounts_sql, dead_letters_sql, load_tests_sql, logs_sql, monitoring_sql
+from tellerwatch.session import session_settings
 from tellerwatch.sources.inputs import read_table, stream_table
 from tellerwatch.streaming.accounts import AccountReplica
 from tellerwatch.streaming.monitoring import AlertMonitor, TopicRates
@@ -121,6 +123,25 @@ def test_expired_log_days_are_never_opened_again(spark, tmp_path):
     assert values_of(collector.read(), "log_line") == ["kept"]
 
 
+def test_the_sink_forgets_old_files_for_every_reader_and_deletes_none(spark, tmp_path):
+    output = tmp_path / "output"
+
+    def collect(line, forget_after):
+        add_file(tmp_path, "container_logs", [log_line(line)])
+        stream = stream_table(spark, str(tmp_path), "container_logs")
+        LogCollector(spark, str(output), forget_after).start(stream, f"{tmp_path}/checkpoint").awaitTermination()
+        return values_of(spark.read.parquet(str(output)), "log_line")
+
+    with session_settings(spark, {"spark.sql.streaming.fileSink.log.compactInterval": 1}):
+        assert collect("a", None) == ["a"]
+        assert collect("b", timedelta(days=8)) == ["a", "b"]
+        time.sleep(6)
+        assert collect("c", timedelta(seconds=5)) == ["c"]
+    assert len(list(output.glob("day=*/*.parquet"))) == 3
+    with pytest.raises(ValueError, match="at least a second"):
+        LogCollector(spark, str(output), timedelta(0))
+
+
 def test_an_update_log_can_be_compacted_and_belongs_to_one_checkpoint(spark, tmp_path):
     def rows(**values):
         return frame(spark, "id string, value int", [{"id": key, "value": value} for key, value in values.items()])
