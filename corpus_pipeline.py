@@ -5,14 +5,17 @@ go in the first stage, and repeated rows in the second. A null id, language or s
 value, as are further columns of any name. Texts of any length are taken whole. An empty table gives an empty result.
 
 As a command, `python corpus_pipeline.py --data DATA --out OUT` keeps every stage's result and can be resumed.
+With `--ordered` it also writes the tokens in the order of the mixture.
 """
 
 from __future__ import annotations
 
 import argparse
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tellerwatch.llm import exact, mixing, quality, queries, simhash
 from tellerwatch.session import build_session
@@ -83,11 +86,25 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
-def prepare(spark: SparkSession, data_dir: str, folder: str) -> dict[str, DataFrame]:
+def in_training_order(unmixed: DataFrame, tokens: DataFrame) -> DataFrame:
+    """The last stage's `tokens` in the order of the mixture, with each use's `source`, `epoch`, `block` and `position`.
+
+    Stages pass on only the columns of documents. But the mixture is seeded, so it is drawn again from the `unmixed`
+    documents that its stage was given. Their texts all differ and decode unchanged, so a digest pairs each with its
+    tokens, also where ids are null or repeat. Equal positions go by source and then by that digest.
+    """
+    digest, place = "decoded_sha256", ["epoch", "block", "position"]
+    uses = mixing.mix_sources(unmixed).select(F.sha2("document.text", 256).alias(digest), "document.source", *place)
+    placed = tokens.dropDuplicates([digest]).join(uses.hint("merge"), digest)
+    return placed.select(*tokens.columns, "source", *place).orderBy("position", "source", digest)
+
+
+def prepare(spark: SparkSession, data_dir: str, folder: str, ordered: bool = False) -> dict[str, DataFrame]:
     """Like `run`, but keep each stage's result in `folder` under the stage's name, and return them all.
 
     A stage appears whole or not at all, so a call that was stopped is continued by the next. The folder belongs to
-    one `data_dir`, whose documents must not change in between.
+    one `data_dir`, whose documents must not change in between. `ordered` adds a result of that name, whose files hold
+    the tokens `in_training_order` when they are read by name.
     """
     root = Location(spark, folder)
     origin = root.child("_input.txt")
@@ -97,27 +114,35 @@ def prepare(spark: SparkSession, data_dir: str, folder: str) -> dict[str, DataFr
     if origin.read_text() != data_dir:
         raise ValueError(f"{folder} holds the stages of {origin.read_text()}; choose another folder")
     for name, function in STAGES:
-        finished = root.child(name)
-        if not finished.exists():
-            draft = TemporaryFolder(spark, folder, f"_{name}")
-            try:
-                with scratch_scope():
-                    function(spark, docs, data_dir).write.mode("append").parquet(draft.path)
-                draft.move_to(finished)
-            finally:
-                draft.remove()
-        docs = results[name] = spark.read.parquet(finished.path)
+        docs = results[name] = _stored_once(spark, root, name, partial(function, spark, docs, data_dir))
+    if ordered:
+        arrange = partial(in_training_order, results["near_dedup"], docs)
+        results["ordered"] = _stored_once(spark, root, "ordered", arrange)
     return results
 
 
+def _stored_once(spark: SparkSession, root: Location, name: str, compute: Callable[[], DataFrame]) -> DataFrame:
+    finished = root.child(name)
+    if not finished.exists():
+        draft = TemporaryFolder(spark, root.path, f"_{name}")
+        try:
+            with scratch_scope():
+                compute().write.mode("append").parquet(draft.path)
+            draft.move_to(finished)
+        finally:
+            draft.remove()
+    return spark.read.parquet(finished.path)
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run `prepare`, and print how many rows each stage passed on."""
     parser = argparse.ArgumentParser(description="Turn raw documents into training tokens.")
     parser.add_argument("--data", required=True, help="the folder that holds documents.parquet")
     parser.add_argument("--out", required=True, help="the folder for the stages' results; name it again to resume")
+    parser.add_argument("--ordered", action="store_true", help="also write the tokens in the order of the mixture")
     options = parser.parse_args(arguments)
     spark = SparkSession.getActiveSession() or build_session()
-    for name, result in prepare(spark, options.data, options.out).items():
+    for name, result in prepare(spark, options.data, options.out, options.ordered).items():
         print(f"{name:<12}{result.count():>16,} rows")
 
 
