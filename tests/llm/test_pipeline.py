@@ -2,9 +2,11 @@
 
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
+from tellerwatch.llm.mixing import mix_sources
 from tests.llm.corpora import bag, digest, document, documents, numbered, odd_rows, prose, text_of, write_documents
 from tests.support import rows_of
 
@@ -79,6 +81,22 @@ def test_a_stopped_preparation_continues_after_its_last_whole_stage(spark, tmp_p
         corpus_pipeline.prepare(spark, write_documents(tmp_path / "other", []), str(out))
 
 
+def test_ordered_tokens_follow_the_mixture_even_where_ids_are_null_or_repeat(spark, tmp_path, monkeypatch):
+    sources = ["web"] * 40 + ["books"] * 12 + [None] * 8
+    rows = [document([None, 7, n][n % 3], prose(n, 60), source=source) for n, source in enumerate(sources)]
+    unfiltered = ("near_dedup", lambda spark, docs, data_dir: docs)
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [unfiltered, *corpus_pipeline.STAGES[3:]])
+    results = corpus_pipeline.prepare(spark, write_documents(tmp_path, rows), f"{tmp_path}/out", ordered=True)
+
+    uses = mix_sources(results["near_dedup"]).select("position", "document.source", "document.text", "epoch")
+    expected = sorted((position, source or "", digest(text), epoch) for position, source, text, epoch in uses.collect())
+    files = sorted((tmp_path / "out" / "ordered").glob("*.parquet"))
+    written = [row for file in files for row in pq.read_table(file).to_pylist()]
+    assert [(row["position"], row["source"] or "", row["decoded_sha256"], row["epoch"]) for row in written] == expected
+    assert {row["epoch"] for row in written} == {0, 1}
+    assert rows_of(results["ordered"], *results["bpe"].columns) == rows_of(results["bpe"])
+
+
 def test_an_empty_table(spark, tmp_path):
     result = corpus_pipeline.run(spark, write_documents(tmp_path, []))
     assert (result.columns[:2], result.collect()) == (["doc_id", "n_tokens"], [])
