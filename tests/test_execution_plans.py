@@ -1,8 +1,12 @@
 """Properties of the physical plans that decide whether a query holds up on large data."""
 
+import re
+
 import pytest
 
 from tellerwatch.functions.times import instant
+from tellerwatch.operators import dashboards
+from tellerwatch.operators.metrics import CURRENT_OFFSET, SERVICE_REQUEST_BUCKETS, TRANSACTIONS_SENT
 from tellerwatch.operators.retention import STANDARD_POLICY
 from tellerwatch.plans import alerts, dead_letters, fraud, logs, monitoring, topics
 from tellerwatch.session import session_settings
@@ -40,6 +44,28 @@ def test_six_alert_rules_share_one_scan_of_their_metrics(plan_of):
     assert "In(metric, [" in plan
 
 
+@pytest.mark.parametrize(
+    ("panels", "selector"),
+    [
+        (dashboards.cluster_panels, CURRENT_OFFSET),
+        (dashboards.topic_rates, CURRENT_OFFSET),
+        (dashboards.service_rates, TRANSACTIONS_SENT),
+        (lambda samples: dashboards.request_latency(samples, 0.99, "p99"), SERVICE_REQUEST_BUCKETS),
+    ],
+)
+def test_more_samples_give_the_rates_more_tasks_and_not_larger_ones(spark, capsys, panels, selector):
+    tasks = 3 * spark.sparkContext.defaultParallelism + 1
+    samples = spark.range(tasks * 250_000).selectExpr(
+        f"'{selector.metric}' AS metric",
+        "string(id % 1000) AS site",
+        "map('job', 'notifier', 'le', '1') AS labels",
+        "timestamp_seconds(id) AS ts",
+        "double(id) AS sample_value",
+    )
+    panels(samples).explain()
+    assert re.search(rf"_day#\w+, {tasks}\), REPARTITION_BY_NUM", capsys.readouterr().out)
+
+
 def test_a_filter_on_decoded_fields_does_not_repeat_the_parsing(plan_of):
     plan = plan_of(alerts.notification_counts)
     assert (plan.count("from_json(StructField"), plan.count("StructField(salert_id")) == (1, 1)
