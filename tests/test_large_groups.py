@@ -50,6 +50,22 @@ def test_rows_are_numbered_in_order_without_gaps(rows, any_group_limit):
     assert places == list(range(rows.count()))
 
 
+def test_numbering_in_ranges_computes_other_columns_once_and_spreads_the_rows(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def payload(number):
+        computed.add(1)
+        return str(number)
+
+    rows = spark.range(2_000).withColumn("payload", payload("id"))
+    with session_settings(spark, {GROUP_LIMIT_SETTING: 200}):
+        numbered = rows_of(number_rows(rows, ["id"], "place").withColumn("task", F.spark_partition_id()))
+    assert [row[:3] for row in numbered] == [(n, str(n), n) for n in range(2_000)]
+    assert computed.value == 2_000
+    assert max(Counter(task for *_, task in numbered).values()) < 300
+
+
 def test_tasks_that_fail_and_then_return_rows_in_another_order_change_nothing(spark, any_group_limit):
     def unreliable(batches):
         yield from (batch.sample(frac=1) for batch in batches)
