@@ -26,6 +26,7 @@ from tellerwatch.names import POSITION
 from tellerwatch.operators import velocity_kernel
 from tellerwatch.operators.ordered import SLICE, UNSPLIT, OrderedGroups, ordered_groups
 from tellerwatch.operators.picks import top_per_key
+from tellerwatch.operators.skew import GREATEST_PYTHON_GROUP_LIMIT
 from tellerwatch.operators.velocity_kernel import AFTER_ALL_TIMES, BEFORE_ALL_TIMES, count_in_batches, first_above
 from tellerwatch.sources.scratch import materialize
 
@@ -73,7 +74,7 @@ def replay(records: DataFrame, window_seconds: int | Column, keys: Sequence[str]
     timed = records.dropna(subset=list(keys)).withColumns(
         {"_at": at, "_until": at + F.lit(window_seconds).cast("long") * 1000, "_weight": F.lit(1).cast("long")}
     )
-    groups = ordered_groups(timed, keys, POSITION)
+    groups = ordered_groups(timed, keys, POSITION, GREATEST_PYTHON_GROUP_LIMIT)
     if groups.split is None:
         replayed = _count_in_slices(groups.rows, keys).withColumnRenamed("survives", "remembered")
     else:

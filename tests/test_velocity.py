@@ -2,6 +2,7 @@
 
 import random
 from collections import defaultdict
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tellerwatch.operators import velocity
 from tellerwatch.operators.velocity_kernel import count_in_batches, first_above
+from tellerwatch.session import session_settings
 from tellerwatch.sources import schemas
 from tests.builders import at, transaction, uid
 from tests.support import frame, rows_of
@@ -120,3 +122,24 @@ def test_batch_boundaries_change_no_count(times_by_key, batch_size):
     batches = pa.Table.from_pylist(rows).to_batches(batch_size)
     counted = pa.Table.from_batches(count_in_batches(iter(batches), ["key"]))
     assert counted["window_count"].to_pylist() == [n for times in times_by_key for n in model_counts(times, 6)]
+
+
+def test_rebuilding_a_history_gives_python_bounded_groups_however_large_a_tasks_share(spark):
+    def count_if_bounded(batches, keys):
+        if batches := list(batches):
+            sizes = pa.Table.from_batches(batches).group_by(keys).aggregate([([], "count_all")])["count_all"]
+            if max(sizes.to_pylist()) > 125_000:
+                raise MemoryError("the group is too large for a worker")
+        return count_in_batches(batches, keys)
+
+    records = spark.range(400_000).selectExpr(
+        "if(id % 2 = 0, 'hot', string(id % 10)) AS record_key",
+        "timestamp_seconds(id) AS record_ts",
+        "0 AS partition_no",
+        "id AS offset_no",
+    )
+    one_task = session_settings(spark, {"spark.sql.shuffle.partitions": 1})
+    with one_task, patch.object(velocity, "count_in_batches", count_if_bounded):
+        history = dict(rows_of(velocity.latest_times(records, 60, 5)))
+    others = {str(key): [1000 * n for n in range(399_950 + key, 400_000, 10)] for key in range(1, 10, 2)}
+    assert history == {"hot": [1000 * n for n in range(399_990, 400_000, 2)], **others}
