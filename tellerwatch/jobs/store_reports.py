@@ -55,11 +55,11 @@ def incident_report(store: Store) -> DataFrame:
     """
     topic = TRANSACTION_TOPIC + DEAD_LETTER_SUFFIX
     letters = store.replay().journal.read().where(F.col("topic") == topic)
-    replayed = _numbered_copies(letters.where(F.col("outcome") == REPLAYED))
+    replayed = payloads.decode_trusted(letters.where(F.col("outcome") == REPLAYED), payloads.TRANSACTION[:1])
     resent = _numbered_copies(store.written(TRANSACTION_TOPIC).where(F.col("headers").isNull()))
     fired = store.written(ALERT_TOPIC).groupBy(*origin_position()).count().toDF(*POSITION, "alerts")
     per_copy = resent.join(fired, list(POSITION), "left").select("content", "copy", "alerts")
-    traced = payloads.decode_trusted(replayed, payloads.TRANSACTION[:1]).join(per_copy, ["content", "copy"], "left")
+    traced = _numbered_copies(replayed, "txn_id").join(per_copy, ["content", "copy"], "left")
 
     notified = store.alerts.ingested.read().groupBy("txn_id").agg(F.count("*").alias("notifications"))
     alerted = materialize(traced.select(*POSITION, "txn_id", "alerts"))
@@ -80,7 +80,10 @@ def incident_report(store: Store) -> DataFrame:
     )
 
 
-def _numbered_copies(records: DataFrame) -> DataFrame:
-    """A replayed record has no headers, but order is kept: the nth copy of a key and payload is the nth letter's."""
-    described = records.select(*POSITION, "payload", dead_letters.content_digest().alias("content"))
+def _numbered_copies(records: DataFrame, *kept: str) -> DataFrame:
+    """A replayed record has no headers, but order is kept: the nth copy of a key and payload is the nth letter's.
+
+    Each payload is hashed once, and only its digest and the `kept` columns are shuffled.
+    """
+    described = materialize(records.select(*POSITION, *kept, dead_letters.content_digest().alias("content")))
     return ordered_groups(described, ["content"], POSITION).running_sum(copy=F.lit(1))

@@ -1,6 +1,8 @@
 """Draining backlogs in steps, and recovering from poison messages. The broken payloads are made up."""
 
+import re
 from dataclasses import replace
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -11,6 +13,7 @@ from tellerwatch.jobs.store_reports import incident_report
 from tellerwatch.names import ALERT_TOPIC, DEAD_LETTER_SUFFIX, DETECTOR, NOTIFIER, POSITION, TRANSACTION_TOPIC
 from tellerwatch.plans import fraud, fraud_sql
 from tellerwatch.sources import schemas
+from tellerwatch.sources.scratch import materialize
 from tellerwatch.streaming.consumer import drain
 from tellerwatch.streaming.detector import read_published_alerts
 from tellerwatch.streaming.flow import Services
@@ -125,3 +128,28 @@ def test_an_incident_is_settled_once_and_can_be_inspected(services_for, tmp_path
         assert main(["inspect", report, "--store", services.store.path]) == 0
         assert expected in capsys.readouterr().out
     assert files_in(tmp_path) == before
+
+
+def test_replayed_letters_are_traced_without_shuffling_their_payloads(services_for, capsys):
+    def explain_and_materialize(rows):
+        rows.explain("formatted")
+        return materialize(rows)
+
+    topic = TRANSACTION_TOPIC + DEAD_LETTER_SUFFIX
+    store = services_for([{**transaction_record(9), "topic": topic, "offset_no": n} for n in range(2)]).store
+    store.replay().run(topic, target=TRANSACTION_TOPIC, now=START)
+    with patch("tellerwatch.jobs.store_reports.materialize", explain_and_materialize):
+        report = incident_report(store)
+    assert rows_of(report, "offset_no", "txn_id", "alerts") == [(0, uid(5009), 0), (1, uid(5009), 0)]
+    shuffled = re.findall(r"\) Exchange\nInput .*", capsys.readouterr().out)
+    assert shuffled
+    assert not any("payload" in columns for columns in shuffled)
+
+
+def test_the_replay_of_one_topic_opens_no_other(services_for):
+    topic = TRANSACTION_TOPIC + DEAD_LETTER_SUFFIX
+    store = services_for([{**transaction_record(9), "topic": topic}]).store
+    store.replay().run(topic, target=TRANSACTION_TOPIC, now=START)
+    backlog = store.replay().run(topic, dry_run=True).backlog
+    assert values_of(backlog, "offset_no") == [9]
+    assert not set(backlog.inputFiles()) & set(store.written(TRANSACTION_TOPIC).inputFiles())
