@@ -19,7 +19,7 @@ from tellerwatch.plans.topics_sql import PUBLISHED_TRANSACTION_CONTENT
 from tellerwatch.session import session_settings
 from tellerwatch.sources import exports, rewrites, schemas, scratch
 from tellerwatch.sources.files import Location
-from tellerwatch.sources.tables import Outbox, Table
+from tellerwatch.sources.tables import BASE_LABEL, Outbox, Table
 from tellerwatch.sources.topics import TopicStore
 from tellerwatch.streaming.runner import start_batches
 from tests.builders import START, at, record, transaction
@@ -264,3 +264,16 @@ def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=r"spark\.checkpoint\.dir"):
         scratch.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_all_topics_are_read_with_one_scan_of_the_archive(spark, tmp_path, capsys):
+    archived = frame(spark, schemas.RECORD, [record(4, b"x", topic) for topic in "abcd"])
+    topics = TopicStore(spark, str(tmp_path), scratch.materialize(archived), dict.fromkeys("abce", 1))
+    for topic in "abe":
+        topics.append(topic, messages(spark, 0, 1, F.lit("key")), ["id"])
+    topics.table("c").append(topics.read("c"), BASE_LABEL)
+    records = topics.read_all()
+    assert rows_of(records, "topic", "offset_no") == list(zip("aabbcde", [4, 5, 4, 5, 4, 4, 0], strict=True))
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": 10_000}):
+        topics.read_all().explain()
+    assert capsys.readouterr().out.count("tellerwatch-stage") == 1
