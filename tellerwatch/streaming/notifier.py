@@ -15,6 +15,7 @@ from tellerwatch.jobs.transactions import divert_malformed
 from tellerwatch.names import ALERT_TOPIC, POSITION
 from tellerwatch.operators.picks import first_per_key
 from tellerwatch.sources import payloads
+from tellerwatch.sources.scratch import materialize
 from tellerwatch.sources.segments import BATCH_RECORDS, SEGMENT
 from tellerwatch.sources.tables import Table
 from tellerwatch.sources.topics import TopicStore
@@ -69,14 +70,17 @@ class Notifier(OrderedStream):
         return payloads.without_spare_bytes(payloads.decode(records, payloads.ALERT), "headers")
 
     def _write(self, batch: DataFrame, label: str) -> DataFrame:
+        # Spark computes a micro-batch anew, with all its columns, for each use. Most uses here need only a few.
+        stored = with_retries(lambda: materialize(batch), WRITE_RETRIES, RETRY_PAUSE_SECONDS)
+
         def write() -> None:
-            deliveries = divert_malformed(batch, self._topics, self.topic, self.group, label, self.now)
+            deliveries = divert_malformed(stored, self._topics, self.topic, self.group, label, self.now)
             alerts = deliveries.drop("record_key", "headers")
             self._store.ingest(alerts, self._accounts(), label, self.now, [SEGMENT, *self.order])
             self._store.publish(self._topics, self.now)
 
         with_retries(write, WRITE_RETRIES, RETRY_PAUSE_SECONDS)
-        return batch
+        return stored
 
 
 class FirstDeliveries:

@@ -193,3 +193,18 @@ def test_first_deliveries_depend_on_neither_order_nor_crashes(spark, data_root,
     forget_last_finished_batch(tmp_path / "checkpoint")
     run()
     assert_same_rows(firsts.read(), run_sql(alerts_sql.ALERT_DEDUPE_STREAM, data))
+
+
+def test_a_micro_batch_is_read_once_for_all_its_effects(spark, tmp_path, accounts, store, topics):
+    # The broken payload is made up for this test.
+    records = [alert_record(0, 10), alert_record(1, 11, holder=7), record(2, b"broken", ALERT_TOPIC)]
+    add_file(tmp_path, "topic_records", records)
+    commits = Store(spark, f"{tmp_path}/store").commits
+    notifier = Notifier(store, topics, lambda: accounts, f"{tmp_path}/checkpoint", commits=commits)
+    query = notifier.start(stream_table(spark, str(tmp_path), "topic_records"))
+    query.awaitTermination()
+    assert values_of(published(topics), "alert_id") == [uid(10)]
+    assert values_of(store.waiting(), "alert_id") == [uid(11)]
+    assert values_of(topics.read(DEAD_LETTERS), "payload") == [b"broken"]
+    assert values_of(commits.read(), "next_offset") == [3]
+    assert sum(progress.numInputRows for progress in query.recentProgress) == len(records)
