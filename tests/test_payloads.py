@@ -107,6 +107,31 @@ def test_plain_payloads_decode_exactly_like_those_examined_member_by_member(spar
     assert_same_rows(decoded(b""), decoded(b" "))
 
 
+def assert_decodes_alike(records, *columns):
+    narrow = payloads.decode_only(records, payloads.TRANSACTION, columns)
+    assert narrow.columns == [*records.columns, *columns, "status", "bad_field"]
+    assert_same_rows(narrow, payloads.decode(records, payloads.TRANSACTION).select(narrow.columns))
+
+
+def test_decoding_a_few_columns_still_validates_every_field(spark):
+    records = records_of(spark, [payload for payload, _ in CASES])
+    assert_decodes_alike(records, "txn_id", "amount", "txn_type", "event_time")
+    assert_decodes_alike(records, "amount", "metadata")
+
+
+def test_text_that_looks_like_json_is_not_mistaken_for_a_member(spark):
+    texts = ["", ",", ":", "}", "{", ":null", "null", "amount", "geo_region", "merchant_id", "é😀", '","amount":1']
+    maps = [{}, *({text: text, "z": text} for text in texts), *(dict.fromkeys("abcdefghi"[:n], "x") for n in (8, 9))]
+    sound = [changed(metadata=entries).replace(b'"merchant_id":null,', b"") for entries in maps]
+    sound += [changed(currency=text, merchant_id=text, geo_region=text) for text in texts]
+    repeats = [",".join(f'"{key}":"x"' for key in keys) for keys in ("aba", "abb", "abcdefga", "abcdefgha", ["", ""])]
+    broken = [with_member(b'"metadata":{%s}' % entries.encode()) for entries in (*repeats, '"a":"x",', '"a":"\t"')]
+    records = records_of(spark, sound + broken)
+    assert_decodes_alike(records, "amount", "currency", "channel", "merchant_id", "geo_region")
+    accepted = payloads.well_formed(payloads.decode_only(records, payloads.TRANSACTION, []))
+    assert values_of(accepted, "offset_no") == list(range(len(sound)))
+
+
 def test_amounts_keep_their_exact_value_however_they_are_written(spark):
     texts = ["-0.05", "0.0500", "5E-2", "12e+2", "-99999999999999e-2", "0.000001e6", "-0.0"]
     decoded = payloads.decode(records_of(spark, [with_amount(f"{t} ".encode()) for t in texts]), payloads.TRANSACTION)
